@@ -1,5 +1,6 @@
 """Where the network's sensors stand: which of them share a site, and where more are needed."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +10,7 @@ from airstrata.operators.components import connected_components, with_component
 from airstrata.operators.nearest import NearestSearch
 from airstrata.sources.scratch import checkpoint, materialize
 
-PICKS = {"pick_no": "int", "place_id": "bigint", "city": "string", "country_code": "string", "gap_km": "double"}
-
+_PICKS = pa.schema({"pick_no": "int32", "place_id": "int64", "city": "string", "country_code": "string", "gap_km": "double"})
 _PICKS_PER_CHECKPOINT = 8
 
 
@@ -21,7 +21,7 @@ def group_into_sites(locations: DataFrame, link_km: float = 0.1) -> DataFrame:
     a sensor in one has its nearest sensor in the other within reach, which is found without pairing up a
     crowd. A site is named by its lowest ``sensor_index``.
     """
-    placed = locations.select("sensor_index", *schemas.POSITION, cube_within(Position.of(), link_km).alias("cube"))
+    placed = locations.select("sensor_index", *schemas.POSITION, cube_within(Position(), link_km).alias("cube"))
     spots = materialize(placed.groupBy(*schemas.POSITION, "cube").agg(F.min("sensor_index").alias("spot")))
     search = NearestSearch(spots.toDF("lat", "lon", "b", "other"), "other", GreatCircle(), within=link_km, per=["b"])
     links = search.join(spots, "spot").select(F.col("cube").alias("a"), "b")
@@ -49,7 +49,7 @@ def widest_gaps(places: DataFrame, locations: DataFrame, k: int = 20) -> DataFra
         widest = remaining.orderBy(F.desc("gap_km"), "place_id").first()
         if widest is None:
             break
-        picks.append((turn + 1, widest.place_id, widest.city, widest.country_code, widest.gap_km))
-        to_pick = great_circle_km(Position.of(), Position(F.lit(widest.latitude), F.lit(widest.longitude)))
+        picks.append({"pick_no": turn + 1, **widest.asDict()})
+        to_pick = great_circle_km(Position(), Position.fixed(widest.latitude, widest.longitude))
         remaining = remaining.where(F.col("place_id") != widest.place_id).withColumn("gap_km", F.least("gap_km", to_pick))
-    return places.sparkSession.createDataFrame(picks, schemas.ddl(PICKS))
+    return places.sparkSession.createDataFrame(pa.Table.from_pylist(picks, _PICKS))

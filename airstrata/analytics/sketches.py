@@ -9,7 +9,7 @@ from airstrata.operators.detail import DetailStore, labelled_locations
 from airstrata.operators.keyed import lookup
 from airstrata.schemas import CITY_KEY, MART_KEY
 from airstrata.sources.scratch import materialize
-from airstrata.sources.table import Layout
+from airstrata.sources.layout import Layout
 
 ACTIVITY_SKETCHES = Layout(
     "mart/activity_sketches",

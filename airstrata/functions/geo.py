@@ -6,16 +6,18 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_KM = 6371
 
 
 class Position(NamedTuple):
-    latitude: Column
-    longitude: Column
+    """Where a row's position is found: two column names, or SQL for two numbers."""
+
+    latitude: str = "latitude"
+    longitude: str = "longitude"
 
     @classmethod
-    def of(cls, latitude: str = "latitude", longitude: str = "longitude") -> "Position":
-        return cls(F.col(latitude), F.col(longitude))
+    def fixed(cls, latitude: float, longitude: float) -> "Position":
+        return cls(f"({latitude!r}D)", f"({longitude!r}D)")
 
 
 class Metric(Protocol):
@@ -38,17 +40,17 @@ class Metric(Protocol):
 class PlainDegrees:
     """Euclidean distance on the latitude-longitude plane, with no wrap at 180 degrees."""
 
-    extent = 512.0
+    extent = 384.0
 
     def coordinates(self, at: Position) -> list[Column]:
-        return [at.latitude + 90, at.longitude + 180]
+        return [F.expr(f"{at.latitude} + 90"), F.expr(f"{at.longitude} + 180")]
 
     def distance(self, a: Position, b: Position) -> Column:
         return F.sqrt(self.ranking(a, b))
 
     def ranking(self, a: Position, b: Position) -> Column:
-        north, east = a.latitude - b.latitude, a.longitude - b.longitude
-        return north * north + east * east
+        north, east = f"({a.latitude} - {b.latitude})", f"({a.longitude} - {b.longitude})"
+        return F.expr(f"{north} * {north} + {east} * {east}")
 
 
 class GreatCircle:
@@ -63,9 +65,9 @@ class GreatCircle:
         self.rank_in_millimetres = rank_in_millimetres
 
     def coordinates(self, at: Position) -> list[Column]:
-        latitude, longitude = F.radians(at.latitude), F.radians(at.longitude)
-        unit = [F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)]
-        return [(axis + 1) * EARTH_RADIUS_KM for axis in unit]
+        north, east = f"radians({at.latitude})", f"radians({at.longitude})"
+        unit = (f"cos({north}) * cos({east})", f"cos({north}) * sin({east})", f"sin({north})")
+        return [F.expr(f"({axis} + 1) * {EARTH_RADIUS_KM}") for axis in unit]
 
     def distance(self, a: Position, b: Position) -> Column:
         return great_circle_km(a, b)
@@ -77,10 +79,10 @@ class GreatCircle:
 
 def great_circle_km(a: Position, b: Position) -> Column:
     """The haversine distance, which stays accurate for positions close together."""
-    north = F.sin(F.radians(b.latitude - a.latitude) / 2)
-    east = F.sin(F.radians(b.longitude - a.longitude) / 2)
-    haversine = F.pow(north, 2) + F.cos(F.radians(a.latitude)) * F.cos(F.radians(b.latitude)) * F.pow(east, 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+    north = f"sin(radians({b.latitude} - {a.latitude}) / 2)"
+    east = f"sin(radians({b.longitude} - {a.longitude}) / 2)"
+    haversine = f"pow({north}, 2) + cos(radians({a.latitude})) * cos(radians({b.latitude})) * pow({east}, 2)"
+    return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(sqrt(least({haversine}, 1)))")
 
 
 def cube_within(at: Position, kilometres: float) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import solar_hour
 from airstrata.session import cached, concurrently
 from airstrata.sources.scratch import materialize
-from airstrata.sources.table import Layout
+from airstrata.sources.layout import Layout
 
 HOURS = range(24)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airstrata import schemas
 from airstrata.functions.clock import Moment, instant, period_number
 from airstrata.functions.geo import PlainDegrees
-from airstrata.operators.keyed import first_per_key
+from airstrata.operators.keyed import first_per_key, lookup
 from airstrata.operators.nearest import NearestSearch
 
 
@@ -29,7 +29,7 @@ class Gazetteer:
     """Finds the nearest place in plain degrees, however far away it is; ties go to the lowest ``place_id``."""
 
     def __init__(self, places: DataFrame) -> None:
-        self._search = NearestSearch(places.select(*schemas.PLACES), "place_id", PlainDegrees())
+        self._search = NearestSearch(places.select(*schemas.PLACES), "place_id", PlainDegrees(), cell_capacity=512)
 
     def locate(self, sensors: DataFrame) -> DataFrame:
         """Add ``place_id`` and the place's labels to sensors, one row each, that have a position."""
@@ -76,11 +76,7 @@ def labelled_locations(locations: DataFrame) -> DataFrame:
 
 
 def denormalise(store: DetailStore) -> DataFrame:
-    """Every record with the stored rows that belong to it, null where one is missing.
-
-    Each sensor join gets a shuffle of its own, which is the shape in which Spark splits a hot key.
-    """
-    described = store.records.join(store.sensors.drop("load_ts"), "sensor_index", "left")
-    measured = join_facts(described, store.weather, store.particles, "left")
-    located = measured.join(store.locations.drop("load_ts"), "sensor_index", "left")
-    return located.select("record_id", "time_stamp", *schemas.SENSOR_FIELDS, *schemas.PLACE_LABELS)
+    """Every record with the stored rows that belong to it, null where one is missing."""
+    dimensions = store.sensors.drop("load_ts").join(store.locations.drop("load_ts"), "sensor_index", "full")
+    wide = lookup(store.readings("left"), dimensions, "sensor_index", spread_by="record_id", how="left")
+    return wide.select("record_id", "time_stamp", *schemas.SENSOR_FIELDS, *schemas.PLACE_LABELS)

@@ -1,5 +1,7 @@
 """Turn landed JSON documents into typed rows, and say why the others cannot be read."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,22 +49,7 @@ def with_event_time(rows: DataFrame, text_column: str) -> DataFrame:
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add the 19 flat fields and ``reason``, which is null for a well-formed document. No payload can fail it."""
     parsed = with_json(documents.select(*schemas.DOCUMENTS), "payload", "_document", _DOCUMENT_SHAPE)
-    document, sensor = F.col("_document"), F.col("_document.sensor")
-    time_stamp, data_time_stamp = epoch_time(document["time_stamp"]), epoch_time(document["data_time_stamp"])
-    reason = (
-        F.when(document.isNull(), "not_json_object")
-        .when(sensor.isNull(), "bad_sensor")
-        .when(time_stamp.isNull(), "bad_time_stamp")
-        .when(data_time_stamp.isNull(), "bad_data_time_stamp")
-    )
-    return parsed.select(
-        *schemas.DOCUMENTS,
-        reason.alias("reason"),
-        document["api_version"].alias("api_version"),
-        time_stamp.alias("time_stamp"),
-        data_time_stamp.alias("data_time_stamp"),
-        *(conform(sensor[SENSOR_KEYS[name]], sql_type).alias(name) for name, sql_type in schemas.SENSOR_FIELDS.items()),
-    )
+    return parsed.select(*schemas.DOCUMENTS, *_parsed_columns())
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -96,6 +83,25 @@ def is_late() -> Column:
     return period_number("fetched_at") > period_number("time_stamp")
 
 
+@cache
+def _parsed_columns() -> tuple[Column, ...]:
+    document, sensor = F.col("_document"), F.col("_document.sensor")
+    time_stamp, data_time_stamp = epoch_time(document["time_stamp"]), epoch_time(document["data_time_stamp"])
+    reason = (
+        F.when(document.isNull(), "not_json_object")
+        .when(sensor.isNull(), "bad_sensor")
+        .when(time_stamp.isNull(), "bad_time_stamp")
+        .when(data_time_stamp.isNull(), "bad_data_time_stamp")
+    )
+    return (
+        reason.alias("reason"),
+        document["api_version"].alias("api_version"),
+        time_stamp.alias("time_stamp"),
+        data_time_stamp.alias("data_time_stamp"),
+        *(conform(sensor[SENSOR_KEYS[name]], sql_type).alias(name) for name, sql_type in schemas.SENSOR_FIELDS.items()),
+    )
+
+
 def _computed_once(rows: DataFrame, name: str) -> DataFrame:
     """Filters cannot move below a generator, so they do not each get their own copy of a costly column."""
     return rows.withColumn(name, F.explode(F.array(name)))

@@ -42,17 +42,24 @@ def upsert_changes(batch: DataFrame, stored: DataFrame, key: Sequence[str], keep
     return matched.where(~(is_update & is_same)).withColumns({**kept, "is_update": is_update}).drop("_stored")
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, broadcast_row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Inner-join facts, batch or streaming, to a dimension without sending a hot key to one task.
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """An inner or left join of facts, batch or streaming, to a dimension that sends no hot key to one task.
 
     A dimension counted to be small is broadcast. A larger one is repeated under every salt, and each
     fact takes the salt of its ``spread_by`` column.
     """
     if dimension.count() <= broadcast_row_limit:
-        return facts.join(F.broadcast(dimension), key)
+        return facts.join(F.broadcast(dimension), key, how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(LOOKUP_SALTS)))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    return salted.join(repeated.hint("merge"), [key, "_salt"]).drop("_salt")
+    return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Roll readings up into the mart: particle and weather statistics and AQI per sensor and window."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,19 +11,21 @@ from airstrata.functions.clock import WINDOW_SECONDS, Interval, period_number, p
 from airstrata.operators.detail import DetailStore, labelled_locations
 
 
-def reading_measures() -> list[Column]:
+@cache
+def reading_measures() -> tuple[Column, ...]:
     """The aggregates of a group of valid readings. ``pm2_5_thousandths`` is the exact sum behind the AQI."""
     pm2_5 = F.col("pm2_5")
-    return [
+    return (
         F.count("*").alias("measurements"),
         F.count_if(pm2_5 > EXCEEDANCE_LIMIT).alias("exceed_35_cnt"),
         F.sum(thousandths(pm2_5)).alias("pm2_5_thousandths"),
         F.max(pm2_5).alias("pm2_5_max"),
         F.min(pm2_5).alias("pm2_5_min"),
         *(F.avg(name).alias(f"{name}_avg") for name in (*schemas.PARTICLE_VALUES, *schemas.WEATHER_VALUES)),
-    ]
+    )
 
 
+@cache
 def mean_aqi(scale: AqiScale = EPA_2012) -> Column:
     """The AQI of a row that has ``pm2_5_thousandths`` and ``measurements``."""
     return aqi_of_mean(F.col("pm2_5_thousandths"), F.col("measurements"), scale)

@@ -3,23 +3,25 @@
 The targets are summarised on grids of ever smaller cells. Each cell keeps the box around its targets and
 one of them as a witness. A point starts in the coarsest grid and is joined down level by level. At each
 level its k-th nearest witness bounds how far away its k-th neighbour can be, and cells whose box lies
-beyond that bound are dropped. So a point meets a few dozen cells per level and a few cells' targets at
+beyond that bound are dropped. So a point meets some dozens of cells per level and a few cells' targets at
 the end, whether it lies in a crowded city, beside one or in the middle of an ocean.
 """
 
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airstrata.functions.geo import Metric, Position
 
 # Each level divides a cell's side by this; a power of two keeps the cells nested exactly.
-SPLIT = 4
+SPLIT = 8
 # The grids stop at the first level where no cell holds more distinct positions than this.
 CELL_CAPACITY = 64
-MAX_LEVELS = 14
+MAX_LEVELS = 10
+
+_LEVELS_PER_PROBE = 5
 # Covers rounding in the coordinates and ties at the millimetre, so a rightful neighbour is never dropped.
 _MARGIN = 2e-6
 
@@ -29,7 +31,7 @@ class NearestSearch:
 
     Targets have their position in ``lat`` and ``lon``, points theirs in ``latitude`` and ``longitude``.
     ``within`` leaves out targets further away than that. With ``per``, targets fall into groups by those
-    columns and every point gets its neighbours in each group. The targets are read once per level, so
+    columns and every point gets its neighbours in each group. The targets are read more than once, so
     save them first if they are costly to compute.
     """
 
@@ -50,90 +52,94 @@ class NearestSearch:
         self.within = within
         self.per = list(per)
         self.cell_capacity = cell_capacity
-        self._top_side = metric.extent if within is None else 4 * (within + _MARGIN)
-        self._target_at = Position.of("lat", "lon")
-        self._axes = range(len(metric.coordinates(self._target_at)))
+        self._reach = 2 * metric.extent if within is None else within + _MARGIN
+        self._top_side = metric.extent if within is None else 4 * self._reach
+        self._target_at = Position("lat", "lon")
+        self._spot = _numbered("_spot", metric.coordinates(self._target_at))
 
     def join(self, points: DataFrame, point_id: str) -> DataFrame:
         """One row per point and neighbour: the columns of both, ``distance`` and ``rank`` from 1."""
-        at = Position.of()
-        coordinates = {f"_point{axis}": value for axis, value in enumerate(self.metric.coordinates(at))}
-        frontier = self._top_cells(points.withColumns(coordinates).repartition(point_id))
+        at = Position()
+        coordinates = _numbered("_point", self.metric.coordinates(at))
+        frontier = self._top_cells(points.repartition(point_id).withColumns({**coordinates, "_bound": F.lit(self._reach)}))
         by_point = Window.partitionBy(point_id, *self.per)
         on = ["_cell"]
-        for level in range(1, self._levels + 1):
-            frontier = self._closest_cells(frontier.join(self._cells(level), on), by_point).select(
-                *points.columns, *coordinates, *self.per, F.col("_child").alias("_cell")
-            )
+        for cells in self._grids:
+            closest = self._closest_cells(frontier.join(cells, on), by_point)
+            frontier = closest.selectExpr(*points.columns, *coordinates, *self.per, "_bound", "_child AS _cell")
             on = ["_cell", *self.per]
-        candidates = frontier.join(self._members(), on).withColumn("distance", self.metric.distance(at, self._target_at))
+        pairs = frontier.join(self._members, on).where(f"{self._length('_point{i} - _spot{i}')} <= _bound")
+        pairs = pairs.withColumn("distance", self.metric.distance(at, self._target_at))
         if self.within is not None:
-            candidates = candidates.where(F.col("distance") <= self.within)
+            pairs = pairs.where(F.col("distance") <= self.within)
         rank = F.row_number().over(by_point.orderBy(self.metric.ranking(at, self._target_at), self.target_id))
-        ranked = candidates.withColumn("rank", rank).where(F.col("rank") <= self.k)
+        ranked = pairs.withColumn("rank", rank).where(F.col("rank") <= self.k)
         return ranked.select(*points.columns, *self.targets.columns, "distance", "rank")
 
     @cached_property
-    def _spots(self) -> DataFrame:
-        """The distinct target positions, so that a pile of targets on one spot counts once."""
-        coordinates = {f"_spot{axis}": value for axis, value in enumerate(self.metric.coordinates(self._target_at))}
-        return self.targets.select(*self.per, "lat", "lon").distinct().withColumns(coordinates)
+    def _grids(self) -> list[DataFrame]:
+        """Per level, the cells (``_child``) under their parents (``_cell``), with box and witness."""
+        spots = self.targets.select(*self.per, "lat", "lon").distinct().withColumns(self._spot)
+        summary = [
+            *self._per_axis("min(_spot{i}) AS _low{i}"),
+            *self._per_axis("max(_spot{i}) AS _high{i}"),
+            *self._per_axis("min_by(_spot{i}, xxhash64(lat, lon)) AS _witness{i}"),
+        ]
+        summary = [F.expr(aggregate) for aggregate in summary]
+        return [
+            spots.groupBy(*self.per, self._cell(level).alias("_cell"), self._cell(level + 1).alias("_child")).agg(*summary)
+            for level in range(self._depth(spots))
+        ]
 
     @cached_property
-    def _levels(self) -> int:
-        """The number of levels that still have an overfull cell."""
-        spots = self._spots.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(MAX_LEVELS - 1))))
-        cell = self._cell(self._columns("_spot"), F.pow(F.lit(SPLIT), "_level"))
-        overfull = spots.groupBy(*self.per, "_level", cell).count().where(F.col("count") > self.cell_capacity)
-        return overfull.agg(F.coalesce(F.max("_level") + 1, F.lit(0))).first()[0]
-
-    def _cell(self, coordinates: Sequence[Column], divisions: Column | int) -> Column:
-        indexes = (F.floor(value / self._top_side * divisions) for value in coordinates)
-        return F.struct(*(index.alias(f"_index{axis}") for axis, index in enumerate(indexes)))
-
-    def _columns(self, prefix: str) -> list[Column]:
-        return [F.col(f"{prefix}{axis}") for axis in self._axes]
+    def _members(self) -> DataFrame:
+        """The targets under their finest cell. Of those on one spot, only the k lowest ids can ever win."""
+        on_spot = Window.partitionBy(*self.per, "lat", "lon").orderBy(self.target_id)
+        contenders = self.targets.withColumn("_turn", F.row_number().over(on_spot)).where(F.col("_turn") <= self.k)
+        return contenders.withColumns(self._spot).withColumn("_cell", self._cell(len(self._grids)))
+
+    def _depth(self, spots: DataFrame) -> int:
+        """The first level without an overfull cell. A pile of targets on one spot counts once."""
+        for first in range(0, MAX_LEVELS, _LEVELS_PER_PROBE):
+            levels = spots.selectExpr("*", f"explode(sequence({first}, {first + _LEVELS_PER_PROBE - 1})) AS _level")
+            cells = levels.groupBy(*self.per, "_level", self._cell("_level")).count()
+            overfull = cells.where(F.col("count") > self.cell_capacity).agg(F.collect_set("_level")).first()[0]
+            if len(overfull) < _LEVELS_PER_PROBE:
+                return first + len(overfull)
+        return MAX_LEVELS
 
     def _top_cells(self, points: DataFrame) -> DataFrame:
         """The coarsest cells within a point's reach: one for the whole world, or up to two per axis."""
-        if self.within is None:
-            return points.withColumn("_cell", self._cell(self._columns("_point"), 1))
-        reach = self.within + _MARGIN
-        for axis, value in enumerate(self._columns("_point")):
-            first, last = (F.floor((value + offset) / self._top_side) for offset in (-reach, reach))
-            points = points.withColumn(f"_index{axis}", F.explode(F.sequence(first, last)))
-        return points.withColumn("_cell", F.struct(*self._columns("_index")))
-
-    def _cells(self, level: int) -> DataFrame:
-        """The cells of one level (``_child``) under their parents (``_cell``), with box and witness."""
-        spot = self._columns("_spot")
-        parent, child = self._cell(spot, SPLIT ** (level - 1)), self._cell(spot, SPLIT**level)
-        return self._spots.groupBy(*self.per, parent.alias("_cell"), child.alias("_child")).agg(
-            *(F.min(value).alias(f"_low{axis}") for axis, value in enumerate(spot)),
-            *(F.max(value).alias(f"_high{axis}") for axis, value in enumerate(spot)),
-            *(F.min_by(value, F.xxhash64("lat", "lon")).alias(f"_witness{axis}") for axis, value in enumerate(spot)),
-        )
-
-    def _closest_cells(self, pairs: DataFrame, by_point) -> DataFrame:
-        """Keep the cells that can still hold one of the point's neighbours."""
-        point = self._columns("_point")
-        sides = zip(point, self._columns("_low"), self._columns("_high"))
-        to_box = _length([F.greatest(low - value, value - high, F.lit(0.0)) for value, low, high in sides])
-        to_witness = _length([value - witness for value, witness in zip(point, self._columns("_witness"))])
-        measured = pairs.withColumns({"_to_box": to_box, "_to_witness": to_witness})
-        if self.within is not None:
-            measured = measured.where(F.col("_to_box") <= self.within + _MARGIN)
+        reach = "0" if self.within is None else "_bound"
+        first, last = (f"floor((_point{{i}} {sign} {reach}) / {self._top_side!r}D)" for sign in "-+")
+        for indexes in self._per_axis(f"explode(sequence({first}, {last})) AS _index{{i}}"):
+            points = points.selectExpr("*", indexes)
+        return points.withColumn("_cell", F.struct(*self._per_axis("_index{i}")))
+
+    def _closest_cells(self, pairs: DataFrame, by_point: WindowSpec) -> DataFrame:
+        """Tighten each point's bound, and keep the cells that can still hold one of its neighbours."""
+        measured = pairs.selectExpr(
+            "*",
+            self._length("greatest(_low{i} - _point{i}, _point{i} - _high{i}, 0D)") + " AS _to_box",
+            self._length("_point{i} - _witness{i}") + " AS _to_witness",
+        ).where("_to_box <= _bound")
         everything = by_point.orderBy("_to_witness").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        bound = F.coalesce(F.nth_value("_to_witness", self.k).over(everything), F.lit(float("inf")))
-        return measured.withColumn("_bound", bound).where(F.col("_to_box") <= F.col("_bound") + _MARGIN)
+        bound = F.least("_bound", F.nth_value("_to_witness", self.k).over(everything) + _MARGIN)
+        return measured.withColumn("_bound", bound).where("_to_box <= _bound")
 
-    def _members(self) -> DataFrame:
-        """The targets under their finest cell. Of those on one spot, only the k lowest ids can ever win."""
-        on_spot = Window.partitionBy(*self.per, "lat", "lon").orderBy(self.target_id)
-        contenders = self.targets.withColumn("_turn", F.row_number().over(on_spot)).where(F.col("_turn") <= self.k)
-        cell = self._cell(self.metric.coordinates(self._target_at), SPLIT**self._levels)
-        return contenders.drop("_turn").withColumn("_cell", cell)
+    def _cell(self, level: int | str) -> Column:
+        """A target's cell at a level, which is a number or the name of a column."""
+        indexes = self._per_axis(f"floor(_spot{{i}} / {self._top_side!r}D * pow({SPLIT}, {level})) AS _index{{i}}")
+        return F.expr(f"struct({', '.join(indexes)})")
+
+    def _length(self, component: str) -> str:
+        squares = self._per_axis(f"({component}) * ({component})")
+        return f"sqrt({' + '.join(squares)})"
+
+    def _per_axis(self, sql: str) -> list[str]:
+        """The SQL text once for each axis, with the axis's number in place of ``{i}``."""
+        return [sql.format(i=axis) for axis in range(len(self._spot))]
 
 
-def _length(vector: Sequence[Column]) -> Column:
-    return F.sqrt(sum(part * part for part in vector))
+def _numbered(prefix: str, coordinates: Sequence[Column]) -> dict[str, Column]:
+    return {f"{prefix}{axis}": value for axis, value in enumerate(coordinates)}

@@ -1,19 +1,21 @@
 """Stage 3: validate raw readings and merge them into the five tables of the detail store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from airstrata import schemas
 from airstrata.functions.clock import Moment
 from airstrata.operators.detail import Gazetteer, first_attributes, first_positions, with_load_time
 from airstrata.operators.validation import rejected_readings, valid_readings
 from airstrata.plans.reports import stage
 from airstrata.session import cached, concurrently
+from airstrata.sources.layout import Extent, by_id
 from airstrata.sources.table import Table
 from airstrata.sources.warehouse import Warehouse
 
+DimensionLoad = Callable[[DataFrame], int]
+
 
 @stage("detail")
 def load_detail(warehouse: Warehouse, raw: DataFrame, gazetteer: Gazetteer, run_time: Moment) -> int:
@@ -45,27 +47,34 @@ def add_locations(locations: Table, valid: DataFrame, gazetteer: Gazetteer, run_
         return locations.append(with_load_time(gazetteer.locate(new), run_time)) if new.count() else 0
 
 
-def upsert_values(table: Table, valid: DataFrame, run_time: Moment) -> int:
+def upsert_values(table: Table, valid: DataFrame, run_time: Moment, ids: Extent | None = None) -> int:
     """Upsert weather or particle values. A stored record keeps the ``load_ts`` of its first insert."""
-    return table.upsert(with_load_time(valid, run_time), keep=["load_ts"])
+    return table.upsert(with_load_time(valid, run_time), keep=["load_ts"], extent=ids)
+
+
+def _load(warehouse: Warehouse, raw: DataFrame, run_time: Moment, *dimension_loads: DimensionLoad) -> int:
+    with cached(valid_readings(raw)) as valid:
+        count, _ = concurrently(
+            warehouse.spark,
+            lambda: _merge(warehouse, valid, run_time, dimension_loads),
+            lambda: warehouse.rejects.insert_missing(rejected_readings(raw)),
+        )
+    return count
 
 
-def _load(warehouse: Warehouse, raw: DataFrame, run_time: Moment, *dimension_loads: Callable[[DataFrame], int]) -> int:
+def _merge(warehouse: Warehouse, valid: DataFrame, run_time: Moment, dimension_loads: Sequence[DimensionLoad]) -> int:
     """There is no transaction over several tables, so the records go in last.
 
     Until a reading has its record, the mart's inner joins do not see it. As every write can be repeated,
     a load that stopped anywhere is completed by running it again.
     """
-    with cached(valid_readings(raw)) as valid:
-        count, _ = concurrently(
-            warehouse.spark, valid.count, lambda: warehouse.rejects.insert_missing(rejected_readings(raw))
+    ids = by_id("record_id").extent(valid)
+    if ids.rows:
+        concurrently(
+            warehouse.spark,
+            *(partial(load, valid) for load in dimension_loads),
+            partial(upsert_values, warehouse.weather, valid, run_time, ids),
+            partial(upsert_values, warehouse.particles, valid, run_time, ids),
         )
-        if count:
-            concurrently(
-                warehouse.spark,
-                *(partial(load, valid) for load in dimension_loads),
-                partial(upsert_values, warehouse.weather, valid, run_time),
-                partial(upsert_values, warehouse.particles, valid, run_time),
-            )
-            warehouse.records.insert_missing(with_load_time(valid.select(*schemas.RECORD_FIELDS), run_time))
-    return count
+        warehouse.records.insert_missing(with_load_time(valid, run_time), extent=ids)
+    return ids.rows

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airstrata.analytics import dashboards
 from airstrata.operators.keyed import union_all
 from airstrata.session import concurrently
-from airstrata.sources.table import Layout
+from airstrata.sources.layout import Layout
 from airstrata.sources.warehouse import Warehouse
 
 DASHBOARDS = {

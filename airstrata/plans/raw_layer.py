@@ -42,11 +42,11 @@ def last_record_id(warehouse: Warehouse) -> int:
 
 def _append_new(warehouse: Warehouse, rows: DataFrame, run_time: Moment) -> int:
     warehouse.raw.create()
-    first = last_record_id(warehouse) + 1
+    new, last_id = concurrently(warehouse.spark, lambda: warehouse.raw.missing(rows), lambda: last_record_id(warehouse))
     with scratch_tables(warehouse.spark) as save:
-        numbered = number_rows(warehouse.raw.missing(rows), ["time_stamp", "doc_id"], "record_id", first, save)
+        numbered = number_rows(new, ["time_stamp", "doc_id"], "record_id", last_id + 1, save)
         if numbered.count:
-            ids = {"first_record_id": F.lit(first), "last_record_id": F.lit(first + numbered.count - 1)}
+            ids = {"first_record_id": F.lit(last_id + 1), "last_record_id": F.lit(last_id + numbered.count)}
             load = warehouse.spark.range(1, numPartitions=1).withColumns(ids)
             concurrently(
                 warehouse.spark,

@@ -7,8 +7,8 @@ SELECT *,
         if(location_type IN (0, 1), NULL, 'location_type'),
         if(abs(longitude) <= 180, NULL, 'longitude'),
         if(length(name) <= 64, NULL, 'name'),
-        if(pm10_0 BETWEEN 0 AND 'inf'::DOUBLE, NULL, 'pm10_0'),
-        if(pm1_0 BETWEEN 0 AND 'inf'::DOUBLE, NULL, 'pm1_0'),
+        if(pm10_0 >= 0 AND NOT isnan(pm10_0), NULL, 'pm10_0'),
+        if(pm1_0 >= 0 AND NOT isnan(pm1_0), NULL, 'pm1_0'),
         if(pm2_5 BETWEEN 0 AND 500, NULL, 'pm2_5'),
         if(pm2_5_a BETWEEN 0 AND 500, NULL, 'pm2_5_a'),
         if(pm2_5_alt BETWEEN 0 AND 500, NULL, 'pm2_5_alt'),

@@ -16,7 +16,7 @@ from airstrata.plans.runs import run_interval
 from airstrata.session import concurrently
 from airstrata.sources import warehouse as layouts
 from airstrata.sources.databases import Database, table_name
-from airstrata.sources.table import Layout
+from airstrata.sources.layout import Layout
 from airstrata.sources.warehouse import Warehouse
 
 COLLECTION = Layout("landing/documents", schemas.DOCUMENTS, key=("doc_id",))

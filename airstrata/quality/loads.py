@@ -11,7 +11,7 @@ from airstrata.operators.detail import DetailStore
 from airstrata.operators.keyed import union_all
 from airstrata.operators.mart import windows_spanned
 from airstrata.operators.validation import READING_RULES, failed_fields, is_valid, passes
-from airstrata.sources.table import Layout, by_date
+from airstrata.sources.layout import Layout, by_date
 
 DISTINCT_READINGS = Layout(
     "raw/distinct_readings",

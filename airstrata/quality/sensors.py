@@ -10,7 +10,7 @@ from airstrata.operators.detail import Gazetteer
 from airstrata.operators.keyed import last_per_key
 from airstrata.operators.ordered import find_runs
 from airstrata.operators.validation import is_valid, passes
-from airstrata.sources.table import Layout
+from airstrata.sources.layout import Layout
 
 TRACKED_ATTRIBUTES = {"name": "string", "location_type": "int", **schemas.POSITION}
 
@@ -58,7 +58,7 @@ def relocations(valid: DataFrame, locations: DataFrame, gazetteer: Gazetteer, be
     reported = valid.select(*schemas.RECORD_FIELDS, *schemas.POSITION)
     latest = last_per_key(reported, ["sensor_index"], ["time_stamp", "record_id"])
     stored = locations.select("sensor_index", *(F.col(name).alias(f"stored_{name}") for name in (*schemas.POSITION, "city")))
-    distance = great_circle_km(Position.of("stored_latitude", "stored_longitude"), Position.of())
+    distance = great_circle_km(Position("stored_latitude", "stored_longitude"), Position())
     compared = latest.join(stored, "sensor_index").select("sensor_index", *schemas.POSITION, distance.alias("moved_km"), "stored_city")
     moved = compared.where(F.col("moved_km") > beyond_km)
     return gazetteer.locate(moved).select(*moved.columns, "place_id", F.col("city").alias("new_city"))

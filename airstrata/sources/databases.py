@@ -10,7 +10,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.schemas import ddl
-from airstrata.sources.table import Layout
+from airstrata.sources.layout import Layout
 
 # Standard SQL column types by Spark type.
 SQL_TYPES = {
@@ -79,7 +79,7 @@ class JdbcDatabase:
         extremes = f"(SELECT MIN({_quoted(key)}) AS low_key, MAX({_quoted(key)}) AS high_key FROM {table}) extremes"
         low, high = self.spark.read.jdbc(self.url, extremes, properties=properties).first()
         rows = self.spark.read.jdbc(self.url, table, key, low or 0, high or 0, self.connections, properties=properties)
-        return layout.conform(rows).select(*layout.schema)
+        return layout.conform(rows)
 
     def merge(self, layout: Layout, rows: DataFrame) -> None:
         """Fill a staging table from the executors, then move its rows in with one transaction.

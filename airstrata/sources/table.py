@@ -7,148 +7,75 @@ table has one writer at a time.
 """
 
 import secrets
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from airstrata.functions.clock import Interval, month_key, plus_seconds, utc_date
+from airstrata.functions.clock import Interval
 from airstrata.operators.keyed import Order, absent_from, first_per_key, last_per_key, upsert_changes
-from airstrata.schemas import Schema, ddl
+from airstrata.schemas import ddl
 from airstrata.session import configure
 from airstrata.sources.folders import SUCCESS_MARKER, Folder, OwnFolder
+from airstrata.sources.layout import Extent, Layout
 from airstrata.sources.scratch import save_measured, scratch_tables
 
-ID_BUCKET_BITS = 28
-ID_BUCKETS = 1024
-
 _REWRITES = "_rewrites"
 _PUBLISHED_MARKER = "_PUBLISHED"
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
 
-class Partition(NamedTuple):
-    """A folder level, derived from the ``source`` column."""
-
-    name: str
-    sql_type: str
-    source: str
-    derive: Callable[[Column], Column]
-
-    def value(self) -> Column:
-        return self.derive(F.col(self.source))
-
-
-def by_date(source: str) -> Partition:
-    return Partition("event_date", "date", source, utc_date)
-
-
-def by_month(source: str) -> Partition:
-    return Partition("month_key", "int", source, month_key)
-
-
-def by_id(source: str) -> Partition:
-    """Consecutive ids share a bucket, so a load touches few. Scattered ids cannot make more than ``ID_BUCKETS``."""
-    return Partition(
-        "id_bucket", "int", source, lambda ids: F.pmod(F.shiftright(ids, ID_BUCKET_BITS), F.lit(ID_BUCKETS)).cast("int")
-    )
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table is stored.
-
-    The key must determine the first partition's source column, by which keys are looked up. Files are
-    sorted by ``order``; with ``clustered``, the files of one write also hold separate ranges of it.
-    """
-
-    name: str
-    schema: Schema
-    key: tuple[str, ...] = ()
-    partitions: tuple[Partition, ...] = ()
-    order: tuple[str, ...] = ()
-    clustered: bool = False
-
-    @property
-    def partition_schema(self) -> Schema:
-        return {level.name: level.sql_type for level in self.partitions}
-
-    @property
-    def stored_schema(self) -> Schema:
-        return {**self.schema, **self.partition_schema}
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of ``rows``, in its order and types, followed by the partition columns."""
-        typed = rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.schema.items()))
-        return typed.select("*", *(level.value().alias(level.name) for level in self.partitions))
-
-
 class Table:
+    """Methods that take an ``extent`` measure the batch themselves unless the caller already has."""
+
     def __init__(self, root: Folder, layout: Layout) -> None:
         self.spark = root.spark
         self.layout = layout
         self.folder = root / layout.name
+        self._rewrites = self.folder / _REWRITES
 
     def create(self) -> None:
         """Make the table if it is missing, and finish any rewrite that an earlier run left half done."""
         self.folder.create()
-        rewrites = self.folder / _REWRITES
-        for staged in (rewrites / name for name in rewrites.names()):
+        for staged in (self._rewrites / name for name in self._rewrites.names()):
             if (staged / SUCCESS_MARKER).exists() and not (staged / _PUBLISHED_MARKER).exists():
                 self._publish(staged)
                 staged.mark(_PUBLISHED_MARKER)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The rows stored at this moment, none if the table is missing. ``where`` may use partition columns."""
-        stored = self.layout.stored_schema
-        if self.folder.has_data():
-            rows = self.spark.read.schema(ddl(stored)).parquet(self.folder.path)
-        else:
-            nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in stored.items())
-            rows = self.spark.range(1).selectExpr(*nulls).where(F.lit(False))
-        return (rows if where is None else rows.where(where)).select(*self.layout.schema)
+        if not self.folder.has_data():
+            nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.layout.schema.items())
+            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
+        rows = self.spark.read.schema(ddl(self.layout.stored_schema)).parquet(self.folder.path)
+        return (rows if where is None else rows.where(where)).drop(*self.layout.partition_schema)
 
     def scan(self, interval: Interval | None) -> DataFrame:
         """The rows of an interval of the table's time column, from its partitions only; all rows for None."""
         if interval is None:
             return self.read()
-        level = next(level for level in self.layout.partitions if self._is_time(level))
-        start, end = interval.bounds()
-        in_partitions = F.col(level.name).between(level.derive(start), level.derive(plus_seconds(end, -1)))
-        return self.read(in_partitions & interval.contains(F.col(level.source)))
+        return self.read(next(level for level in self.layout.partitions if level.is_time).within(interval))
 
     def stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
         self.folder.create()
         rows = self.spark.readStream.schema(ddl(self.layout.stored_schema)).parquet(self.folder.path)
-        return rows.select(*self.layout.schema)
+        return rows.drop(*self.layout.partition_schema)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """Append a stream exactly once through Spark's file sink, which then has to be the table's only writer."""
-        writer = self.layout.conform(rows).writeStream.format("parquet").option("path", self.folder.path)
+        writer = self.layout.with_partitions(rows).writeStream.format("parquet").option("path", self.folder.path)
         return writer.partitionBy(*self.layout.partition_schema)
 
-    def around(self, rows: DataFrame, source: str | None = None) -> Column:
-        """A filter for :meth:`read`: the partitions and the range of ``source`` values that ``rows`` fall in."""
-        levels = [level for level in self.layout.partitions if source in (None, level.source)]
-        if not levels:
-            return F.lit(True)
-        measures = self._extent_measures(levels[0])
-        extent = rows.agg(*(measure.alias(name) for name, measure in measures.items())).first()
-        return self._extent_filter(levels[0], extent.asDict())
-
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of ``rows``."""
-        key = list(self.layout.key)
-        return self.read(self.around(rows)).join(rows.select(*key), key, "left_semi").select(*self.layout.schema)
+        return self._near(rows).join(rows, list(self.layout.key), "left_semi")
 
-    def missing(self, rows: DataFrame) -> DataFrame:
+    def missing(self, rows: DataFrame, extent: Extent | None = None) -> DataFrame:
         """Those of ``rows`` whose key is not stored."""
-        return absent_from(rows, self.read(self.around(rows)), self.layout.key) if self.folder.has_data() else rows
+        return absent_from(rows, self._near(rows, extent), self.layout.key) if self.folder.has_data() else rows
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without looking at their keys. Returns their number."""
@@ -159,81 +86,85 @@ class Table:
         """Make ``rows`` the whole content of the table. Returns their number."""
         return self._write(rows, "overwrite", partitionOverwriteMode="static")
 
-    def insert_missing(self, rows: DataFrame, order: Order = ()) -> int:
+    def insert_missing(self, rows: DataFrame, order: Order = (), extent: Extent | None = None) -> int:
         """Add the rows whose key is not stored yet. Returns their number.
 
         Pass an ``order`` if the batch may repeat a key; its first row wins.
         """
         self.create()
-        if order:
-            rows = first_per_key(rows, self.layout.key, order)
-        return self._write(self.missing(rows), "append")
+        rows = first_per_key(rows, self.layout.key, order) if order else rows
+        return self._write(self.missing(rows, extent), "append")
 
-    def upsert(self, rows: DataFrame, keep: Sequence[str] = (), order: Order = ()) -> int:
+    def upsert(self, rows: DataFrame, keep: Sequence[str] = (), order: Order = (), extent: Extent | None = None) -> int:
         """Insert new keys and update stored ones, but for their ``keep`` columns. Returns the rows changed.
 
         Pass an ``order`` if the batch may repeat a key; its last row wins.
         """
         self.create()
-        if order:
-            rows = last_per_key(rows, self.layout.key, order)
-        rows = rows.select(*self.layout.schema)
+        key, level = self.layout.key, self.layout.partitions[0]
+        rows = self.layout.conform(last_per_key(rows, key, order) if order else rows)
         if not self.folder.has_data():
             return self._write(rows, "append")
+        stored = self._near(rows, extent)
+        if stored.isEmpty():
+            return self._write(rows, "append")
         with scratch_tables(self.spark) as save:
             changes, found = save_measured(
-                upsert_changes(rows, self.read(self.around(rows)), self.layout.key, keep),
+                upsert_changes(rows, stored, key, keep),
                 save,
                 rows=F.count("*"),
-                updated=F.collect_set(F.when(F.col("is_update"), self.layout.partitions[0].value())),
+                touched=level.values_of(),
+                outdated=level.values_of(F.col("is_update")),
             )
-            if found["rows"]:
-                self._apply(changes.drop("is_update"), self.layout.key, found["updated"])
+            self._apply(changes, changes.select(*key), found["touched"], found["outdated"])
         return found["rows"]
 
     def replace(self, rows: DataFrame, on: Sequence[str] = ()) -> int:
         """Put ``rows`` in place of the stored rows that equal one of them in ``on``, by default the key.
 
-        ``rows`` is computed once. Returns their number.
+        ``rows`` is computed in one go, so it need not be cached. Returns their number.
         """
         self.create()
         if not self.folder.has_data():
             return self._write(rows, "append")
-        on, level = list(on or self.layout.key), self.layout.partitions[0]
+        level = self.layout.partitions[0]
         with scratch_tables(self.spark) as save:
-            rows, found = save_measured(rows, save, rows=F.count("*"), **self._extent_measures(level))
-            if found["rows"]:
-                outdated = self.read(self._extent_filter(level, found)).join(self._distinct(rows, on), on, "left_semi")
-                self._apply(rows, on, outdated.agg(F.collect_set(level.value())).first()[0])
-        return found["rows"]
+            rows, found = save_measured(rows, save, extent=level.extent_measure)
+            extent = level.extent_from(found["extent"])
+            replaced = rows.select(*on).distinct() if on else rows.select(*self.layout.key)
+            outdated = self.read(extent.where).join(replaced, replaced.columns, "left_semi")
+            self._apply(rows, replaced, extent.partitions, outdated.agg(level.values_of()).first()[0])
+        return extent.rows
 
     def partition_values(self) -> list[str]:
-        """The values of the first partition level, as they stand in the folder names."""
+        """The values of the first partition level."""
         prefix = f"{self.layout.partitions[0].name}="
         return [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
 
     def compact(self, partition_value: object) -> None:
         """Rewrite one partition into well-sized files in the table's order. The others are not touched."""
         self.create()
-        level = self.layout.partitions[0]
-        self._rewrite(self.read(F.col(level.name) == F.lit(partition_value).cast(level.sql_type)))
+        self._rewrite(self.read(self.layout.partitions[0].among([partition_value])))
+
+    def _near(self, rows: DataFrame, extent: Extent | None = None) -> DataFrame:
+        """The stored rows that may share a key with ``rows``."""
+        if not self.layout.partitions:
+            return self.read()
+        return self.read((extent or self.layout.partitions[0].extent(rows)).where)
 
-    def _apply(self, rows: DataFrame, on: Sequence[str], outdated_partitions: list) -> None:
-        """Write ``rows``: by a rewrite in the partitions where they displace stored rows, elsewhere by an append."""
-        rows = rows.select(*self.layout.schema)
-        if outdated_partitions:
-            level = self.layout.partitions[0]
-            displaces = level.value().isin(outdated_partitions)
-            stored = self.read(F.col(level.name).isin(outdated_partitions))
-            kept = stored.join(self._distinct(rows, on), list(on), "left_anti")
-            self._rewrite(rows.where(displaces).unionByName(kept))
-            rows = rows.where(~displaces)
-        self._write(rows, "append")
+    def _apply(self, rows: DataFrame, replaced: DataFrame, touched: list[str], outdated: list[str]) -> None:
+        """Rewrite the partitions that hold ``replaced`` rows, and append to the other touched ones."""
+        level = self.layout.partitions[0]
+        rows = self.layout.with_partitions(rows)
+        if outdated:
+            kept = self.read(level.among(outdated)).join(replaced, replaced.columns, "left_anti")
+            self._rewrite(self.layout.conform(rows.where(level.among(outdated))).unionByName(kept))
+        if fresh := set(touched) - set(outdated):
+            self._write(rows.where(level.among(fresh)), "append")
 
     def _rewrite(self, partitions: DataFrame) -> None:
         """Replace whole partitions, by way of a complete staged copy from which a stopped swap is finished."""
-        configure(partitions.sparkSession)
-        staged = OwnFolder(self.folder / _REWRITES, "rewrite")
+        staged = OwnFolder(self._rewrites, "rewrite")
         partitions.write.option(_WRITE_SUCCESS_MARKER, True).parquet(staged.path)
         self._publish(staged)
         staged.remove()
@@ -245,7 +176,7 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         configure(rows.sparkSession)
         layout, written = self.layout, Observation()
-        rows, levels = layout.conform(rows), list(layout.partition_schema)
+        rows, levels = layout.with_partitions(rows), list(layout.partition_schema)
         # Either way a large partition is split over many tasks and a small one gets a single file.
         rows = rows.repartitionByRange(*levels, *layout.order) if layout.clustered else rows.hint("rebalance", *levels)
         rows = rows.observe(written, F.count("*").alias("rows"))
@@ -255,21 +186,3 @@ class Table:
         committer = {_ATTEMPT_ID: secrets.randbits(31), _WRITE_SUCCESS_MARKER: False}
         rows.write.mode(mode).options(**committer, **options).partitionBy(*levels).parquet(self.folder.path)
         return written.get["rows"]
-
-    def _distinct(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return rows.select(*columns) if set(columns) == set(self.layout.key) else rows.select(*columns).distinct()
-
-    def _is_time(self, level: Partition) -> bool:
-        return self.layout.schema[level.source] == "timestamp"
-
-    def _extent_measures(self, level: Partition) -> dict[str, Column]:
-        source = F.unix_micros(level.source) if self._is_time(level) else F.col(level.source)
-        return {"partitions": F.collect_set(level.value()), "low": F.min(source), "high": F.max(source)}
-
-    def _extent_filter(self, level: Partition, extent: dict) -> Column:
-        if not extent["partitions"]:
-            return F.lit(False)
-        low, high = F.lit(extent["low"]), F.lit(extent["high"])
-        if self._is_time(level):
-            low, high = F.timestamp_micros(low), F.timestamp_micros(high)
-        return F.col(level.name).isin(extent["partitions"]) & F.col(level.source).between(low, high)

@@ -11,7 +11,8 @@ from airstrata.operators.detail import DetailStore
 from airstrata.session import concurrently, configure
 from airstrata.sources.folders import Folder
 from airstrata.sources.scratch import new_folder
-from airstrata.sources.table import Layout, Table, by_date, by_id, by_month
+from airstrata.sources.layout import Layout, by_date, by_id, by_month
+from airstrata.sources.table import Table
 
 LANDING = Layout(
     "landing/documents",
@@ -131,10 +132,10 @@ class Warehouse:
         """A part of the detail store that holds all records of the half hours in ``window_start``."""
         start = F.col("window_start")
         edges = windows.select(F.explode(F.array(start, plus_seconds(start, WINDOW_SECONDS))).alias("time_stamp"))
-        return self._store_of(self.records.read(self.records.around(edges, "time_stamp")))
+        return self._store_of(self.records.read(by_date("time_stamp").extent(edges).where))
 
     def _store_of(self, records: DataFrame) -> DetailStore:
-        ids = self.records.around(records, "record_id")
+        ids = by_id("record_id").extent(records).where
         return DetailStore(
             self.sensors.read(), self.locations.read(), records, self.weather.read(ids), self.particles.read(ids)
         )

@@ -17,7 +17,7 @@ from airstrata.functions.clock import plus_seconds
 from airstrata.operators.ordered import Measure, find_runs
 from airstrata.session import cached, concurrently
 from airstrata.sources.scratch import Save, scratch_tables
-from airstrata.sources.table import Layout, by_date
+from airstrata.sources.layout import Layout, by_date
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming.runner import MAX_DELAY_SECONDS, start, timely_readings
 

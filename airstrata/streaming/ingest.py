@@ -14,7 +14,7 @@ from airstrata.operators.responses import classify_responses, poll_outcomes
 from airstrata.operators.validation import DOCUMENT_RULES, failed_fields
 from airstrata.plans.landing import land_answers
 from airstrata.session import concurrently
-from airstrata.sources.table import Layout, by_date
+from airstrata.sources.layout import Layout, by_date
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming.runner import each_batch, start
 

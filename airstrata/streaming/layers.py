@@ -12,7 +12,7 @@ from airstrata.functions.clock import MINUTE, Moment
 from airstrata.operators.detail import Gazetteer
 from airstrata.plans.detail_store import load_facts
 from airstrata.plans.runs import run_documents
-from airstrata.sources.table import Layout, by_date
+from airstrata.sources.layout import Layout, by_date
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming.runner import each_batch, start
 

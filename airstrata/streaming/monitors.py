@@ -13,9 +13,10 @@ from airstrata.operators.keyed import lookup
 from airstrata.operators.mart import describe_windows, mean_aqi, reading_measures
 from airstrata.operators.validation import DOCUMENT_RULES, passes, valid_readings
 from airstrata.schemas import CITY_KEY
-from airstrata.sources.table import Layout, by_date, by_id
+from airstrata.sources.layout import Layout, by_date, by_id
+from airstrata.sources.scratch import scratch_tables
 from airstrata.sources.warehouse import Warehouse
-from airstrata.streaming.runner import MAX_DELAY_SECONDS, each_batch, expire_by_arrival, start, timely_readings
+from airstrata.streaming.runner import MAX_DELAY_SECONDS, expire_by_arrival, replacing_in, start, timely_readings
 
 CITY_WINDOWS = Layout(
     "live/city_windows",
@@ -61,9 +62,13 @@ def aggregate_documents(
         .groupBy("sensor_index", F.window("time_stamp", f"{WINDOW_SECONDS} seconds"))
         .agg(*reading_measures())
     )
-    writer = each_batch(
-        _with_bounds(stats), lambda batch: warehouse.mart.replace(describe_windows(batch, sensors, locations)), "update"
-    )
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        # A join may stop reading early, but the state is only committed by reading the batch to its end.
+        with scratch_tables(warehouse.spark) as save:
+            warehouse.mart.replace(describe_windows(save(batch), sensors, locations))
+
+    writer = _with_bounds(stats).writeStream.outputMode("update").foreachBatch(write)
     return start(writer, warehouse, "aggregate_documents", every)
 
 
@@ -84,7 +89,7 @@ def monitor_cities(
         .agg(*reading_measures())
     )
     rows = _with_bounds(stats).withColumn("aqi", mean_aqi()).select(*CITY_WINDOWS.schema)
-    return start(each_batch(rows, warehouse.table(CITY_WINDOWS).replace, "update"), warehouse, "monitor_cities", every)
+    return start(replacing_in(warehouse.table(CITY_WINDOWS), rows), warehouse, "monitor_cities", every)
 
 
 def track_latest_readings(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -92,8 +97,7 @@ def track_latest_readings(warehouse: Warehouse, raw: DataFrame, every: str | Non
     latest = F.max(F.struct("time_stamp", "record_id", *schemas.POSITION, "pm2_5"))
     sensors = valid_readings(raw).groupBy("sensor_index").agg(latest.alias("latest"), F.count("*").alias("readings"))
     rows = sensors.select("sensor_index", "latest.*", "readings").withColumn("aqi", aqi(F.col("pm2_5")))
-    writer = each_batch(rows, warehouse.table(LATEST_READINGS).replace, "update")
-    return start(writer, warehouse, "track_latest_readings", every)
+    return start(replacing_in(warehouse.table(LATEST_READINGS), rows), warehouse, "track_latest_readings", every)
 
 
 def _with_bounds(windowed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from airstrata.functions.clock import HOUR, plus_seconds
 from airstrata.operators.validation import passes
 from airstrata.session import cached
+from airstrata.sources.table import Table
 from airstrata.sources.warehouse import Warehouse
 
 # The live monitors count a reading only if it is loaded less than this long after it was taken.
@@ -25,15 +26,20 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     return writer.option("checkpointLocation", checkpoint_folder(warehouse, name)).trigger(**trigger).start()
 
 
-def each_batch(stream: DataFrame, write: Callable[[DataFrame], object], output_mode: str = "append") -> DataStreamWriter:
-    """Compute each batch once and in full, as stateful operators require, and pass it on unless it is empty."""
+def each_batch(stream: DataFrame, write: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """Pass each non-empty batch of a stateless stream to ``write``, cached so that it can feed several tables."""
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
-            if batch.count():
+            if not batch.isEmpty():
                 write(batch)
 
-    return stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return stream.writeStream.foreachBatch(handle)
+
+
+def replacing_in(table: Table, aggregates: DataFrame, output_mode: str = "update") -> DataStreamWriter:
+    """Put the rows that a stateful stream emits in place of the table's rows with the same key."""
+    return aggregates.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _batch_id: table.replace(batch))
 
 
 def expire_by_arrival(stream: DataFrame, arrival: str, delay_seconds: int) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airstrata.functions.clock import WINDOW_SECONDS
 from airstrata.session import session_settings
-from airstrata.sources.table import Layout, by_date
+from airstrata.sources.layout import Layout, by_date
 from airstrata.sources.warehouse import Warehouse
-from airstrata.streaming.runner import MAX_DELAY_SECONDS, checkpoint_folder, each_batch, expire_by_arrival, start, timely_readings
+from airstrata.streaming.runner import MAX_DELAY_SECONDS, checkpoint_folder, expire_by_arrival, replacing_in, start, timely_readings
 
 SESSIONS = {
     "sensor_index": "bigint",
@@ -42,7 +42,7 @@ def track_sessions(
             F.sum("pm2_5").alias("sum"),
         )
     )
-    writer = each_batch(_as_sessions(sessions), warehouse.table(CLOSED_SESSIONS).insert_missing)
+    writer = replacing_in(warehouse.table(CLOSED_SESSIONS), _as_sessions(sessions), "append")
     with session_settings(warehouse.spark, _MERGE_BEFORE_SHUFFLE):
         return start(writer, warehouse, _JOB, every)
 
