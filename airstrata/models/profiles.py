@@ -46,15 +46,7 @@ def cluster_profiles(mart: DataFrame, k: int = 4, starts: int = 3) -> Clusters:
 
     Members get their ``cluster_id`` and their Euclidean ``distance`` to its mean profile.
     """
-    profiles = materialize(daily_profiles(mart))
-    sensors = profiles.count()
-    if sensors == 0:
-        assigned = profiles.withColumn("cluster_id", F.lit(0))
-    else:
-        # The seeding depends on row order and on the last bits of the means, so both are pinned down.
-        points = profiles.withColumn("features", array_to_vector(F.transform("profile", lambda level: F.round(level, 9))))
-        pinned = points.repartition(-(-sensors // _SENSORS_PER_TASK) + 1, "sensor_index").sortWithinPartitions("sensor_index")
-        assigned = _best_model(pinned, k, starts).transform(points)
+    assigned = _assign(materialize(daily_profiles(mart)), k, starts)
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS))
     means = materialize(assigned.groupBy("cluster_id").agg(F.count("*").alias("sensors"), mean_profile.alias("mean_profile")))
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))
@@ -63,6 +55,19 @@ def cluster_profiles(mart: DataFrame, k: int = 4, starts: int = 3) -> Clusters:
     return Clusters(members, means)
 
 
+def _assign(profiles: DataFrame, k: int, starts: int) -> DataFrame:
+    """Add ``cluster_id``. Seeding depends on row order and on the last bits of the means, so both are pinned."""
+    rounded = profiles.withColumn("shape", F.transform("profile", lambda level: F.round(level, 9)))
+    shapes = rounded.select("shape").distinct().limit(k + 1)
+    sensors, distinct = concurrently(profiles.sparkSession, profiles.count, shapes.count)
+    if distinct <= k:
+        listed = shapes.agg(F.sort_array(F.collect_list("shape")).alias("shapes"))
+        return rounded.join(listed.select(F.posexplode("shapes").alias("cluster_id", "shape")), "shape")
+    points = rounded.withColumn("features", array_to_vector("shape"))
+    pinned = points.repartition(sensors // _SENSORS_PER_TASK + 2, "sensor_index").sortWithinPartitions("sensor_index")
+    return _best_model(pinned, k, starts).transform(points)
+
+
 def _best_model(points: DataFrame, k: int, starts: int) -> KMeansModel:
     """The model with the most non-empty clusters, and among those the lowest cost."""
 

@@ -4,7 +4,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from airstrata.operators.documents import filing_time, with_event_time
 from airstrata.operators.responses import classify_responses, failures, landed_documents
 from airstrata.plans.reports import LoadReport, failing_as, stage
 from airstrata.session import concurrently
@@ -33,6 +35,13 @@ def land_answers(warehouse: Warehouse, classified: DataFrame) -> int:
     return landed
 
 
+@stage("landing")
+def land_documents(warehouse: Warehouse, documents: DataFrame) -> int:
+    """Take over documents that were collected elsewhere, under their own ids."""
+    filed = with_event_time(documents, "payload").withColumns({"filed_at": filing_time(), "sensor_index": F.lit(None)})
+    return warehouse.landing.insert_missing(filed)
+
+
 def land_poll(warehouse: Warehouse, poll_list: DataFrame, service: SensorService) -> LoadReport:
     """Ask for every listed sensor and land the answers. Failed requests do not stop it; a failed write does."""
     with polled(poll_list, service) as answers:

@@ -1,14 +1,13 @@
 """Streams that keep the warehouse's own layers current, with the same stages as the batch runs."""
 
 from collections.abc import Callable
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata import schemas
-from airstrata.functions.clock import MINUTE, Moment
+from airstrata.functions.clock import MINUTE, Moment, now
 from airstrata.operators.detail import Gazetteer
 from airstrata.plans.detail_store import load_facts
 from airstrata.plans.runs import run_documents
@@ -19,10 +18,6 @@ from airstrata.streaming.runner import each_batch, start
 WHOLE_READINGS = Layout("live/whole_readings", schemas.WHOLE_READINGS, key=("record_id",), partitions=(by_date("time_stamp"),))
 
 
-def now() -> datetime:
-    return datetime.now(UTC)
-
-
 def follow_documents(
     warehouse: Warehouse,
     documents: DataFrame,
