@@ -1,17 +1,24 @@
 """Where the network's sensors stand: which of them share a site, and where more are needed."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata import schemas
-from airstrata.functions.geo import GreatCircle, Position, cube_within, great_circle_km
+from airstrata.functions.geo import EARTH_RADIUS_KM, GreatCircle, Position, cube_within, great_circle_km
 from airstrata.operators.components import connected_components, with_component
 from airstrata.operators.nearest import NearestSearch
 from airstrata.sources.scratch import checkpoint, materialize
 
-_PICKS = pa.schema({"pick_no": "int32", "place_id": "int64", "city": "string", "country_code": "string", "gap_km": "double"})
-_PICKS_PER_CHECKPOINT = 8
+SHORTLIST = 4096
+
+_PICKS = pa.schema(
+    {"pick_no": "int32", "place_id": "int64", "city": "string", "country_code": "string", "gap_km": "double"}
+)
 
 
 def group_into_sites(locations: DataFrame, link_km: float = 0.1) -> DataFrame:
@@ -25,31 +32,58 @@ def group_into_sites(locations: DataFrame, link_km: float = 0.1) -> DataFrame:
     spots = materialize(placed.groupBy(*schemas.POSITION, "cube").agg(F.min("sensor_index").alias("spot")))
     search = NearestSearch(spots.toDF("lat", "lon", "b", "other"), "other", GreatCircle(), within=link_km, per=["b"])
     links = search.join(spots, "spot").select(F.col("cube").alias("a"), "b")
-    members = materialize(with_component(placed, "cube", connected_components(links)).select("sensor_index", "component"))
+    members = materialize(
+        with_component(placed, "cube", connected_components(links)).select("sensor_index", "component")
+    )
     sites = members.groupBy("component").agg(F.min("sensor_index").alias("site_id"), F.count("*").alias("site_size"))
     return members.join(materialize(sites), "component").drop("component")
 
 
-def widest_gaps(places: DataFrame, locations: DataFrame, k: int = 20) -> DataFrame:
+def widest_gaps(places: DataFrame, locations: DataFrame, k: int = 20, shortlist: int = SHORTLIST) -> DataFrame:
     """Choose ``k`` places for new sensors, each time the one furthest from every sensor and earlier choice.
 
-    This is the greedy k-centre method. Each turn is one distributed pass that returns a single row.
-    With no sensor at all, the first gap is infinite.
+    This is the greedy k-centre method, computed exactly. A distributed pass fetches the ``shortlist`` widest
+    gaps. Gaps only shrink, so choices made among those are right for as long as they beat the last gap on
+    the list; then another pass is made. With no sensor at all, the first gap is infinite.
     """
-    candidates = places.select("place_id", "city", "country_code", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
-    sensors = locations.select("sensor_index", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    nearest = NearestSearch(sensors, "sensor_index", GreatCircle()).join(candidates.select("place_id", *schemas.POSITION), "place_id")
-    remaining = candidates.join(nearest.select("place_id", "distance"), "place_id", "left").select(
-        *candidates.columns, F.coalesce("distance", F.lit(float("inf"))).alias("gap_km")
-    )
-    picks = []
-    for turn in range(k):
-        if turn % _PICKS_PER_CHECKPOINT == 0:
-            remaining = checkpoint(remaining)
-        widest = remaining.orderBy(F.desc("gap_km"), "place_id").first()
-        if widest is None:
+    remaining, picks = _gaps_to_sensors(places, locations), []
+    while len(picks) < k:
+        remaining = checkpoint(remaining)
+        widest = remaining.orderBy(F.desc("gap_km"), "place_id").limit(shortlist).toArrow()
+        if widest.num_rows == 0:
             break
-        picks.append({"pick_no": turn + 1, **widest.asDict()})
-        to_pick = great_circle_km(Position(), Position.fixed(widest.latitude, widest.longitude))
-        remaining = remaining.where(F.col("place_id") != widest.place_id).withColumn("gap_km", F.least("gap_km", to_pick))
-    return places.sparkSession.createDataFrame(pa.Table.from_pylist(picks, _PICKS))
+        new = list(islice(_certain_picks(widest), k - len(picks)))
+        picks += new
+        to_new = (great_circle_km(Position(), Position.fixed(pick["latitude"], pick["longitude"])) for pick in new)
+        is_picked = F.col("place_id").isin([pick["place_id"] for pick in new])
+        remaining = remaining.where(~is_picked).withColumn("gap_km", F.least("gap_km", *to_new))
+    numbered = [{"pick_no": number, **pick} for number, pick in enumerate(picks, 1)]
+    return places.sparkSession.createDataFrame(pa.Table.from_pylist(numbered, _PICKS))
+
+
+def _gaps_to_sensors(places: DataFrame, locations: DataFrame) -> DataFrame:
+    candidates = places.withColumnsRenamed({"lat": "latitude", "lon": "longitude"}).drop("admin_area")
+    sensors = locations.select("sensor_index", *schemas.POSITION).toDF("sensor_index", "lat", "lon")
+    search = NearestSearch(sensors, "sensor_index", GreatCircle(), cell_capacity=256)
+    nearest = search.join(candidates.select("place_id", *schemas.POSITION), "place_id").select("place_id", "distance")
+    gap = F.coalesce("distance", F.lit(float("inf")))
+    return candidates.join(nearest, "place_id", "left").select(*candidates.columns, gap.alias("gap_km"))
+
+
+def _certain_picks(widest: pa.Table) -> Iterator[dict]:
+    """Greedy choices from a shortlist in order of gap, until a place off the list could be the better one."""
+    ids, gaps, north, east = (widest[name].to_numpy() for name in ("place_id", "gap_km", *schemas.POSITION))
+    last_listed = (-gaps[-1], ids[-1])
+    while True:
+        best = np.lexsort((ids, -gaps))[0]
+        if (-gaps[best], ids[best]) > last_listed:
+            return
+        yield {**widest.slice(best, 1).to_pylist()[0], "gap_km": gaps[best]}
+        gaps = np.minimum(gaps, _kilometres_from(best, north, east))
+        gaps[best] = -np.inf
+
+
+def _kilometres_from(origin: int, north: np.ndarray, east: np.ndarray) -> np.ndarray:
+    up, across = (np.sin(np.radians(degrees[origin] - degrees) / 2) ** 2 for degrees in (north, east))
+    narrowing = np.cos(np.radians(north))
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(up + narrowing * narrowing[origin] * across, 1)))

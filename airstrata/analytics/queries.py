@@ -86,6 +86,22 @@ def city_weather_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return regions.weather_correlations(Snapshot(spark, folder).mart())
 
 
+def city_limit_days(spark: SparkSession, folder: str) -> DataFrame:
+    """On how many days each city's outdoor PM2.5 was above 35 as a daily mean."""
+    store = Snapshot(spark, folder).store()
+    return regions.days_over_limit(scored_windows(store), store.sensors)
+
+
+def nowcast_aqi(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's hourly NowCast, the figure that public air-quality maps show as the current AQI."""
+    return timelines.nowcast(Snapshot(spark, folder).mart())
+
+
+def humidity_corrected_aqi(spark: SparkSession, folder: str) -> DataFrame:
+    """Each mart row's PM2.5 and AQI after correcting the sensor's over-reading in damp air."""
+    return timelines.correct_for_humidity(Snapshot(spark, folder).mart())
+
+
 def rolling_24h_aqi(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's trailing 24-hour PM2.5 mean and its AQI, every half hour."""
     return timelines.trailing_day(scored_windows(Snapshot(spark, folder).store()))

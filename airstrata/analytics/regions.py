@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from airstrata import schemas
 from airstrata.analytics.dashboards import aqi_trend
+from airstrata.functions.aqi import EXCEEDANCE_LIMIT
 from airstrata.functions.clock import DAY, solar_hour, utc_date
 from airstrata.functions.stats import correlation
+from airstrata.operators.mart import outdoor_rows
 from airstrata.schemas import CITY_KEY, INDOOR, OUTDOOR
 
 
@@ -88,6 +90,28 @@ def indoor_against_outdoor(mart: DataFrame, sensors: DataFrame) -> DataFrame:
     return cities.withColumn("indoor_ratio", F.try_divide("indoor_pm2_5", "outdoor_pm2_5"))
 
 
+def days_over_limit(
+    windows: DataFrame, sensors: DataFrame, limit: float = EXCEEDANCE_LIMIT, min_windows: int = 36
+) -> DataFrame:
+    """Per city, the UTC days on which an outdoor sensor's daily PM2.5 mean was above the limit.
+
+    Air-quality standards apply to daily means, not single readings. A sensor's day is judged only if at
+    least ``min_windows`` of its scored windows exist, and a city's day by its worst sensor.
+    """
+    sensor_days = (
+        outdoor_rows(windows, sensors)
+        .groupBy(*CITY_KEY, "sensor_index", utc_date("window_start").alias("utc_date"))
+        .agg(F.count("*").alias("windows"), (F.sum("pm2_5_thousandths") / (F.sum("measurements") * 1000)).alias("mean"))
+    )
+    judged = sensor_days.where(F.col("windows") >= min_windows)
+    city_days = judged.groupBy(*CITY_KEY, "utc_date").agg(F.max("mean").alias("mean"))
+    return city_days.groupBy(*CITY_KEY).agg(
+        F.count("*").alias("days_judged"),
+        F.count_if(F.col("mean") > limit).alias("days_over_limit"),
+        F.max("mean").alias("worst_daily_pm2_5"),
+    )
+
+
 def weather_correlations(mart: DataFrame) -> DataFrame:
     """Pearson's coefficient of AQI with humidity, temperature and pressure within each city."""
     return mart.groupBy(*CITY_KEY).agg(

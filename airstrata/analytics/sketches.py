@@ -8,8 +8,8 @@ from airstrata.functions.clock import utc_date
 from airstrata.operators.detail import DetailStore, labelled_locations
 from airstrata.operators.keyed import lookup
 from airstrata.schemas import CITY_KEY, MART_KEY
-from airstrata.sources.scratch import materialize
 from airstrata.sources.layout import Layout
+from airstrata.sources.scratch import materialize
 
 ACTIVITY_SKETCHES = Layout(
     "mart/activity_sketches",
@@ -32,7 +32,10 @@ def activity_sketches(records: DataFrame, locations: DataFrame) -> DataFrame:
     return (
         days.join(labelled_locations(locations), "sensor_index")
         .groupBy("country_code", "utc_date")
-        .agg(F.sum("count").alias("record_count"), F.hll_sketch_agg("sensor_index", SKETCH_BITS).alias("sensors_sketch"))
+        .agg(
+            F.sum("count").alias("record_count"),
+            F.hll_sketch_agg("sensor_index", SKETCH_BITS).alias("sensors_sketch"),
+        )
     )
 
 
@@ -68,5 +71,6 @@ def stratified_sample(mart: DataFrame, per_category: int = 500, seed: int = 0) -
     for group in (["aqi_category", "salt"], ["aqi_category"]):
         turn = F.row_number().over(Window.partitionBy(*group).orderBy("ticket", *MART_KEY))
         drawn = drawn.withColumn("turn", turn).where(F.col("turn") <= per_category)
-    weights = rows.groupBy("aqi_category").agg(F.greatest(F.count("*") / per_category, F.lit(1.0)).alias("sample_weight"))
+    weight = F.greatest(F.count("*") / per_category, F.lit(1.0))
+    weights = rows.groupBy("aqi_category").agg(weight.alias("sample_weight"))
     return drawn.join(weights, "aqi_category").select(*rows.columns, "sample_weight")

@@ -1,6 +1,7 @@
 -- uses: scored_windows
 WITH high AS (
-    SELECT *, lag(window_no) OVER (PARTITION BY sensor_index ORDER BY window_no) IS DISTINCT FROM window_no - 1 AS is_start
+    SELECT *,
+        lag(window_no) OVER (PARTITION BY sensor_index ORDER BY window_no) IS DISTINCT FROM window_no - 1 AS is_start
     FROM scored_windows
     WHERE aqi > 100
 ),

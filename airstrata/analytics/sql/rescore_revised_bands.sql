@@ -6,7 +6,8 @@ WITH bands(low, high, low_index, high_index) AS (
 ),
 rescored AS (
     SELECT *,
-        coalesce(round_even((high_index - low_index) * (tenths - low) / (high - low) + low_index, 0), 500)::INTEGER AS revised_aqi
+        coalesce(round_even((high_index - low_index) * (tenths - low) / (high - low) + low_index, 0), 500)::INTEGER
+            AS revised_aqi
     FROM scored_windows LEFT JOIN bands ON tenths BETWEEN low AND high
 )
 SELECT sensor_index, window_start, r.aqi, revised_aqi, r.aqi_category <> c.aqi_category AS category_changed

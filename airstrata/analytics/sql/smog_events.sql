@@ -10,7 +10,8 @@ polluted AS (SELECT *, row_number() OVER (ORDER BY window_no, y, x) AS node FROM
 touches AS (
     SELECT a.node AS a, b.node AS b
     FROM polluted a
-    JOIN polluted b ON b.window_no BETWEEN a.window_no - 1 AND a.window_no + 1 AND abs(a.y - b.y) <= 1 AND abs(a.x - b.x) <= 1
+    JOIN polluted b
+        ON b.window_no BETWEEN a.window_no - 1 AND a.window_no + 1 AND abs(a.y - b.y) <= 1 AND abs(a.x - b.x) <= 1
 ),
 reached(origin, node) AS (
     SELECT a, a FROM touches GROUP BY a HAVING min(b) = a

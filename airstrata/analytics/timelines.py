@@ -6,13 +6,16 @@ These windows run over mart rows. However often a sensor reports, it has at most
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.functions.aqi import AqiScale, category
-from airstrata.functions.clock import DAY, WINDOW_SECONDS, period_number, period_time
+from airstrata.functions.aqi import AqiScale, aqi_of_estimate, category
+from airstrata.functions.clock import DAY, HOUR, WINDOW_SECONDS, period_number, period_time
 from airstrata.operators.mart import mean_aqi
 from airstrata.schemas import MART_KEY
 
 WINDOWS_PER_DAY = DAY // WINDOW_SECONDS
 
+# The linear correction for low-cost optical sensors of Barkjohn, Gantt and Clements (Atmos. Meas. Tech., 2021).
+_CHANNEL_GAIN, _HUMIDITY_GAIN, _OFFSET = 0.524, -0.0862, 5.75
+
 # A long gap is filled in blocks of this many windows, so that no single array grows with it.
 _FILL_BLOCK = 4096
 
@@ -40,6 +43,48 @@ def trailing_day(windows: DataFrame, min_windows: int = 36) -> DataFrame:
     )
 
 
+def nowcast(mart: DataFrame) -> DataFrame:
+    """The EPA's NowCast per sensor and UTC hour: a 12-hour mean that leans on the last hours when the air changes.
+
+    An hour's weight falls with its age by the ratio of the lowest to the highest hourly mean, but at most
+    by half. Two of the latest three hours must have readings, or the values are null.
+    """
+    hourly_mean = F.sum(F.col("pm2_5_avg") * F.col("measurements")) / F.sum("measurements")
+    hours = mart.groupBy(
+        "sensor_index", period_number("window_start", HOUR).alias("hour")
+    ).agg(hourly_mean.alias("level"))
+    in_order = Window.partitionBy("sensor_index").orderBy("hour")
+    half_day = in_order.rangeBetween(-11, 0)
+    steadiness = F.try_divide(F.min("level").over(half_day), F.max("level").over(half_day))
+    spans = hours.select(
+        "sensor_index",
+        "hour",
+        F.greatest(steadiness, F.lit(0.5)).alias("decay"),
+        (F.count("*").over(in_order.rangeBetween(-2, 0)) >= 2).alias("is_current"),
+        F.collect_list(F.struct("hour", "level")).over(half_day).alias("span"),
+    ).withColumn("earlier", F.explode("span"))
+    weight = F.when(F.col("is_current"), F.pow("decay", F.col("hour") - F.col("earlier.hour")))
+    means = spans.groupBy("sensor_index", "hour").agg(
+        F.count("*").alias("hours_used"),
+        (F.sum(weight * F.col("earlier.level")) / F.sum(weight)).alias("pm2_5_nowcast"),
+    )
+    return means.select(
+        "sensor_index",
+        period_time(F.col("hour"), HOUR).alias("hour_start"),
+        "hours_used",
+        "pm2_5_nowcast",
+        aqi_of_estimate(F.col("pm2_5_nowcast")).alias("aqi_nowcast"),
+    )
+
+
+def correct_for_humidity(mart: DataFrame) -> DataFrame:
+    """Each window's PM2.5 and AQI as a regulatory monitor would show them. Optical sensors read high in damp air."""
+    channels = (F.col("pm2_5_a_avg") + F.col("pm2_5_b_avg")) / 2
+    corrected = F.greatest(_CHANNEL_GAIN * channels + _HUMIDITY_GAIN * F.col("humidity_avg") + _OFFSET, F.lit(0.0))
+    rows = mart.select(*MART_KEY, "pm2_5_avg", "aqi", corrected.alias("corrected_pm2_5"))
+    return rows.withColumn("corrected_aqi", aqi_of_estimate(F.col("corrected_pm2_5")))
+
+
 def rescore(windows: DataFrame, scale: AqiScale) -> DataFrame:
     """Score every scored window's exact mean on another scale, and flag those that change category."""
     rescored = windows.select(*MART_KEY, "aqi", mean_aqi(scale).alias("revised_aqi"))

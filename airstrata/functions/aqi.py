@@ -102,6 +102,11 @@ def aqi_of_mean(thousandths_sum: Column, count: Column, scale: AqiScale = EPA_20
     return F.coalesce(index_of(F.call_function("div", thousandths_sum, count * 100), scale), F.lit(0))
 
 
+def aqi_of_estimate(concentration: Column, scale: AqiScale = EPA_2012) -> Column:
+    """The index of a computed concentration, which rounding may have left a hair below a tenth; null if unscored."""
+    return index_of(F.floor(concentration * 10 + 1e-9), scale)
+
+
 def category(index: Column) -> Column:
     """The name of an index's category; null for a null index."""
     name = F.when(index.isNull(), None)

@@ -48,7 +48,8 @@ def rank_unusual_days(raw: DataFrame) -> DataFrame:
         "sensor_index", "utc_date", "readings", score.alias("anomaly_score"), deviation["trait"].alias("main_trait")
     )
     order = ["normality", "sensor_index", "utc_date"]
-    return number_rows(scored.withColumn("normality", -F.col("anomaly_score")), order, "anomaly_rank").rows.drop("normality")
+    ranked = number_rows(scored.withColumn("normality", -F.col("anomaly_score")), order, "anomaly_rank")
+    return ranked.rows.drop("normality")
 
 
 def _traits() -> dict[str, Column]:
@@ -76,13 +77,16 @@ def _robust_scales(days: DataFrame, names: list[str]) -> dict[str, Column]:
     scales = {}
     for name in names:
         low, median, high = quantiles[name] or (0.0, 0.0, 0.0)
-        scales[name] = F.coalesce((F.col(name) - median) / max((high - low) / _CENTRAL_RANGE, _LEAST_SPREAD), F.lit(0.0))
+        spread = max((high - low) / _CENTRAL_RANGE, _LEAST_SPREAD)
+        scales[name] = F.coalesce((F.col(name) - median) / spread, F.lit(0.0))
     return scales
 
 
 def _whitening(typical: DataFrame, names: list[str]) -> np.ndarray:
     """The matrix that turns scaled traits into uncorrelated ones of unit variance."""
-    products = typical.selectExpr(*(f"coalesce(avg({x} * {y}), 0)" for i, x in enumerate(names) for y in names[: i + 1]))
+    products = typical.selectExpr(
+        *(f"coalesce(avg({x} * {y}), 0)" for i, x in enumerate(names) for y in names[: i + 1])
+    )
     lower = np.zeros((len(names), len(names)))
     lower[np.tril_indices(len(names))] = products.first()
     covariance = lower + np.tril(lower, -1).T + _RIDGE * np.eye(len(names))

@@ -7,9 +7,7 @@ from airstrata.functions.stats import correlation, varies
 from airstrata.operators.mart import outdoor_rows
 from airstrata.operators.validation import passes
 from airstrata.schemas import CITY_KEY, MART_KEY
-from airstrata.sources.scratch import checkpoint, materialize
-
-_SWEEPS_PER_CHECKPOINT = 3
+from airstrata.sources.scratch import materialize
 
 
 def channel_fits(raw: DataFrame, min_readings: int = 10) -> DataFrame:
@@ -37,18 +35,17 @@ def city_biases(mart: DataFrame, sensors: DataFrame, sweeps: int = 10) -> DataFr
 
     ``ln(1 + PM2.5)`` is split into a level per city and window and a bias per sensor, by setting each in
     turn to the mean of what the other leaves. Only windows with two or more sensors in the city tell the
-    two apart. Levels are aggregated, never gathered, so a city may hold any share of the sensors.
+    two apart. Levels are aggregated and saved, which lets Spark broadcast them if they are few and else
+    split a large city's side of the join.
     """
     rows = _shared_windows(outdoor_rows(mart, sensors))
     city_window = ["first_sensor", "window_start"]
     y = F.col("y")
-    levels = rows.groupBy(*city_window).agg(F.avg(y).alias("level"))
+    levels = materialize(rows.groupBy(*city_window).agg(F.avg(y).alias("level")))
     bias = F.avg(y - F.col("level"))
-    for sweep in range(1, sweeps):
+    for _ in range(sweeps - 1):
         biased = rows.join(levels, city_window).withColumn("bias", bias.over(Window.partitionBy("sensor_index")))
-        levels = biased.groupBy(*city_window).agg(F.avg(y - F.col("bias")).alias("level"))
-        if sweep % _SWEEPS_PER_CHECKPOINT == 0:
-            levels = checkpoint(levels)
+        levels = materialize(biased.groupBy(*city_window).agg(F.avg(y - F.col("bias")).alias("level")))
     return (
         rows.join(levels, city_window)
         .groupBy("sensor_index")
@@ -61,5 +58,5 @@ def _shared_windows(mart: DataFrame) -> DataFrame:
     rows = materialize(mart.select(*CITY_KEY, *MART_KEY, F.log1p("pm2_5_avg").alias("y")))
     city_window = [*CITY_KEY, "window_start"]
     groups = rows.groupBy(*city_window).agg(F.min("sensor_index").alias("first_sensor"), F.count("*").alias("sensors"))
-    shared = rows.join(groups.where(F.col("sensors") >= 2), city_window)
+    shared = rows.join(materialize(groups.where(F.col("sensors") >= 2)), city_window)
     return materialize(shared.select("first_sensor", *MART_KEY, "y"))

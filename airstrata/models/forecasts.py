@@ -11,7 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.aqi import EXCEEDANCE_LIMIT
-from airstrata.functions.clock import DAY, HOUR, WINDOW_SECONDS, Moment, instant, period_number, plus_seconds, solar_hour
+from airstrata.functions.clock import (
+    DAY,
+    HOUR,
+    WINDOW_SECONDS,
+    Moment,
+    instant,
+    period_number,
+    plus_seconds,
+    solar_hour,
+)
 from airstrata.functions.stats import clip
 from airstrata.models.training import Scored, classify, fit_and_score, report, with_features
 from airstrata.schemas import MART_KEY

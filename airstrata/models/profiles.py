@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import solar_hour
 from airstrata.session import cached, concurrently
-from airstrata.sources.scratch import materialize
 from airstrata.sources.layout import Layout
+from airstrata.sources.scratch import materialize
 
 HOURS = range(24)
 
 MEAN_PROFILES = Layout(
-    "models/mean_profiles", {"cluster_id": "int", "sensors": "bigint", "mean_profile": "array<double>"}, key=("cluster_id",)
+    "models/mean_profiles",
+    {"cluster_id": "int", "sensors": "bigint", "mean_profile": "array<double>"},
+    key=("cluster_id",),
 )
 
 _SENSORS_PER_TASK = 100_000
@@ -47,11 +49,13 @@ def cluster_profiles(mart: DataFrame, k: int = 4, starts: int = 3) -> Clusters:
     Members get their ``cluster_id`` and their Euclidean ``distance`` to its mean profile.
     """
     assigned = _assign(materialize(daily_profiles(mart)), k, starts)
-    mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS))
-    means = materialize(assigned.groupBy("cluster_id").agg(F.count("*").alias("sensors"), mean_profile.alias("mean_profile")))
+    mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("mean_profile")
+    means = materialize(assigned.groupBy("cluster_id").agg(F.count("*").alias("sensors"), mean_profile))
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    members = assigned.join(means, "cluster_id").select("sensor_index", "window_count", "cluster_id", distance.alias("distance"))
+    members = assigned.join(means, "cluster_id").select(
+        "sensor_index", "window_count", "cluster_id", distance.alias("distance")
+    )
     return Clusters(members, means)
 
 

@@ -27,17 +27,17 @@ def sensor_bias(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_pm25(spark: SparkSession, folder: str, cutoff: Moment = "2026-07-01T00:00Z") -> DataFrame:
     """Each sensor's forecast and actual PM2.5 two hours ahead, from a model trained before the cut-off."""
-    return forecasts.forecast_concentration(Snapshot(spark, folder).mart(), cutoff, new_folder(spark, "model").path).rows
+    return forecasts.forecast_concentration(Snapshot(spark, folder).mart(), cutoff, _model_folder(spark)).rows
 
 
 def predict_exceedance(spark: SparkSession, folder: str, cutoff: Moment = "2026-07-01T00:00Z") -> DataFrame:
     """The chance of PM2.5 above 35 within two hours, from a model trained before the cut-off."""
-    return forecasts.forecast_exceedance(Snapshot(spark, folder).mart(), cutoff, new_folder(spark, "model").path).rows
+    return forecasts.forecast_exceedance(Snapshot(spark, folder).mart(), cutoff, _model_folder(spark)).rows
 
 
 def classify_channel_faults(spark: SparkSession, folder: str, cutoff: Moment = "2026-07-02T00:00Z") -> DataFrame:
     """Each reading's chance of a failing channel, from a model trained before the cut-off."""
-    return faults.detect_faults(Snapshot(spark, folder).raw(), cutoff, new_folder(spark, "model").path).rows
+    return faults.detect_faults(Snapshot(spark, folder).raw(), cutoff, _model_folder(spark)).rows
 
 
 def cluster_daily_profiles(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
@@ -50,3 +50,7 @@ def cluster_daily_profiles(spark: SparkSession, folder: str, k: int = 4) -> Data
 def score_sensor_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor-days ranked by how unusual their particle, weather and channel readings are."""
     return anomalies.rank_unusual_days(Snapshot(spark, folder).raw())
+
+
+def _model_folder(spark: SparkSession) -> str:
+    return new_folder(spark, "model").path

@@ -31,10 +31,10 @@ def fit_weather(mart: DataFrame) -> DataFrame:
     determinant = _determinant(matrix)
     scale = matrix[0][0] * matrix[1][1] * matrix[2][2]
     is_unique = F.col("predictors_vary") & is_finite(determinant) & (determinant > COLLINEAR_BELOW * scale)
-    slopes = {
-        f"{name}_coef": F.when(is_unique, F.try_divide(_determinant([*matrix[:i], with_aqi, *matrix[i + 1 :]]), determinant))
-        for i, name in enumerate(schemas.WEATHER_VALUES)
-    }
+    slopes = {}
+    for i, name in enumerate(schemas.WEATHER_VALUES):
+        replaced = _determinant([*matrix[:i], with_aqi, *matrix[i + 1 :]])
+        slopes[f"{name}_coef"] = F.when(is_unique, F.try_divide(replaced, determinant))
     intercept = F.col("aqi_mean") - sum(F.col(slope) * F.col(f"{x}_mean") for slope, x in zip(slopes, predictors))
     explained = sum(F.col(slope) * covariance for slope, covariance in zip(slopes, with_aqi))
     unexplained = F.abs(F.col("aqi_variance") - explained)

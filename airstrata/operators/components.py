@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.sources.scratch import checkpoint, save_measured
+from airstrata.sources.scratch import checkpoint, materialize, save_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        edges, size = save_measured(_distinct_links(edges), checkpoint, edges=F.count("*"))
+        # A checkpoint would hand on the joins' size estimate, whose digits triple with every pass.
+        edges, size = save_measured(_distinct_links(edges), materialize, edges=F.count("*"))
         if size["edges"] == 0:
             break
         leaders = checkpoint(_leaders(edges, seed))
@@ -39,7 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
     """Add each row's ``component``; a node without a label is a component of its own."""
-    return rows.join(labels.toDF(node, "component"), node, "left").withColumn("component", F.coalesce("component", node))
+    labelled = rows.join(labels.toDF(node, "component"), node, "left")
+    return labelled.withColumn("component", F.coalesce("component", node))
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:

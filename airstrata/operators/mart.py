@@ -6,7 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata import schemas
-from airstrata.functions.aqi import EPA_2012, EXCEEDANCE_LIMIT, AqiScale, aqi_of_mean, category, index_of, tenths, thousandths
+from airstrata.functions.aqi import (
+    EPA_2012,
+    EXCEEDANCE_LIMIT,
+    AqiScale,
+    aqi_of_mean,
+    category,
+    index_of,
+    tenths,
+    thousandths,
+)
 from airstrata.functions.clock import WINDOW_SECONDS, Interval, period_number, period_start, plus_seconds
 from airstrata.operators.detail import DetailStore, labelled_locations
 
@@ -72,6 +81,9 @@ def outdoor_rows(mart: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def score_readings(readings: DataFrame, scale: AqiScale = EPA_2012) -> DataFrame:
     """Add the ``aqi`` and ``aqi_category`` of each row's ``pm2_5``: 0 and null if it cannot be scored."""
-    indexed = readings.withColumn("_tenths", tenths(F.col("pm2_5"))).withColumn("aqi", index_of(F.col("_tenths"), scale))
-    scored = indexed.withColumns({"aqi": F.coalesce("aqi", F.lit(0)), "aqi_category": category(F.col("aqi"))})
-    return scored.drop("_tenths")
+    return (
+        readings.withColumn("_tenths", tenths(F.col("pm2_5")))
+        .withColumn("aqi", index_of(F.col("_tenths"), scale))
+        .withColumns({"aqi": F.coalesce("aqi", F.lit(0)), "aqi_category": category(F.col("aqi"))})
+        .drop("_tenths")
+    )

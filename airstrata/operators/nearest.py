@@ -9,6 +9,7 @@ the end, whether it lies in a crowded city, beside one or in the middle of an oc
 
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -61,7 +62,9 @@ class NearestSearch:
         """One row per point and neighbour: the columns of both, ``distance`` and ``rank`` from 1."""
         at = Position()
         coordinates = _numbered("_point", self.metric.coordinates(at))
-        frontier = self._top_cells(points.repartition(point_id).withColumns({**coordinates, "_bound": F.lit(self._reach)}))
+        # A point is a few bytes but hundreds of comparisons, so the tasks are not to be merged by size.
+        dealt = points.repartition(points.sparkSession.sparkContext.defaultParallelism, point_id)
+        frontier = self._top_cells(dealt.withColumns({**coordinates, "_bound": F.lit(self._reach)}))
         by_point = Window.partitionBy(point_id, *self.per)
         on = ["_cell"]
         for cells in self._grids:
@@ -85,10 +88,10 @@ class NearestSearch:
             *self._per_axis("max(_spot{i}) AS _high{i}"),
             *self._per_axis("min_by(_spot{i}, xxhash64(lat, lon)) AS _witness{i}"),
         ]
-        summary = [F.expr(aggregate) for aggregate in summary]
+        cells = [self._cell(level) for level in range(self._depth(spots) + 1)]
         return [
-            spots.groupBy(*self.per, self._cell(level).alias("_cell"), self._cell(level + 1).alias("_child")).agg(*summary)
-            for level in range(self._depth(spots))
+            spots.groupBy(*self.per, parent.alias("_cell"), child.alias("_child")).agg(*map(F.expr, summary))
+            for parent, child in pairwise(cells)
         ]
 
     @cached_property
@@ -123,9 +126,12 @@ class NearestSearch:
             self._length("greatest(_low{i} - _point{i}, _point{i} - _high{i}, 0D)") + " AS _to_box",
             self._length("_point{i} - _witness{i}") + " AS _to_witness",
         ).where("_to_box <= _bound")
-        everything = by_point.orderBy("_to_witness").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        bound = F.least("_bound", F.nth_value("_to_witness", self.k).over(everything) + _MARGIN)
-        return measured.withColumn("_bound", bound).where("_to_box <= _bound")
+        if self.k == 1:
+            kth_witness = F.min("_to_witness").over(by_point)
+        else:
+            in_order = by_point.orderBy("_to_witness").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            kth_witness = F.nth_value("_to_witness", self.k).over(in_order)
+        return measured.withColumn("_bound", F.least("_bound", kth_witness + _MARGIN)).where("_to_box <= _bound")
 
     def _cell(self, level: int | str) -> Column:
         """A target's cell at a level, which is a number or the name of a column."""

@@ -69,6 +69,13 @@ def load_raw_layer(spark: SparkSession, folder: str, run_time: Moment = DEFAULT_
     return warehouse.raw.read(F.col("doc_id").isNotNull())
 
 
+def scan_raw_by_time(
+    spark: SparkSession, folder: str, start: Moment = "2026-07-01T06:00Z", end: Moment = "2026-07-02T06:00Z"
+) -> DataFrame:
+    """The raw rows whose event time lies in ``[start, end)``, valid or not."""
+    return Snapshot(spark, folder).raw().where(Interval.between(start, end).contains(F.col("time_stamp")))
+
+
 def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The raw readings that pass every field rule."""
     return Snapshot(spark, folder).valid()

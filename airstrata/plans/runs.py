@@ -55,7 +55,9 @@ def backfill(
     return [detail_report, load_mart(warehouse.mart, store)]
 
 
-def run_documents(warehouse: Warehouse, documents: DataFrame, gazetteer: Gazetteer, run_time: Moment) -> list[LoadReport]:
+def run_documents(
+    warehouse: Warehouse, documents: DataFrame, gazetteer: Gazetteer, run_time: Moment
+) -> list[LoadReport]:
     """Carry a batch of documents of any age to the mart, recomputing only the windows they touch.
 
     The later stages take all the batch's raw rows, not just those appended now, so that a second attempt

@@ -6,7 +6,8 @@ WITH positions AS (
 ),
 nearest AS (
     SELECT sensor_index, latitude, longitude,
-        arg_min(place_id, ((lat - latitude) * (lat - latitude) + (lon - longitude) * (lon - longitude), place_id)) AS place_id
+        arg_min(place_id, ((lat - latitude) * (lat - latitude) + (lon - longitude) * (lon - longitude), place_id))
+            AS place_id
     FROM positions, places
     GROUP BY ALL
 )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import period_start, seconds_between
 from airstrata.functions.json_values import json_type
-from airstrata.operators.documents import is_late, parse_documents, well_formed, with_json
+from airstrata.operators.documents import filing_time, is_late, parse_documents, well_formed, with_json
 from airstrata.operators.responses import classify_responses
-from airstrata.operators.validation import passes
+from airstrata.operators.validation import DOCUMENT_RULES, is_valid, passes
 
 _JSON_OBJECT = "map<string, variant>"
 
@@ -26,6 +26,22 @@ def late_documents(documents: DataFrame) -> DataFrame:
     )
 
 
+def document_yield(documents: DataFrame) -> DataFrame:
+    """Per half hour, how many of the documents its run handles are malformed, rejected and valid."""
+    is_malformed, is_sound = F.col("reason").isNotNull(), is_valid(DOCUMENT_RULES)
+    return (
+        parse_documents(documents)
+        .groupBy(period_start(filing_time()).alias("window_start"))
+        .agg(
+            F.count("*").alias("documents"),
+            F.count_if(is_malformed).alias("malformed"),
+            F.count_if(~is_malformed & ~is_sound).alias("rejected"),
+            F.count_if(~is_malformed & is_sound).alias("valid"),
+        )
+        .withColumn("valid_share", F.col("valid") / F.col("documents"))
+    )
+
+
 def key_census(documents: DataFrame) -> DataFrame:
     """The keys and JSON types that each service version sends, at the top level and inside ``sensor``.
 

@@ -113,9 +113,11 @@ def key_problems(store: DetailStore) -> DataFrame:
 
     The keys of all tables that share one are counted in a single shuffle, in place of a join per rule.
     """
-    records, weather, particles, sensors, locations = map(F.col, ("records", "weather", "particles", "sensors", "locations"))
+    sensors, locations, records, weather, particles = map(F.col, DetailStore._fields)
     unowned = store.records.join(store.sensors, "sensor_index", "left_anti")
-    facts = _key_counts("record_id", records=store.records, weather=store.weather, particles=store.particles, unowned=unowned)
+    facts = _key_counts(
+        "record_id", records=store.records, weather=store.weather, particles=store.particles, unowned=unowned
+    )
     dimensions = _key_counts("sensor_index", sensors=store.sensors, locations=store.locations)
     fact_rules = {
         ("records", "repeated_key"): records > 1,
@@ -144,7 +146,8 @@ def store_changes(before: DetailStore, after: DetailStore) -> DataFrame:
 def _table_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     key, *values = before.columns
     old, new = F.col("old"), F.col("new")
-    both = before.select(key, F.struct(*values).alias("old")).join(after.select(key, F.struct(*values).alias("new")), key, "full")
+    row = F.struct(*values)
+    both = before.select(key, row.alias("old")).join(after.select(key, row.alias("new")), key, "full")
     return both.agg(
         _table_name(name),
         F.count(old).alias("rows_before"),
@@ -155,8 +158,9 @@ def _table_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _key_counts(key: str, **tables: DataFrame) -> DataFrame:
-    tagged = [rows.select(F.col(key).alias("key_value"), F.lit(tag).alias("tag")) for tag, rows in enumerate(tables.values())]
-    return union_all(tagged).groupBy("key_value").agg(*(F.count_if(F.col("tag") == tag).alias(name) for tag, name in enumerate(tables)))
+    tagged = [rows.select(key, F.lit(tag).alias("tag")) for tag, rows in enumerate(tables.values())]
+    counts = [F.count_if(F.col("tag") == tag).alias(name) for tag, name in enumerate(tables)]
+    return union_all(tagged).groupBy(F.col(key).alias("key_value")).agg(*counts)
 
 
 def _violations(counts: DataFrame, rules: Mapping[tuple[str, str], Column]) -> DataFrame:

@@ -14,6 +14,11 @@ def late_document_report(spark: SparkSession, folder: str) -> DataFrame:
     return feed.late_documents(Snapshot(spark, folder).documents())
 
 
+def document_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each half hour's documents are lost as malformed or rejected, and how many get through."""
+    return feed.document_yield(Snapshot(spark, folder).documents())
+
+
 def document_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The keys and value types that each service version sends."""
     return feed.key_census(Snapshot(spark, folder).documents())
@@ -71,6 +76,12 @@ def moved_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.relocations(snapshot.valid(), snapshot.table("dds_locations"), Gazetteer(snapshot.places()))
 
 
+def outdated_place_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors whose stored city, area or country is not what the current gazetteer would give."""
+    snapshot = Snapshot(spark, folder)
+    return sensors.outdated_labels(snapshot.table("dds_locations"), Gazetteer(snapshot.places()))
+
+
 def sensor_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Every silence of more than 30 minutes per sensor, ongoing ones included."""
     return sensors.silences(Snapshot(spark, folder).raw())

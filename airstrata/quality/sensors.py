@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata import schemas
-from airstrata.functions.clock import DAY, HOUR, POLL_SECONDS, WINDOW_SECONDS, period_number, plus_seconds, seconds_between, utc_date
+from airstrata.functions.clock import (
+    DAY,
+    HOUR,
+    POLL_SECONDS,
+    WINDOW_SECONDS,
+    period_number,
+    plus_seconds,
+    seconds_between,
+    utc_date,
+)
 from airstrata.functions.geo import Position, great_circle_km
 from airstrata.operators.detail import Gazetteer
 from airstrata.operators.keyed import last_per_key
@@ -57,13 +66,24 @@ def relocations(valid: DataFrame, locations: DataFrame, gazetteer: Gazetteer, be
     """Sensors whose latest reading comes from far off their stored location, with the place they would get today."""
     reported = valid.select(*schemas.RECORD_FIELDS, *schemas.POSITION)
     latest = last_per_key(reported, ["sensor_index"], ["time_stamp", "record_id"])
-    stored = locations.select("sensor_index", *(F.col(name).alias(f"stored_{name}") for name in (*schemas.POSITION, "city")))
+    stored = locations.select(
+        "sensor_index", *(F.col(name).alias(f"stored_{name}") for name in (*schemas.POSITION, "city"))
+    )
     distance = great_circle_km(Position("stored_latitude", "stored_longitude"), Position())
-    compared = latest.join(stored, "sensor_index").select("sensor_index", *schemas.POSITION, distance.alias("moved_km"), "stored_city")
+    compared = latest.join(stored, "sensor_index").select(
+        "sensor_index", *schemas.POSITION, distance.alias("moved_km"), "stored_city"
+    )
     moved = compared.where(F.col("moved_km") > beyond_km)
     return gazetteer.locate(moved).select(*moved.columns, "place_id", F.col("city").alias("new_city"))
 
 
+def outdated_labels(locations: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    """Stored locations whose labels differ from those today's gazetteer gives for the same position."""
+    renamed = {label: f"stored_{label}" for label in schemas.PLACE_LABELS}
+    located = gazetteer.locate(locations.drop("load_ts").withColumnsRenamed(renamed))
+    return located.where(F.struct(*renamed) != F.struct(*renamed.values()))
+
+
 def silences(raw: DataFrame, longer_than: int = WINDOW_SECONDS) -> DataFrame:
     """Each sensor's silences of more than ``longer_than`` seconds; ``next_seen`` is null for one that goes on.
 
@@ -87,6 +107,7 @@ def silences(raw: DataFrame, longer_than: int = WINDOW_SECONDS) -> DataFrame:
 def daily_scorecard(raw: DataFrame, stale_after: int = POLL_SECONDS) -> DataFrame:
     """Per sensor and UTC day: poll coverage, valid, stale and downgraded readings, and reported confidence."""
     confidence = F.col("confidence")
+    is_stale = F.col("data_time_stamp") < plus_seconds(F.col("time_stamp"), -stale_after)
     return (
         raw.where(passes("sensor_index"))
         .groupBy("sensor_index", utc_date("time_stamp").alias("utc_date"))
@@ -94,7 +115,7 @@ def daily_scorecard(raw: DataFrame, stale_after: int = POLL_SECONDS) -> DataFram
             F.count("*").alias("readings"),
             F.count_if(is_valid()).alias("valid_readings"),
             (F.count_distinct(period_number("time_stamp", POLL_SECONDS)) / (DAY // POLL_SECONDS)).alias("coverage"),
-            F.count_if(F.col("data_time_stamp") < plus_seconds(F.col("time_stamp"), -stale_after)).alias("stale_readings"),
+            F.count_if(is_stale).alias("stale_readings"),
             F.count_if(F.col("channel_flags") > 0).alias("flagged_readings"),
             F.avg(F.when(confidence.between(0, 100), confidence)).alias("confidence_avg"),
         )

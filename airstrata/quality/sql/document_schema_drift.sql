@@ -1,6 +1,7 @@
 -- uses: parsed_documents
 WITH objects AS (
-    SELECT if(json_type(doc, '/api_version') = 'VARCHAR', doc ->> '/api_version', '') AS api_version, doc_id, fetched_at,
+    SELECT if(json_type(doc, '/api_version') = 'VARCHAR', doc ->> '/api_version', '') AS api_version, doc_id,
+        fetched_at,
         unnest(['top', 'sensor']) AS key_level, unnest([doc, doc -> '/sensor']) AS content
     FROM parsed_documents
     WHERE json_type(doc) = 'OBJECT'
@@ -12,7 +13,8 @@ entries AS (
     GROUP BY ALL
 )
 SELECT api_version, key_level, key_name,
-    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(kind) END
+    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(kind) END
         AS json_type,
     count(*) AS document_count, min(fetched_at) AS first_fetched_at
 FROM entries

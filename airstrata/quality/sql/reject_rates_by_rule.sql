@@ -1,6 +1,7 @@
 -- uses: checked_readings
 WITH failures AS (
-    SELECT utc_date, sensor_index, failed_fields, to_json(r) AS fields, unnest(string_split(failed_fields, ',')) AS field_name
+    SELECT utc_date, sensor_index, failed_fields, to_json(r) AS fields,
+        unnest(string_split(failed_fields, ',')) AS field_name
     FROM checked_readings r
     WHERE NOT is_valid
 ),

@@ -1,6 +1,7 @@
 -- uses: valid_rows
 WITH changes AS (
-    SELECT *, (name, location_type, latitude, longitude) IS DISTINCT FROM lag((name, location_type, latitude, longitude))
+    SELECT *,
+        (name, location_type, latitude, longitude) IS DISTINCT FROM lag((name, location_type, latitude, longitude))
         OVER (PARTITION BY sensor_index ORDER BY time_stamp, record_id) AS is_start
     FROM valid_rows
 ),

@@ -46,6 +46,11 @@ def expected_sql(name: str) -> str:
 
 def with_used_files(sql: str) -> str:
     """A statement preceded by the files that its ``-- uses:`` lines name."""
-    uses = [use.split() for line in sql.splitlines() if line.startswith(_USES) for use in line.removeprefix(_USES).split(",")]
+    uses = [
+        use.split()
+        for line in sql.splitlines()
+        if line.startswith(_USES)
+        for use in line.removeprefix(_USES).split(",")
+    ]
     tables = ",\n".join(f"{words[-1]} AS (\n{expected_sql(words[0])})" for words in uses)
     return f"WITH {tables}\nSELECT * FROM (\n{sql})\n" if uses else sql

@@ -8,12 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import Interval, month_key, plus_seconds, utc_date
+from airstrata.functions.clock import MINUTE, Interval, month_key, period_number, plus_seconds, utc_date
 from airstrata.schemas import Schema
 
 ID_BUCKET_BITS = 28
 ID_BUCKETS = 1024
 
+_SLICE_SECONDS = MINUTE
+_SLICE_BITS = 18
+
 
 class Extent(NamedTuple):
     """A batch's row count, its partitions, and a filter for the stored rows it can meet."""
@@ -37,6 +40,11 @@ class Partition:
     def value(self) -> Column:
         return self.derive(F.col(self.source))
 
+    @cached_property
+    def slice(self) -> Column:
+        """A short stretch of the source column. Writes are spread by it, so a partition is not one task's work."""
+        return period_number(self.source, _SLICE_SECONDS) if self.is_time else F.shiftright(self.source, _SLICE_BITS)
+
     def values_of(self, condition: Column | None = None) -> Column:
         """An aggregate: the partitions that the rows, or those meeting a condition, fall in."""
         return F.collect_set(self.value if condition is None else F.when(condition, self.value)).cast("array<string>")
@@ -115,6 +123,14 @@ class Layout:
     def with_partitions(self, rows: DataFrame) -> DataFrame:
         return self.conform(rows).withColumns({level.name: level.value for level in self.partitions})
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Share rows out among the writing tasks, so that files come out neither tiny nor huge."""
+        if self.clustered:
+            return rows.repartitionByRange(*self.partition_schema, *self.order)
+        if not self.partitions:
+            return rows.hint("rebalance")
+        return rows.withColumn("_slice", self.partitions[0].slice).hint("rebalance", "_slice").drop("_slice")
+
 
 def _id_bucket(ids: Column) -> Column:
     return F.pmod(F.shiftright(ids, ID_BUCKET_BITS), F.lit(ID_BUCKETS)).cast("int")

@@ -43,7 +43,8 @@ class RecordedService:
 
     def _requests(self, sensors: DataFrame) -> DataFrame:
         """Sensors are dealt into lanes and every poll goes down every lane, so no task needs a whole side."""
-        dealt = sensors.select("sensor_index").distinct().withColumn("lane", F.pmod(F.hash("sensor_index"), F.lit(_LANES)))
+        lane = F.pmod(F.xxhash64("sensor_index"), F.lit(_LANES)).cast("int")
+        dealt = sensors.select("sensor_index").distinct().withColumn("lane", lane)
         polls = self.log.select("polled_at").distinct()
         visits = polls.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
         cores = sensors.sparkSession.sparkContext.defaultParallelism
@@ -74,7 +75,8 @@ class LiveService:
 
     def _fetcher(self) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         """The task function. It holds plain values only, so executors do not need this package."""
-        template, api_key, timeout, open_session = self.url_template, self.api_key, self.timeout_seconds, self.open_session
+        template, timeout = self.url_template, self.timeout_seconds
+        api_key, open_session = self.api_key, self.open_session
 
         def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             import requests

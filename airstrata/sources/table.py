@@ -176,10 +176,8 @@ class Table:
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         configure(rows.sparkSession)
         layout, written = self.layout, Observation()
-        rows, levels = layout.with_partitions(rows), list(layout.partition_schema)
-        # Either way a large partition is split over many tasks and a small one gets a single file.
-        rows = rows.repartitionByRange(*levels, *layout.order) if layout.clustered else rows.hint("rebalance", *levels)
-        rows = rows.observe(written, F.count("*").alias("rows"))
+        levels = list(layout.partition_schema)
+        rows = layout.distribute(layout.with_partitions(rows)).observe(written, F.count("*").alias("rows"))
         if layout.order:
             rows = rows.sortWithinPartitions(*levels, *layout.order)
         # Under an attempt id of its own, the job cannot commit task output that a killed job left behind.

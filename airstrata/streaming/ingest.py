@@ -34,7 +34,10 @@ POLL_OUTCOMES = Layout(
     partitions=(by_date("polled_at"),),
 )
 VALID_DOCUMENTS = Layout(
-    "live/valid_documents", {"doc_id": "string", **schemas.FLAT_FIELDS}, key=("doc_id",), partitions=(by_date("time_stamp"),)
+    "live/valid_documents",
+    {"doc_id": "string", **schemas.FLAT_FIELDS},
+    key=("doc_id",),
+    partitions=(by_date("time_stamp"),),
 )
 REJECTED_DOCUMENTS = Layout(
     "live/rejected_documents",
@@ -52,7 +55,9 @@ DISTINCT_DOCUMENTS = Layout(
 
 
 def log_alert(poll: Row) -> None:
-    log.warning("poll %s: %d of %d requests failed, mostly %s", poll.polled_at, poll.failed, poll.requests, poll.top_failure)
+    log.warning(
+        "poll %s: %d of %d requests failed, mostly %s", poll.polled_at, poll.failed, poll.requests, poll.top_failure
+    )
 
 
 def land_responses(
@@ -74,7 +79,8 @@ def land_responses(
         for poll in outcomes.read(in_batch & F.col("alert")).collect():
             on_alert(poll)
 
-    return start(each_batch(classify_responses(responses), write), warehouse, "land_responses", every)
+    writer = each_batch(classify_responses(responses), schemas.REQUEST, write)
+    return start(writer, warehouse, "land_responses", every)
 
 
 def route_documents(warehouse: Warehouse, documents: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -91,7 +97,7 @@ def route_documents(warehouse: Warehouse, documents: DataFrame, every: str | Non
             lambda: warehouse.quarantine.insert_missing(malformed(parsed)),
         )
 
-    return start(each_batch(parse_documents(documents), write), warehouse, "route_documents", every)
+    return start(each_batch(parse_documents(documents), ["doc_id"], write), warehouse, "route_documents", every)
 
 
 def document_routes(warehouse: Warehouse) -> DataFrame:
@@ -114,5 +120,5 @@ def drop_repeated_documents(warehouse: Warehouse, documents: DataFrame, every: s
     table = warehouse.table(DISTINCT_DOCUMENTS)
     parsed = parse_documents(documents).where(F.col("reason").isNull())
     digested = parsed.withColumn("digest", F.unhex(F.sha2("payload", 256))).select(*table.layout.schema, "fetched_at")
-    writer = each_batch(digested, lambda batch: table.insert_missing(batch, order=["fetched_at", "doc_id"]))
+    writer = each_batch(digested, ["doc_id"], lambda batch: table.insert_missing(batch, order=["fetched_at", "doc_id"]))
     return start(writer, warehouse, "drop_repeated_documents", every)

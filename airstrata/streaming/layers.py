@@ -15,7 +15,9 @@ from airstrata.sources.layout import Layout, by_date
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming.runner import each_batch, start
 
-WHOLE_READINGS = Layout("live/whole_readings", schemas.WHOLE_READINGS, key=("record_id",), partitions=(by_date("time_stamp"),))
+WHOLE_READINGS = Layout(
+    "live/whole_readings", schemas.WHOLE_READINGS, key=("record_id",), partitions=(by_date("time_stamp"),)
+)
 
 
 def follow_documents(
@@ -40,7 +42,7 @@ def follow_readings(
     warehouse: Warehouse, raw: DataFrame, every: str | None = None, clock: Callable[[], Moment] = now
 ) -> StreamingQuery:
     """Validate each batch of raw readings and merge it into the three fact tables. Redelivered rows do no harm."""
-    writer = each_batch(raw, lambda batch: load_facts(warehouse, batch.dropDuplicates(["record_id"]), clock()))
+    writer = each_batch(raw, ["record_id"], lambda batch: load_facts(warehouse, batch, clock()))
     return start(writer, warehouse, "follow_readings", every)
 
 

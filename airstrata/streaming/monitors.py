@@ -80,7 +80,10 @@ def monitor_cities(
     length: str = "60 minutes",
     slide: str = "10 minutes",
 ) -> StreamingQuery:
-    """Keep each city's PM2.5 and AQI over sliding windows in ``live/city_windows``, from readings in ``load_ts`` order."""
+    """Keep each city's PM2.5 and AQI over sliding windows in ``live/city_windows``.
+
+    Readings come in ``load_ts`` order. Sensors that ``locations`` does not hold are left out.
+    """
     readings = expire_by_arrival(timely_readings(raw), "load_ts", MAX_DELAY_SECONDS)
     cities = labelled_locations(locations).select("sensor_index", *CITY_KEY)
     stats = (
@@ -101,4 +104,4 @@ def track_latest_readings(warehouse: Warehouse, raw: DataFrame, every: str | Non
 
 
 def _with_bounds(windowed: DataFrame) -> DataFrame:
-    return windowed.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")}).drop("window")
+    return windowed.selectExpr("*", "window.start AS window_start", "window.end AS window_end").drop("window")

@@ -1,6 +1,6 @@
 """Starting streams, and the clock by which they forget old state."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +26,16 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     return writer.option("checkpointLocation", checkpoint_folder(warehouse, name)).trigger(**trigger).start()
 
 
-def each_batch(stream: DataFrame, write: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """Pass each non-empty batch of a stateless stream to ``write``, cached so that it can feed several tables."""
+def each_batch(stream: DataFrame, key: Iterable[str], write: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """Pass each non-empty batch of a stateless stream to ``write``, cached so that it can feed several tables.
+
+    A source may deliver a row twice within one batch, so one row per ``key`` is kept.
+    """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            if not batch.isEmpty():
-                write(batch)
+        with cached(batch.dropDuplicates(list(key))) as rows:
+            if not rows.isEmpty():
+                write(rows)
 
     return stream.writeStream.foreachBatch(handle)
 

@@ -8,7 +8,14 @@ from airstrata.functions.clock import WINDOW_SECONDS
 from airstrata.session import session_settings
 from airstrata.sources.layout import Layout, by_date
 from airstrata.sources.warehouse import Warehouse
-from airstrata.streaming.runner import MAX_DELAY_SECONDS, checkpoint_folder, expire_by_arrival, replacing_in, start, timely_readings
+from airstrata.streaming.runner import (
+    MAX_DELAY_SECONDS,
+    checkpoint_folder,
+    expire_by_arrival,
+    replacing_in,
+    start,
+    timely_readings,
+)
 
 SESSIONS = {
     "sensor_index": "bigint",

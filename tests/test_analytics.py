@@ -26,7 +26,10 @@ def test_a_constant_or_infinite_side_has_no_correlation(spark):
 
 
 def test_city_ties_go_by_code_point_in_both_rankings(spark):
-    cities = mart(spark, [mart_row(n, 0, city=city, aqi=aqi) for n, (city, aqi) in enumerate({"a": 5, "Z": 5, "": 5, "m": 9}.items())])
+    cities = mart(
+        spark,
+        [mart_row(n, 0, city=city, aqi=aqi) for n, (city, aqi) in enumerate({"a": 5, "Z": 5, "": 5, "m": 9}.items())],
+    )
     assert tuples(dashboards.rank_cities(cities, True, k=3), "city_rank", "city") == [(1, "m"), (2, ""), (3, "Z")]
     assert tuples(dashboards.rank_cities(cities, False, k=3), "city_rank", "city") == [(1, ""), (2, "Z"), (3, "a")]
 
@@ -43,11 +46,22 @@ def test_the_indoor_ratio_uses_paired_windows_and_survives_clean_air(spark):
 
 
 def test_the_trailing_day_goes_by_the_clock_and_weighs_readings(spark):
-    rows = [reading(1, at(0), pm2_5=30.0), reading(2, at(1), pm2_5=30.0), reading(3, at(47 * 30), pm2_5=0.0), reading(4, at(48 * 30), pm2_5=6.0)]
+    rows = [
+        reading(1, at(0), pm2_5=30.0),
+        reading(2, at(1), pm2_5=30.0),
+        reading(3, at(47 * 30), pm2_5=0.0),
+        reading(4, at(48 * 30), pm2_5=6.0),
+    ]
     day = timelines.trailing_day(scored_windows(store(spark, rows)), min_windows=2)
     assert [row[2:] for row in tuples(day)] == [(1, 2, None, None), (2, 3, 20.0, 68), (2, 2, 3.0, 12)]
 
 
+def test_the_nowcast_leans_on_recent_hours_and_needs_two_of_the_last_three(spark):
+    course = {1: 10.0, 3: 40.0, 9: 0.0}
+    hours = timelines.nowcast(mart(spark, [mart_row(1, window, pm2_5_avg=level) for window, level in course.items()]))
+    assert [row[2:] for row in tuples(hours)] == [(1, None, None), (2, 30.0, 89), (3, None, None)]
+
+
 def test_rescoring_tops_out_above_the_last_band(spark):
     windows = scored_windows(store(spark, [reading(1, at(0), pm2_5=10.0), reading(2, at(30), pm2_5=400.0)]))
     assert [row[2:] for row in tuples(timelines.rescore(windows, EPA_2024))] == [(42, 53, True), (434, 500, False)]
@@ -61,7 +75,9 @@ def test_an_episode_ends_at_a_missing_or_clean_window(spark):
 
 def test_gaps_of_four_are_interpolated_and_longer_ones_are_not(spark):
     course = {0: 0.0, 5: 10.0, 11: 1.0, 10_000: 2.0}
-    grid = tuples(timelines.regular_grid(mart(spark, [mart_row(1, window, pm2_5_avg=level) for window, level in course.items()])))
+    grid = tuples(
+        timelines.regular_grid(mart(spark, [mart_row(1, window, pm2_5_avg=level) for window, level in course.items()]))
+    )
     assert [row[1] for row in grid] == [at(30 * window) for window in range(10_001)]
     assert [row[2] for row in grid[:12]] == [0, 2, 4, 6, 8, 10, *[None] * 5, 1]
     assert [row[3] for row in grid[4:7]] == ["interpolated", "measured", "missing"]
@@ -70,16 +86,25 @@ def test_gaps_of_four_are_interpolated_and_longer_ones_are_not(spark):
 def test_active_sensor_estimates_are_within_five_percent(spark):
     records = [(n, n % 9000, at(30 * (n // 6000))) for n in range(12_000)]
     locations = [{"sensor_index": sensor, "country_code": "XA" if sensor % 3 else None} for sensor in range(9000)]
-    summaries = sketches.activity_sketches(frame(spark, schemas.RECORDS, records), frame(spark, schemas.LOCATIONS, locations))
+    summaries = sketches.activity_sketches(
+        frame(spark, schemas.RECORDS, records), frame(spark, schemas.LOCATIONS, locations)
+    )
     estimates = tuples(sketches.merge_activity(summaries))
     assert len(estimates) == 9
     for country, day, record_count, active_sensors in estimates:
-        sensors = [sensor for _, sensor, time in records if country in (None, "XA" if sensor % 3 else "") and day in (None, time.date())]
+        sensors = [
+            sensor
+            for _, sensor, time in records
+            if country in (None, "XA" if sensor % 3 else "") and day in (None, time.date())
+        ]
         assert (record_count, active_sensors) == (len(sensors), pytest.approx(len(set(sensors)), rel=0.05))
 
 
 def test_stored_sketches_give_the_networks_total(spark, snapshot):
-    sql = "SELECT count(*) AS records, count(DISTINCT sensor_index) AS sensors FROM dds_records SEMI JOIN dds_locations USING (sensor_index)"
+    sql = """
+        SELECT count(*) AS records, count(DISTINCT sensor_index) AS sensors
+        FROM dds_records SEMI JOIN dds_locations USING (sensor_index)
+    """
     [exact] = run_sql(sql, snapshot.folder).to_pylist()
     overall = tuples(queries.approx_active_sensors(spark, snapshot.folder))[0]
     assert overall == (None, None, exact["records"], pytest.approx(exact["sensors"], rel=0.05))

@@ -38,11 +38,18 @@ def test_a_failed_merge_is_rolled_back(spark, relational):
 
 
 def test_each_interval_is_handed_on_to_the_databases(spark, warehouse, relational, tmp_path):
-    collection, columnar = (ConnectorDatabase(spark, kind, "path", f"{tmp_path}/{kind}/{{table}}") for kind in ("json", "orc"))
-    collection.merge(COLLECTION, documents(spark, {"a": payload(at(0)), "b": payload(at(30)), "c": payload(at(31), {"humidity": -1})}))
+    collection, columnar = (
+        ConnectorDatabase(spark, kind, "path", f"{tmp_path}/{kind}/{{table}}") for kind in ("json", "orc")
+    )
+    collection.merge(
+        COLLECTION,
+        documents(spark, {"a": payload(at(0)), "b": payload(at(30)), "c": payload(at(31), {"humidity": -1})}),
+    )
     for start in (0, 30):
         interval = Interval.between(at(start), at(start + 30))
-        counts = sync_databases(warehouse, Databases(collection, relational, columnar), gazetteer(spark), interval, RUN_TIME)
+        counts = sync_databases(
+            warehouse, Databases(collection, relational, columnar), gazetteer(spark), interval, RUN_TIME
+        )
     assert dict(tuples(counts, "table_name", "row_count")) == {
         "raw_readings": 3,
         **dict.fromkeys(("detail_sensors", "detail_locations"), 1),

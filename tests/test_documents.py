@@ -48,14 +48,20 @@ def test_a_sound_document_becomes_a_typed_row(spark):
 
 
 def test_each_defect_is_quarantined_with_its_reason(spark):
-    cases = {f"{reason}-{number}": (reason, text) for reason, texts in MALFORMED.items() for number, text in enumerate(texts)}
+    cases = {
+        f"{reason}-{number}": (reason, text) for reason, texts in MALFORMED.items() for number, text in enumerate(texts)
+    }
     landed = documents(spark, {doc_id: text for doc_id, (_, text) in cases.items()})
-    assert {row["doc_id"]: (row["reason"], row["payload"]) for row in dicts(malformed(parse_documents(landed)))} == cases
+    assert {
+        row["doc_id"]: (row["reason"], row["payload"]) for row in dicts(malformed(parse_documents(landed)))
+    } == cases
     assert flatten(landed).isEmpty()
 
 
 def test_values_take_their_columns_types(spark):
-    landed = documents(spark, {f"{n:02}": payload(fields={key: sent}) for n, (key, sent, _, _) in enumerate(CONVERSIONS)})
+    landed = documents(
+        spark, {f"{n:02}": payload(fields={key: sent}) for n, (key, sent, _, _) in enumerate(CONVERSIONS)}
+    )
     rows = dicts(flatten(landed).orderBy("doc_id"))
     assert [row[case[2]] for row, case in zip(rows, CONVERSIONS, strict=True)] == [case[3] for case in CONVERSIONS]
 
@@ -84,7 +90,10 @@ def test_a_time_scan_looks_at_the_event_time_alone(spark):
 
 
 def test_the_key_census_counts_a_repeated_key_by_its_last_value(spark):
-    texts = {"a": '{"api_version": 3, "sensor": {"x": 1, "x": "1", "\\u00e9": [], "": {"deep": 1}}, "n": null}', "b": "[]"}
+    texts = {
+        "a": '{"api_version": 3, "sensor": {"x": 1, "x": "1", "\\u00e9": [], "": {"deep": 1}}, "n": null}',
+        "b": "[]",
+    }
     assert tuples(key_census(documents(spark, texts)), "api_version", "key_level", "key_name", "json_type") == [
         ("", "sensor", "", "object"),
         ("", "sensor", "x", "string"),

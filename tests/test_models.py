@@ -27,14 +27,23 @@ def test_the_weather_fit_equals_a_dense_least_squares(spark, snapshot):
     rows = mart_frame(snapshot)
     design = np.column_stack([np.ones(len(rows)), rows[["humidity_avg", "temperature_avg", "pressure_avg"]]])
     coefficients, (squares,), _, _ = np.linalg.lstsq(design, rows["aqi"])
-    expected = (len(rows), *coefficients, np.sqrt(squares / len(rows)), 1 - squares / len(rows) / rows["aqi"].var(ddof=0))
+    expected = (
+        len(rows),
+        *coefficients,
+        np.sqrt(squares / len(rows)),
+        1 - squares / len(rows) / rows["aqi"].var(ddof=0),
+    )
     assert tuples(queries.fit_aqi_weather_model(spark, snapshot.folder)) == [pytest.approx(expected, rel=1e-8)]
 
 
 def test_the_weather_fit_is_null_where_it_is_undefined(spark):
     def fit(weathers):
         names = ("humidity_avg", "temperature_avg", "pressure_avg")
-        return tuples(weather.fit_weather(mart(spark, [mart_row(1, n, aqi=7, **dict(zip(names, row))) for n, row in enumerate(weathers)])))
+        return tuples(
+            weather.fit_weather(
+                mart(spark, [mart_row(1, n, aqi=7, **dict(zip(names, row))) for n, row in enumerate(weathers)])
+            )
+        )
 
     assert fit([]) == [(0, *[None] * 6)]
     assert fit([(n, n * n, 1000 + 0.1 * n - 0.3 * n * n) for n in range(9)]) == [(9, *[None] * 6)]
@@ -43,7 +52,11 @@ def test_the_weather_fit_is_null_where_it_is_undefined(spark):
 
 def test_a_constant_channel_has_no_line(spark):
     channels = {1: lambda n: (n, 2 * n + 1), 2: lambda n: (0.1, n), 3: lambda n: (n, 4)}
-    rows = [reading(sensor_index=sensor, pm2_5_a=pair(n)[0], pm2_5_b=pair(n)[1]) for sensor, pair in channels.items() for n in range(10)]
+    rows = [
+        reading(sensor_index=sensor, pm2_5_a=pair(n)[0], pm2_5_b=pair(n)[1])
+        for sensor, pair in channels.items()
+        for n in range(10)
+    ]
     assert tuples(calibration.channel_fits(raw(spark, [*rows, reading(pm2_5_a=NAN), reading(sensor_index=4)]))) == [
         pytest.approx((1, 10, 2, 1, 1)),
         (2, 10, None, None, None),
@@ -70,7 +83,9 @@ def test_the_forecast_beats_expecting_no_change(large_snapshot, tmp_path):
     assert len(rows) == (windows["window_start"] >= CUTOFF).sum()
     np.testing.assert_allclose(rows["actual_pm2_5"], rows.merge(later, "left", list(MART_KEY))["pm2_5_avg"])
     assert rows["forecast_pm2_5"].between(0, 500).all()
-    model, baseline = ((rows[guess] - rows["actual_pm2_5"]).abs().mean() for guess in ("forecast_pm2_5", "current_pm2_5"))
+    model, baseline = (
+        (rows[guess] - rows["actual_pm2_5"]).abs().mean() for guess in ("forecast_pm2_5", "current_pm2_5")
+    )
     assert scored.metrics == pytest.approx({"model_error": model, "baseline_error": baseline})
     assert model < baseline
 
@@ -101,7 +116,9 @@ def test_exceedances_are_foreseen_on_held_out_windows(large_snapshot, tmp_path):
 
 
 def test_failing_channels_are_recognised_on_held_out_readings(large_snapshot, tmp_path):
-    rows = faults.detect_faults(large_snapshot.raw(), "2026-07-02T00:00Z", str(tmp_path / "model")).rows.toArrow().to_pandas()
+    rows = faults.detect_faults(
+        large_snapshot.raw(), "2026-07-02T00:00Z", str(tmp_path / "model")
+    ).rows.toArrow().to_pandas()
     assert rows["probability"].between(0, 1).all()
     assert roc_area(rows) >= 0.9
     assert list((tmp_path / "model" / "metrics").glob("*.json"))
@@ -116,7 +133,9 @@ def test_absurd_weather_and_a_single_label_still_give_probabilities(spark, tmp_p
 
 def test_daily_profiles_fall_into_tight_and_repeatable_clusters(large_snapshot):
     windows = mart_frame(large_snapshot)
-    shapes = np.log1p(windows["pm2_5_avg"]).groupby([windows["sensor_index"], windows["solar_hour"]]).mean().unstack().dropna()
+    shapes = np.log1p(windows["pm2_5_avg"]).groupby(
+        [windows["sensor_index"], windows["solar_hour"]]
+    ).mean().unstack().dropna()
     shapes = shapes.sub(shapes.mean(axis=1), axis=0)
     clusters = profiles.cluster_profiles(large_snapshot.mart())
     members = clusters.members.toArrow().to_pandas().set_index("sensor_index").sort_index()
@@ -133,7 +152,11 @@ def test_daily_profiles_fall_into_tight_and_repeatable_clusters(large_snapshot):
 @pytest.mark.parametrize("shapes", [0, 1, 4])
 def test_there_are_as_many_clusters_as_distinct_profiles_allow(spark, shapes):
     peaks = [*range(shapes), *[0] * 10 * shapes]
-    rows = [mart_row(sensor, 2 * hour, pm2_5_avg=9.0 * (hour == peak)) for sensor, peak in enumerate(peaks) for hour in range(24)]
+    rows = [
+        mart_row(sensor, 2 * hour, pm2_5_avg=9.0 * (hour == peak))
+        for sensor, peak in enumerate(peaks)
+        for hour in range(24)
+    ]
     members = dicts(profiles.cluster_profiles(mart(spark, [*rows, mart_row(99, 0)])).members)
     assert len(members) == len(peaks)
     assert {member["cluster_id"] for member in members} == set(range(shapes))
@@ -146,10 +169,17 @@ def test_planted_anomalies_rank_first_under_their_cause(spark):
     for sensor in range(1, 101):
         for minute in range(12):
             level = rng.uniform(5, 15)
-            usual = {"pm2_5": level, "pm2_5_a": level, "pm2_5_b": level + rng.random(), "temperature": int(rng.integers(60, 80))}
+            usual = {
+                "pm2_5": level,
+                "pm2_5_a": level,
+                "pm2_5_b": level + rng.random(),
+                "temperature": int(rng.integers(60, 80)),
+            }
             rows.append(reading(1, at(minute), sensor_index=sensor, **{**usual, **planted.get(sensor, {})}))
     rows += [reading(sensor_index=9, pressure=float("inf"), pm10_0=float("inf")), reading(sensor_index=None)]
-    ranked = tuples(anomalies.rank_unusual_days(raw(spark, rows)), "anomaly_rank", "sensor_index", "main_trait", "anomaly_score")
+    ranked = tuples(
+        anomalies.rank_unusual_days(raw(spark, rows)), "anomaly_rank", "sensor_index", "main_trait", "anomaly_score"
+    )
     assert [row[0] for row in ranked] == list(range(1, 101))
     assert {row[1:3] for row in ranked[:2]} == {(7, "channel_gap"), (8, "temperature_level")}
     assert np.isfinite([row[3] for row in ranked]).all()

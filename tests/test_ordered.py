@@ -18,7 +18,9 @@ def skewed_readings(seed):
     rng = random.Random(seed)
     states = [state for _ in range(90) for state in [rng.choice([None, 0, 1])] * rng.choice([1, 1, 2, 3, 45])]
     ids = rng.sample(range(10**6), len(states))
-    keys = sorted((rng.choice([1, 1, 1, 1, 2, 3, 4]), rng.choice([100, rng.randrange(300)]), record_id) for record_id in ids)
+    keys = sorted(
+        (rng.choice([1, 1, 1, 1, 2, 3, 4]), rng.choice([100, rng.randrange(300)]), record_id) for record_id in ids
+    )
     return [(record_id, sensor, at(0, second), state) for (sensor, second, record_id), state in zip(keys, states)]
 
 
@@ -33,7 +35,9 @@ def runs_one_by_one(rows):
         for number, run in enumerate(runs, 1):
             next_time = runs[number][0][2] if number < len(runs) else None
             first_id, _, first_time, state = run[0]
-            yield sensor, number, state, first_id, first_time, run[-1][2], next_time, sum(row[0] for row in run), len(run)
+            yield sensor, number, state, first_id, first_time, run[-1][2], next_time, sum(
+                row[0] for row in run
+            ), len(run)
 
 
 @pytest.mark.parametrize(("seed", "min_rows"), [(1, 1), (2, 1), (3, 4)])
@@ -50,7 +54,9 @@ def test_numbers_are_consecutive_and_follow_the_order(spark):
     numbered = number_rows(frame(spark, READINGS, rows), ["time_stamp", "record_id"], "number", first=2**40)
     in_order = sorted(rows, key=lambda row: (row[2], row[0]))
     assert numbered.count == len(rows)
-    assert tuples(numbered.rows, "number", "record_id") == [(number, row[0]) for number, row in enumerate(in_order, 2**40)]
+    assert tuples(numbered.rows, "number", "record_id") == [
+        (number, row[0]) for number, row in enumerate(in_order, 2**40)
+    ]
 
 
 def test_no_rows_give_no_numbers_and_no_runs(spark):

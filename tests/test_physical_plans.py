@@ -39,7 +39,9 @@ def test_validation_rules_reach_the_scan(snapshot, plan_of):
 
 
 def test_a_dashboard_reads_only_the_values_it_shows(spark, snapshot, plan_of):
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(snapshot_queries()["network_overview"](spark, snapshot.folder)))
+    schemas = re.findall(
+        r"ReadSchema: struct<(.*)>", plan_of(snapshot_queries()["network_overview"](spark, snapshot.folder))
+    )
     columns = {column.split(":")[0] for schema in schemas for column in schema.split(",")}
     assert columns == {"record_id", "sensor_index", "time_stamp", "pm2_5"}
 

@@ -31,7 +31,11 @@ def scripted_sessions(log_folder: Path):
                 fields = parse_qs(url.query)["fields"][0].split(",")
                 with open(log_folder / str(sensor), "a") as log:
                     print(request.headers["X-API-Key"], timeout, len(fields), "pm2.5_alt" in fields, file=log)
-                errors = {1: requests.ConnectionError, 2: requests.ReadTimeout, 3: requests.exceptions.ChunkedEncodingError}
+                errors = {
+                    1: requests.ConnectionError,
+                    2: requests.ReadTimeout,
+                    3: requests.exceptions.ChunkedEncodingError,
+                }
                 if sensor in errors:
                     raise errors[sensor]()
                 response = requests.Response()
@@ -68,7 +72,9 @@ def test_failures_take_the_first_class_that_applies(spark):
 
 def test_a_live_poll_asks_once_per_sensor_and_goes_on_past_failures(spark, warehouse, tmp_path):
     (asked := tmp_path / "asked").mkdir()
-    service = LiveService("https://sensors.invalid/{sensor_index}", lambda: API_KEY, at(0), 5.0, 2, scripted_sessions(asked))
+    service = LiveService(
+        "https://sensors.invalid/{sensor_index}", lambda: API_KEY, at(0), 5.0, 2, scripted_sessions(asked)
+    )
     report = land_poll(warehouse, poll_list(spark, 1, 2, 3, 200, 200, 400, 403, 404, 429, 500), service)
     assert (report.status, report.rows) == ("success", 1)
     assert tuples(warehouse.landing.read(), "sensor_index", "payload") == [(200, '{"name": "屋上"} ')]

@@ -11,15 +11,24 @@ def test_spikes_equal_a_comparison_of_all_pairs(spark):
     rows = []
     for centre in range(0, 500_000, 3001):
         around = [rng.choice([-1, 1]) * rng.choice(offsets) for _ in range(rng.randrange(6))]
-        for offset, level in [(0, rng.choice([35.0, 36.0, 160.0])), *((offset, rng.choice([0.0, 9.0, 9.1, 40.0])) for offset in around)]:
+        for offset, level in [
+            (0, rng.choice([35.0, 36.0, 160.0])),
+            *((offset, rng.choice([0.0, 9.0, 9.1, 40.0])) for offset in around),
+        ]:
             rows.append((len(rows) + 1, 1 + (rng.random() < 0.1), centre + offset, level))
     expected = []
     for record_id, sensor, second, level in rows:
-        context = [(other - second, value) for _, own, other, value in rows if own == sensor and 300 <= abs(other - second) <= 1800]
+        context = [
+            (other - second, value)
+            for _, own, other, value in rows
+            if own == sensor and 300 <= abs(other - second) <= 1800
+        ]
         if level > 35 and context and min(context)[0] < 0 < max(context)[0]:
             peak = max(value for _, value in context)
             expected += [(record_id, peak, len(context))] if level >= 4 * peak else []
-    found = spikes.find_spikes(raw(spark, [reading(n, at(0, second), sensor_index=sensor, pm2_5=level) for n, sensor, second, level in rows]))
+    found = spikes.find_spikes(
+        raw(spark, [reading(n, at(0, second), sensor_index=sensor, pm2_5=level) for n, sensor, second, level in rows])
+    )
     assert len(expected) > 10
     assert tuples(found, "record_id", "context_max", "context_rows") == expected
 
@@ -27,18 +36,32 @@ def test_spikes_equal_a_comparison_of_all_pairs(spark):
 def test_a_silence_has_to_last_longer_than_the_limit(spark):
     rows = [reading(n, at(0, second), confidence=0) for n, second in enumerate([0, 0, 1800, 3601, 3602], 1)]
     rows += [reading(6, at(0, 3603), sensor_index=2), reading(7, at(0, 5403), sensor_index=None)]
-    assert tuples(sensors.silences(raw(spark, rows))) == [(1, at(0, 1800), at(0, 3601), 1801), (1, at(0, 3602), None, 1801)]
+    assert tuples(sensors.silences(raw(spark, rows))) == [
+        (1, at(0, 1800), at(0, 3601), 1801),
+        (1, at(0, 3602), None, 1801),
+    ]
 
 
 def test_a_stuck_run_needs_six_readings_and_an_hour(spark):
     minutes = {1: [0, 0, 10, 20, 30, 60], 2: [0, 10, 20, 30, 40, 59], 3: [0, 30, 60, 90, 120]}
-    rows = [reading(10 * sensor + n, at(minute), sensor_index=sensor) for sensor, own in minutes.items() for n, minute in enumerate(own)]
+    rows = [
+        reading(10 * sensor + n, at(minute), sensor_index=sensor)
+        for sensor, own in minutes.items()
+        for n, minute in enumerate(own)
+    ]
     assert tuples(sensors.stuck_runs(raw(spark, rows))) == [(1, at(0), at(60), 6, 10.5, 9.5)]
 
 
 def test_a_return_to_an_earlier_name_is_a_new_version(spark):
-    rows = [reading(1, at(0), name="a"), reading(2, at(0), name="A"), reading(4, at(5), name="a"), reading(3, at(9), name="a")]
-    assert tuples(sensors.attribute_versions(raw(spark, rows)), "version_no", "name", "valid_from", "valid_to", "readings") == [
+    rows = [
+        reading(1, at(0), name="a"),
+        reading(2, at(0), name="A"),
+        reading(4, at(5), name="a"),
+        reading(3, at(9), name="a"),
+    ]
+    assert tuples(
+        sensors.attribute_versions(raw(spark, rows)), "version_no", "name", "valid_from", "valid_to", "readings"
+    ) == [
         (1, "a", at(0), at(0), 1),
         (2, "A", at(0), at(5), 1),
         (3, "a", at(5), None, 2),
@@ -47,9 +70,16 @@ def test_a_return_to_an_earlier_name_is_a_new_version(spark):
 
 def test_copies_agree_in_nulls_and_nans(spark):
     odd = {"name": None, "pm2_5": NAN}
-    rows = [reading(2, **odd, load_ts=at(1)), reading(1, **odd, load_ts=at(2)), reading(3, **odd, load_ts=at(3)), reading(4, **odd, humidity=0)]
+    rows = [
+        reading(2, **odd, load_ts=at(1)),
+        reading(1, **odd, load_ts=at(2)),
+        reading(3, **odd, load_ts=at(3)),
+        reading(4, **odd, humidity=0),
+    ]
     kept = loads.distinct_readings(raw(spark, rows))
-    assert tuples(kept, "record_id", "load_ts", "copies", "last_load_ts") == [(1, at(2), 3, at(3)), (4, at(0), 1, at(0))]
+    assert tuples(
+        kept, "record_id", "load_ts", "copies", "last_load_ts"
+    ) == [(1, at(2), 3, at(3)), (4, at(0), 1, at(0))]
 
 
 def test_the_audit_reports_each_problem_of_a_key_once(spark):

@@ -13,7 +13,22 @@ from airstrata.plans.reports import StageFailed
 from airstrata.plans.runs import backfill, run_interval
 from airstrata.quality.loads import key_problems
 from airstrata.sources.warehouse import Warehouse
-from tests.building import LATER_RUN_TIME, RUN_TIME, at, data_files, documents, frame, gazetteer, mart, mart_row, payload, raw, reading, store, tuples
+from tests.building import (
+    LATER_RUN_TIME,
+    RUN_TIME,
+    at,
+    data_files,
+    documents,
+    frame,
+    gazetteer,
+    mart,
+    mart_row,
+    payload,
+    raw,
+    reading,
+    store,
+    tuples,
+)
 from tests.comparing import assert_same_rows
 
 # Small enough to work out by hand: sensor, time, latitude, confidence, PM2.5.
@@ -25,7 +40,17 @@ STORY = [
     (2, at(40), 10.0, 59, 1.0),
     (2, at(50), 50.0, 60, 500.0),
 ]
-SHOWN = ("window_start", "sensor_index", "city", "admin_area", "measurements", "pm2_5_avg", "exceed_35_cnt", "confidence_avg", "aqi")
+SHOWN = (
+    "window_start",
+    "sensor_index",
+    "city",
+    "admin_area",
+    "measurements",
+    "pm2_5_avg",
+    "exceed_35_cnt",
+    "confidence_avg",
+    "aqi",
+)
 STORY_MART = [
     (at(0), 1, "Beta", "", 3, 27.0, 1, 90.0, 82),
     (at(30), 1, "Beta", "", 1, 12.1, 0, 90.0, 51),
@@ -42,7 +67,9 @@ def story_raw(spark):
 @pytest.fixture
 def story_documents(spark):
     keys = ("sensor_index", "latitude", "confidence", "pm2.5")
-    texts = {f"doc{9 - n}": payload(time, dict(zip(keys, (sensor, *rest)))) for n, (sensor, time, *rest) in enumerate(STORY)}
+    texts = {
+        f"doc{9 - n}": payload(time, dict(zip(keys, (sensor, *rest)))) for n, (sensor, time, *rest) in enumerate(STORY)
+    }
     return documents(spark, {**texts, "cut-off": "{"})
 
 
@@ -125,7 +152,13 @@ def test_new_ids_follow_every_stored_id_in_time_order(spark, warehouse):
     first = {"c": payload(at(1)), "b": payload(at(2)), "a": payload(at(2))}
     for texts in (first, {**first, "late": payload(at(0))}):
         load_raw(warehouse, parse_documents(documents(spark, texts)), RUN_TIME)
-    assert tuples(warehouse.raw.read(), "record_id", "doc_id") == [(5, None), (41, "c"), (42, "a"), (43, "b"), (44, "late")]
+    assert tuples(warehouse.raw.read(), "record_id", "doc_id") == [
+        (5, None),
+        (41, "c"),
+        (42, "a"),
+        (43, "b"),
+        (44, "late"),
+    ]
 
 
 def test_the_raw_load_appends_every_well_formed_document_once(spark, snapshot):

@@ -49,11 +49,15 @@ def test_the_nearest_in_plain_degrees_equals_brute_force(spark):
 def test_the_k_nearest_per_group_on_the_sphere_equal_brute_force(spark, within):
     targets = [(*target, target[0] % 2) for target in awkward_positions(3, 400)]
     points = awkward_positions(4, 100)
-    search = NearestSearch(frame(spark, TARGETS, targets), "target", GreatCircle(), 3, within, ["day"], cell_capacity=16)
+    search = NearestSearch(
+        frame(spark, TARGETS, targets), "target", GreatCircle(), 3, within, ["day"], cell_capacity=16
+    )
     expected = []
     for point, *position in sorted(points):
         for day in (0, 1):
-            ranked = sorted((kilometres(*position, lat, lon), target) for target, lat, lon, own in targets if own == day)
+            ranked = sorted(
+                (kilometres(*position, lat, lon), target) for target, lat, lon, own in targets if own == day
+            )
             reached = [target for distance, target in ranked[:3] if within is None or distance <= within]
             expected += [(point, day, rank, target) for rank, target in enumerate(reached, 1)]
     found = search.join(frame(spark, POINTS, points), "sensor_index")
@@ -63,14 +67,16 @@ def test_the_k_nearest_per_group_on_the_sphere_equal_brute_force(spark, within):
 def test_sensors_piled_on_one_spot_are_each_others_neighbours(spark):
     positions = frame(spark, POINTS, [*((sensor, 5.0, 5.0) for sensor in range(1, 7)), (7, 6.0, 5.0)])
     neighbours = defaultdict(list)
-    for sensor, _, neighbour in tuples(nearest_others(positions, 3, 25.0), "sensor_index", "neighbour_rank", "neighbour_index"):
+    for sensor, _, neighbour in tuples(
+        nearest_others(positions, 3, 25.0), "sensor_index", "neighbour_rank", "neighbour_index"
+    ):
         neighbours[sensor].append(neighbour)
     assert neighbours == {1: [2, 3, 4], 2: [1, 3, 4], 3: [1, 2, 4], 4: [1, 2, 3], 5: [1, 2, 3], 6: [1, 2, 3]}
 
 
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     rng = random.Random(5)
-    edges = [(node, node + 1) for node in range(200)] + [(1000, node) for node in range(1001, 1200)]
+    edges = [(node, node + 1) for node in range(900)] + [(1000, node) for node in range(1001, 1200)]
     edges += [tuple(rng.sample(range(2000, 2300), 2)) for _ in range(150)] + [(1, 0), (7, 7)]
     found = defaultdict(set)
     for node, component in tuples(connected_components(frame(spark, {"a": "bigint", "b": "bigint"}, edges))):
@@ -87,10 +93,13 @@ def test_sites_equal_the_components_of_all_close_pairs(spark):
     sensors = dict(zip(rng.sample(range(10**4), len(spots)), spots))
     links = [(a, b) for a, b in combinations(sensors, 2) if kilometres(*sensors[a], *sensors[b]) <= 0.1]
     expected = sorted((sensor, min(site), len(site)) for site in components(sensors, links) for sensor in site)
-    assert tuples(group_into_sites(frame(spark, POINTS, [(sensor, *spot) for sensor, spot in sensors.items()]))) == expected
+    assert tuples(
+        group_into_sites(frame(spark, POINTS, [(sensor, *spot) for sensor, spot in sensors.items()]))
+    ) == expected
 
 
-def test_new_places_are_chosen_as_by_brute_force(spark):
+@pytest.mark.parametrize("shortlist", [4, 1000])
+def test_new_places_are_chosen_as_by_brute_force(spark, shortlist):
     places, sensors = sorted(awkward_positions(7, 300)), awkward_positions(8, 12)
     ids, lat, lon = map(np.array, zip(*places))
     gaps = np.min([kilometres(lat, lon, *position) for _, *position in sensors], axis=0)
@@ -99,7 +108,7 @@ def test_new_places_are_chosen_as_by_brute_force(spark):
         pick = int(np.argmax(gaps))
         expected.append((turn, ids[pick], pytest.approx(gaps[pick])))
         gaps = np.minimum(gaps, kilometres(lat, lon, lat[pick], lon[pick]))
-    picks = widest_gaps(frame(spark, schemas.PLACES, places), frame(spark, POINTS, sensors), k=10)
+    picks = widest_gaps(frame(spark, schemas.PLACES, places), frame(spark, POINTS, sensors), 10, shortlist)
     assert tuples(picks, "pick_no", "place_id", "gap_km") == expected
 
 

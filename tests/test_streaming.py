@@ -30,7 +30,9 @@ def twice(job, warehouse, **options):
 
     def start(*streams):
         job(warehouse, *streams, **options).awaitTermination()
-        max(Path(warehouse.root.path).glob("checkpoints/*/commits/[0-9]*"), key=lambda commit: int(commit.name)).unlink()
+        max(
+            Path(warehouse.root.path).glob("checkpoints/*/commits/[0-9]*"), key=lambda commit: int(commit.name)
+        ).unlink()
         return job(warehouse, *streams, **options)
 
     return start
@@ -46,8 +48,14 @@ def test_a_poll_split_over_batches_is_judged_as_a_whole(spark, warehouse):
     first = [(1, at(0), 1, 200, None, "{}"), (2, at(0), 1, 429, None, None), (3, at(10), 1, 200, None, "{}")]
     second = [(4, at(0), 2, 403, None, None), (5, at(10), 1, 200, None, "{}")]
     alerted = []
-    replay(twice(ingest.land_responses, warehouse, on_alert=alerted.append), [frame(spark, schemas.RESPONSES, rows) for rows in (first, second)])
-    assert tuples(warehouse.table(ingest.POLL_OUTCOMES).read()) == [(at(0), 3, 1, 2, True, "forbidden"), (at(10), 2, 2, 0, False, None)]
+    replay(
+        twice(ingest.land_responses, warehouse, on_alert=alerted.append),
+        [frame(spark, schemas.RESPONSES, rows) for rows in (first, second)],
+    )
+    assert tuples(warehouse.table(ingest.POLL_OUTCOMES).read()) == [
+        (at(0), 3, 1, 2, True, "forbidden"),
+        (at(10), 2, 2, 0, False, None),
+    ]
     assert {(poll.failed, poll.requests) for poll in alerted} == {(2, 3)}
 
 
@@ -72,7 +80,10 @@ def test_a_repeat_is_recognised_years_later(spark, warehouse):
 def test_a_late_document_corrects_its_window_and_a_redelivered_one_does_not(spark, warehouse):
     first = {"a": payload(at(0), {"pm2.5": 10}), "b": payload(at(30))}
     later = {"a": first["a"], "c": payload(at(1), {"pm2.5": 30, "latitude": 50, "confidence": 60})}
-    replay(partial(layers.follow_documents, warehouse, gazetteer=gazetteer(spark)), [documents(spark, first), documents(spark, later, YEARS_AHEAD)])
+    replay(
+        partial(layers.follow_documents, warehouse, gazetteer=gazetteer(spark)),
+        [documents(spark, first), documents(spark, later, YEARS_AHEAD)],
+    )
     assert tuples(warehouse.mart.read(), "window_start", "measurements", "pm2_5_avg", "city", "confidence_avg") == [
         (at(0), 2, 20.0, "Alpha", 90.0),
         (at(30), 1, 10.0, "Alpha", 90.0),
@@ -136,13 +147,18 @@ def test_city_windows_take_readings_until_two_hours_have_passed_and_then_expire(
         return runs[-1]
 
     replay(start, [raw(spark, rows) for rows in batches])
-    windows = tuples(warehouse.table(monitors.CITY_WINDOWS).read(), "window_start", "measurements", "exceed_35_cnt", "aqi")
+    windows = tuples(
+        warehouse.table(monitors.CITY_WINDOWS).read(), "window_start", "measurements", "exceed_35_cnt", "aqi"
+    )
     assert windows[:-6] == [(at(minute), 2, 1, 68) for minute in range(-50, 10, 10)]
     assert runs[-1].lastProgress.stateOperators[0].numRowsTotal == 6
 
 
 def test_a_late_reading_counts_but_is_not_the_latest(spark, warehouse):
-    batches = [[reading(1, at(9), pm2_5=1.0), reading(2, at(9), pm2_5=20.0)], [reading(3, at(0)), reading(4, at(10), humidity=-1)]]
+    batches = [
+        [reading(1, at(9), pm2_5=1.0), reading(2, at(9), pm2_5=20.0)],
+        [reading(3, at(0)), reading(4, at(10), humidity=-1)],
+    ]
     replay(twice(monitors.track_latest_readings, warehouse), [raw(spark, rows) for rows in batches])
     assert tuples(warehouse.table(monitors.LATEST_READINGS).read(), "record_id", "aqi", "readings") == [(2, 68, 3)]
 

@@ -89,10 +89,14 @@ def test_compaction_orders_one_month_and_leaves_the_others(spark, warehouse):
     rows, files = tuples(warehouse.mart.read()), data_files(warehouse.mart)
     compact_months(warehouse.mart, [202402])
     [rewritten] = data_files(warehouse.mart) - files
-    assert data_files(warehouse.mart) - {rewritten} == {file for file in files if file.parent.name == "month_key=202401"}
+    assert data_files(warehouse.mart) - {rewritten} == {
+        file for file in files if file.parent.name == "month_key=202401"
+    }
     stored = pq.ParquetFile(rewritten).read()
     assert stored.schema.names == list(warehouse.mart.layout.schema)
-    assert [(row["city"], row["window_start"]) for row in stored.to_pylist()] == [(city, at(minutes)) for city in "abc" for minutes in (30, 60)]
+    assert [
+        (row["city"], row["window_start"]) for row in stored.to_pylist()
+    ] == [(city, at(minutes)) for city in "abc" for minutes in (30, 60)]
     assert tuples(warehouse.mart.read()) == rows
 
 

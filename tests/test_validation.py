@@ -42,7 +42,7 @@ def test_a_reject_lists_every_failing_field_in_order(spark):
 
 
 def test_the_json_export_loses_nothing(spark, tmp_path):
-    names = ["", "  padded ", 'say "hi"\\', "two\nlines\r\t", "屋上 🌫", "null", " \x00"]
+    names = ["", "  padded ", 'say "hi"\\', "two\nlines\r\t", "屋上 🌫", "null", "\u2028\x00"]
     rows = [reading(n, at(0, n), name=name, pressure=0.1 + 0.2, pm1_0=5e-324) for n, name in enumerate(names, 1)]
     valid = valid_readings(raw(spark, [*rows, reading(2**62 + 1, pm10_0=math.inf)]))
     write_readings(valid, str(tmp_path / "export"))
