@@ -10,8 +10,10 @@ from airstrata.analytics.dashboards import aqi_trend
 from airstrata.functions.aqi import EXCEEDANCE_LIMIT
 from airstrata.functions.clock import DAY, solar_hour, utc_date
 from airstrata.functions.stats import correlation
+from airstrata.operators.keyed import union_all
 from airstrata.operators.mart import outdoor_rows
 from airstrata.schemas import CITY_KEY, INDOOR, OUTDOOR
+from airstrata.sources.scratch import checkpoint
 
 
 def daily_country_trend(mart: DataFrame) -> DataFrame:
@@ -47,16 +49,20 @@ def region_totals(mart: DataFrame) -> DataFrame:
         F.sum("aqi").alias("aqi_sum"),
         F.max("aqi").alias("aqi_max"),
     )
-    levels = F.array(*map(F.lit, ("city", "area", "country", "network")))
-    totals = sensors.rollup(*CITY_KEY).agg(
-        levels[F.bit_count(F.grouping_id())].alias("geo_level"),
+    sensors = checkpoint(sensors)
+    totals = [
         F.count("*").alias("sensors"),
         F.sum("measurements").alias("measurements"),
         F.sum("exceedances").alias("exceedances"),
         (F.sum("aqi_sum") / F.sum("mart_rows")).alias("aqi_avg"),
         F.max("aqi_max").alias("aqi_max"),
-    )
-    return totals.select("geo_level", *CITY_KEY, "sensors", "measurements", "exceedances", "aqi_avg", "aqi_max")
+    ]
+    levels = F.array(*map(F.lit, ("city", "area", "country", "network")))
+    geo_level = levels[F.bit_count(F.grouping_id())].alias("geo_level")
+    # A rollup of nothing has no rows, but the network has its row even then.
+    network = sensors.agg(F.lit("network").alias("geo_level"), *totals)
+    places = sensors.rollup(*CITY_KEY).agg(geo_level, *totals).where(F.col("geo_level") != "network")
+    return union_all([places, network]).select("geo_level", *CITY_KEY, *network.columns[1:])
 
 
 def solar_day_profile(mart: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ back only, and training ends so that not even its targets reach the cut-off.
 
 import math
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from airstrata.functions.clock import (
     solar_hour,
 )
 from airstrata.functions.stats import clip
-from airstrata.models.training import Scored, classify, fit_and_score, report, with_features
+from airstrata.models.training import Scored, classify, regress, report, with_features
 from airstrata.schemas import MART_KEY
 from airstrata.sources.scratch import materialize
 
@@ -42,7 +41,7 @@ def forecast_concentration(mart: DataFrame, cutoff: Moment, model_folder: str) -
     actual = _over(F.max("pm2_5_avg"), _AHEAD, _AHEAD)
     targets = {"current_pm2_5": F.col("pm2_5_avg"), "actual_pm2_5": actual, "label": F.log1p(actual) - _level()}
     training, held_out = _examples(mart, targets, cutoff)
-    predicted = fit_and_score(LinearRegression(solver="normal", regParam=1e-3), training, held_out, model_folder)
+    predicted = regress(training, held_out, model_folder)
     forecast = clip(F.expm1(F.log1p("current_pm2_5") + F.col("prediction")), 0.0, MAX_PM2_5)
     rows = predicted.select(*MART_KEY, "current_pm2_5", forecast.alias("forecast_pm2_5"), "actual_pm2_5")
     errors = rows.agg(

@@ -4,10 +4,11 @@ import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,20 +28,22 @@ def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*values)))
 
 
-def fit_and_score(estimator: Estimator, training: DataFrame, rows: DataFrame, model_folder: str) -> DataFrame:
-    """Fit, save the model into a folder that must not exist yet, and score ``rows`` with the reloaded model."""
-    if training.isEmpty():
-        raise ValueError("there are no rows to train on before the cut-off")
-    model = estimator.fit(training)
-    model.save(model_folder)
-    return type(model).load(model_folder).transform(rows)
+def regress(training: DataFrame, rows: DataFrame, model_folder: str) -> DataFrame:
+    """Learn ``label`` by ridge regression and add its ``prediction``, which is 0 with nothing to learn from."""
+    model = _saved_model(LinearRegression(solver="normal", regParam=1e-3), training, model_folder)
+    return model.transform(rows) if model else rows.withColumn("prediction", F.lit(0.0))
 
 
 def classify(training: DataFrame, rows: DataFrame, model_folder: str) -> Scored:
-    """Learn ``label`` by logistic regression; adds the ``probability`` of label 1 and reports the ROC area."""
+    """Learn ``label`` by logistic regression, add the ``probability`` of label 1 and report the ROC area.
+
+    With nothing to learn from, both labels are equally likely.
+    """
     estimator = LogisticRegression(family="binomial", maxIter=25, regParam=1e-4, tol=1e-4, probabilityCol="chances")
-    scored = fit_and_score(estimator, training, rows, model_folder)
-    scored = scored.withColumn("probability", vector_to_array("chances")[1])
+    if model := _saved_model(estimator, training, model_folder):
+        scored = model.transform(rows).withColumn("probability", vector_to_array("chances")[1])
+    else:
+        scored = rows.withColumn("probability", F.lit(0.5))
     labelled = scored.where(F.col("label").isNotNull())
     has_both_labels = labelled.agg(F.min("label") < F.max("label")).first()[0]
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled) if has_both_labels else None
@@ -53,3 +56,13 @@ def report(rows: DataFrame, model_folder: str, **metrics: float | None) -> Score
     values = (F.lit(value).cast("double").alias(name) for name, value in metrics.items())
     rows.sparkSession.range(1, numPartitions=1).select(*values).write.json(f"{model_folder}/metrics")
     return Scored(rows, metrics)
+
+
+def _saved_model(estimator: Estimator, training: DataFrame, model_folder: str) -> Model | None:
+    """Fit a model, save it into a folder that must not exist yet, and return it as reloaded from there."""
+    if training.isEmpty():
+        log.warning("model %s: no rows to train on, so no model is fitted and the answers are neutral", model_folder)
+        return None
+    model = estimator.fit(training)
+    model.save(model_folder)
+    return type(model).load(model_folder)

@@ -9,12 +9,12 @@ the end, whether it lies in a crowded city, beside one or in the middle of an oc
 
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airstrata.functions.geo import Metric, Position
+from airstrata.operators.keyed import join_side
 
 # Each level divides a cell's side by this; a power of two keeps the cells nested exactly.
 SPLIT = 8
@@ -79,37 +79,49 @@ class NearestSearch:
         ranked = pairs.withColumn("rank", rank).where(F.col("rank") <= self.k)
         return ranked.select(*points.columns, *self.targets.columns, "distance", "rank")
 
+    @cached_property
+    def _spots(self) -> DataFrame:
+        """The distinct target positions, so that a pile of targets on one spot counts once."""
+        return self.targets.select(*self.per, "lat", "lon").distinct().withColumns(self._spot)
+
+    @cached_property
+    def _levels(self) -> list[Row]:
+        """The number of ``cells`` and ``spots`` per level, down to the first level without an overfull cell."""
+        levels = []
+        while len(levels) < MAX_LEVELS:
+            probed = f"explode(sequence({len(levels)}, {len(levels) + _LEVELS_PER_PROBE - 1})) AS _level"
+            cells = self._spots.selectExpr("*", probed).groupBy(*self.per, "_level", self._cell("_level")).count()
+            sizes = cells.groupBy("_level").agg(
+                F.count("*").alias("cells"), F.sum("count").alias("spots"), F.max("count").alias("fullest")
+            )
+            for level in sorted(sizes.collect()) or [Row(cells=0, spots=0, fullest=0)]:
+                levels.append(level)
+                if level.fullest <= self.cell_capacity:
+                    return levels
+        return levels
+
     @cached_property
     def _grids(self) -> list[DataFrame]:
-        """Per level, the cells (``_child``) under their parents (``_cell``), with box and witness."""
-        spots = self.targets.select(*self.per, "lat", "lon").distinct().withColumns(self._spot)
+        """Per level below the top, the cells (``_child``) under their parents (``_cell``), with box and witness."""
         summary = [
             *self._per_axis("min(_spot{i}) AS _low{i}"),
             *self._per_axis("max(_spot{i}) AS _high{i}"),
             *self._per_axis("min_by(_spot{i}, xxhash64(lat, lon)) AS _witness{i}"),
         ]
-        cells = [self._cell(level) for level in range(self._depth(spots) + 1)]
-        return [
-            spots.groupBy(*self.per, parent.alias("_cell"), child.alias("_child")).agg(*map(F.expr, summary))
-            for parent, child in pairwise(cells)
-        ]
+        grids = []
+        for number, level in enumerate(self._levels[1:], 1):
+            parent, child = self._cell(number - 1).alias("_cell"), self._cell(number).alias("_child")
+            cells = self._spots.groupBy(*self.per, parent, child).agg(*map(F.expr, summary))
+            grids.append(join_side(cells, level.cells))
+        return grids
 
     @cached_property
     def _members(self) -> DataFrame:
         """The targets under their finest cell. Of those on one spot, only the k lowest ids can ever win."""
         on_spot = Window.partitionBy(*self.per, "lat", "lon").orderBy(self.target_id)
         contenders = self.targets.withColumn("_turn", F.row_number().over(on_spot)).where(F.col("_turn") <= self.k)
-        return contenders.withColumns(self._spot).withColumn("_cell", self._cell(len(self._grids)))
-
-    def _depth(self, spots: DataFrame) -> int:
-        """The first level without an overfull cell. A pile of targets on one spot counts once."""
-        for first in range(0, MAX_LEVELS, _LEVELS_PER_PROBE):
-            levels = spots.selectExpr("*", f"explode(sequence({first}, {first + _LEVELS_PER_PROBE - 1})) AS _level")
-            cells = levels.groupBy(*self.per, "_level", self._cell("_level")).count()
-            overfull = cells.where(F.col("count") > self.cell_capacity).agg(F.collect_set("_level")).first()[0]
-            if len(overfull) < _LEVELS_PER_PROBE:
-                return first + len(overfull)
-        return MAX_LEVELS
+        members = contenders.withColumns(self._spot).withColumn("_cell", self._cell(len(self._grids)))
+        return join_side(members, self.k * self._levels[0].spots)
 
     def _top_cells(self, points: DataFrame) -> DataFrame:
         """The coarsest cells within a point's reach: one for the whole world, or up to two per axis."""
@@ -117,7 +129,7 @@ class NearestSearch:
         first, last = (f"floor((_point{{i}} {sign} {reach}) / {self._top_side!r}D)" for sign in "-+")
         for indexes in self._per_axis(f"explode(sequence({first}, {last})) AS _index{{i}}"):
             points = points.selectExpr("*", indexes)
-        return points.withColumn("_cell", F.struct(*self._per_axis("_index{i}")))
+        return points.withColumn("_cell", F.xxhash64(*self._per_axis("_index{i}")))
 
     def _closest_cells(self, pairs: DataFrame, by_point: WindowSpec) -> DataFrame:
         """Tighten each point's bound, and keep the cells that can still hold one of its neighbours."""
@@ -134,9 +146,9 @@ class NearestSearch:
         return measured.withColumn("_bound", F.least("_bound", kth_witness + _MARGIN)).where("_to_box <= _bound")
 
     def _cell(self, level: int | str) -> Column:
-        """A target's cell at a level, which is a number or the name of a column."""
-        indexes = self._per_axis(f"floor(_spot{{i}} / {self._top_side!r}D * pow({SPLIT}, {level})) AS _index{{i}}")
-        return F.expr(f"struct({', '.join(indexes)})")
+        """A target's cell at a level, given as a number or a column's name. A hash collision only adds candidates."""
+        indexes = self._per_axis(f"floor(_spot{{i}} / {self._top_side!r}D * pow({SPLIT}, {level}))")
+        return F.expr(f"xxhash64({', '.join(indexes)})")
 
     def _length(self, component: str) -> str:
         squares = self._per_axis(f"({component}) * ({component})")

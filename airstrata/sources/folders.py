@@ -20,6 +20,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def is_on_local_disk(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def create(self) -> None:
         if not self.exists():
             self._files.mkdirs(self._location)

@@ -7,11 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airstrata.session import concurrently, session_settings
+from airstrata.session import SHARED_GENERATED_CODE, concurrently, session_settings
+from airstrata.sources.folders import Folder
 from airstrata.sources.scratch import new_folder
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# On a local disk, Spark's default way of writing checkpoints starts several processes per file, and Hadoop
+# already keeps checksums.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def deliveries(table: DataFrame, arrival: str, count: int = 3) -> list[DataFrame]:
     """Cut a table into about equal parts in order of its ``arrival`` time, which must not be null."""
@@ -32,13 +42,8 @@ def replay(start: Callable[..., StreamingQuery], *feeds: list[DataFrame]) -> Non
     it would on a schedule. So it never sees half a delivery, and every boundary is a real restart.
     """
     spark = feeds[0][0].sparkSession
-    settings = {
-        # A checkpoint fixes the number of state partitions, and nothing merges them at run time.
-        _SHUFFLE_PARTITIONS: spark.conf.get(_SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)),
-        # The next delivery follows at once and evicts expired state, so no batch is run for that alone.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
     folder = new_folder(spark, "replay")
+    settings = _settings(folder, splits=max(feed[0].rdd.getNumPartitions() for feed in feeds))
     inboxes = [folder / f"feed{number}" for number in range(len(feeds))]
     try:
         for inbox in inboxes:
@@ -52,3 +57,14 @@ def replay(start: Callable[..., StreamingQuery], *feeds: list[DataFrame]) -> Non
             query.awaitTermination()
     finally:
         folder.remove()
+
+
+def _settings(folder: Folder, splits: int) -> dict[str, str]:
+    return {
+        # Nothing merges state partitions at run time, so a small recording gets fewer from the start.
+        _SHUFFLE_PARTITIONS: str(min(int(folder.spark.conf.get(_SHUFFLE_PARTITIONS)), 2 * max(splits, 1))),
+        # The next delivery follows at once and evicts expired state, so no batch is run for that alone.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        **SHARED_GENERATED_CODE,
+        **(_LOCAL_DISK_SETTINGS if folder.is_on_local_disk() else {}),
+    }

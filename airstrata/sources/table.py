@@ -8,6 +8,7 @@ table has one writer at a time.
 
 import secrets
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from airstrata.functions.clock import Interval
 from airstrata.operators.keyed import Order, absent_from, first_per_key, last_per_key, upsert_changes
 from airstrata.schemas import ddl
-from airstrata.session import configure
+from airstrata.session import concurrently, configure
 from airstrata.sources.folders import SUCCESS_MARKER, Folder, OwnFolder
 from airstrata.sources.layout import Extent, Layout
 from airstrata.sources.scratch import save_measured, scratch_tables
@@ -155,12 +156,14 @@ class Table:
     def _apply(self, rows: DataFrame, replaced: DataFrame, touched: list[str], outdated: list[str]) -> None:
         """Rewrite the partitions that hold ``replaced`` rows, and append to the other touched ones."""
         level = self.layout.partitions[0]
-        rows = self.layout.with_partitions(rows)
+        rows, writes = self.layout.with_partitions(rows), []
         if outdated:
             kept = self.read(level.among(outdated)).join(replaced, replaced.columns, "left_anti")
-            self._rewrite(self.layout.conform(rows.where(level.among(outdated))).unionByName(kept))
+            merged = self.layout.conform(rows.where(level.among(outdated))).unionByName(kept)
+            writes.append(partial(self._rewrite, merged))
         if fresh := set(touched) - set(outdated):
-            self._write(rows.where(level.among(fresh)), "append")
+            writes.append(partial(self._write, rows.where(level.among(fresh)), "append"))
+        concurrently(self.spark, *writes)
 
     def _rewrite(self, partitions: DataFrame) -> None:
         """Replace whole partitions, by way of a complete staged copy from which a stopped swap is finished."""

@@ -6,10 +6,12 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata import schemas
 from airstrata.operators.detail import DetailStore, Gazetteer
+from airstrata.sources.snapshot import SNAPSHOT_TABLES
 from airstrata.sources.table import Table
 
 START = datetime(2024, 1, 31, 23, 30, tzinfo=UTC)
@@ -119,6 +121,20 @@ def mart(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, schemas.MART, rows)
 
 
+def write_snapshot(folder: Path, readings: list[dict], **tables: list) -> str:
+    """A snapshot whose raw table and detail store hold the readings. Other tables are empty unless given."""
+    sensors = {row["sensor_index"]: {**LABELS, **row} for row in readings}.values()
+    rows = {
+        **dict.fromkeys(("raw_readings", "dds_records", "dds_weather", "dds_particles"), readings),
+        **dict.fromkeys(("dds_sensors", "dds_locations"), sensors),
+        **tables,
+    }
+    folder.mkdir(exist_ok=True)
+    for name, schema in SNAPSHOT_TABLES.items():
+        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def data_files(table: Table) -> set[Path]:
     root = Path(table.folder.path)
     return {file for file in root.rglob("part-*.parquet") if not file.relative_to(root).parts[0].startswith("_")}

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from airstrata.operators import keyed
 from airstrata.session import build_session, session_settings
 from airstrata.sources.snapshot import Snapshot
 from airstrata.sources.warehouse import Warehouse
@@ -12,15 +13,12 @@ from airstrata.sources.warehouse import Warehouse
 # The tests run thousands of tiny jobs, so the JVM and the file system are set up for a quick start.
 QUICK_START = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-Djdk.lang.Process.launchMechanism=vfork"
+    ),
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.shuffle.partitions": "8",
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
 }
 
 
@@ -55,8 +53,9 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession) -> Iterator[None]:
+def many_partitions(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Shuffle even a handful of rows into many partitions and broadcast nothing, as happens at scale."""
+    monkeypatch.setattr(keyed, "BROADCAST_ROW_LIMIT", 0)
     settings = {
         "spark.sql.shuffle.partitions": "23",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -6,7 +6,7 @@ from airstrata.analytics import dashboards, queries, regions, sketches, timeline
 from airstrata.functions.aqi import EPA_2024
 from airstrata.operators.mart import scored_windows
 from airstrata.registry import expected_sql
-from tests.building import at, dicts, frame, mart, mart_row, reading, store, tuples
+from tests.building import at, dicts, frame, mart, mart_row, reading, store, tuples, write_snapshot
 from tests.comparing import run_sql
 
 
@@ -110,9 +110,20 @@ def test_stored_sketches_give_the_networks_total(spark, snapshot):
     assert overall == (None, None, exact["records"], pytest.approx(exact["sensors"], rel=0.05))
 
 
-def test_estimated_percentiles_occur_close_to_their_rank(spark, large_snapshot):
-    cities = run_sql(expected_sql("joined_records"), large_snapshot.folder).to_pandas().groupby(list(schemas.CITY_KEY))
-    estimates = dicts(queries.approx_pm25_percentiles(spark, large_snapshot.folder))
+@pytest.fixture(params=["built", "recorded"])
+def cities_folder(request, large_snapshot, tmp_path):
+    """The built cities: one with a long tail, one with a single reading and no name, one that is constant."""
+    if request.param == "recorded":
+        return large_snapshot.folder
+    levels = {"Tail": np.minimum(np.random.default_rng(1).lognormal(2, 1, 9000), 500), None: [7.0], "Flat": [0.0] * 50}
+    own = [(sensor, city, level) for sensor, city in enumerate(levels, 1) for level in levels[city]]
+    rows = [reading(n, sensor_index=sensor, city=city, pm2_5=level) for n, (sensor, city, level) in enumerate(own, 1)]
+    return write_snapshot(tmp_path, rows)
+
+
+def test_estimated_percentiles_occur_close_to_their_rank(spark, cities_folder):
+    cities = run_sql(expected_sql("joined_records"), cities_folder).to_pandas().groupby(list(schemas.CITY_KEY))
+    estimates = dicts(queries.approx_pm25_percentiles(spark, cities_folder))
     assert len(estimates) == cities.ngroups
     for row in estimates:
         values = np.sort(cities.get_group(tuple(row[label] for label in schemas.CITY_KEY))["pm2_5"])

@@ -1,23 +1,21 @@
-import pyarrow.parquet as pq
+from pathlib import Path
+
 import pytest
 
 from airstrata.cli import main
 from airstrata.plans.landing import land_documents
-from airstrata.sources.snapshot import SNAPSHOT_TABLES
-from tests.building import arrow_table, at, documents, payload, reading, tuples
+from tests.building import at, documents, payload, reading, tuples, write_snapshot
 
 
 @pytest.fixture
 def exports(tmp_path):
-    rows = {
+    tables = {
         "sensor_docs": [("a", payload(at(30)), at(31)), ("b", payload(at(60)), at(61))],
         "raw_readings": [reading(1, at(0))],
         "places": [(1, 10.0, 20.0, "Alpha")],
+        "poll_list": [(1,)],
     }
-    (folder := tmp_path / "exports").mkdir()
-    for name, schema in SNAPSHOT_TABLES.items():
-        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
-    return folder
+    return Path(write_snapshot(tmp_path / "exports", [], **tables))
 
 
 def test_a_warehouse_is_adopted_caught_up_and_followed(spark, warehouse, exports):
@@ -41,7 +39,6 @@ def test_a_query_is_written_to_its_output(spark, exports, tmp_path):
 
 
 def test_a_missing_key_fails_the_poll_before_any_request(spark, warehouse, exports, caplog):
-    pq.write_table(arrow_table(SNAPSHOT_TABLES["poll_list"], [(1,)]), exports / "poll_list.parquet")
     options = ["--poll-list", str(exports / "poll_list.parquet"), "--url", "https://sensors.invalid/{sensor_index}"]
     assert main(
         ["poll", "--warehouse", warehouse.root.path, *options, "--key-variable", "NO_SUCH_VARIABLE"], spark

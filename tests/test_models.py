@@ -7,12 +7,36 @@ from airstrata.functions.clock import instant
 from airstrata.models import anomalies, calibration, faults, forecasts, profiles, queries, weather
 from airstrata.registry import expected_sql
 from airstrata.schemas import CITY_KEY, MART_KEY
-from tests.building import NAN, at, dicts, mart, mart_row, raw, reading, tuples
+from airstrata.sources.snapshot import Snapshot
+from tests.building import NAN, at, dicts, mart, mart_row, raw, reading, tuples, write_snapshot
 from tests.comparing import assert_same_rows, run_sql
 
 CUTOFF = "2026-07-01T00:00Z"
 
 
+@pytest.fixture(scope="module")
+def cyclic(spark, tmp_path_factory):
+    """Five days of a noisy daily cycle, with gaps, repeats, zeros, null labels, a lone, an indoor and a new sensor."""
+    rng = np.random.default_rng(3)
+    traits = {1: {"city": None}, 2: {"city": ""}, 3: {"city": "Lone"}, 4: {"location_type": 1}}
+    rows = []
+    for sensor in range(1, 11):
+        for window in range(238 if sensor == 10 else 0, 240):
+            for _ in range(rng.choice([0, 1, 1, 1, 1, 1, 3])):
+                level = (0.7 + sensor / 15) * np.exp(3 + np.sin(window * np.pi / 24) + rng.normal(0, 0.05))
+                values = {"pm2_5": level * (rng.random() > 0.002), "pressure": rng.normal(1000, 5)}
+                values |= {"humidity": int(rng.integers(101)), "temperature": int(rng.integers(-76, 177))}
+                rows.append(
+                    reading(len(rows) + 1, at(30 * window), sensor_index=sensor, **values, **traits.get(sensor, {}))
+                )
+    return Snapshot(spark, write_snapshot(tmp_path_factory.mktemp("cyclic"), rows))
+
+
+@pytest.fixture(params=["cyclic", "snapshot"])
+def any_snapshot(request):
+    return request.getfixturevalue(request.param)
+
+
 def mart_frame(snapshot) -> pd.DataFrame:
     return run_sql(expected_sql("scored_windows"), snapshot.folder).to_pandas()
 
@@ -23,8 +47,8 @@ def roc_area(rows: pd.DataFrame) -> float:
     return (rows["probability"].rank()[rows["label"] == 1].mean() - (positives + 1) / 2) / negatives
 
 
-def test_the_weather_fit_equals_a_dense_least_squares(spark, snapshot):
-    rows = mart_frame(snapshot)
+def test_the_weather_fit_equals_a_dense_least_squares(spark, any_snapshot):
+    rows = mart_frame(any_snapshot)
     design = np.column_stack([np.ones(len(rows)), rows[["humidity_avg", "temperature_avg", "pressure_avg"]]])
     coefficients, (squares,), _, _ = np.linalg.lstsq(design, rows["aqi"])
     expected = (
@@ -33,7 +57,7 @@ def test_the_weather_fit_equals_a_dense_least_squares(spark, snapshot):
         np.sqrt(squares / len(rows)),
         1 - squares / len(rows) / rows["aqi"].var(ddof=0),
     )
-    assert tuples(queries.fit_aqi_weather_model(spark, snapshot.folder)) == [pytest.approx(expected, rel=1e-8)]
+    assert tuples(queries.fit_aqi_weather_model(spark, any_snapshot.folder)) == [pytest.approx(expected, rel=1e-8)]
 
 
 def test_the_weather_fit_is_null_where_it_is_undefined(spark):
@@ -64,8 +88,8 @@ def test_a_constant_channel_has_no_line(spark):
     ]
 
 
-def test_biases_equal_the_same_sweeps_on_one_machine(spark, snapshot):
-    rows = mart_frame(snapshot).query("location_type == 0")
+def test_biases_equal_the_same_sweeps_on_one_machine(spark, any_snapshot):
+    rows = mart_frame(any_snapshot).query("location_type == 0")
     rows = rows.assign(cell=rows.groupby([*CITY_KEY, "window_no"]).ngroup())
     rows = rows[rows.duplicated("cell", keep=False)]
     y, bias = np.log1p(rows["pm2_5_avg"]), 0
@@ -73,7 +97,7 @@ def test_biases_equal_the_same_sweeps_on_one_machine(spark, snapshot):
         level = (y - bias).groupby(rows["cell"]).transform("mean")
         bias = (y - level).groupby(rows["sensor_index"]).transform("mean")
     expected = np.exp(bias).groupby(rows["sensor_index"]).agg(["size", "first"]).reset_index()
-    np.testing.assert_allclose(tuples(queries.sensor_bias(spark, snapshot.folder)), expected, rtol=1e-10)
+    np.testing.assert_allclose(tuples(queries.sensor_bias(spark, any_snapshot.folder)), expected, rtol=1e-10)
 
 
 def test_the_forecast_beats_expecting_no_change(large_snapshot, tmp_path):
@@ -90,6 +114,40 @@ def test_the_forecast_beats_expecting_no_change(large_snapshot, tmp_path):
     assert model < baseline
 
 
+def test_the_forecast_learns_a_daily_cycle_and_serves_a_new_sensor(spark, cyclic):
+    rows = queries.forecast_pm25(spark, cyclic.folder, cutoff=at(30 * 192)).toArrow().to_pandas()
+    errors = rows[["forecast_pm2_5", "current_pm2_5"]].sub(rows["actual_pm2_5"], axis=0).abs().mean()
+    assert errors["forecast_pm2_5"] < 0.5 * errors["current_pm2_5"]
+    assert 10 in set(rows["sensor_index"]) and rows["forecast_pm2_5"].between(0, 500).all()
+
+
+def test_exceedances_of_a_daily_cycle_are_foreseen(spark, cyclic):
+    assert roc_area(queries.predict_exceedance(spark, cyclic.folder, cutoff=at(30 * 192)).toArrow().to_pandas()) > 0.95
+
+
+def test_with_nothing_to_train_on_the_answers_are_neutral(spark, cyclic, caplog):
+    assert set(tuples(queries.classify_channel_faults(spark, cyclic.folder, cutoff=at(0)), "probability")) == {(0.5,)}
+    assert "no rows to train on" in caplog.text
+
+
+def test_a_drifting_channel_is_recognised_whichever_it_is(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    rows = []
+    for number, (level, flags) in enumerate(
+        zip(rng.uniform(5, 100, 600), rng.choice([0, 0, 0, 1, 2], 600).tolist()), 1
+    ):
+        a, b = (level * rng.normal(1, 0.03) * (rng.choice([0.0, 2.0]) if flags == side else 1) for side in (1, 2))
+        rows.append(
+            reading(number, at(number), channel_flags=flags, pm2_5_a=a, pm2_5_b=b, humidity=[40, None, 255][number % 3])
+        )
+    rows += [reading(601, at(601), channel_flags=4), reading(602, at(602), pm2_5_b=NAN)]
+    scored = queries.classify_channel_faults(
+        spark, write_snapshot(tmp_path, rows), cutoff=at(401)
+    ).toArrow().to_pandas()
+    assert sorted(scored["record_id"]) == list(range(401, 601))
+    assert roc_area(scored) > 0.99
+
+
 def test_a_forecast_does_not_see_later_windows(snapshot, tmp_path):
     is_known = F.col("window_start") <= instant(CUTOFF)
     whole, cut = (

@@ -1,4 +1,7 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from airstrata import schemas
 from airstrata.functions.clock import Interval
@@ -100,6 +103,25 @@ def test_documents_reach_the_mart_and_a_rerun_changes_nothing(spark, warehouse,
     assert tuples(warehouse.mart.read(), *SHOWN) == STORY_MART
 
 
+def test_a_run_survives_losing_all_cached_and_shuffled_data(spark, warehouse, story_documents, monkeypatch):
+    write, lost = DataFrameWriter.parquet, []
+
+    def write_after_a_loss(writer, path):
+        services = spark._jvm.org.apache.spark.SparkEnv.get()
+        services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            services.blockManager().master().removeRdd(cached, True)
+            lost.append(cached)
+        write(writer, path)
+
+    monkeypatch.setattr("airstrata.session.ThreadPoolExecutor", lambda max_workers: ThreadPoolExecutor(1))
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_a_loss)
+    run_interval(warehouse, story_documents.repartition(3), gazetteer(spark), None, RUN_TIME)
+    assert lost
+    assert tuples(warehouse.raw.read(), "record_id") == [(number,) for number in range(1, 7)]
+    assert tuples(warehouse.mart.read(), *SHOWN) == STORY_MART
+
+
 def test_one_backfill_equals_its_half_hours_in_order(spark, warehouse, story_raw, tmp_path):
     stepwise = Warehouse(spark, str(tmp_path / "stepwise"))
     for start in (0, 30):

@@ -109,11 +109,12 @@ def test_registered_tables_answer_sql(spark, warehouse):
         warehouse.import_tables(raw=raw(spark, [reading(3)]))
 
 
-@pytest.mark.parametrize("broadcast_row_limit", [0, 10])
-def test_a_lookup_is_the_same_salted_or_broadcast(spark, broadcast_row_limit):
+@pytest.mark.parametrize("row_limit", [0, 10])
+def test_a_lookup_is_the_same_salted_or_broadcast(spark, monkeypatch, row_limit):
+    monkeypatch.setattr("airstrata.operators.keyed.BROADCAST_ROW_LIMIT", row_limit)
     facts = frame(spark, {"id": "int", "key": "int"}, [(number, min(number, 2)) for number in range(200)])
     dimension = frame(spark, {"key": "int", "label": "string"}, [(1, "rare"), (2, "hot"), (3, "unused")])
-    joined = lookup(facts, dimension, "key", "id", "left", broadcast_row_limit)
+    joined = lookup(facts, dimension, "key", "id", "left")
     assert tuples(joined, "id", "label") == [(0, None), (1, "rare"), *((number, "hot") for number in range(2, 200))]
 
 
