@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.aqi import category
 from airstrata.functions.clock import utc_date
 from airstrata.operators.detail import DetailStore, labelled_locations
-from airstrata.operators.keyed import lookup
+from airstrata.operators.keyed import lookup, union_all
 from airstrata.schemas import CITY_KEY, MART_KEY
 from airstrata.sources.layout import Layout
 from airstrata.sources.scratch import materialize
@@ -41,10 +41,13 @@ def activity_sketches(records: DataFrame, locations: DataFrame) -> DataFrame:
 
 def merge_activity(sketches: DataFrame) -> DataFrame:
     """Active sensors per country and day, per country, per day and overall; a null label means all of them."""
-    return sketches.cube("country_code", "utc_date").agg(
-        F.sum("record_count").alias("record_count"),
+    totals = [
+        F.coalesce(F.sum("record_count"), F.lit(0)).alias("record_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sensors_sketch")).alias("active_sensors"),
-    )
+    ]
+    country, day = ACTIVITY_SKETCHES.key
+    parts = sketches.groupingSets([[country, day], [country], [day]], country, day).agg(*totals)
+    return union_all([parts, sketches.agg(*totals)])
 
 
 def city_quantiles(store: DetailStore) -> DataFrame:

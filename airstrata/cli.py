@@ -13,7 +13,6 @@ from airstrata.functions.clock import Interval, as_utc, now
 from airstrata.operators.detail import Gazetteer
 from airstrata.plans import runs
 from airstrata.plans.landing import land_documents, land_poll
-from airstrata.plans.mart_table import compact_months
 from airstrata.plans.publishing import publish_dashboards
 from airstrata.plans.reports import StageFailed
 from airstrata.registry import snapshot_queries
@@ -34,7 +33,8 @@ OPTIONS = {
     "key-variable": {"required": True, "help": "the executors' environment variable that holds the API key"},
     "concurrency": {"type": int, "default": 8, "help": "the most requests under way at a time"},
     "every": {"help": 'keep running at this interval, such as "1 minute"'},
-    "month": {"type": int, "action": "append", "help": "a month such as 202607; all months if left out"},
+    "table": {"default": "mart", "help": "a table such as mart, raw, records or sensors"},
+    "partition": {"action": "append", "help": "a partition, such as the mart's 202607; all if left out"},
     "prefix": {"default": "", "help": "put before each layer's name to give its database"},
     "name": {"required": True, "choices": sorted(snapshot_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "output": {"help": "a new folder for the result as Parquet; without it the first rows are shown"},
@@ -79,8 +79,8 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite months of the mart into their stored order."""
-    compact_months(Warehouse(spark, args.warehouse).mart, args.month)
+    """Rewrite a table grown by many small loads into few, ordered files."""
+    Warehouse(spark, args.warehouse).tables()[args.table].compact(args.partition)
 
 
 def dashboards(spark: SparkSession, args: Namespace) -> None:
@@ -104,7 +104,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     run: ("warehouse", "places", "start", "end"),
     backfill: ("warehouse", "places", "start", "end"),
     follow: ("warehouse", "places", "every"),
-    compact: ("warehouse", "month"),
+    compact: ("warehouse", "table", "partition"),
     dashboards: ("warehouse",),
     query: ("name", "snapshot", "output"),
 }

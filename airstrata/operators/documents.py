@@ -21,10 +21,8 @@ PARTICLE_KEYS = {
 }
 SENSOR_KEYS = {column: PARTICLE_KEYS.get(column, column) for column in schemas.SENSOR_FIELDS}
 
-_SENSOR_SHAPE = schemas.ddl(dict.fromkeys(SENSOR_KEYS.values(), "string"))
-_DOCUMENT_SHAPE = (
-    f"struct<api_version string, time_stamp variant, data_time_stamp variant, sensor struct<{_SENSOR_SHAPE}>>"
-)
+SENSOR_SHAPE = f"struct<{schemas.ddl(dict.fromkeys(SENSOR_KEYS.values(), 'string'))}>"
+_DOCUMENT_SHAPE = f"struct<api_version string, time_stamp variant, data_time_stamp variant, sensor {SENSOR_SHAPE}>"
 
 
 def with_json(rows: DataFrame, text_column: str, name: str, as_type: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Stage 4: write, refresh and compact the mart."""
+"""Stage 4: write and refresh the mart."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,13 +51,10 @@ def refresh_since(mart: Table, store: DetailStore, last_refresh: Moment) -> Data
     return touched
 
 
-def compact_months(mart: Table, months: list[int] | None = None) -> list[int]:
-    """Rewrite the given months, or all, into their stored order. A stop costs at most one month's work."""
-    mart.create()
-    months = [int(month) for month in mart.partition_values()] if months is None else months
-    for month in months:
-        mart.compact(month)
-    return months
+def compact_mart(mart: Table, months: Sequence[int] | None = None) -> DataFrame:
+    """Rewrite the given months, or all, into their stored order. Returns the rewritten mart's manifest."""
+    mart.compact(months)
+    return month_manifest(mart.read())
 
 
 def month_manifest(mart: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata import schemas
 from airstrata.functions.clock import Interval, Moment
 from airstrata.operators.detail import Gazetteer
 from airstrata.operators.keyed import union_all
@@ -15,12 +14,11 @@ from airstrata.plans.reports import failing_as
 from airstrata.plans.runs import run_interval
 from airstrata.session import concurrently
 from airstrata.sources import warehouse as layouts
+from airstrata.sources.collection import read_collection
 from airstrata.sources.databases import Database, table_name
 from airstrata.sources.layout import Layout
 from airstrata.sources.warehouse import Warehouse
 
-COLLECTION = Layout("landing/documents", schemas.DOCUMENTS, key=("doc_id",))
-
 # Rows imported from an older system have no doc_id, so outside the warehouse the record id is the key.
 _RAW_BY_RECORD = replace(layouts.RAW, key=("record_id",))
 
@@ -39,7 +37,7 @@ def sync_databases(
     The work is done in the warehouse, so the databases only receive finished rows, and the records last.
     Returns the number of rows that each external table holds afterwards.
     """
-    run_interval(warehouse, databases.documents.read(COLLECTION), gazetteer, interval, run_time)
+    run_interval(warehouse, read_collection(databases.documents, interval), gazetteer, interval, run_time)
     store = warehouse.store(interval)
     supporting = [
         ("relational", _RAW_BY_RECORD, warehouse.raw.scan(interval)),

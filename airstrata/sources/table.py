@@ -35,7 +35,7 @@ class Table:
         self.spark = root.spark
         self.layout = layout
         self.folder = root / layout.name
-        self._rewrites = self.folder / _REWRITES
+        self._rewrites = root / _REWRITES / layout.name
 
     def create(self) -> None:
         """Make the table if it is missing, and finish any rewrite that an earlier run left half done."""
@@ -142,10 +142,17 @@ class Table:
         prefix = f"{self.layout.partitions[0].name}="
         return [name.removeprefix(prefix) for name in self.folder.names() if name.startswith(prefix)]
 
-    def compact(self, partition_value: object) -> None:
-        """Rewrite one partition into well-sized files in the table's order. The others are not touched."""
+    def compact(self, partitions: Sequence[object] | None = None) -> None:
+        """Rewrite the given partitions, or the whole table, into well-sized files in the table's order.
+
+        Partitions are done one by one, so a stop costs the work on one of them and no row.
+        """
         self.create()
-        self._rewrite(self.read(self.layout.partitions[0].among([partition_value])))
+        if self.layout.partitions:
+            for value in self.partition_values() if partitions is None else partitions:
+                self._rewrite(self.read(self.layout.partitions[0].among([value])))
+        elif self.folder.has_data():
+            self._rewrite(self.read())
 
     def _near(self, rows: DataFrame, extent: Extent | None = None) -> DataFrame:
         """The stored rows that may share a key with ``rows``."""

@@ -13,6 +13,7 @@ from tests.comparing import run_sql
 def test_an_empty_mart_still_gives_the_one_row_answers(spark):
     assert tuples(dashboards.network_totals(mart(spark, []))) == [(None, 0, 0)]
     assert tuples(dashboards.humidity_correlation(mart(spark, []))) == [(0, None)]
+    assert tuples(regions.region_totals(mart(spark, [])), "geo_level", "sensors") == [("network", 0)]
     assert dashboards.rank_cities(mart(spark, []), worst_first=True).isEmpty()
     assert dashboards.sensors_per_category(mart(spark, [])).isEmpty()
 

@@ -7,10 +7,10 @@ from py4j.protocol import Py4JJavaError
 
 from airstrata import schemas
 from airstrata.functions.clock import Interval
-from airstrata.plans.sync import COLLECTION, Databases, sync_databases
+from airstrata.plans.sync import Databases, sync_databases
 from airstrata.sources.databases import ConnectorDatabase, JdbcDatabase
 from airstrata.sources.warehouse import MART, RECORDS, SENSORS
-from tests.building import RUN_TIME, at, documents, frame, gazetteer, payload, tuples
+from tests.building import RUN_TIME, at, frame, gazetteer, payload, tuples
 
 
 @pytest.fixture
@@ -41,10 +41,10 @@ def test_each_interval_is_handed_on_to_the_databases(spark, warehouse, relationa
     collection, columnar = (
         ConnectorDatabase(spark, kind, "path", f"{tmp_path}/{kind}/{{table}}") for kind in ("json", "orc")
     )
-    collection.merge(
-        COLLECTION,
-        documents(spark, {"a": payload(at(0)), "b": payload(at(30)), "c": payload(at(31), {"humidity": -1})}),
-    )
+    answers = [(at(0), {}), (at(30), {"pressure": "1000.5"}), (at(31), {"humidity": "damp"}), (at(60), {})]
+    lines = [payload(time, fields, _id=f"{int(time.timestamp()):x}{0:016}") for time, fields in answers]
+    (tmp_path / "json").mkdir()
+    (tmp_path / "json" / "landing_documents").write_text("\n".join(lines))
     for start in (0, 30):
         interval = Interval.between(at(start), at(start + 30))
         counts = sync_databases(

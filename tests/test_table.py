@@ -6,7 +6,7 @@ import pytest
 
 from airstrata.functions.clock import Interval
 from airstrata.operators.keyed import lookup
-from airstrata.plans.mart_table import compact_months
+from airstrata.plans.mart_table import compact_mart
 from airstrata.sources.layout import Layout, by_id
 from airstrata.sources.scratch import scratch_tables, shared_folder
 from airstrata.sources.table import Table
@@ -87,7 +87,7 @@ def test_compaction_orders_one_month_and_leaves_the_others(spark, warehouse):
     for sensor, city in enumerate(["b", "c", "a"]):
         warehouse.mart.append(mart(spark, [mart_row(sensor, window, city=city) for window in (2, 0, 1)]))
     rows, files = tuples(warehouse.mart.read()), data_files(warehouse.mart)
-    compact_months(warehouse.mart, [202402])
+    compact_mart(warehouse.mart, [202402])
     [rewritten] = data_files(warehouse.mart) - files
     assert data_files(warehouse.mart) - {rewritten} == {
         file for file in files if file.parent.name == "month_key=202401"
@@ -100,6 +100,14 @@ def test_compaction_orders_one_month_and_leaves_the_others(spark, warehouse):
     assert tuples(warehouse.mart.read()) == rows
 
 
+def test_a_dimension_grown_by_appends_is_compacted_whole(spark, warehouse):
+    for sensor in (1, 2, 3):
+        warehouse.sensors.append(raw(spark, [reading(sensor_index=sensor)]))
+    warehouse.sensors.compact()
+    assert len(data_files(warehouse.sensors)) == 1
+    assert tuples(warehouse.sensors.read(), "sensor_index") == [(1,), (2,), (3,)]
+
+
 def test_registered_tables_answer_sql(spark, warehouse):
     warehouse.register_tables("air_")
     warehouse.import_tables(raw=raw(spark, [reading(1), reading(2, at(30))]))
