@@ -36,6 +36,7 @@ OPTIONS = {
     "table": {"default": "mart", "help": "a table such as mart, raw, records or sensors"},
     "partition": {"action": "append", "help": "a partition, such as the mart's 202607; all if left out"},
     "prefix": {"default": "", "help": "put before each layer's name to give its database"},
+    "daily-mart": {"action": "store_true", "help": "partition the mart by day, not by month"},
     "name": {"required": True, "choices": sorted(snapshot_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "output": {"help": "a new folder for the result as Parquet; without it the first rows are shown"},
 }
@@ -43,7 +44,10 @@ OPTIONS = {
 
 def init(spark: SparkSession, args: Namespace) -> None:
     """Create missing tables and declare them in the catalog."""
-    print(*Warehouse(spark, args.warehouse).register_tables(args.prefix), sep="\n")
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.daily_mart:
+        warehouse.partition_mart_by_day()
+    print(*warehouse.register_tables(args.prefix), sep="\n")
 
 
 def adopt(spark: SparkSession, args: Namespace) -> None:
@@ -98,7 +102,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
-    init: ("warehouse", "prefix"),
+    init: ("warehouse", "prefix", "daily-mart"),
     adopt: ("warehouse", "snapshot"),
     poll: ("warehouse", "poll-list", "url", "key-variable", "concurrency"),
     run: ("warehouse", "places", "start", "end"),

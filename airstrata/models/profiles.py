@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import solar_hour
+from airstrata.operators.keyed import join_side
 from airstrata.session import cached, concurrently
 from airstrata.sources.layout import Layout
 from airstrata.sources.scratch import materialize
@@ -53,7 +54,7 @@ def cluster_profiles(mart: DataFrame, k: int = 4, starts: int = 3) -> Clusters:
     means = materialize(assigned.groupBy("cluster_id").agg(F.count("*").alias("sensors"), mean_profile))
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    members = assigned.join(means, "cluster_id").select(
+    members = assigned.join(join_side(means, k), "cluster_id").select(
         "sensor_index", "window_count", "cluster_id", distance.alias("distance")
     )
     return Clusters(members, means)
@@ -66,7 +67,8 @@ def _assign(profiles: DataFrame, k: int, starts: int) -> DataFrame:
     sensors, distinct = concurrently(profiles.sparkSession, profiles.count, shapes.count)
     if distinct <= k:
         listed = shapes.agg(F.sort_array(F.collect_list("shape")).alias("shapes"))
-        return rounded.join(listed.select(F.posexplode("shapes").alias("cluster_id", "shape")), "shape")
+        numbered = listed.select(F.posexplode("shapes").alias("cluster_id", "shape"))
+        return rounded.join(join_side(numbered, k), "shape")
     points = rounded.withColumn("features", array_to_vector("shape"))
     pinned = points.repartition(sensors // _SENSORS_PER_TASK + 2, "sensor_index").sortWithinPartitions("sensor_index")
     return _best_model(pinned, k, starts).transform(points)

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata import schemas
@@ -22,7 +22,17 @@ class DetailStore(NamedTuple):
     particles: DataFrame
 
     def readings(self, how: str = "inner") -> DataFrame:
-        return join_facts(self.records, self.weather, self.particles, how)
+        """Records with their weather and particle values. ``load_ts`` is the record's."""
+        weather, particles = self.weather.drop("load_ts"), self.particles.drop("load_ts")
+        return self.records.join(weather, "record_id", how).join(particles, "record_id", how)
+
+    def narrowed_to(self, condition: Column) -> "DetailStore":
+        """The records that meet a condition. Their range of ids is pushed into the other two fact tables' scans."""
+        records = self.records.where(condition)
+        in_range = F.col("record_id").between(*records.agg(F.min("record_id"), F.max("record_id")).first())
+        return self._replace(
+            records=records, weather=self.weather.where(in_range), particles=self.particles.where(in_range)
+        )
 
 
 class Gazetteer:
@@ -64,11 +74,6 @@ def first_positions(valid: DataFrame) -> DataFrame:
     return settled.select("sensor_index", *schemas.POSITION)
 
 
-def join_facts(records: DataFrame, weather: DataFrame, particles: DataFrame, how: str = "inner") -> DataFrame:
-    """Records with their weather and particle values. ``load_ts`` is the record's."""
-    return records.join(weather.drop("load_ts"), "record_id", how).join(particles.drop("load_ts"), "record_id", how)
-
-
 def labelled_locations(locations: DataFrame) -> DataFrame:
     """Stored locations as reports show them, with empty text for a missing label."""
     labels = (F.coalesce(label, F.lit("")).alias(label) for label in schemas.PLACE_LABELS)

@@ -23,8 +23,12 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame
 
 
 def absent_from(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key ``others`` lacks. A null key part equals a null."""
-    known = others.select(*(F.col(column).alias(f"_known_{column}") for column in key))
+    """The rows whose key ``others`` lacks. A null key part equals a null.
+
+    Rows of ``others`` with no key at all are left out before the join, where they would meet in one task.
+    """
+    keyed = others.where(" OR ".join(f"{column} IS NOT NULL" for column in key))
+    known = keyed.selectExpr(*(f"{column} AS _known_{column}" for column in key))
     return rows.join(known, [F.col(column).eqNullSafe(F.col(f"_known_{column}")) for column in key], "left_anti")
 
 

@@ -67,9 +67,9 @@ def mart_rows(store: DetailStore, window_seconds: int = WINDOW_SECONDS) -> DataF
     return scored_windows(store, window_seconds).select(*schemas.MART)
 
 
-def windows_spanned(rows: DataFrame) -> Interval:
-    """From the half hour of the earliest ``time_stamp`` to that of the latest; empty if there are no rows."""
-    window = period_number("time_stamp")
+def windows_spanned(rows: DataFrame, time: str = "time_stamp") -> Interval:
+    """From the half hour of the earliest ``time`` to that of the latest; empty if there are no rows."""
+    window = period_number(time)
     first, last = rows.agg(F.min(window), F.max(window)).first()
     return Interval(0, 0) if first is None else Interval(first * WINDOW_SECONDS, (last + 1) * WINDOW_SECONDS)
 

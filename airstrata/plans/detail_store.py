@@ -69,7 +69,7 @@ def _merge(warehouse: Warehouse, valid: DataFrame, run_time: Moment, dimension_l
     a load that stopped anywhere is completed by running it again.
     """
     ids = by_id("record_id").extent(valid)
-    if ids.rows:
+    if ids.batch_rows:
         concurrently(
             warehouse.spark,
             *(partial(load, valid) for load in dimension_loads),
@@ -77,4 +77,4 @@ def _merge(warehouse: Warehouse, valid: DataFrame, run_time: Moment, dimension_l
             partial(upsert_values, warehouse.particles, valid, run_time, ids),
         )
         warehouse.records.insert_missing(with_load_time(valid, run_time), extent=ids)
-    return ids.rows
+    return ids.batch_rows

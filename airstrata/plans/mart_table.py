@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import Moment, instant, month_key, period_start
 from airstrata.operators.detail import DetailStore
-from airstrata.operators.mart import mart_rows
+from airstrata.operators.mart import mart_rows, windows_spanned
 from airstrata.plans.reports import stage
 from airstrata.schemas import MART_KEY
 from airstrata.sources.scratch import materialize
@@ -43,12 +43,13 @@ def refresh_since(mart: Table, store: DetailStore, last_refresh: Moment) -> Data
 
     Returns the touched keys, with ``refresh_action`` 'replaced' if the mart had the row and else 'added'.
     """
-    new = store._replace(records=store.records.where(F.col("load_ts") >= instant(last_refresh)))
-    stored = mart.read().select(*MART_KEY, F.lit("replaced").alias("refresh_action"))
-    actions = touched_windows(new.readings()).join(stored, list(MART_KEY), "left").fillna({"refresh_action": "added"})
-    touched = materialize(actions)
-    refresh_windows(mart, store, touched)
-    return touched
+    new = store.narrowed_to(F.col("load_ts") >= instant(last_refresh))
+    touched = materialize(touched_windows(new.readings()))
+    stored = mart.matching(touched).select(*MART_KEY, F.lit("replaced").alias("refresh_action"))
+    actions = materialize(touched.join(stored, list(MART_KEY), "left").fillna({"refresh_action": "added"}))
+    span = windows_spanned(touched, "window_start")
+    refresh_windows(mart, store.narrowed_to(span.contains(F.col("time_stamp"))), touched)
+    return actions
 
 
 def compact_mart(mart: Table, months: Sequence[int] | None = None) -> DataFrame:

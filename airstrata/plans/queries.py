@@ -66,7 +66,7 @@ def load_raw_layer(spark: SparkSession, folder: str, run_time: Moment = DEFAULT_
     with cached(parse_documents(snapshot.documents())) as parsed:
         load_raw(warehouse, parsed, run_time)
         load_raw(warehouse, parsed, run_time)
-    return warehouse.raw.read(F.col("doc_id").isNotNull())
+    return warehouse.raw.read().where(F.col("doc_id").isNotNull())
 
 
 def scan_raw_by_time(

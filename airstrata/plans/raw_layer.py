@@ -30,14 +30,17 @@ def load_raw(warehouse: Warehouse, parsed: DataFrame, run_time: Moment) -> int:
 
 
 def last_record_id(warehouse: Warehouse) -> int:
-    """The highest id in use, at least 0. The detail store counts, since old raw rows may have been purged.
+    """The highest id given out so far, at least 0.
 
-    The load log usually has the answer, and then file statistics rule out every stored row unread.
+    The load log has it. Only the first load scans for it, in the detail store too, since old raw rows may
+    have been purged.
     """
-    logged = _highest(warehouse.raw_loads.read(), "last_record_id", 0)
-    tables = (warehouse.raw, warehouse.records, warehouse.weather, warehouse.particles)
-    above = union_all([table.read(F.col("record_id") > logged).select("record_id") for table in tables])
-    return _highest(above, "record_id", logged)
+    if warehouse.raw_loads.folder.has_data():
+        ids = warehouse.raw_loads.read().select(F.col("last_record_id").alias("record_id"))
+    else:
+        tables = (warehouse.raw, warehouse.records, warehouse.weather, warehouse.particles)
+        ids = union_all([table.read().select("record_id") for table in tables])
+    return ids.agg(F.greatest(F.max("record_id"), F.lit(0))).first()[0]
 
 
 def _append_new(warehouse: Warehouse, rows: DataFrame, run_time: Moment) -> int:
@@ -48,13 +51,7 @@ def _append_new(warehouse: Warehouse, rows: DataFrame, run_time: Moment) -> int:
         if numbered.count:
             ids = {"first_record_id": F.lit(last_id + 1), "last_record_id": F.lit(last_id + numbered.count)}
             load = warehouse.spark.range(1, numPartitions=1).withColumns(ids)
-            concurrently(
-                warehouse.spark,
-                lambda: warehouse.raw.append(with_load_time(numbered.rows, run_time)),
-                lambda: warehouse.raw_loads.append(with_load_time(load, run_time)),
-            )
+            # The ids are logged before they are used, so a stop in between leaves a gap and never a clash.
+            warehouse.raw_loads.append(with_load_time(load, run_time))
+            warehouse.raw.append(with_load_time(numbered.rows, run_time))
     return numbered.count
-
-
-def _highest(rows: DataFrame, column: str, at_least: int) -> int:
-    return rows.agg(F.greatest(F.max(column), F.lit(at_least))).first()[0]

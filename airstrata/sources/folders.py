@@ -33,6 +33,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def glob(self, pattern: str) -> list[str]:
+        """The full paths inside that match a Hadoop glob pattern."""
+        return [entry.getPath().toString() for entry in self._files.globStatus((self / pattern)._location) or ()]
+
     def has_data(self) -> bool:
         """Whether anything is inside besides the markers and work folders that Spark's readers skip."""
         if not self.exists():

@@ -2,39 +2,49 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import cache, cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import MINUTE, Interval, month_key, period_number, plus_seconds, utc_date
+from airstrata.functions.clock import DAY, MINUTE, Interval, month_key, period_number, utc_date
 from airstrata.schemas import Schema
 
 ID_BUCKET_BITS = 28
 ID_BUCKETS = 1024
 
+_EPOCH = date(1970, 1, 1)
 _SLICE_SECONDS = MINUTE
 _SLICE_BITS = 18
 
 
 class Extent(NamedTuple):
-    """A batch's row count, its partitions, and a filter for the stored rows it can meet."""
+    """A part of a table: some partitions of one level, and a filter for the rows that matter in them."""
 
-    rows: int
+    level: str
     partitions: list[str]
     where: Column
+    batch_rows: int | None = None
 
 
 @dataclass(frozen=True)
 class Partition:
-    """A folder level, derived from the ``source`` column. Its values are handled as in folder names, as text."""
+    """A folder level, derived from the ``source`` column. Its values are handled as in folder names, as text.
+
+    A level derived from a time has the ``date_format`` that turns a UTC date into its value.
+    """
 
     name: str
     sql_type: str
     source: str
     derive: Callable[[Column], Column]
-    is_time: bool
+    date_format: str | None = None
+
+    @property
+    def is_time(self) -> bool:
+        return self.date_format is not None
 
     @cached_property
     def value(self) -> Column:
@@ -49,19 +59,21 @@ class Partition:
         """An aggregate: the partitions that the rows, or those meeting a condition, fall in."""
         return F.collect_set(self.value if condition is None else F.when(condition, self.value)).cast("array<string>")
 
-    def among(self, values: Iterable[object]) -> Column:
-        """A filter on the partition column."""
-        literals = ", ".join(f"CAST('{value}' AS {self.sql_type})" for value in values)
-        return F.expr(f"{self.name} IN ({literals})" if literals else "false")
+    def whole(self, values: Iterable[object]) -> Extent:
+        """The given partitions with all their rows."""
+        partitions = [str(value) for value in values]
+        literals = ", ".join(f"CAST('{value}' AS {self.sql_type})" for value in partitions)
+        return Extent(self.name, partitions, F.expr(f"{self.name} IN ({literals})" if partitions else "false"))
 
-    def within(self, interval: Interval) -> Column:
-        """A filter on a time source. Spark does not derive the partitions from it, so they are named too."""
-        start, end = interval.bounds()
-        in_partitions = F.col(self.name).between(self.derive(start), self.derive(plus_seconds(end, -1)))
-        return in_partitions & interval.contains(F.col(self.source))
+    def within(self, interval: Interval) -> Extent:
+        """The rows whose time lies in an interval."""
+        days = (_EPOCH + timedelta(days=day) for day in range(interval.start // DAY, (interval.end - 1) // DAY + 1))
+        partitions = sorted({day.strftime(self.date_format) for day in days})
+        return Extent(self.name, partitions, interval.contains(F.col(self.source)))
 
-    def extent(self, rows: DataFrame) -> Extent:
-        return self.extent_from(rows.agg(self.extent_measure).first()[0])
+    def extent(self, batch: DataFrame) -> Extent:
+        """The stored rows that a batch can meet."""
+        return self.extent_from(batch.agg(self.extent_measure).first()[0])
 
     @cached_property
     def extent_measure(self) -> Column:
@@ -74,23 +86,23 @@ class Partition:
         rows, partitions, *ends = measured
         low, high = (f"timestamp_micros({end})" if self.is_time else end for end in ends)
         in_range = F.expr(f"{self.source} BETWEEN {low} AND {high}" if rows else "false")
-        return Extent(rows, partitions, self.among(partitions) & in_range)
+        return Extent(self.name, partitions, self.whole(partitions).where & in_range, rows)
 
 
 @cache
 def by_date(source: str) -> Partition:
-    return Partition("event_date", "date", source, utc_date, is_time=True)
+    return Partition("event_date", "date", source, utc_date, "%Y-%m-%d")
 
 
 @cache
 def by_month(source: str) -> Partition:
-    return Partition("month_key", "int", source, month_key, is_time=True)
+    return Partition("month_key", "int", source, month_key, "%Y%m")
 
 
 @cache
 def by_id(source: str) -> Partition:
     """Consecutive ids share a bucket, so a load touches few. Scattered ids cannot make more than ``ID_BUCKETS``."""
-    return Partition("id_bucket", "int", source, _id_bucket, is_time=False)
+    return Partition("id_bucket", "int", source, _id_bucket)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ import secrets
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,6 +22,7 @@ from airstrata.sources.folders import SUCCESS_MARKER, Folder, OwnFolder
 from airstrata.sources.layout import Extent, Layout
 from airstrata.sources.scratch import save_measured, scratch_tables
 
+_MAX_NAMED_PARTITIONS = 500
 _REWRITES = "_rewrites"
 _PUBLISHED_MARKER = "_PUBLISHED"
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -45,16 +46,19 @@ class Table:
                 self._publish(staged)
                 staged.mark(_PUBLISHED_MARKER)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The rows stored at this moment, none if the table is missing. ``where`` may use partition columns."""
-        if not self.folder.has_data():
+    def read(self, extent: Extent | None = None) -> DataFrame:
+        """The rows stored at this moment, or an extent of them. A missing table has none."""
+        folders = self._folders(extent)
+        if not folders:
             nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.layout.schema.items())
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        rows = self.spark.read.schema(ddl(self.layout.stored_schema)).parquet(self.folder.path)
-        return (rows if where is None else rows.where(where)).drop(*self.layout.partition_schema)
+        rows = self.spark.read.schema(
+            ddl(self.layout.stored_schema)
+        ).option("basePath", self.folder.path).parquet(*folders)
+        return (rows if extent is None else rows.where(extent.where)).drop(*self.layout.partition_schema)
 
     def scan(self, interval: Interval | None) -> DataFrame:
-        """The rows of an interval of the table's time column, from its partitions only; all rows for None."""
+        """The rows of an interval of the table's time column; all rows for None."""
         if interval is None:
             return self.read()
         return self.read(next(level for level in self.layout.partitions if level.is_time).within(interval))
@@ -133,9 +137,9 @@ class Table:
             rows, found = save_measured(rows, save, extent=level.extent_measure)
             extent = level.extent_from(found["extent"])
             replaced = rows.select(*on).distinct() if on else rows.select(*self.layout.key)
-            outdated = self.read(extent.where).join(replaced, replaced.columns, "left_semi")
+            outdated = self.read(extent).join(replaced, replaced.columns, "left_semi")
             self._apply(rows, replaced, extent.partitions, outdated.agg(level.values_of()).first()[0])
-        return extent.rows
+        return extent.batch_rows
 
     def partition_values(self) -> list[str]:
         """The values of the first partition level."""
@@ -150,26 +154,34 @@ class Table:
         self.create()
         if self.layout.partitions:
             for value in self.partition_values() if partitions is None else partitions:
-                self._rewrite(self.read(self.layout.partitions[0].among([value])))
+                self._rewrite(self.read(self.layout.partitions[0].whole([value])))
         elif self.folder.has_data():
             self._rewrite(self.read())
 
+    def _folders(self, extent: Extent | None) -> list[str]:
+        """Spark lists every file below the folders it is given before it prunes, so it is given few."""
+        if extent is None or len(extent.partitions) > _MAX_NAMED_PARTITIONS:
+            return [self.folder.path] if self.folder.has_data() else []
+        above = "*=*/" * list(self.layout.partition_schema).index(extent.level)
+        any_of = "{" + ",".join(extent.partitions) + "}"
+        return self.folder.glob(f"{above}{extent.level}={any_of}") if extent.partitions else []
+
     def _near(self, rows: DataFrame, extent: Extent | None = None) -> DataFrame:
         """The stored rows that may share a key with ``rows``."""
         if not self.layout.partitions:
             return self.read()
-        return self.read((extent or self.layout.partitions[0].extent(rows)).where)
+        return self.read(extent or self.layout.partitions[0].extent(rows))
 
     def _apply(self, rows: DataFrame, replaced: DataFrame, touched: list[str], outdated: list[str]) -> None:
         """Rewrite the partitions that hold ``replaced`` rows, and append to the other touched ones."""
         level = self.layout.partitions[0]
         rows, writes = self.layout.with_partitions(rows), []
         if outdated:
-            kept = self.read(level.among(outdated)).join(replaced, replaced.columns, "left_anti")
-            merged = self.layout.conform(rows.where(level.among(outdated))).unionByName(kept)
+            kept = self.read(level.whole(outdated)).join(replaced, replaced.columns, "left_anti")
+            merged = self.layout.conform(rows.where(level.whole(outdated).where)).unionByName(kept)
             writes.append(partial(self._rewrite, merged))
         if fresh := set(touched) - set(outdated):
-            writes.append(partial(self._write, rows.where(level.among(fresh)), "append"))
+            writes.append(partial(self._write, rows.where(level.whole(fresh).where), "append"))
         concurrently(self.spark, *writes)
 
     def _rewrite(self, partitions: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """The tables of the four layers under one root folder."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,10 @@ MART = Layout(
     order=("country_code", "city", "sensor_index", "window_start"),
     clustered=True,
 )
+# Correcting a row rewrites its partition. Where late readings are common and a month is large, days are cheaper.
+DAILY_MART = replace(MART, partitions=(by_date("window_start"),))
+
+_DAILY_MARKER = "_BY_DAY"
 
 
 class Warehouse:
@@ -71,7 +76,7 @@ class Warehouse:
         self.weather = self.table(WEATHER)
         self.particles = self.table(PARTICLES)
         self.rejects = self.table(REJECTS)
-        self.mart = self.table(MART)
+        self.mart = self.table(DAILY_MART if (self.root / MART.name / _DAILY_MARKER).exists() else MART)
 
     @classmethod
     def sandbox(cls, spark: SparkSession, **contents: DataFrame) -> "Warehouse":
@@ -90,12 +95,23 @@ class Warehouse:
         for table in self.tables().values():
             table.create()
 
+    def partition_mart_by_day(self) -> None:
+        """Give a mart that has no rows yet daily partitions. Whoever opens the warehouse later gets them too."""
+        if self.mart.layout is not DAILY_MART:
+            if self.mart.folder.has_data():
+                raise ValueError("the mart already has monthly partitions")
+            self.mart.folder.mark(_DAILY_MARKER)
+            self.mart = self.table(DAILY_MART)
+
     def import_tables(self, **contents: DataFrame) -> None:
-        """Fill empty tables, named as this class's attributes, with existing rows. Missing columns are null."""
+        """Fill empty tables, named as this class's attributes, with existing rows. Missing columns are null.
+
+        This has to come before the first raw load, whose ids start above the imported ones.
+        """
         tables = self.tables()
-        for name in contents:
+        for name in (*contents, "raw_loads"):
             if tables[name].folder.has_data():
-                raise ValueError(f"cannot import into {tables[name].layout.name}: it already has rows")
+                raise ValueError(f"cannot import: {tables[name].layout.name} already has rows")
         concurrently(self.spark, *(partial(_import, tables[name], rows) for name, rows in contents.items()))
 
     def register_tables(self, prefix: str = "") -> list[str]:
@@ -132,10 +148,10 @@ class Warehouse:
         """A part of the detail store that holds all records of the half hours in ``window_start``."""
         start = F.col("window_start")
         edges = windows.select(F.explode(F.array(start, plus_seconds(start, WINDOW_SECONDS))).alias("time_stamp"))
-        return self._store_of(self.records.read(by_date("time_stamp").extent(edges).where))
+        return self._store_of(self.records.read(by_date("time_stamp").extent(edges)))
 
     def _store_of(self, records: DataFrame) -> DetailStore:
-        ids = by_id("record_id").extent(records).where
+        ids = by_id("record_id").extent(records)
         return DetailStore(
             self.sensors.read(), self.locations.read(), records, self.weather.read(ids), self.particles.read(ids)
         )

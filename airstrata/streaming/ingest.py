@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata import schemas
+from airstrata.functions.clock import Interval
 from airstrata.operators.documents import malformed, parse_documents, well_formed
 from airstrata.operators.keyed import union_all
 from airstrata.operators.responses import classify_responses, poll_outcomes
@@ -71,12 +72,11 @@ def land_responses(
 
     def write(classified: DataFrame) -> None:
         land_answers(warehouse, classified)
-        polled = F.unix_micros("polled_at")
-        first, last = (F.timestamp_micros(F.lit(at)) for at in classified.agg(F.min(polled), F.max(polled)).first())
-        in_batch = F.col("polled_at").between(first, last)
-        landed = warehouse.landing.read(F.col("fetched_at").between(first, last))
-        outcomes.replace(poll_outcomes(landed, warehouse.fetch_failures.read(in_batch)))
-        for poll in outcomes.read(in_batch & F.col("alert")).collect():
+        polled = F.unix_seconds("polled_at")
+        polls = Interval(*classified.agg(F.min(polled), F.max(polled) + 1).first())
+        landed = warehouse.landing.read().where(polls.contains(F.col("fetched_at")))
+        outcomes.replace(poll_outcomes(landed, warehouse.fetch_failures.scan(polls)))
+        for poll in outcomes.scan(polls).where("alert").collect():
             on_alert(poll)
 
     writer = each_batch(classify_responses(responses), schemas.REQUEST, write)

@@ -52,8 +52,13 @@ def test_a_payload_is_parsed_once(spark, snapshot, plan_of):
 
 def test_a_half_hour_of_the_store_is_pruned_in_all_three_fact_tables(spark, warehouse, plan_of):
     warehouse.import_tables(**store(spark, [reading(1, at(0)), reading(2**30, at(30))])._asdict())
-    plan = plan_of(mart_rows(warehouse.store(Interval.between(at(30), at(60)))))
-    filters = re.findall(r"PartitionFilters: (.*)", plan)
-    assert sum("2024-02-01" in line for line in filters) == 1
-    assert sum(bool(re.search(r"id_bucket#\d+ = 4", line)) for line in filters) == 2
+    rows = mart_rows(warehouse.store(Interval.between(at(30), at(60))))
+    assert {file.split("/detail/")[1].rsplit("/", 1)[0] for file in rows.inputFiles()} == {
+        "sensors",
+        "locations",
+        "records/id_bucket=4/event_date=2024-02-01",
+        "weather/id_bucket=4",
+        "particles/id_bucket=4",
+    }
+    plan = plan_of(rows)
     assert "GreaterThanOrEqual(time_stamp" in plan and f"GreaterThanOrEqual(record_id,{2**30})" in plan

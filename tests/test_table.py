@@ -10,6 +10,7 @@ from airstrata.plans.mart_table import compact_mart
 from airstrata.sources.layout import Layout, by_id
 from airstrata.sources.scratch import scratch_tables, shared_folder
 from airstrata.sources.table import Table
+from airstrata.sources.warehouse import Warehouse
 from tests.building import at, data_files, frame, mart, mart_row, raw, reading, tuples
 
 NOTES = Layout("test/notes", {"id": "bigint", "note": "string", "load_ts": "timestamp"}, ("id",), (by_id("id"),))
@@ -83,6 +84,21 @@ def test_replacing_windows_keeps_the_rest_of_the_month(spark, warehouse):
     assert tuples(warehouse.mart.scan(Interval.between(at(0), at(30))), "window_start") == [(at(0),)]
 
 
+def test_a_daily_mart_rewrites_only_the_corrected_day(spark, warehouse):
+    warehouse.partition_mart_by_day()
+    daily = Warehouse(spark, warehouse.root.path).mart
+    daily.append(mart(spark, [mart_row(1, 1), mart_row(1, 49)]))
+    before = data_files(daily)
+    daily.replace(mart(spark, [mart_row(1, 49, aqi=7)]))
+    assert {file.parent.name for file in before - data_files(daily)} == {"event_date=2024-02-02"}
+    assert tuples(daily.read(), "aqi") == [(1,), (7,)]
+
+
+def test_a_scan_of_many_years_is_whole(spark, warehouse):
+    warehouse.import_tables(raw=raw(spark, [reading(1, at(-1)), reading(2, at(0)), reading(3, at(10**7))]))
+    assert tuples(warehouse.raw.scan(Interval.between(at(0), at(10**7 + 1))), "record_id") == [(2,), (3,)]
+
+
 def test_compaction_orders_one_month_and_leaves_the_others(spark, warehouse):
     for sensor, city in enumerate(["b", "c", "a"]):
         warehouse.mart.append(mart(spark, [mart_row(sensor, window, city=city) for window in (2, 0, 1)]))
