@@ -16,6 +16,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Otherwise even the smallest cached batch keeps as many partitions as the largest shuffle needs.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # With a class loader per session, every restart of a stream would compile all its code again.
