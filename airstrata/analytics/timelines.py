@@ -50,9 +50,8 @@ def nowcast(mart: DataFrame) -> DataFrame:
     by half. Two of the latest three hours must have readings, or the values are null.
     """
     hourly_mean = F.sum(F.col("pm2_5_avg") * F.col("measurements")) / F.sum("measurements")
-    hours = mart.groupBy(
-        "sensor_index", period_number("window_start", HOUR).alias("hour")
-    ).agg(hourly_mean.alias("level"))
+    hour = period_number("window_start", HOUR)
+    hours = mart.groupBy("sensor_index", hour.alias("hour")).agg(hourly_mean.alias("level"))
     in_order = Window.partitionBy("sensor_index").orderBy("hour")
     half_day = in_order.rangeBetween(-11, 0)
     steadiness = F.try_divide(F.min("level").over(half_day), F.max("level").over(half_day))

@@ -52,7 +52,7 @@ def join_side(rows: DataFrame, at_most: int) -> DataFrame:
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """An inner or left join of facts, batch or streaming, to a dimension that sends no hot key to one task.
+    """An inner, left or anti join of facts, batch or streaming, to a dimension. No task gets a whole hot key.
 
     A dimension counted to be small is broadcast. A larger one is repeated under every salt, and each
     fact takes the salt of its ``spread_by`` column.

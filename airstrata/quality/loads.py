@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airstrata import schemas
 from airstrata.functions.clock import WINDOW_SECONDS, period_start, plus_seconds, utc_date
 from airstrata.operators.detail import DetailStore
-from airstrata.operators.keyed import union_all
+from airstrata.operators.keyed import lookup, union_all
 from airstrata.operators.mart import windows_spanned
 from airstrata.operators.validation import READING_RULES, failed_fields, is_valid, passes
 from airstrata.sources.layout import Layout, by_date
@@ -114,7 +114,7 @@ def key_problems(store: DetailStore) -> DataFrame:
     The keys of all tables that share one are counted in a single shuffle, in place of a join per rule.
     """
     sensors, locations, records, weather, particles = map(F.col, DetailStore._fields)
-    unowned = store.records.join(store.sensors, "sensor_index", "left_anti")
+    unowned = lookup(store.records, store.sensors, "sensor_index", spread_by="record_id", how="left_anti")
     facts = _key_counts(
         "record_id", records=store.records, weather=store.weather, particles=store.particles, unowned=unowned
     )

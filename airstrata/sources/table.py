@@ -52,9 +52,8 @@ class Table:
         if not folders:
             nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.layout.schema.items())
             return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        rows = self.spark.read.schema(
-            ddl(self.layout.stored_schema)
-        ).option("basePath", self.folder.path).parquet(*folders)
+        reader = self.spark.read.schema(ddl(self.layout.stored_schema)).option("basePath", self.folder.path)
+        rows = reader.parquet(*folders)
         return (rows if extent is None else rows.where(extent.where)).drop(*self.layout.partition_schema)
 
     def scan(self, interval: Interval | None) -> DataFrame:

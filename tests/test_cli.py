@@ -32,15 +32,13 @@ def test_a_warehouse_is_adopted_caught_up_and_followed(spark, warehouse, exports
 
 
 def test_a_query_is_written_to_its_output(spark, exports, tmp_path):
-    assert main(
-        ["query", "--name", "score_aqi", "--snapshot", str(exports), "--output", str(tmp_path / "out")], spark
-    ) == 0
+    options = ["--name", "score_aqi", "--snapshot", str(exports), "--output", str(tmp_path / "out")]
+    assert main(["query", *options], spark) == 0
     assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(1, 10.0, 42, "Good")]
 
 
 def test_a_missing_key_fails_the_poll_before_any_request(spark, warehouse, exports, caplog):
     options = ["--poll-list", str(exports / "poll_list.parquet"), "--url", "https://sensors.invalid/{sensor_index}"]
-    assert main(
-        ["poll", "--warehouse", warehouse.root.path, *options, "--key-variable", "NO_SUCH_VARIABLE"], spark
-    ) == 1
+    options += ["--warehouse", warehouse.root.path, "--key-variable", "NO_SUCH_VARIABLE"]
+    assert main(["poll", *options], spark) == 1
     assert "stage landing failed" in caplog.text

@@ -52,9 +52,8 @@ def test_each_defect_is_quarantined_with_its_reason(spark):
         f"{reason}-{number}": (reason, text) for reason, texts in MALFORMED.items() for number, text in enumerate(texts)
     }
     landed = documents(spark, {doc_id: text for doc_id, (_, text) in cases.items()})
-    assert {
-        row["doc_id"]: (row["reason"], row["payload"]) for row in dicts(malformed(parse_documents(landed)))
-    } == cases
+    quarantined = dicts(malformed(parse_documents(landed)))
+    assert {row["doc_id"]: (row["reason"], row["payload"]) for row in quarantined} == cases
     assert flatten(landed).isEmpty()
 
 

@@ -141,9 +141,8 @@ def test_a_drifting_channel_is_recognised_whichever_it_is(spark, tmp_path):
             reading(number, at(number), channel_flags=flags, pm2_5_a=a, pm2_5_b=b, humidity=[40, None, 255][number % 3])
         )
     rows += [reading(601, at(601), channel_flags=4), reading(602, at(602), pm2_5_b=NAN)]
-    scored = queries.classify_channel_faults(
-        spark, write_snapshot(tmp_path, rows), cutoff=at(401)
-    ).toArrow().to_pandas()
+    folder = write_snapshot(tmp_path, rows)
+    scored = queries.classify_channel_faults(spark, folder, cutoff=at(401)).toArrow().to_pandas()
     assert sorted(scored["record_id"]) == list(range(401, 601))
     assert roc_area(scored) > 0.99
 
@@ -174,9 +173,8 @@ def test_exceedances_are_foreseen_on_held_out_windows(large_snapshot, tmp_path):
 
 
 def test_failing_channels_are_recognised_on_held_out_readings(large_snapshot, tmp_path):
-    rows = faults.detect_faults(
-        large_snapshot.raw(), "2026-07-02T00:00Z", str(tmp_path / "model")
-    ).rows.toArrow().to_pandas()
+    scored = faults.detect_faults(large_snapshot.raw(), "2026-07-02T00:00Z", str(tmp_path / "model"))
+    rows = scored.rows.toArrow().to_pandas()
     assert rows["probability"].between(0, 1).all()
     assert roc_area(rows) >= 0.9
     assert list((tmp_path / "model" / "metrics").glob("*.json"))
@@ -191,9 +189,8 @@ def test_absurd_weather_and_a_single_label_still_give_probabilities(spark, tmp_p
 
 def test_daily_profiles_fall_into_tight_and_repeatable_clusters(large_snapshot):
     windows = mart_frame(large_snapshot)
-    shapes = np.log1p(windows["pm2_5_avg"]).groupby(
-        [windows["sensor_index"], windows["solar_hour"]]
-    ).mean().unstack().dropna()
+    levels = np.log1p(windows["pm2_5_avg"])
+    shapes = levels.groupby([windows["sensor_index"], windows["solar_hour"]]).mean().unstack().dropna()
     shapes = shapes.sub(shapes.mean(axis=1), axis=0)
     clusters = profiles.cluster_profiles(large_snapshot.mart())
     members = clusters.members.toArrow().to_pandas().set_index("sensor_index").sort_index()
@@ -220,6 +217,15 @@ def test_there_are_as_many_clusters_as_distinct_profiles_allow(spark, shapes):
     assert {member["cluster_id"] for member in members} == set(range(shapes))
 
 
+def test_the_unsupervised_queries_cover_the_snapshot(spark, cyclic):
+    members = tuples(queries.cluster_daily_profiles(spark, cyclic.folder), "sensor_index", "cluster_id")
+    assert [sensor for sensor, _ in members] == list(range(1, 10))
+    assert {cluster for _, cluster in members} == {0, 1, 2, 3}
+    days = tuples(queries.score_sensor_anomalies(spark, cyclic.folder), "anomaly_rank", "anomaly_score", "readings")
+    _, scores, readings = zip(*days)
+    assert list(scores) == sorted(scores, reverse=True) and sum(readings) == cyclic.raw().count()
+
+
 def test_planted_anomalies_rank_first_under_their_cause(spark):
     rng = np.random.default_rng(1)
     planted = {7: {"pm2_5_b": 300.0}, 8: {"temperature": 170}}

@@ -35,9 +35,8 @@ def runs_one_by_one(rows):
         for number, run in enumerate(runs, 1):
             next_time = runs[number][0][2] if number < len(runs) else None
             first_id, _, first_time, state = run[0]
-            yield sensor, number, state, first_id, first_time, run[-1][2], next_time, sum(
-                row[0] for row in run
-            ), len(run)
+            last_time, id_sum = run[-1][2], sum(row[0] for row in run)
+            yield sensor, number, state, first_id, first_time, last_time, next_time, id_sum, len(run)
 
 
 @pytest.mark.parametrize(("seed", "min_rows"), [(1, 1), (2, 1), (3, 4)])

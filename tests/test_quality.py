@@ -59,9 +59,8 @@ def test_a_return_to_an_earlier_name_is_a_new_version(spark):
         reading(4, at(5), name="a"),
         reading(3, at(9), name="a"),
     ]
-    assert tuples(
-        sensors.attribute_versions(raw(spark, rows)), "version_no", "name", "valid_from", "valid_to", "readings"
-    ) == [
+    versions = sensors.attribute_versions(raw(spark, rows))
+    assert tuples(versions, "version_no", "name", "valid_from", "valid_to", "readings") == [
         (1, "a", at(0), at(0), 1),
         (2, "A", at(0), at(5), 1),
         (3, "a", at(5), None, 2),
@@ -76,10 +75,8 @@ def test_copies_agree_in_nulls_and_nans(spark):
         reading(3, **odd, load_ts=at(3)),
         reading(4, **odd, humidity=0),
     ]
-    kept = loads.distinct_readings(raw(spark, rows))
-    assert tuples(
-        kept, "record_id", "load_ts", "copies", "last_load_ts"
-    ) == [(1, at(2), 3, at(3)), (4, at(0), 1, at(0))]
+    kept = tuples(loads.distinct_readings(raw(spark, rows)), "record_id", "load_ts", "copies", "last_load_ts")
+    assert kept == [(1, at(2), 3, at(3)), (4, at(0), 1, at(0))]
 
 
 def test_the_audit_reports_each_problem_of_a_key_once(spark):

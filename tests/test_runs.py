@@ -13,7 +13,7 @@ from airstrata.plans.publishing import publish_dashboards
 from airstrata.plans.queries import load_raw_layer
 from airstrata.plans.raw_layer import load_raw
 from airstrata.plans.reports import StageFailed
-from airstrata.plans.runs import backfill, run_interval
+from airstrata.plans.runs import backfill, run_documents, run_interval
 from airstrata.quality.loads import key_problems
 from airstrata.sources.warehouse import Warehouse
 from tests.building import (
@@ -162,6 +162,15 @@ def test_a_stopped_detail_load_shows_nothing_and_is_finished_by_a_restart(spark,
     assert tuples(mart_rows(restarted.store()), *SHOWN) == STORY_MART
 
 
+def test_a_batch_that_died_after_its_raw_load_is_finished_by_a_retry(spark, warehouse, story_documents, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(StageFailed, match="detail"):
+        patch.setattr(warehouse.raw, "matching", fail)
+        run_documents(warehouse, story_documents, gazetteer(spark), RUN_TIME)
+    reports = run_documents(warehouse, story_documents, gazetteer(spark), RUN_TIME)
+    assert outcomes(reports) == [("raw", "no_data", 0), ("detail", "success", 5), ("mart", "success", 3)]
+    assert tuples(warehouse.mart.read(), *SHOWN) == STORY_MART
+
+
 def test_a_stored_record_is_found_by_its_id_whatever_its_time(spark, warehouse):
     warehouse.import_tables(**store(spark, [reading(7, at(0), humidity=1)])._asdict())
     load_detail(warehouse, raw(spark, [reading(7, at(10**5), humidity=2)]), gazetteer(spark), RUN_TIME)

@@ -93,9 +93,8 @@ def test_sites_equal_the_components_of_all_close_pairs(spark):
     sensors = dict(zip(rng.sample(range(10**4), len(spots)), spots))
     links = [(a, b) for a, b in combinations(sensors, 2) if kilometres(*sensors[a], *sensors[b]) <= 0.1]
     expected = sorted((sensor, min(site), len(site)) for site in components(sensors, links) for sensor in site)
-    assert tuples(
-        group_into_sites(frame(spark, POINTS, [(sensor, *spot) for sensor, spot in sensors.items()]))
-    ) == expected
+    locations = frame(spark, POINTS, [(sensor, *spot) for sensor, spot in sensors.items()])
+    assert tuples(group_into_sites(locations)) == expected
 
 
 @pytest.mark.parametrize("shortlist", [4, 1000])

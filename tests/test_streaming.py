@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstrata import schemas
+from airstrata.plans.landing import land_documents
 from airstrata.registry import expected_sql
 from airstrata.session import session_settings
 from airstrata.sources.replay import deliveries, replay
@@ -30,9 +31,8 @@ def twice(job, warehouse, **options):
 
     def start(*streams):
         job(warehouse, *streams, **options).awaitTermination()
-        max(
-            Path(warehouse.root.path).glob("checkpoints/*/commits/[0-9]*"), key=lambda commit: int(commit.name)
-        ).unlink()
+        commits = Path(warehouse.root.path).glob("checkpoints/*/commits/[0-9]*")
+        max(commits, key=lambda commit: int(commit.name)).unlink()
         return job(warehouse, *streams, **options)
 
     return start
@@ -90,6 +90,17 @@ def test_a_late_document_corrects_its_window_and_a_redelivered_one_does_not(spar
     ]
 
 
+def test_a_running_stream_picks_up_the_first_documents_of_an_empty_landing(spark, warehouse):
+    query = ingest.route_documents(warehouse, warehouse.landing.stream(), every="1 second")
+    try:
+        query.processAllAvailable()
+        land_documents(warehouse, documents(spark, {"a": payload()}))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(ingest.document_routes(warehouse), "doc_id", "route") == [("a", "valid")]
+
+
 def test_the_incremental_mart_equals_the_batch_mart(spark, snapshot):
     streamed = queries.incremental_refresh(spark, snapshot.folder)
     batch = spark.createDataFrame(run_sql(expected_sql("mart_of_documents"), snapshot.folder))

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from airstrata.functions.clock import Interval
 from airstrata.operators.keyed import lookup
@@ -110,9 +111,8 @@ def test_compaction_orders_one_month_and_leaves_the_others(spark, warehouse):
     }
     stored = pq.ParquetFile(rewritten).read()
     assert stored.schema.names == list(warehouse.mart.layout.schema)
-    assert [
-        (row["city"], row["window_start"]) for row in stored.to_pylist()
-    ] == [(city, at(minutes)) for city in "abc" for minutes in (30, 60)]
+    in_order = [(city, at(minutes)) for city in "abc" for minutes in (30, 60)]
+    assert [(row["city"], row["window_start"]) for row in stored.to_pylist()] == in_order
     assert tuples(warehouse.mart.read()) == rows
 
 
@@ -142,6 +142,15 @@ def test_a_lookup_is_the_same_salted_or_broadcast(spark, monkeypatch, row_limit)
     assert tuples(joined, "id", "label") == [(0, None), (1, "rare"), *((number, "hot") for number in range(2, 200))]
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(("how", "known"), [("inner", 7), ("left_anti", 8)])
+def test_a_salted_lookup_spreads_one_key_over_the_tasks(spark, how, known):
+    facts = spark.range(5000).withColumn("key", F.lit(7))
+    joined = lookup(facts, frame(spark, {"key": "int"}, [(known,)]), "key", "id", how)
+    shares = [rows for _, rows in tuples(joined.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert sum(shares) == 5000 and max(shares) < 1000
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
