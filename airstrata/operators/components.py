@@ -11,31 +11,33 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.sources.scratch import checkpoint, materialize, save_measured
+from airstrata.operators.keyed import ROWS_PER_SALT, spread_join
+from airstrata.sources.scratch import Save, materialize, save_measured, scratch_tables
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Save = materialize) -> DataFrame:
     """Label the nodes of an undirected graph ``(a, b)`` as ``(node, component)``.
 
-    The label is one of the component's nodes. Nodes without an edge to another node get no row.
+    The label is one of the component's nodes. Nodes without an edge to another node get no row. The labels
+    are stored with ``keep``; the tables of the passes are removed.
     """
-    merges = []
-    for seed in count():
-        # A checkpoint would hand on the joins' size estimate, whose digits triple with every pass.
-        edges, size = save_measured(_distinct_links(edges), materialize, edges=F.count("*"))
-        if size["edges"] == 0:
-            break
-        leaders = checkpoint(_leaders(edges, seed))
-        merges.append(leaders)
-        edges = (
-            edges.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
-        )
-    labels = edges.toDF("node", "component")
-    for leaders in reversed(merges):
-        labels = with_component(leaders, "leader", labels).select("node", "component")
-    return labels
+    with scratch_tables(edges.sparkSession) as save:
+        passes = []
+        for seed in count():
+            edges, size = save_measured(_distinct_links(edges), save, edges=F.count("*"))
+            if size["edges"] == 0:
+                break
+            leaders, hub = save_measured(_leaders(edges, seed), save, degree=F.max("degree"))
+            leaders, has_hubs = leaders.drop("degree"), hub["degree"] > ROWS_PER_SALT
+            passes.append((leaders, has_hubs))
+            for end, other_end in ("ab", "ba"):
+                moved = _left_join(edges, leaders.toDF(end, "leader"), end, other_end, has_hubs)
+                edges = moved.select(F.col("leader").alias(end), other_end)
+        labels = edges.toDF("node", "component")
+        for leaders, has_hubs in reversed(passes):
+            labelled = _left_join(leaders, labels.toDF("leader", "component"), "leader", "node", has_hubs)
+            labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
+        return keep(labels)
 
 
 def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
@@ -44,6 +46,10 @@ def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
+def _left_join(rows: DataFrame, labels: DataFrame, key: str, spread_by: str, has_hubs: bool) -> DataFrame:
+    return spread_join(rows, labels, [key], [spread_by], "left") if has_hubs else rows.join(labels, key, "left")
+
+
 def _distinct_links(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -56,4 +62,4 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("offer"),
         F.least(hash_a, hash_b).alias("hash"),
     )
-    return offers.groupBy("node").agg(F.min_by("offer", "hash").alias("leader"))
+    return offers.groupBy("node").agg(F.min_by("offer", "hash").alias("leader"), F.count("*").alias("degree"))

@@ -1,4 +1,4 @@
-"""Operators on keyed rows: one row per key, merges, key checks and a skew-proof dimension lookup."""
+"""Operators on keyed rows: one row per key, merges, key checks and joins that split hot keys."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -10,6 +10,8 @@ Order = Sequence[Column | str]
 
 BROADCAST_ROW_LIMIT = 500_000
 LOOKUP_SALTS = 64
+HOT_KEY_LIMIT = 10_000
+ROWS_PER_SALT = 256
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
@@ -64,6 +66,27 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how
     return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
+def spread_join(
+    facts: DataFrame, other: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join of two large tables that salts only the keys which are hot in ``facts``.
+
+    The facts are counted first, so they should be cheap to read twice. The ``HOT_KEY_LIMIT`` largest keys are
+    dealt out by their ``spread_by`` columns; any other key holds less than that fraction of the rows.
+    """
+    spark, key = facts.sparkSession, list(key)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = facts.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    largest = shares.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(HOT_KEY_LIMIT).toArrow()
+    if not largest.num_rows:
+        return facts.join(other, key, how)
+    hot = F.broadcast(spark.createDataFrame(largest))
+    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(partitions)).cast("int")
+    salted = facts.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    repeated = other.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("_salts").join(repeated.drop("_salts"), [*key, "_salt"], how).drop("_salt")
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """All rows of all parts; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

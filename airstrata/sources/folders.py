@@ -48,6 +48,15 @@ class Folder:
         """Leave an empty file of that name inside."""
         self._files.createNewFile((self / marker)._location)
 
+    def write(self, name: str, content: bytes) -> str:
+        """Put a small new file inside and return its path."""
+        stream = self._files.create((self / name)._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return (self / name).path
+
     @cached_property
     def _location(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
