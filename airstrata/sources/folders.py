@@ -20,6 +20,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def uri(self) -> str:
+        """The path with the file system that Spark takes it to be on."""
+        return self._files.makeQualified(self._location).toUri().toString()
+
     def is_on_local_disk(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
