@@ -35,17 +35,25 @@ def spans_per_document(spans: DataFrame) -> DataFrame:
     return spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, results: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
-    """Add the columns that ``results`` derives from each document's row of ``findings``, a struct or null."""
-    key, found = [_private_name() for _ in KEY], _private_name()
+def with_findings(
+    docs: DataFrame,
+    findings: DataFrame,
+    results: Callable[[Column], Mapping[str, Column]],
+    apply: Callable[[Column], Column] = lambda found: found,
+) -> DataFrame:
+    """Add the columns that ``results`` derives from each document's row of ``findings``, a struct or null.
+
+    Work that several results share goes into ``apply``, which that row passes through first.
+    """
+    key, found = [private_name() for _ in KEY], private_name()
     packed = findings.select(*KEY, F.struct(*findings.drop(*KEY).columns)).toDF(*key, found)
-    joined = docs.withColumns(dict(zip(key, _key()))).join(packed, key, "left")
+    joined = docs.withColumns(dict(zip(key, _key()))).join(packed, key, "left").withColumn(found, apply(F.col(found)))
     return joined.withColumns(dict(results(F.col(found)))).drop(*key, found)
 
 
 def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents with one of these keys. Of rows that repeat a key, one stays."""
-    key, number = [_private_name() for _ in KEY], _private_name()
+    key, number = [private_name() for _ in KEY], private_name()
     listed = docs.withColumns(dict(zip(key, _key()))).join(keys.select(*KEY).toDF(*key), key, "left_semi")
     numbered = listed.withColumn(number, F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0))))
     return numbered.where(F.col(number) == 1).drop(*key, number)
@@ -55,5 +63,6 @@ def _key() -> list[Column]:
     return [id_or_last("doc_id"), F.xxhash64("text")]
 
 
-def _private_name() -> str:
+def private_name() -> str:
+    """A name for a working column that no column of the caller has."""
     return f"_{uuid4().hex}"

@@ -1,12 +1,25 @@
 """The corpus operators, applied with their production parameters to the tables of a folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstrata.llm.bpe import Tokenizer, decode_ids, encode_texts
+from airstrata.llm.hash_search import approximate_neighbours, build_hash_index
 from airstrata.llm.jaccard_join import near_duplicate_groups
+from airstrata.llm.language_id import fit_language_model, identify_languages
+from airstrata.llm.packing import assign_slots, cut_pieces
 from airstrata.llm.substring_dedup import remove_earlier_passages
 from airstrata.llm.suffix_dedup import remove_repeated_bytes
+from airstrata.llm.token_counts import length_histogram
+from airstrata.llm.voronoi_search import top_k_inner_products
+from airstrata.llm.web_archives import archive_pages, list_archived_pages
 from airstrata.session import spread
+from airstrata.sources.scratch import new_folder
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,15 +33,62 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def exact_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth id, the 20 highest inner products among all embeddings, quantized to 64ths."""
+    quantized = F.transform("embedding", lambda x: F.when(F.abs(x) < 2.0**56, F.floor(64 * x.cast("double"))))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", quantized.alias("embedding"))
+    return top_k_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per encoded length, its documents, its quantile and the tokens that a context of that length would keep."""
+    return length_histogram(_table(spark, folder, "documents"), Tokenizer.named(BYTE_TOKENIZER))
+
+
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``packing_manifest`` of all documents."""
+    return packing_manifest(_table(spark, folder, "documents"))
+
+
+def packing_manifest(docs: DataFrame) -> DataFrame:
+    """Per piece of a document, a checksum of its ids and its place in sequences of 2048 tokens."""
+    pieces = cut_pieces(docs, Tokenizer.named(WORD_TOKENIZER))
+    placed = assign_slots(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of five-word shingles and its group of near duplicates at a similarity of 0.75."""
     return near_duplicate_groups(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
-def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the words that lie in 50-word passages of earlier documents, and a digest of the others."""
-    cut = remove_earlier_passages(_table(spark, folder, "documents"))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its predicted language. A quarter of the documents is held out of training, by id."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = _table(spark, folder, "documents").withColumn("held_out", held_out)
+    identified = identify_languages(docs, fit_language_model(docs.where(~F.col("held_out"))))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the number of its tokens, a digest of their ids and a digest of the text decoded from them."""
+    tokenizer = Tokenizer.named(BYTE_TOKENIZER)
+    return decode_ids(encode_texts(_table(spark, folder, "documents"), tokenizer), tokenizer).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def approximate_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth id, the 10 nearest embeddings that a hash index of all of them finds."""
+    vectors = _table(spark, folder, "embeddings")
+    return approximate_neighbours(vectors.where(F.col("vec_id") % 100 == 0), build_hash_index(vectors), k=10)
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in the shared folder, repeated payloads as revisits, and list what the archives hold."""
+    archives = new_folder(spark, "archives").uri()
+    archive_pages(_table(spark, folder, "pages"), archives, datetime.now(UTC))
+    return list_archived_pages(spark, archives)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -11,8 +11,9 @@
 No step groups by content. Sorts are cut into even ranges, so a passage in every document is spread like any other.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -24,7 +25,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.llm.arrays import either_side, equals_next, merge_spans
-from airstrata.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, spans_per_document, text_bytes, with_findings
+from airstrata.llm.corpus import (
+    KEY,
+    KEY_SCHEMA,
+    keyed_texts,
+    private_name,
+    spans_per_document,
+    text_bytes,
+    with_findings,
+)
 from airstrata.llm.fingerprints import GOLDEN, eight_bytes, minimizers, mix
 from airstrata.llm.runtime import sort_evenly, workspace
 from airstrata.operators.keyed import union_all
@@ -38,30 +47,50 @@ _ROUND_BITS = 5
 _SPANS = "array<struct<start: long, end: long>>"
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, whole_characters: bool = False) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """Cut every byte covered by a string of ``window`` bytes that also starts anywhere else in the corpus.
 
     All occurrences go, also overlapping ones within one document; matches never cross documents. Returns
     ``docs`` with ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal half-open byte ranges) and ``kept``
-    (the remaining bytes). With ``whole_characters``, spans grow to the borders of the characters they cut
-    into, so that ``kept`` is valid UTF-8.
+    (the remaining bytes).
 
     A null text is empty. Every row is a document, whatever its id, so repeated rows are copies of each other.
     A text of any length is handled whole. An empty corpus gives an empty result.
     """
-    sampling = _Sampling(window)
-    with workspace(docs.sparkSession) as save:
-        texts = keyed_texts(docs)
-        stems = _repeated_stems(texts, sampling, save)
-        findings = materialize(spans_per_document(_repeated_windows(texts, stems, sampling, save)))
 
-    def results(found: Column) -> dict[str, Column]:
-        cut = _cutter(whole_characters)(F.when(found.isNotNull(), text_bytes()), found["spans"])
+    def results(cut: Column) -> dict[str, Column]:
         size, kept = F.octet_length(text_bytes()).cast("long"), F.coalesce(cut["kept"], text_bytes())
         spans = F.coalesce(cut["spans"], F.array().cast(_SPANS))
         return {"n_bytes": size, "n_removed": size - F.octet_length(kept), "removed_spans": spans, "kept": kept}
 
-    return with_findings(docs, findings, results)
+    return with_findings(docs, _repeated_spans(docs, window), results, partial(_cut, whole_characters=False))
+
+
+def drop_repeated_text(
+    docs: DataFrame, window: int = WINDOW_BYTES, derived: Mapping[str, Callable[[Column], Column]] | None = None
+) -> DataFrame:
+    """Apply ``remove_repeated_bytes`` to ``text`` itself, and drop the documents that lose all of it.
+
+    A character goes whole if any of its bytes does. Those of the ``derived`` columns that ``docs`` has are
+    computed anew from a text that was cut. Rows without a repeat pass unchanged.
+    """
+    emptied = private_name()
+
+    def results(cut: Column) -> dict[str, Column]:
+        kept = cut["kept"].cast("string")
+        updates = {"text": kept} | {name: rule(kept) for name, rule in (derived or {}).items() if name in docs.columns}
+        updated = {name: F.when(kept.isNull(), F.col(name)).otherwise(value) for name, value in updates.items()}
+        return {**updated, emptied: kept.eqNullSafe("")}
+
+    cut = with_findings(docs, _repeated_spans(docs, window), results, partial(_cut, whole_characters=True))
+    return cut.where(~F.col(emptied)).drop(emptied)
+
+
+def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
+    sampling, texts = _Sampling(window), keyed_texts(docs)
+    with workspace(docs.sparkSession) as save:
+        stems = _repeated_stems(texts, sampling, save)
+        return materialize(spans_per_document(_repeated_windows(texts, stems, sampling, save)))
 
 
 class _Suffixes(NamedTuple):
@@ -270,7 +299,8 @@ def _subdivide(windows: DataFrame, size: int, smaller: int) -> DataFrame:
     )
 
 
-def _cutter(whole_characters: bool):
+def _cut(found: Column, whole_characters: bool) -> Column:
+    """The ``kept`` bytes of the text and its merged ``spans``; null for a text without spans, which stays in the JVM."""
     span_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
     def cut_one(text: bytes, spans: pa.ListScalar) -> tuple[bytes, list[tuple[int, int]]]:
@@ -286,4 +316,5 @@ def _cutter(whole_characters: bool):
         rows = [cut_one(text, found) if text else (None, None) for text, found in zip(texts.to_pylist(), spans)]
         return pa.array(rows, pa.struct({"kept": pa.binary(), "spans": span_type}))
 
-    return cut
+    # Marked so that a filter on the result does not get a second copy of the call.
+    return cut.asNondeterministic()(F.when(found.isNotNull(), text_bytes()), found["spans"])

@@ -1,11 +1,16 @@
 """The definitions of the corpus operators in plain Python. Documents are pairs of an id and a text."""
 
+import os
 import re
+import struct
 from collections import Counter, defaultdict
 from fractions import Fraction
+from functools import cache
 from itertools import combinations, groupby
 from math import inf
 
+import tokenizers
+
 Documents = list[tuple[int | None, str | None]]
 
 
@@ -76,3 +81,17 @@ def duplicate_groups(docs: Documents, similarity: str, size: int) -> list[tuple]
     for label, (doc_id, _) in zip(group, docs):
         ids[label] += [doc_id] * (doc_id is not None)
     return [(doc_id, len(own), min(ids[label], default=None)) for (doc_id, _), own, label in zip(docs, sets, group)]
+
+
+@cache
+def library_tokenizer(file_name: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file_name))
+
+
+def library_ids(file_name: str, texts: list[str | None]) -> list[list[int]]:
+    encoded = library_tokenizer(file_name).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [encoding.ids for encoding in encoded]
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -2,9 +2,10 @@ import random
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from airstrata.llm.queries import suffix_array_dedup
-from airstrata.llm.suffix_dedup import remove_repeated_bytes
+from airstrata.llm.suffix_dedup import drop_repeated_text, remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.corpora import (
     assert_clashes_pass_through,
@@ -38,13 +39,11 @@ def test_a_repeat_counts_from_exactly_one_window_even_at_the_end_of_a_long_text(
     assert spans == {1: [(800_401, 800_801)], 2: [], 3: [(0, 400)], 4: [], 5: [(0, 401)]}
 
 
-def test_spans_can_grow_to_whole_characters(spark):
+def test_texts_lose_whole_characters_and_emptied_documents_go(spark):
     shared = random.Random(2).randbytes(20).hex()
-    docs = frame(spark, [(1, f"1ä{shared}é1"), (2, f"2Ĥ{shared}è2")])
-    assert findings(remove_repeated_bytes(docs, 32, whole_characters=True).collect()) == [
-        (1, [(1, 45)], b"11"),
-        (2, [(1, 45)], b"22"),
-    ]
+    docs = frame(spark, [(1, f"1ä{shared}é1"), (2, f"2Ĥ{shared}è2"), (3, shared), (4, None), (5, ""), (6, "own")])
+    cleaned = drop_repeated_text(docs.withColumn("n_chars", F.lit(-1)), 32, {"n_chars": F.length, "absent": F.upper})
+    assert in_any_order(cleaned.collect()) == [(1, "11", 2), (2, "22", 2), (4, None, -1), (5, "", -1), (6, "own", -1)]
 
 
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, "short")]])
