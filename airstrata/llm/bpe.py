@@ -66,7 +66,7 @@ class Tokenizer:
         """A file in ``folder``, by default the one that the variable TOKENIZER_DIR names."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"]) / file_name)
 
-    def broadcast(self, spark: SparkSession) -> "Broadcast[Tokenizer]":
+    def broadcast(self, spark: SparkSession) -> Broadcast:
         """Send the tables, about 150 bytes per token, to the executors, which need not see the file."""
         prepare(spark)
         return spark.sparkContext.broadcast(self)

@@ -113,7 +113,8 @@ class Merges:
         after, before, offers = list(range(1, end + 2)), list(range(-1, end)), []
 
         def offer(place: int) -> None:
-            if place >= 0 and after[place] < end and (key := parts[place] * self._size + parts[after[place]]) in self._pairs:
+            key = parts[place] * self._size + parts[after[place]] if place >= 0 and after[place] < end else _NONE
+            if key in self._pairs:
                 heapq.heappush(offers, (self._pairs.get_loc(key), place))
 
         for place in range(end):

@@ -60,7 +60,8 @@ class SubstringTables:
     def __init__(self, codes: np.ndarray) -> None:
         self._columns = np.ascontiguousarray(codes.T)
         self._rows = [np.argsort(column, kind="stable") for column in self._columns]
-        self._buckets = [running_offsets(np.bincount(column, minlength=1 << _SUBSTRING_BITS)) for column in self._columns]
+        sizes = (np.bincount(column, minlength=1 << _SUBSTRING_BITS) for column in self._columns)
+        self._buckets = list(map(running_offsets, sizes))
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """All rows whose code differs in at most ``radius`` bits, in order.
@@ -179,7 +180,8 @@ def _search(queries: pa.Table, data: pa.Table, k: int, radius: int | None) -> It
     else:
         tables = SubstringTables(_codes(data["code"]))
         retrieved = (tables.within(code, radius) for code in _codes(queries["code"]))
-    for query_id, query, rows in zip(queries["vec_id"].to_pylist(), matrix(queries["embedding"], dimensions), retrieved):
+    points = matrix(queries["embedding"], dimensions)
+    for query_id, query, rows in zip(queries["vec_id"].to_pylist(), points, retrieved):
         rows = rows[ids[rows] != query_id]
         differences = vectors[rows]
         differences -= query

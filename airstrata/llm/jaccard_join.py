@@ -75,7 +75,9 @@ def similar_pairs(docs: DataFrame, similarity: float = SIMILARITY, words: int =
         links = materialize(links.select(*ends, "similarity").toDF("class_a", "class_b", "similarity"))
         named = materialize(_with_first(sets, classes.withColumn("first", F.struct(*KEY))))
     members = with_findings(
-        docs, named, lambda found: {"n_shingles": found["size"], "class_id": F.nullif(found["first"]["id"], F.lit(NO_ID))}
+        docs,
+        named,
+        lambda found: {"n_shingles": found["size"], "class_id": F.nullif(found["first"]["id"], F.lit(NO_ID))},
     )
     return SimilarPairs(members, links)
 
@@ -152,7 +154,8 @@ def _distinct_pairs(joined: DataFrame) -> DataFrame:
 def _pairs_with_leaders(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     """Pair each holder of a token with the one that has it earliest: in a group of near copies, the least edited."""
     leader = F.struct(*(F.col(name).alias(f"other_{name}") for name in ("node", "size", "rest")))
-    leaders = prefixes.groupBy("token").agg(F.max_by(leader, F.struct(F.col("rest") / F.col("size"), "node")).alias("top"))
+    earliest = F.struct(F.col("rest") / F.col("size"), "node")
+    leaders = prefixes.groupBy("token").agg(F.max_by(leader, earliest).alias("top"))
     joined = spread_join(prefixes, leaders.select("token", "top.*"), ["token"], ["node"])
     return _distinct_pairs(joined.where(_passes_filters(threshold)))
 

@@ -133,7 +133,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 np.add.at(counts[language], part, 1)
     for language, occurrences in counts.items():
         seen = np.flatnonzero(occurrences)
-        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "occurrences": occurrences[seen]})
+        columns = [pa.repeat(language, len(seen)), seen, occurrences[seen]]
+        yield pa.record_batch(columns, ["lang", "feature", "occurrences"])
 
 
 def _reliability(sample: DataFrame, model: LanguageModel) -> np.ndarray:
@@ -166,6 +167,7 @@ def _verdict(docs: DataFrame, model: LanguageModel, least_odds: float) -> Column
             belief[texts.is_valid().to_numpy(zero_copy_only=False), 1:-1] = known.decode(margins)
         runner_up, best = np.sort(belief, axis=1)[:, -2:].T
         names = pa.array([UNDETERMINED, *known.languages]).take(belief.argmax(axis=1))
-        return pa.StructArray.from_arrays([names, best, best < least_odds * runner_up], ["lang_pred", "score", "ambiguous"])
+        ambiguous = best < least_odds * runner_up
+        return pa.StructArray.from_arrays([names, best, ambiguous], ["lang_pred", "score", "ambiguous"])
 
     return predict(F.when(_has_letter(), text_bytes()))

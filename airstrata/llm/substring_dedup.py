@@ -83,7 +83,8 @@ def _match_excerpts(
     rivals = excerpts.groupBy("anchor").agg(F.count("*").alias("rivals")).where(F.col("rivals") > 1)
     is_crowded = (F.col("rivals") * 2 * window > shard_words) & F.lit(anchor_words < window)
     wanted = spread_join(excerpts, rivals, ["anchor"], ["content"]).groupBy(*KEY)
-    wanted = wanted.agg(F.collect_list(F.struct(*_EXCERPT, "start", "end", is_crowded.alias("crowded"))).alias("wanted"))
+    request = F.struct(*_EXCERPT, "start", "end", is_crowded.alias("crowded"))
+    wanted = wanted.agg(F.collect_list(request).alias("wanted"))
     quoted, size = save_measured(
         texts.join(wanted, list(KEY))
         .dropDuplicates(list(KEY))
@@ -93,11 +94,13 @@ def _match_excerpts(
         crowded=F.count_if("crowded"),
     )
     shards = max(ceil((size["words"] or 0) / shard_words), texts.sparkSession.sparkContext.defaultParallelism)
-    sharded = quoted.where("NOT crowded").select(*KEY, "text", F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(shards))
+    sharded = quoted.where("NOT crowded").select(*KEY, "text", shard.alias("shard"))
     matches = sharded.groupBy("shard").applyInArrow(lambda shard: _search_shard(shard, window), _SPAN_SCHEMA)
     if not size["crowded"]:
         return matches
-    return matches.union(_earlier_spans(quoted.where("crowded").select(*KEY, "text"), window, window, shard_words, save))
+    crowded = quoted.where("crowded").select(*KEY, "text")
+    return matches.union(_earlier_spans(crowded, window, window, shard_words, save))
 
 
 def _find_excerpts(batches: Iterator[pa.RecordBatch], window: int, anchor_words: int) -> Iterator[pa.RecordBatch]:

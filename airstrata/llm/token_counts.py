@@ -31,12 +31,12 @@ def summarize_lengths(rows: DataFrame) -> DataFrame:
     """
     length, documents = F.col("n_tokens"), F.col("n_documents")
     amounts = {"documents": documents, "tokens": documents * length}
-    counted = rows.groupBy("n_tokens").agg(F.count("*").alias("n_documents")).withColumn("band", F.floor(length / _BAND))
+    counted = rows.groupBy("n_tokens", F.floor(length / _BAND).alias("band")).agg(F.count("*").alias("n_documents"))
     counted, totals = save_measured(counted, materialize, **{name: F.sum(amount) for name, amount in amounts.items()})
 
     longer_bands = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
     bands = counted.groupBy("band").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    beyond = bands.select("band", *(F.coalesce(F.sum(name).over(longer_bands), F.lit(0)).alias(name) for name in amounts))
+    beyond = bands.withColumns({name: F.coalesce(F.sum(name).over(longer_bands), F.lit(0)) for name in amounts})
     within = Window.partitionBy("band").orderBy(F.desc("n_tokens"))
     summed = counted.join(beyond, "band").select(
         length,

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.llm.arrays import ranges
+from airstrata.operators.keyed import first_per_key
 
 _TILE = ("group", "query_block", "data_block")
 
@@ -26,7 +27,7 @@ def usable_vectors(rows: DataFrame, squared_length_below: float = float("inf"))
     squared = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     measured = rows.select(F.col("vec_id").cast("long"), "embedding", squared.alias("squared_length"))
     usable = measured.where(F.col("vec_id").isNotNull() & (F.col("squared_length") < squared_length_below))
-    return usable.groupBy("vec_id").agg(F.min(F.struct("embedding", "squared_length")).alias("row")).select("vec_id", "row.*")
+    return first_per_key(usable, ["vec_id"], ["embedding"])
 
 
 def hash_sample(rows: DataFrame, size: int) -> DataFrame:

@@ -35,7 +35,7 @@ HEADER_COLUMNS = {
     "content_type": "Content-Type",
 }
 HEADER_SCHEMA = ", ".join(
-    ["path string", *(f"{name} string" for name in HEADER_COLUMNS), "content_length long", "headers map<string, string>"]
+    [*(f"{name} string" for name in ("path", *HEADER_COLUMNS)), "content_length long", "headers map<string, string>"]
 )
 SCHEMA = f"{HEADER_SCHEMA}, http_head binary, payload binary"
 FILE_BYTES = 128 << 20
@@ -176,7 +176,8 @@ class WarcWriter(api.DataSourceArrowWriter):
                     names.append(f"{root}/{uuid4().hex}.warc.gz")
                     file = current.enter_context(files.open_output_stream(f"{names[-1]}.open", None, 1 << 18))
                     room = self.file_bytes
-                headers = {name: row.get(column) for column, name in HEADER_COLUMNS.items()} | dict(row.get("headers") or ())
+                headers = {name: row.get(column) for column, name in HEADER_COLUMNS.items()}
+                headers.update(row.get("headers") or ())
                 block = (row.get("http_head") or b"") + (row.get("payload") or b"")
                 stated = {name: value for name, value in headers.items() if value is not None}
                 room -= file.write(pack_record(stated, block, self.level))

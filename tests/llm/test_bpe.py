@@ -26,7 +26,7 @@ SPECIAL = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "<|endof", "text
 
 
 @settings(deadline=None, database=None, max_examples=150)
-@given(st.lists(st.lists(st.sampled_from(TRICKY + SPECIAL) | st.text(max_size=3), max_size=12).map("".join), max_size=8))
+@given(st.lists(st.lists(st.sampled_from(TRICKY + SPECIAL) | st.text(max_size=3)).map("".join), max_size=8))
 def test_ids_equal_the_library_on_any_text(byte_tokenizer, word_tokenizer, texts):
     for tokenizer, file_name in ((byte_tokenizer, BYTE_TOKENIZER), (word_tokenizer, WORD_TOKENIZER)):
         ids = tokenizer.encode(pa.array(texts, pa.string()))
@@ -48,10 +48,11 @@ def test_a_pair_is_compatible_exactly_if_it_encodes_to_itself(byte_tokenizer):
 def test_odd_rows_make_the_round_trip(spark, byte_tokenizer):
     rng = random.Random(0)
     long_word = prose(rng, 3000).replace(" ", "")
-    docs = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, prose(rng, 100_000)), (4, long_word), (5, "a" * 5001)]
+    docs = [(1, None), (2, ""), (3, "twice"), (3, "twice")]
+    docs += [(None, prose(rng, 100_000)), (4, long_word), (5, "a" * 5001)]
     encoded = encode_texts(with_clashes(frame(spark, docs), "ids", "decoded"), byte_tokenizer)
     rows = decode_ids(encoded, byte_tokenizer).collect()
-    assert in_any_order((row.doc_id, row.decoded) for row in rows) == in_any_order((at, text or "") for at, text in docs)
+    assert [(row.doc_id, row.decoded) for row in rows] == [(doc_id, text or "") for doc_id, text in docs]
     for row, ids in zip(rows, library_ids(BYTE_TOKENIZER, [row.text for row in rows])):
         assert (row.ids, row.n_tokens) == (packed(ids), len(ids))
     assert_clashes_pass_through(rows)

@@ -65,7 +65,8 @@ def test_odd_rows_are_packed_whole(spark, many_partitions, word_tokenizer):
     docs = [*tangled_corpus(0, 5), *exact, (2000, prose(random.Random(0), 20_000))]
     placed = assign_slots(cut_pieces(with_clashes(frame(spark, docs), "length", "ids"), word_tokenizer, 64), 64)
     rows = sorted(placed.collect(), key=lambda row: (row.sequence_id, row.offset))
-    assert in_any_order((row.doc_id, row.piece, row.start, row.ids) for row in rows) == in_any_order(pieces_of(docs, 64))
+    pieces = [(row.doc_id, row.piece, row.start, row.ids) for row in rows]
+    assert in_any_order(pieces) == in_any_order(pieces_of(docs, 64))
     assert_best_fit(rows, 64)
     sequences = sorted(build_sequences(placed).collect())
     assert b"".join(sequence.ids for sequence in sequences) == b"".join(row.ids for row in rows)
@@ -79,5 +80,6 @@ def test_an_empty_corpus(spark, word_tokenizer):
 def test_query_on_the_sample(spark):
     rows = best_fit_packing(spark, sample_folder()).collect()
     expected = pieces_of(sample_rows("documents", "doc_id", "text"), 2048)
-    assert in_any_order(row[:5] for row in rows) == in_any_order((*at, len(ids) // 4, crc32(ids)) for *at, ids in expected)
+    digested = [(*place, len(ids) // 4, crc32(ids)) for *place, ids in expected]
+    assert in_any_order(row[:5] for row in rows) == in_any_order(digested)
     assert_best_fit(rows, 2048)

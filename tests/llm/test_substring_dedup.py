@@ -35,7 +35,8 @@ def test_matching_statistics_equal_brute_force(owned):
     expected = []
     for owner, text in owned:
         earlier = "|".join(other for other_owner, other in owned if other_owner < owner)
-        expected += [max(n for n in range(len(text) - at + 1) if text[at : at + n] in earlier) for at in range(len(text))]
+        suffixes = (text[start:] for start in range(len(text)))
+        expected += [max(size for size in range(len(suffix) + 1) if suffix[:size] in earlier) for suffix in suffixes]
     index = FMIndex(sequences, np.array(owners))
     assert index.matching_statistics(sequences, np.array(owners)).tolist() == expected
 

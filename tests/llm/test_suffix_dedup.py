@@ -54,4 +54,5 @@ def test_corpora_without_a_window(spark, docs):
 def test_query_on_the_sample(spark):
     expected = brute_force.repeated_bytes(sample_rows("documents", "doc_id", "text"), 400)
     rows = suffix_array_dedup(spark, sample_folder()).select("doc_id", "n_spans", "kept_sha256").collect()
-    assert in_any_order(rows) == in_any_order((at, len(spans), sha256(kept).hexdigest()) for at, spans, kept in expected)
+    digested = [(doc_id, len(spans), sha256(kept).hexdigest()) for doc_id, spans, kept in expected]
+    assert in_any_order(rows) == in_any_order(digested)

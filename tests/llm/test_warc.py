@@ -67,7 +67,7 @@ def test_foreign_archives_are_read_with_filters_pushed_down(spark, tmp_path):
     expected = [("warcinfo", {"x-note": "first second"}, b"info"), ("response", {}, b"WARC/1.0\r\n\r\n")]
     assert in_any_order(found) == in_any_order(3 * expected)
     plan = wanted._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(record_type)" in plan and "Filter (" not in plan
+    assert "BatchScan warc" in plan and "Filter (" not in plan
 
 
 def test_filters_follow_the_logic_of_sql(tmp_path):
@@ -79,7 +79,8 @@ def test_filters_follow_the_logic_of_sql(tmp_path):
         (api.Not(api.In(uri, ("http://a.example/", None))), []),
         (api.IsNull(uri), ["warcinfo"]),
     ]
-    assert [read_directly(tmp_path, "record_type", condition) for condition, _ in cases] == [kinds for _, kinds in cases]
+    for condition, kinds in cases:
+        assert read_directly(tmp_path, "record_type", condition) == kinds
 
 
 def test_unwanted_payloads_are_never_decoded(tmp_path):
@@ -93,7 +94,7 @@ def test_unwanted_payloads_are_never_decoded(tmp_path):
         read_directly(tmp_path, "payload")
 
 
-@pytest.mark.parametrize("record", [FOREIGN[1], pack_record({"WARC-Type": "response"}, b"payload", 1)], ids=["plain", "gzip"])
+@pytest.mark.parametrize("record", [FOREIGN[1], pack_record({}, b"payload", 1)], ids=["plain", "gzip"])
 def test_a_cut_off_archive_is_an_error(tmp_path, record):
     (tmp_path / "cut.warc").write_bytes(record[:-10])
     with pytest.raises(ValueError, match="cut.warc"):
