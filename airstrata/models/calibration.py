@@ -7,7 +7,7 @@ from airstrata.functions.stats import correlation, varies
 from airstrata.operators.mart import outdoor_rows
 from airstrata.operators.validation import passes
 from airstrata.schemas import CITY_KEY, MART_KEY
-from airstrata.sources.scratch import materialize
+from airstrata.sources.scratch import Save, materialize, scratch_tables
 
 
 def channel_fits(raw: DataFrame, min_readings: int = 10) -> DataFrame:
@@ -38,25 +38,22 @@ def city_biases(mart: DataFrame, sensors: DataFrame, sweeps: int = 10) -> DataFr
     two apart. Levels are aggregated and saved, which lets Spark broadcast them if they are few and else
     split a large city's side of the join.
     """
-    rows = _shared_windows(outdoor_rows(mart, sensors))
-    city_window = ["first_sensor", "window_start"]
-    y = F.col("y")
-    levels = materialize(rows.groupBy(*city_window).agg(F.avg(y).alias("level")))
+    city_window, y = ["first_sensor", "window_start"], F.col("y")
     bias = F.avg(y - F.col("level"))
-    for _ in range(sweeps - 1):
-        biased = rows.join(levels, city_window).withColumn("bias", bias.over(Window.partitionBy("sensor_index")))
-        levels = materialize(biased.groupBy(*city_window).agg(F.avg(y - F.col("bias")).alias("level")))
-    return (
-        rows.join(levels, city_window)
-        .groupBy("sensor_index")
-        .agg(F.count("*").alias("window_count"), F.exp(bias).alias("bias_factor"))
-    )
+    with scratch_tables(mart.sparkSession) as save:
+        rows = _shared_windows(outdoor_rows(mart, sensors), save)
+        levels = save(rows.groupBy(*city_window).agg(F.avg(y).alias("level")))
+        for _ in range(sweeps - 1):
+            biased = rows.join(levels, city_window).withColumn("bias", bias.over(Window.partitionBy("sensor_index")))
+            levels = save(biased.groupBy(*city_window).agg(F.avg(y - F.col("bias")).alias("level")))
+        by_sensor = rows.join(levels, city_window).groupBy("sensor_index")
+        return materialize(by_sensor.agg(F.count("*").alias("window_count"), F.exp(bias).alias("bias_factor")))
 
 
-def _shared_windows(mart: DataFrame) -> DataFrame:
+def _shared_windows(mart: DataFrame, save: Save) -> DataFrame:
     """Rows of city-windows with at least two sensors. The lowest sensor stands in for the city's long name."""
-    rows = materialize(mart.select(*CITY_KEY, *MART_KEY, F.log1p("pm2_5_avg").alias("y")))
+    rows = save(mart.select(*CITY_KEY, *MART_KEY, F.log1p("pm2_5_avg").alias("y")))
     city_window = [*CITY_KEY, "window_start"]
     groups = rows.groupBy(*city_window).agg(F.min("sensor_index").alias("first_sensor"), F.count("*").alias("sensors"))
-    shared = rows.join(materialize(groups.where(F.col("sensors") >= 2)), city_window)
-    return materialize(shared.select("first_sensor", *MART_KEY, "y"))
+    shared = rows.join(save(groups.where(F.col("sensors") >= 2)), city_window)
+    return save(shared.select("first_sensor", *MART_KEY, "y"))

@@ -29,21 +29,18 @@ def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
 
 
 def regress(training: DataFrame, rows: DataFrame, model_folder: str) -> DataFrame:
-    """Learn ``label`` by ridge regression and add its ``prediction``, which is 0 with nothing to learn from."""
-    model = _saved_model(LinearRegression(solver="normal", regParam=1e-3), training, model_folder)
-    return model.transform(rows) if model else rows.withColumn("prediction", F.lit(0.0))
+    """Learn ``label`` by ridge regression and add its ``prediction``."""
+    model = _saved_model(LinearRegression(solver="normal", regParam=1e-3), training, rows, model_folder)
+    return model.transform(rows) if model else rows.withColumn("prediction", F.lit(None).cast("double"))
 
 
 def classify(training: DataFrame, rows: DataFrame, model_folder: str) -> Scored:
-    """Learn ``label`` by logistic regression, add the ``probability`` of label 1 and report the ROC area.
-
-    With nothing to learn from, both labels are equally likely.
-    """
+    """Learn ``label`` by logistic regression, add the ``probability`` of label 1 and report the ROC area."""
     estimator = LogisticRegression(family="binomial", maxIter=25, regParam=1e-4, tol=1e-4, probabilityCol="chances")
-    if model := _saved_model(estimator, training, model_folder):
+    if model := _saved_model(estimator, training, rows, model_folder):
         scored = model.transform(rows).withColumn("probability", vector_to_array("chances")[1])
     else:
-        scored = rows.withColumn("probability", F.lit(0.5))
+        scored = rows.withColumn("probability", F.lit(None).cast("double"))
     labelled = scored.where(F.col("label").isNotNull())
     has_both_labels = labelled.agg(F.min("label") < F.max("label")).first()[0]
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled) if has_both_labels else None
@@ -58,11 +55,15 @@ def report(rows: DataFrame, model_folder: str, **metrics: float | None) -> Score
     return Scored(rows, metrics)
 
 
-def _saved_model(estimator: Estimator, training: DataFrame, model_folder: str) -> Model | None:
-    """Fit a model, save it into a folder that must not exist yet, and return it as reloaded from there."""
+def _saved_model(estimator: Estimator, training: DataFrame, rows: DataFrame, model_folder: str) -> Model | None:
+    """Fit a model, save it into a folder that must not exist yet, and return it as reloaded from there.
+
+    Having nothing to train on is an error, unless there are no ``rows`` to score either; then there is no model.
+    """
     if training.isEmpty():
-        log.warning("model %s: no rows to train on, so no model is fitted and the answers are neutral", model_folder)
-        return None
+        if rows.isEmpty():
+            return None
+        raise ValueError("there are rows to score but no rows to train on; choose a later cut-off")
     model = estimator.fit(training)
     model.save(model_folder)
     return type(model).load(model_folder)

@@ -125,9 +125,11 @@ def test_exceedances_of_a_daily_cycle_are_foreseen(spark, cyclic):
     assert roc_area(queries.predict_exceedance(spark, cyclic.folder, cutoff=at(30 * 192)).toArrow().to_pandas()) > 0.95
 
 
-def test_with_nothing_to_train_on_the_answers_are_neutral(spark, cyclic, caplog):
-    assert set(tuples(queries.classify_channel_faults(spark, cyclic.folder, cutoff=at(0)), "probability")) == {(0.5,)}
-    assert "no rows to train on" in caplog.text
+@pytest.mark.parametrize("model", [queries.forecast_pm25, queries.predict_exceedance, queries.classify_channel_faults])
+def test_nothing_to_train_on_is_an_error_unless_there_is_nothing_to_score(spark, cyclic, tmp_path, model):
+    with pytest.raises(ValueError, match="no rows to train on"):
+        model(spark, cyclic.folder, cutoff=at(0))
+    assert model(spark, write_snapshot(tmp_path, [])).collect() == []
 
 
 def test_a_drifting_channel_is_recognised_whichever_it_is(spark, tmp_path):
