@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # The last second of the year 9999.
 MAX_EPOCH_SECONDS = 253402300799
 
-_DECIMAL_TEXT = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\z"
+_DECIMAL_TEXT = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # How VARIANT type names begin, by JSON type. Everything else is a number.
 _JSON_TYPES = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
@@ -37,14 +37,17 @@ def epoch_time(value: Column) -> Column:
 def conform(text: Column, sql_type: str) -> Column:
     """Give a JSON value's text a column type.
 
-    Only decimal text is a number. Integers round half away from zero and are null outside their range.
+    Only decimal text is a number. Integers round half away from zero. A number outside its type's range is null.
     """
     if sql_type == "string":
         return text
-    number = F.when(text.rlike(_DECIMAL_TEXT), text)
+    number = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
     if sql_type in ("int", "bigint"):
-        number = number.try_cast("decimal(38,0)")
-    return number.try_cast(sql_type)
+        # Only a number of ordinary size is read exactly, which could take very long with a huge exponent.
+        size = F.abs(text.try_cast("double"))
+        exact = F.when(size < 0.25, 0).when(size < 1e19, text.try_cast("decimal(38,0)"))
+        return F.when(text.rlike(_DECIMAL_TEXT), exact.try_cast(sql_type))
+    return F.when(F.abs(text.try_cast("double")) < float("inf"), number)
 
 
 def json_type(value: Column) -> Column:

@@ -34,6 +34,11 @@ CONVERSIONS = [
     ("pm2.5", 1e-7, "pm2_5", 1e-7),
     ("pm2.5", 0.1 + 0.2, "pm2_5", 0.1 + 0.2),
     *(("pm2.5", value, "pm2_5", None) for value in (..., None, "", "NaN", "Infinity", "1d", "0x10", [1], {"a": 1})),
+    *(("pressure", value, "pressure", None) for value in ("1e999", "-1e999")),
+    ("pressure", "1e0003", "pressure", 1000.0),
+    ("humidity", "4e0001", "humidity", 40),
+    ("humidity", "1e-999999999", "humidity", 0),
+    ("humidity", "1e999999999", "humidity", None),
     ("pm2_5", 77.7, "pm2_5", 10.0),
     ("PM2.5", 77.7, "pm2_5", 10.0),
     ("name", ' "Крыша"\n🌫 ', "name", ' "Крыша"\n🌫 '),
