@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ REQUESTED_FIELDS = tuple(key for key in SENSOR_KEYS.values() if key != "sensor_i
 API_KEY_HEADER = "X-API-Key"
 
 _LANES = 256
+_MOST_REDIRECTS = 5
 
 
 class SensorService(Protocol):
@@ -84,17 +86,23 @@ class LiveService:
             error_kinds = {
                 requests.ConnectionError: "connect_failed",
                 requests.Timeout: "timed_out",
+                requests.TooManyRedirects: "too_many_redirects",
                 requests.RequestException: "broken_stream",
             }
 
+            def get(session: requests.Session, url: str) -> requests.Response:
+                """Redirects are followed only within the service's origin, so the key goes nowhere else."""
+                origin, options = urlsplit(url)[:2], {"timeout": timeout, "allow_redirects": False}
+                response = session.get(url, params={"fields": ",".join(REQUESTED_FIELDS)}, **options)
+                for _ in range(_MOST_REDIRECTS):
+                    if not response.is_redirect or urlsplit(response.next.url)[:2] != origin:
+                        return response
+                    response = session.get(response.next.url, **options)
+                raise requests.TooManyRedirects
+
             def answer(session: requests.Session, sensor_index: int) -> tuple:
                 try:
-                    response = session.get(
-                        template.format(sensor_index=sensor_index),
-                        params={"fields": ",".join(REQUESTED_FIELDS)},
-                        timeout=timeout,
-                        allow_redirects=False,
-                    )
+                    response = get(session, template.format(sensor_index=sensor_index))
                 except requests.RequestException as error:
                     kind = next(kind for known, kind in error_kinds.items() if isinstance(error, known))
                     return sensor_index, None, kind, None

@@ -22,6 +22,7 @@ def poll_list(spark, *sensors):
 
 def scripted_sessions(log_folder: Path):
     """Sessions that answer without a network: a sensor's index is its HTTP status or picks a transport error."""
+    redirects = {301: "/200", 302: "https://elsewhere.invalid/404", 307: "/307"}
 
     def open_session():
         class Scripted(requests.adapters.BaseAdapter):
@@ -40,6 +41,9 @@ def scripted_sessions(log_folder: Path):
                     raise errors[sensor]()
                 response = requests.Response()
                 response.status_code, response.raw = sensor, io.BytesIO('{"name": "屋上"} '.encode())
+                if sensor in redirects:
+                    response.request, response.url = request, request.url
+                    response.headers["Location"] = f"{redirects[sensor]}?{url.query}"
                 return response
 
             def close(self):
@@ -91,6 +95,13 @@ def test_a_live_poll_asks_once_per_sensor_and_goes_on_past_failures(spark, wareh
     assert [log.read_text() for log in asked.iterdir()] == [f"{API_KEY} 5.0 15 True\n"] * 9
 
 
+def test_redirects_are_followed_within_the_origin_only(spark, tmp_path):
+    sessions = scripted_sessions(tmp_path)
+    service = LiveService("https://sensors.invalid/{sensor_index}", lambda: API_KEY, at(0), open_session=sessions)
+    answers = tuples(service.ask(poll_list(spark, 301, 302, 307)), "sensor_index", "status", "error_kind")
+    assert answers == [(301, 200, None), (302, 302, None), (307, None, "too_many_redirects")]
+
+
 def test_recorded_polls_account_for_every_request_and_land_once(spark, warehouse):
     log = [
         (2, at(0), 1, 500, None, None),
