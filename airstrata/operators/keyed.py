@@ -48,9 +48,13 @@ def upsert_changes(batch: DataFrame, stored: DataFrame, key: Sequence[str], keep
     return matched.where(~(is_update & is_same)).withColumns({**kept, "is_update": is_update}).drop("_stored")
 
 
+def fits_a_broadcast(rows: int) -> bool:
+    return rows <= BROADCAST_ROW_LIMIT
+
+
 def join_side(rows: DataFrame, at_most: int) -> DataFrame:
     """Mark a join side with a known bound on its rows: for a broadcast if that is small, else for a shuffle."""
-    return rows.hint("broadcast" if at_most <= BROADCAST_ROW_LIMIT else "merge")
+    return rows.hint("broadcast" if fits_a_broadcast(at_most) else "merge")
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
@@ -59,7 +63,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how
     A dimension counted to be small is broadcast. A larger one is repeated under every salt, and each
     fact takes the salt of its ``spread_by`` column.
     """
-    if dimension.count() <= BROADCAST_ROW_LIMIT:
+    if fits_a_broadcast(dimension.count()):
         return facts.join(F.broadcast(dimension), key, how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(LOOKUP_SALTS)))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))

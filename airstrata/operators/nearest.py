@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airstrata.functions.geo import Metric, Position
-from airstrata.operators.keyed import join_side
+from airstrata.operators.keyed import fits_a_broadcast, spread_join
+from airstrata.sources.scratch import checkpoint
 
 # Each level divides a cell's side by this; a power of two keeps the cells nested exactly.
 SPLIT = 8
@@ -67,11 +68,12 @@ class NearestSearch:
         frontier = self._top_cells(dealt.withColumns({**coordinates, "_bound": F.lit(self._reach)}))
         by_point = Window.partitionBy(point_id, *self.per)
         on = ["_cell"]
-        for cells in self._grids:
-            closest = self._closest_cells(frontier.join(cells, on), by_point)
+        for cells, level in zip(self._grids, self._levels[1:]):
+            closest = self._closest_cells(_join_by_cell(frontier, cells, level.cells, on, point_id), by_point)
             frontier = closest.selectExpr(*points.columns, *coordinates, *self.per, "_bound", "_child AS _cell")
             on = ["_cell", *self.per]
-        pairs = frontier.join(self._members, on).where(f"{self._length('_point{i} - _spot{i}')} <= _bound")
+        pairs = _join_by_cell(frontier, self._members, self.k * self._levels[0].spots, on, point_id)
+        pairs = pairs.where(f"{self._length('_point{i} - _spot{i}')} <= _bound")
         pairs = pairs.withColumn("distance", self.metric.distance(at, self._target_at))
         if self.within is not None:
             pairs = pairs.where(F.col("distance") <= self.within)
@@ -109,10 +111,9 @@ class NearestSearch:
             *self._per_axis("min_by(_spot{i}, xxhash64(lat, lon)) AS _witness{i}"),
         ]
         grids = []
-        for number, level in enumerate(self._levels[1:], 1):
+        for number in range(1, len(self._levels)):
             parent, child = self._cell(number - 1).alias("_cell"), self._cell(number).alias("_child")
-            cells = self._spots.groupBy(*self.per, parent, child).agg(*map(F.expr, summary))
-            grids.append(join_side(cells, level.cells))
+            grids.append(self._spots.groupBy(*self.per, parent, child).agg(*map(F.expr, summary)))
         return grids
 
     @cached_property
@@ -120,8 +121,7 @@ class NearestSearch:
         """The targets under their finest cell. Of those on one spot, only the k lowest ids can ever win."""
         on_spot = Window.partitionBy(*self.per, "lat", "lon").orderBy(self.target_id)
         contenders = self.targets.withColumn("_turn", F.row_number().over(on_spot)).where(F.col("_turn") <= self.k)
-        members = contenders.withColumns(self._spot).withColumn("_cell", self._cell(len(self._grids)))
-        return join_side(members, self.k * self._levels[0].spots)
+        return contenders.withColumns(self._spot).withColumn("_cell", self._cell(len(self._grids)))
 
     def _top_cells(self, points: DataFrame) -> DataFrame:
         """The coarsest cells within a point's reach: one for the whole world, or up to two per axis."""
@@ -159,5 +159,12 @@ class NearestSearch:
         return [sql.format(i=axis) for axis in range(len(self._spot))]
 
 
+def _join_by_cell(points: DataFrame, cells: DataFrame, at_most: int, on: list[str], point_id: str) -> DataFrame:
+    """Broadcast a side of ``at_most`` few rows. Beyond that, the points of a crowded cell are dealt out by id."""
+    if fits_a_broadcast(at_most):
+        return points.join(F.broadcast(cells), on)
+    return spread_join(checkpoint(points), cells.hint("merge"), on, [point_id])
+
+
 def _numbered(prefix: str, coordinates: Sequence[Column]) -> dict[str, Column]:
     return {f"{prefix}{axis}": value for axis, value in enumerate(coordinates)}

@@ -4,11 +4,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airstrata import schemas
 from airstrata.analytics.coverage import group_into_sites, widest_gaps
 from airstrata.analytics.maps import regional_events
 from airstrata.functions.geo import GreatCircle, PlainDegrees
+from airstrata.operators import nearest
 from airstrata.operators.components import connected_components
 from airstrata.operators.nearest import NearestSearch
 from airstrata.quality.neighbours import nearest_others
@@ -44,6 +46,26 @@ def test_the_nearest_in_plain_degrees_equals_brute_force(spark):
     assert tuples(search.join(frame(spark, POINTS, points), "sensor_index"), "sensor_index", "target") == expected
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_no_task_gets_all_points_of_a_crowded_cell(spark, monkeypatch):
+    rng, join, fullest = random.Random(5), nearest._join_by_cell, []
+    targets = [(number, rng.uniform(-90, 90), rng.uniform(-180, 180)) for number in range(200)]
+    points = [(number, *((48.0, 11.0) if number % 3 == 0 else rng.choice(targets)[1:])) for number in range(9000)]
+
+    def measured(*arguments):
+        joined = join(*arguments)
+        crowded = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("latitude") == 48.0).alias("rows"))
+        fullest.append(crowded.agg(F.max("rows") / F.sum("rows")).first()[0])
+        return joined
+
+    monkeypatch.setattr(nearest, "_join_by_cell", measured)
+    search = NearestSearch(frame(spark, TARGETS, targets), "target", PlainDegrees())
+    found = search.join(frame(spark, POINTS, points), "sensor_index")
+    distances = ((np.array(points)[:, None, 1:] - np.array(targets)[:, 1:]) ** 2).sum(axis=2)
+    assert tuples(found, "sensor_index", "target") == list(enumerate(distances.argmin(axis=1)))
+    assert max(fullest) < 0.5
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("within", [None, 30.0])
 def test_the_k_nearest_per_group_on_the_sphere_equal_brute_force(spark, within):
