@@ -4,4 +4,4 @@ Sensor answers are landed as JSON, flattened into a raw table, validated into a
 rolled up into a half-hourly mart that dashboards, reports and models read.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,33 +1,47 @@
 """Run the warehouse's jobs from a shell or a scheduler. A failed stage is logged by name and exits with 1."""
 
 import argparse
+import json
 import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata import schemas
 from airstrata.functions.clock import Interval, as_utc, now
 from airstrata.operators.detail import Gazetteer
+from airstrata.operators.responses import landed_documents
 from airstrata.plans import runs
-from airstrata.plans.landing import land_documents, land_poll
+from airstrata.plans.landing import land_answers, land_documents, polled
 from airstrata.plans.publishing import publish_dashboards
 from airstrata.plans.reports import StageFailed
+from airstrata.plans.retention import archive_raw, erase_unlisted
+from airstrata.plans.sync import Databases, sync_databases
 from airstrata.registry import snapshot_queries
 from airstrata.session import build_session
+from airstrata.sources.collection import land_in_collection
+from airstrata.sources.databases import ConnectorDatabase, Database, FolderDatabase, JdbcDatabase
+from airstrata.sources.layout import IdBuckets
+from airstrata.sources.mart import MART_PARTITIONS
 from airstrata.sources.service import LiveService
 from airstrata.sources.snapshot import Snapshot
+from airstrata.sources.table import STREAM_BATCH_BYTES
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming.layers import follow_documents
 
+_DATABASE_FORMS = "a folder, or a .json file with the settings of a JDBC or connector database"
+
 OPTIONS = {
     "warehouse": {"required": True, "help": "the warehouse's root folder"},
     "snapshot": {"required": True, "help": "a folder of <table>.parquet exports"},
     "places": {"required": True, "help": "the gazetteer, as Parquet"},
     "start": {"required": True, "type": as_utc, "help": "the first half hour, in ISO-8601"},
     "end": {"required": True, "type": as_utc, "help": "the end of the last half hour, in ISO-8601"},
+    "before": {"required": True, "type": as_utc, "help": "the time before which rows count as old, in ISO-8601"},
+    "despite-streams": {"action": "store_true", "help": "rewrite the landing although streams will read it anew"},
     "poll-list": {"required": True, "help": "the sensors to ask for, as Parquet"},
     "url": {"required": True, "help": "the address of one sensor, with {sensor_index} in it"},
     "key-variable": {"required": True, "help": "the executors' environment variable that holds the API key"},
@@ -36,7 +50,13 @@ OPTIONS = {
     "table": {"default": "mart", "help": "a table such as mart, raw, records or sensors"},
     "partition": {"action": "append", "help": "a partition, such as the mart's 202607; all if left out"},
     "prefix": {"default": "", "help": "put before each layer's name to give its database"},
-    "daily-mart": {"action": "store_true", "help": "partition the mart by day, not by month"},
+    "mart-by": {"choices": list(MART_PARTITIONS), "help": "partition the mart by this unit, rewriting it if need be"},
+    "id-buckets": {"nargs": 2, "type": int, "metavar": ("BITS", "COUNT"), "help": "the buckets of a new fact store"},
+    "batch-bytes": {"type": int, "default": STREAM_BATCH_BYTES, "help": "how much of a backlog one batch takes"},
+    "documents": {"required": True, "help": f"the document database: {_DATABASE_FORMS}"},
+    "relational": {"required": True, "help": f"the database of raw and detail tables: {_DATABASE_FORMS}"},
+    "columnar": {"required": True, "help": f"the database of the mart: {_DATABASE_FORMS}"},
+    "copy-to": {"help": f"a document database that also gets the answers: {_DATABASE_FORMS}"},
     "name": {"required": True, "choices": sorted(snapshot_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "output": {"help": "a new folder for the result as Parquet; without it the first rows are shown"},
 }
@@ -44,9 +64,9 @@ OPTIONS = {
 
 def init(spark: SparkSession, args: Namespace) -> None:
     """Create missing tables and declare them in the catalog."""
-    warehouse = Warehouse(spark, args.warehouse)
-    if args.daily_mart:
-        warehouse.partition_mart_by_day()
+    warehouse = Warehouse(spark, args.warehouse, args.id_buckets and IdBuckets(*args.id_buckets))
+    if args.mart_by:
+        warehouse.mart.partition_by(args.mart_by)
     print(*warehouse.register_tables(args.prefix), sep="\n")
 
 
@@ -61,7 +81,10 @@ def poll(spark: SparkSession, args: Namespace) -> None:
     """Ask the sensor service for every listed sensor and land the answers."""
     variable = args.key_variable
     service = LiveService(args.url, lambda: os.environ[variable], now(), concurrency=args.concurrency)
-    land_poll(Warehouse(spark, args.warehouse), _read(spark, args.poll_list, schemas.POLL_LIST), service)
+    with polled(_read(spark, args.poll_list, schemas.POLL_LIST), service) as answers:
+        land_answers(Warehouse(spark, args.warehouse), answers)
+        if args.copy_to:
+            land_in_collection(_database(spark, args.copy_to), landed_documents(answers))
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -79,7 +102,14 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Carry every document landed since the last time to the mart, however late it is."""
     warehouse = Warehouse(spark, args.warehouse)
-    follow_documents(warehouse, warehouse.landing.stream(), _gazetteer(spark, args), args.every).awaitTermination()
+    documents = warehouse.landing.stream(args.batch_bytes)
+    follow_documents(warehouse, documents, _gazetteer(spark, args), args.every).awaitTermination()
+
+
+def sync(spark: SparkSession, args: Namespace) -> None:
+    """Carry some half hours from a document database through a relational one to a columnar one."""
+    databases = Databases(*(_database(spark, getattr(args, role)) for role in Databases._fields))
+    sync_databases(databases, _gazetteer(spark, args), Interval.between(args.start, args.end), now())
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -87,6 +117,17 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     Warehouse(spark, args.warehouse).tables()[args.table].compact(args.partition)
 
 
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Move old raw rows that the detail store is done with to the archive table."""
+    archive_raw(Warehouse(spark, args.warehouse), args.before)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase every sensor that is not on the poll list from landing, raw tables, detail store and mart."""
+    poll_list = _read(spark, args.poll_list, schemas.POLL_LIST)
+    erase_unlisted(Warehouse(spark, args.warehouse), poll_list, args.despite_streams)
+
+
 def dashboards(spark: SparkSession, args: Namespace) -> None:
     """Publish the dashboards' data sets from the mart."""
     publish_dashboards(Warehouse(spark, args.warehouse)).show(truncate=False)
@@ -102,13 +143,16 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 COMMANDS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
-    init: ("warehouse", "prefix", "daily-mart"),
+    init: ("warehouse", "prefix", "mart-by", "id-buckets"),
     adopt: ("warehouse", "snapshot"),
-    poll: ("warehouse", "poll-list", "url", "key-variable", "concurrency"),
+    poll: ("warehouse", "poll-list", "url", "key-variable", "concurrency", "copy-to"),
     run: ("warehouse", "places", "start", "end"),
     backfill: ("warehouse", "places", "start", "end"),
-    follow: ("warehouse", "places", "every"),
+    follow: ("warehouse", "places", "every", "batch-bytes"),
+    sync: ("documents", "relational", "columnar", "places", "start", "end"),
     compact: ("warehouse", "table", "partition"),
+    archive: ("warehouse", "before"),
+    erase: ("warehouse", "poll-list", "despite-streams"),
     dashboards: ("warehouse",),
     query: ("name", "snapshot", "output"),
 }
@@ -137,5 +181,12 @@ def _read(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
     return spark.read.schema(schemas.ddl(schema)).parquet(path)
 
 
+def _database(spark: SparkSession, where: str) -> Database:
+    if not where.endswith(".json"):
+        return FolderDatabase(spark, where)
+    settings = json.loads(Path(where).read_text(encoding="utf-8"))
+    return (JdbcDatabase if "url" in settings else ConnectorDatabase)(spark, **settings)
+
+
 def _gazetteer(spark: SparkSession, args: Namespace) -> Gazetteer:
     return Gazetteer(_read(spark, args.places, schemas.PLACES))

@@ -10,6 +10,7 @@ from airstrata.functions.clock import Moment, instant, period_number
 from airstrata.functions.geo import PlainDegrees
 from airstrata.operators.keyed import first_per_key, lookup
 from airstrata.operators.nearest import NearestSearch
+from airstrata.operators.ranges import near_ids
 
 
 class DetailStore(NamedTuple):
@@ -27,9 +28,9 @@ class DetailStore(NamedTuple):
         return self.records.join(weather, "record_id", how).join(particles, "record_id", how)
 
     def narrowed_to(self, condition: Column) -> "DetailStore":
-        """The records that meet a condition. Their range of ids is pushed into the other two fact tables' scans."""
+        """The records that meet a condition. Their ranges of ids are pushed into the other two fact tables' scans."""
         records = self.records.where(condition)
-        in_range = F.col("record_id").between(*records.agg(F.min("record_id"), F.max("record_id")).first())
+        in_range = near_ids(records, "record_id")
         return self._replace(
             records=records, weather=self.weather.where(in_range), particles=self.particles.where(in_range)
         )
@@ -51,6 +52,11 @@ def with_load_time(rows: DataFrame, run_time: Moment) -> DataFrame:
     return rows.withColumn("load_ts", instant(run_time))
 
 
+def unseen(readings: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The readings of sensors that a dimension does not hold yet."""
+    return lookup(readings, dimension.select("sensor_index"), "sensor_index", spread_by="record_id", how="left_anti")
+
+
 def first_attributes(valid: DataFrame) -> DataFrame:
     """Each sensor's attributes as first seen: from the lowest ``record_id`` of its earliest half hour."""
     first = first_per_key(

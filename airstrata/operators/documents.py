@@ -44,6 +44,12 @@ def with_event_time(rows: DataFrame, text_column: str) -> DataFrame:
     )
 
 
+def with_sensor_index(documents: DataFrame, name: str) -> DataFrame:
+    """Add the sensor that each ``payload`` names, however sound the rest of it is."""
+    parsed = with_json(documents, "payload", name, "struct<sensor struct<sensor_index string>>")
+    return parsed.withColumn(name, conform(F.col(name)["sensor"]["sensor_index"], "bigint"))
+
+
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add the 19 flat fields and ``reason``, which is null for a well-formed document. No payload can fail it."""
     parsed = with_json(documents.select(*schemas.DOCUMENTS), "payload", "_document", _DOCUMENT_SHAPE)

@@ -46,11 +46,8 @@ def landed_documents(classified: DataFrame) -> DataFrame:
     )
 
 
-def poll_outcomes(landed: DataFrame, failed: DataFrame) -> DataFrame:
+def poll_outcomes(requests: DataFrame) -> DataFrame:
     """Per poll: requests landed and failed, the commonest failure, and an alert if most requests failed."""
-    requests = landed.select(F.col("fetched_at").alias("polled_at")).unionByName(
-        failed.select("polled_at", "failure_class"), allowMissingColumns=True
-    )
     is_failure, count = F.col("failure_class").isNotNull(), F.col("count")
     polls = (
         requests.groupBy("polled_at", "failure_class")

@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from airstrata.functions.clock import Moment
-from airstrata.operators.detail import Gazetteer, first_attributes, first_positions, with_load_time
+from airstrata.operators.detail import Gazetteer, first_attributes, first_positions, unseen, with_load_time
 from airstrata.operators.validation import rejected_readings, valid_readings
+from airstrata.plans.raw_layer import reserve_ids
 from airstrata.plans.reports import stage
 from airstrata.session import cached, concurrently
-from airstrata.sources.layout import Extent, by_id
+from airstrata.sources.layout import Extent
 from airstrata.sources.table import Table
 from airstrata.sources.warehouse import Warehouse
 
@@ -37,13 +38,13 @@ def load_facts(warehouse: Warehouse, raw: DataFrame, run_time: Moment) -> int:
 
 def add_sensors(sensors: Table, valid: DataFrame, run_time: Moment) -> int:
     """Add the sensors seen for the first time. A stored sensor is never touched."""
-    with cached(sensors.missing(first_attributes(valid))) as new:
+    with cached(first_attributes(unseen(valid, sensors.read()))) as new:
         return sensors.append(with_load_time(new, run_time)) if new.count() else 0
 
 
 def add_locations(locations: Table, valid: DataFrame, gazetteer: Gazetteer, run_time: Moment) -> int:
     """Geocode and add the sensors without a stored location. A sensor that has moved keeps its row."""
-    with cached(locations.missing(first_positions(valid))) as new:
+    with cached(first_positions(unseen(valid, locations.read()))) as new:
         return locations.append(with_load_time(gazetteer.locate(new), run_time)) if new.count() else 0
 
 
@@ -53,10 +54,11 @@ def upsert_values(table: Table, valid: DataFrame, run_time: Moment, ids: Extent
 
 
 def _load(warehouse: Warehouse, raw: DataFrame, run_time: Moment, *dimension_loads: DimensionLoad) -> int:
-    with cached(valid_readings(raw)) as valid:
+    with cached(raw.drop("doc_id", "api_version", "data_time_stamp")) as raw:
+        reserve_ids(warehouse, raw, run_time)
         count, _ = concurrently(
             warehouse.spark,
-            lambda: _merge(warehouse, valid, run_time, dimension_loads),
+            lambda: _merge(warehouse, valid_readings(raw), run_time, dimension_loads),
             lambda: warehouse.rejects.insert_missing(rejected_readings(raw)),
         )
     return count
@@ -68,7 +70,7 @@ def _merge(warehouse: Warehouse, valid: DataFrame, run_time: Moment, dimension_l
     Until a reading has its record, the mart's inner joins do not see it. As every write can be repeated,
     a load that stopped anywhere is completed by running it again.
     """
-    ids = by_id("record_id").extent(valid)
+    ids = warehouse.by_record_id.extent(valid)
     if ids.batch_rows:
         concurrently(
             warehouse.spark,

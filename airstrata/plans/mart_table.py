@@ -7,25 +7,31 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import Moment, instant, month_key, period_start
 from airstrata.operators.detail import DetailStore
-from airstrata.operators.mart import mart_rows, windows_spanned
+from airstrata.operators.keyed import spread_join
+from airstrata.operators.mart import scored_windows
+from airstrata.operators.ranges import any_of, occupied_intervals
 from airstrata.plans.reports import stage
 from airstrata.schemas import MART_KEY
+from airstrata.sources.mart import Mart
 from airstrata.sources.scratch import materialize
-from airstrata.sources.table import Table
 
 
 @stage("mart")
-def load_mart(mart: Table, store: DetailStore) -> int:
+def load_mart(mart: Mart, store: DetailStore) -> int:
     """Write the half hours of the store's records in place of any that are stored. Reports the rows written."""
-    return mart.replace(mart_rows(store), on=["window_start"])
+    return mart.put(scored_windows(store), on=["window_start"])
 
 
 @stage("mart")
-def refresh_windows(mart: Table, store: DetailStore, touched: DataFrame) -> int:
+def refresh_windows(mart: Mart, store: DetailStore, touched: DataFrame) -> int:
     """Recompute the ``touched`` pairs of sensor and half hour from all their records. Other rows stay."""
-    windowed = store.records.withColumn("window_start", period_start("time_stamp"))
-    records = windowed.join(touched, list(MART_KEY), "left_semi").drop("window_start")
-    return mart.replace(mart_rows(store._replace(records=records)))
+    return mart.put(scored_windows(store._replace(records=records_in(store.records, touched))))
+
+
+def records_in(records: DataFrame, touched: DataFrame) -> DataFrame:
+    """The records of some pairs of sensor and half hour. A runaway sensor's are spread over the tasks."""
+    windowed = records.withColumn("window_start", period_start("time_stamp"))
+    return spread_join(windowed, touched.select(*MART_KEY), MART_KEY, ["record_id"], "left_semi").drop("window_start")
 
 
 def touched_windows(readings: DataFrame) -> DataFrame:
@@ -38,7 +44,7 @@ def loaded_before(store: DetailStore, moment: Moment) -> DetailStore:
     return store._replace(records=store.records.where(F.col("load_ts") < instant(moment)))
 
 
-def refresh_since(mart: Table, store: DetailStore, last_refresh: Moment) -> DataFrame:
+def refresh_since(mart: Mart, store: DetailStore, last_refresh: Moment) -> DataFrame:
     """Bring the mart up to date with the records loaded since its last refresh, however old they are.
 
     Returns the touched keys, with ``refresh_action`` 'replaced' if the mart had the row and else 'added'.
@@ -47,14 +53,15 @@ def refresh_since(mart: Table, store: DetailStore, last_refresh: Moment) -> Data
     touched = materialize(touched_windows(new.readings()))
     stored = mart.matching(touched).select(*MART_KEY, F.lit("replaced").alias("refresh_action"))
     actions = materialize(touched.join(stored, list(MART_KEY), "left").fillna({"refresh_action": "added"}))
-    span = windows_spanned(touched, "window_start")
-    refresh_windows(mart, store.narrowed_to(span.contains(F.col("time_stamp"))), touched)
+    in_touched = any_of([span.contains(F.col("time_stamp")) for span in occupied_intervals(touched, "window_start")])
+    refresh_windows(mart, store.narrowed_to(in_touched), touched)
     return actions
 
 
-def compact_mart(mart: Table, months: Sequence[int] | None = None) -> DataFrame:
+def compact_mart(mart: Mart, months: Sequence[int] | None = None) -> DataFrame:
     """Rewrite the given months, or all, into their stored order. Returns the rewritten mart's manifest."""
     mart.compact(months)
+    mart.sums.compact(months)
     return month_manifest(mart.read())
 
 

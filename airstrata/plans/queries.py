@@ -11,18 +11,20 @@ from airstrata import schemas
 from airstrata.functions.clock import Interval, Moment
 from airstrata.operators.detail import Gazetteer, denormalise, first_positions
 from airstrata.operators.documents import documents_between, flatten, malformed, parse_documents
+from airstrata.operators.keyed import union_all
 from airstrata.operators.mart import score_readings, windows_spanned
 from airstrata.operators.responses import classify_responses, failures
 from airstrata.operators.validation import rejected_readings
 from airstrata.plans.detail_store import add_locations, add_sensors, load_detail, upsert_values
-from airstrata.plans.landing import land_poll
+from airstrata.plans.landing import land_documents, land_poll
 from airstrata.plans.mart_table import load_mart, loaded_before, refresh_since
 from airstrata.plans.publishing import publish_dashboards
 from airstrata.plans.raw_layer import load_raw
+from airstrata.plans.retention import archive_raw, erase_unlisted, rows_per_owner
 from airstrata.plans.runs import backfill, run_interval, run_poll
 from airstrata.session import cached, spread
 from airstrata.sources.json_lines import read_readings, write_readings
-from airstrata.sources.scratch import new_folder
+from airstrata.sources.scratch import materialize, new_folder
 from airstrata.sources.service import RecordedService
 from airstrata.sources.snapshot import DEFAULT_RUN_TIME, Snapshot
 from airstrata.sources.warehouse import Warehouse
@@ -205,3 +207,30 @@ def backfill_windows(spark: SparkSession, folder: str, run_time: Moment = DEFAUL
     warehouse = Warehouse.sandbox(spark, **snapshot.detail())
     backfill(warehouse, snapshot.raw(), Gazetteer(snapshot.places()), windows_spanned(snapshot.raw()), run_time)
     return warehouse.mart.read()
+
+
+def archive_raw_readings(spark: SparkSession, folder: str, cutoff: Moment = "2026-07-01T06:00Z") -> DataFrame:
+    """Archive the old raw rows that the detail store is done with, twice over; returns every row with its tier."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = Warehouse.sandbox(spark, raw=snapshot.raw(), **snapshot.detail("records", "weather", "particles"))
+    for _ in range(2):
+        archive_raw(warehouse, cutoff)
+    tiers = {"live": warehouse.raw, "archive": warehouse.raw_archive}
+    rows = union_all([table.read().withColumn("tier", F.lit(tier)) for tier, table in tiers.items()])
+    return rows.select(*schemas.RAW_READINGS, "tier")
+
+
+def erase_delisted_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the sensors that are off the poll list from all layers; returns each owner's rows before and after."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = Warehouse.sandbox(spark, raw=snapshot.raw(), **snapshot.detail())
+    land_documents(warehouse, snapshot.documents())
+    load_mart(warehouse.mart, warehouse.store())
+    exported_as = {name: f"dds_{name}" for name in snapshot.detail()}
+    exported_as |= {"landing": "sensor_docs", "raw": "raw_readings"}
+    before = materialize(rows_per_owner(warehouse, [*exported_as, "mart"])).withColumnRenamed("rows", "before")
+    erase_unlisted(warehouse, snapshot.table("poll_list"))
+    counts = union_all([before, rows_per_owner(warehouse, [*exported_as, "mart"])]).replace(exported_as)
+    return counts.groupBy("table_name", F.col("owner").alias("sensor_index")).agg(
+        F.sum("before").alias("rows_before"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_after")
+    )

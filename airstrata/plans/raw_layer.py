@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import Moment
 from airstrata.operators.detail import with_load_time
 from airstrata.operators.documents import malformed, well_formed
-from airstrata.operators.keyed import union_all
+from airstrata.operators.keyed import absent_from, union_all
 from airstrata.operators.ordered import number_rows
 from airstrata.plans.reports import stage
 from airstrata.session import concurrently
@@ -38,20 +38,42 @@ def last_record_id(warehouse: Warehouse) -> int:
     if warehouse.raw_loads.folder.has_data():
         ids = warehouse.raw_loads.read().select(F.col("last_record_id").alias("record_id"))
     else:
-        tables = (warehouse.raw, warehouse.records, warehouse.weather, warehouse.particles)
+        tables = [table for table in warehouse.tables().values() if "record_id" in table.layout.schema]
         ids = union_all([table.read().select("record_id") for table in tables])
     return ids.agg(F.greatest(F.max("record_id"), F.lit(0))).first()[0]
 
 
+def reserve_ids(warehouse: Warehouse, readings: DataFrame, run_time: Moment) -> None:
+    """Keep later loads from giving out ids that ``readings`` bring along from elsewhere."""
+    if warehouse.raw_loads.folder.has_data():
+        highest, last_id = concurrently(
+            warehouse.spark, lambda: readings.agg(F.max("record_id")).first()[0], lambda: last_record_id(warehouse)
+        )
+        if (highest or 0) > last_id:
+            _log_ids(warehouse, last_id + 1, highest, run_time)
+
+
+def _log_ids(warehouse: Warehouse, first: int, last: int, run_time: Moment) -> None:
+    """Ids are logged before they are used, so a stop in between leaves a gap and never a clash."""
+    ids = {"first_record_id": F.lit(first), "last_record_id": F.lit(last)}
+    warehouse.raw_loads.append(with_load_time(warehouse.spark.range(1, numPartitions=1).withColumns(ids), run_time))
+
+
+def _not_loaded(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    new, archive = warehouse.raw.missing(rows), warehouse.raw_archive
+    if not archive.folder.has_data():
+        return new
+    return absent_from(new, archive.read(archive.layout.partitions[0].extent(rows)), ["doc_id"])
+
+
 def _append_new(warehouse: Warehouse, rows: DataFrame, run_time: Moment) -> int:
     warehouse.raw.create()
-    new, last_id = concurrently(warehouse.spark, lambda: warehouse.raw.missing(rows), lambda: last_record_id(warehouse))
+    new, last_id = concurrently(
+        warehouse.spark, lambda: _not_loaded(warehouse, rows), lambda: last_record_id(warehouse)
+    )
     with scratch_tables(warehouse.spark) as save:
         numbered = number_rows(new, ["time_stamp", "doc_id"], "record_id", last_id + 1, save)
         if numbered.count:
-            ids = {"first_record_id": F.lit(last_id + 1), "last_record_id": F.lit(last_id + numbered.count)}
-            load = warehouse.spark.range(1, numPartitions=1).withColumns(ids)
-            # The ids are logged before they are used, so a stop in between leaves a gap and never a clash.
-            warehouse.raw_loads.append(with_load_time(load, run_time))
+            _log_ids(warehouse, last_id + 1, last_id + numbered.count, run_time)
             warehouse.raw.append(with_load_time(numbered.rows, run_time))
     return numbered.count

@@ -30,7 +30,7 @@ def run_interval(
 
     Every stage selects by ``time_stamp``. Rows of other half hours are left alone.
     """
-    _require_whole_windows(interval)
+    require_whole_windows(interval)
     warehouse.create_tables()
     parsed = parse_documents(documents)
     with cached(parsed if interval is None else parsed.where(interval.contains(filing_time()))) as parsed:
@@ -45,7 +45,7 @@ def backfill(
 
     One job covers the range, and ends with the same tables as one run per half hour, oldest first.
     """
-    _require_whole_windows(interval)
+    require_whole_windows(interval)
     warehouse.create_tables()
     if interval is not None:
         raw = raw.where(interval.contains(F.col("time_stamp")))
@@ -86,6 +86,6 @@ def run_poll(
         return [landing_report, *run_documents(warehouse, documents, gazetteer, run_time)]
 
 
-def _require_whole_windows(interval: Interval | None) -> None:
+def require_whole_windows(interval: Interval | None) -> None:
     if interval is not None and not interval.is_whole_windows:
         raise ValueError("a run must start and end on a UTC half hour, or it would write partial windows")

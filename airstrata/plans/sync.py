@@ -1,26 +1,40 @@
-"""Run the warehouse between external databases: documents in, raw, detail and mart tables out."""
+"""Run the stages between external databases, which hold all state.
+
+The landing is in a document database, raw and detail tables are in a relational one, and the mart is in a columnar
+one. Each stage reads what the one before it stored, and every write can be repeated.
+"""
 
 from dataclasses import replace
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstrata import schemas
 from airstrata.functions.clock import Interval, Moment
-from airstrata.operators.detail import Gazetteer
-from airstrata.operators.keyed import union_all
-from airstrata.plans.reports import failing_as
-from airstrata.plans.runs import run_interval
-from airstrata.session import concurrently
+from airstrata.operators.detail import DetailStore, Gazetteer, first_attributes, first_positions, unseen, with_load_time
+from airstrata.operators.documents import filing_time, malformed, parse_documents, well_formed
+from airstrata.operators.keyed import absent_from, union_all
+from airstrata.operators.mart import mart_rows
+from airstrata.operators.ordered import number_rows
+from airstrata.operators.ranges import any_of
+from airstrata.operators.validation import rejected_readings, valid_readings
+from airstrata.plans.reports import LoadReport, stage
+from airstrata.plans.runs import require_whole_windows
+from airstrata.session import spread
 from airstrata.sources import warehouse as layouts
 from airstrata.sources.collection import read_collection
-from airstrata.sources.databases import Database, table_name
-from airstrata.sources.layout import Layout
-from airstrata.sources.warehouse import Warehouse
+from airstrata.sources.databases import Database
+from airstrata.sources.layout import by_id
+from airstrata.sources.mart import MART
+from airstrata.sources.scratch import save_measured, scratch_tables
+
+# Rows from an older system have no doc_id, so outside the warehouse the record id is the key.
+RAW = replace(layouts.RAW, key=("record_id",), partitions=(by_id("record_id"),))
+DETAIL = DetailStore(layouts.SENSORS, layouts.LOCATIONS, layouts.RECORDS, layouts.WEATHER, layouts.PARTICLES)
 
-# Rows imported from an older system have no doc_id, so outside the warehouse the record id is the key.
-_RAW_BY_RECORD = replace(layouts.RAW, key=("record_id",))
+# Means that agree this closely differ only by the order in which they were summed.
+_SAME_MEAN = 1e-12
 
 
 class Databases(NamedTuple):
@@ -30,33 +44,73 @@ class Databases(NamedTuple):
 
 
 def sync_databases(
-    warehouse: Warehouse, databases: Databases, gazetteer: Gazetteer, interval: Interval | None, run_time: Moment
-) -> DataFrame:
-    """Load an interval, or all time, from the document database and hand the resulting rows on.
+    databases: Databases, gazetteer: Gazetteer, interval: Interval | None, run_time: Moment
+) -> list[LoadReport]:
+    """Carry some whole half hours, or all time, from the documents to the mart. A second sync changes nothing."""
+    require_whole_windows(interval)
+    return [
+        _load_raw(databases, interval, run_time),
+        _load_detail(databases.relational, gazetteer, interval, run_time),
+        _publish_mart(databases, interval),
+    ]
+
+
+@stage("raw")
+def _load_raw(databases: Databases, interval: Interval | None, run_time: Moment) -> int:
+    """New ids lie above those of every stored table, since old raw rows may have been purged."""
+    store, parsed = databases.relational, parse_documents(spread(read_collection(databases.documents, interval)))
+    with scratch_tables(store.spark) as save:
+        parsed = save(parsed if interval is None else parsed.where(interval.contains(filing_time())))
+        store.insert_missing(layouts.QUARANTINE, malformed(parsed))
+        with_ids = (RAW, DETAIL.records, DETAIL.weather, DETAIL.particles, layouts.REJECTS)
+        ids = union_all([store.read(layout).select("record_id") for layout in with_ids])
+        last_id = ids.agg(F.greatest(F.max("record_id"), F.lit(0))).first()[0]
+        new = absent_from(well_formed(parsed), _within(store.read(RAW), interval), ["doc_id"])
+        numbered = number_rows(new.dropDuplicates(["doc_id"]), ["time_stamp", "doc_id"], "record_id", last_id + 1, save)
+        store.insert_missing(RAW, with_load_time(numbered.rows, run_time))
+    return numbered.count
+
 
-    The work is done in the warehouse, so the databases only receive finished rows, and the records last.
-    Returns the number of rows that each external table holds afterwards.
+@stage("detail")
+def _load_detail(store: Database, gazetteer: Gazetteer, interval: Interval | None, run_time: Moment) -> int:
+    """Parents go in before the rows that refer to them, so the database may enforce foreign keys.
+
+    The mart joins all five tables, so a reading that a failed load left half stored stays out of it.
     """
-    run_interval(warehouse, read_collection(databases.documents, interval), gazetteer, interval, run_time)
-    store = warehouse.store(interval)
-    supporting = [
-        ("relational", _RAW_BY_RECORD, warehouse.raw.scan(interval)),
-        ("relational", layouts.SENSORS, store.sensors),
-        ("relational", layouts.LOCATIONS, store.locations),
-        ("relational", layouts.WEATHER, store.weather),
-        ("relational", layouts.PARTICLES, store.particles),
+    with scratch_tables(store.spark) as save:
+        raw = save(_within(store.read(RAW), interval))
+        valid = with_load_time(valid_readings(raw), run_time)
+        store.insert_missing(layouts.REJECTS, rejected_readings(raw))
+        new_sensors = first_attributes(unseen(valid, store.read(DETAIL.sensors)))
+        store.insert_missing(DETAIL.sensors, with_load_time(new_sensors, run_time))
+        positions = save(first_positions(unseen(valid, store.read(DETAIL.locations))))
+        store.insert_missing(DETAIL.locations, with_load_time(gazetteer.locate(positions), run_time))
+        store.insert_missing(DETAIL.records, valid)
+        for values in (DETAIL.weather, DETAIL.particles):
+            store.upsert(values, valid, keep=["load_ts"])
+        return valid.count()
+
+
+@stage("mart")
+def _publish_mart(databases: Databases, interval: Interval | None) -> int:
+    """Send the mart rows that are new or differ from the published ones, and report their number."""
+    store, key = DetailStore(*map(databases.relational.read, DETAIL)), list(schemas.MART_KEY)
+    if interval is not None:
+        store = store.narrowed_to(interval.contains(F.col("time_stamp")))
+    published = _within(databases.columnar.read(MART), interval, "window_start")
+    published = published.select(*key, F.struct("*").alias("old"))
+    differences = [
+        F.abs(F.col(name) - F.col("old")[name]) > _SAME_MEAN * F.greatest(F.abs(name), F.lit(1))
+        if sql_type == "double"
+        else ~F.col(name).eqNullSafe(F.col("old")[name])
+        for name, sql_type in schemas.MART.items()
     ]
-    final = [("relational", layouts.RECORDS, store.records), ("columnar", layouts.MART, warehouse.mart.scan(interval))]
-    counts = []
-    with failing_as("sync"):
-        for exports in (supporting, final):
-            counts += concurrently(warehouse.spark, *(partial(_export, databases, *export) for export in exports))
-    return union_all(counts)
-
-
-def _export(databases: Databases, role: str, layout: Layout, rows: DataFrame) -> DataFrame:
-    database = getattr(databases, role)
-    database.merge(layout, rows)
-    return database.read(layout).agg(
-        F.lit(role).alias("database"), F.lit(table_name(layout)).alias("table_name"), F.count("*").alias("row_count")
-    )
+    changed = mart_rows(store).join(published, key, "left").where(any_of(differences)).drop("old")
+    with scratch_tables(databases.columnar.spark) as save:
+        changed, found = save_measured(changed, save, rows=F.count("*"))
+        databases.columnar.upsert(MART, changed)
+    return found["rows"]
+
+
+def _within(rows: DataFrame, interval: Interval | None, time: str = "time_stamp") -> DataFrame:
+    return rows if interval is None else rows.where(interval.contains(F.col(time)))

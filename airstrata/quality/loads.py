@@ -85,12 +85,19 @@ def distinct_readings(raw: DataFrame) -> DataFrame:
 
 def reconcile(raw: DataFrame, records: DataFrame, weather: DataFrame, particles: DataFrame) -> DataFrame:
     """Per half hour, how many raw rows stand in each way against the three fact tables."""
+    judged = with_outcome(raw, records, weather, particles)
+    windows = judged.groupBy(period_start("time_stamp").alias("window_start"), "outcome")
+    return windows.agg(F.count("*").alias("row_count"))
+
+
+def with_outcome(raw: DataFrame, records: DataFrame, weather: DataFrame, particles: DataFrame) -> DataFrame:
+    """Add each raw row's ``outcome``: how it stands against the three fact tables."""
     facts = {
         "record": (records, ("sensor_index", "time_stamp")),
         "weather": (weather, schemas.WEATHER_VALUES),
         "particles": (particles, schemas.PARTICLE_VALUES),
     }
-    matched = raw.select(*schemas.WHOLE_READINGS, is_valid().alias("is_valid"))
+    matched = raw.withColumn("is_valid", is_valid())
     for name, (table, values) in facts.items():
         matched = matched.join(table.select("record_id", F.struct(*values).alias(name)), "record_id", "left")
     stored = sum(F.col(name).isNotNull().cast("int") for name in facts)
@@ -103,9 +110,7 @@ def reconcile(raw: DataFrame, records: DataFrame, weather: DataFrame, particles:
         .when(equal < len(facts), "differs")
         .otherwise("matches")
     )
-    return matched.groupBy(period_start("time_stamp").alias("window_start"), outcome.alias("outcome")).agg(
-        F.count("*").alias("row_count")
-    )
+    return matched.select(*raw.columns, outcome.alias("outcome"))
 
 
 def key_problems(store: DetailStore) -> DataFrame:

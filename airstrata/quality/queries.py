@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airstrata import schemas
 from airstrata.operators.detail import Gazetteer
-from airstrata.quality import feed, loads, neighbours, sensors, spikes
+from airstrata.quality import feed, loads, neighbours, screening, sensors, spikes
 from airstrata.sources.snapshot import Snapshot
 from airstrata.sources.warehouse import Warehouse
 
@@ -106,3 +106,10 @@ def neighbour_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Each outdoor sensor's AQI against that of its three nearest outdoor neighbours."""
     snapshot = Snapshot(spark, folder)
     return neighbours.neighbour_gaps(snapshot.mart(), snapshot.table("dds_sensors"))
+
+
+def publish_screened_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the raw feed without invalid, replayed, stuck and spiking readings; returns each sensor's days."""
+    warehouse = Warehouse.sandbox(spark)
+    screening.publish_screened(warehouse, Snapshot(spark, folder).raw())
+    return warehouse.table(screening.DAILY).read()

@@ -17,9 +17,10 @@ from airstrata.functions.clock import (
 from airstrata.functions.geo import Position, great_circle_km
 from airstrata.operators.detail import Gazetteer
 from airstrata.operators.keyed import last_per_key
-from airstrata.operators.ordered import find_runs
+from airstrata.operators.ordered import Measure, find_runs
 from airstrata.operators.validation import is_valid, passes
 from airstrata.sources.layout import Layout
+from airstrata.sources.scratch import Save, materialize
 
 TRACKED_ATTRIBUTES = {"name": "string", "location_type": "int", **schemas.POSITION}
 
@@ -50,10 +51,22 @@ def attribute_versions(valid: DataFrame) -> DataFrame:
     )
 
 
+def stuck_stretches(
+    valid: DataFrame, min_readings: int = 6, min_seconds: int = HOUR, save: Save = materialize
+) -> DataFrame:
+    """Runs in which both channels of a sensor repeat exactly the same values. Silences do not break one.
+
+    ``first`` and ``last`` hold the time and id of the readings at a run's ends.
+    """
+    place = F.struct("time_stamp", "record_id")
+    ends = {"first": Measure(F.min, place), "last": Measure(F.max, place)}
+    runs = find_runs(valid, F.struct("pm2_5_a", "pm2_5_b"), ends, min_readings, save)
+    return runs.where(seconds_between("first_time", "last_time") >= min_seconds)
+
+
 def stuck_runs(valid: DataFrame, min_readings: int = 6, min_seconds: int = HOUR) -> DataFrame:
-    """Stretches in which both channels of a sensor repeat exactly the same values. Silences do not break one."""
-    runs = find_runs(valid, F.struct("pm2_5_a", "pm2_5_b"), min_rows=min_readings)
-    return runs.where(seconds_between("first_time", "last_time") >= min_seconds).select(
+    """The ``stuck_stretches`` as a report."""
+    return stuck_stretches(valid, min_readings, min_seconds).select(
         "sensor_index",
         F.col("first_time").alias("run_start"),
         F.col("last_time").alias("run_end"),

@@ -4,26 +4,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import Interval
-from airstrata.operators.documents import SENSOR_SHAPE
+from airstrata.operators.documents import SENSOR_SHAPE, with_event_time
 from airstrata.sources.databases import Database
 from airstrata.sources.layout import Layout
 
 _ANSWER = {"api_version": "string", "time_stamp": "bigint", "data_time_stamp": "bigint", "sensor": SENSOR_SHAPE}
 
-COLLECTION = Layout("landing/documents", {"_id": "string", **_ANSWER}, key=("_id",))
+# Connectors put a document's own text into _corrupt_record when one of its values does not fit the schema.
+COLLECTION = Layout(
+    "landing/documents",
+    {"_id": "string", **_ANSWER, "_text": "string", "_fetched_micros": "bigint", "_corrupt_record": "string"},
+    key=("_id",),
+)
+
+
+def land_in_collection(database: Database, documents: DataFrame) -> None:
+    """Store landed documents once each, with their text as received and their own time to select them by."""
+    timed = with_event_time(documents, "payload")
+    stored = {
+        "_id": F.col("doc_id"),
+        "time_stamp": F.unix_seconds("time_stamp"),
+        "_text": F.col("payload"),
+        "_fetched_micros": F.unix_micros("fetched_at"),
+    }
+    fields = (stored.get(name, F.lit(None)).alias(name) for name in COLLECTION.schema)
+    database.insert_missing(COLLECTION, COLLECTION.conform(timed.select(*fields)))
 
 
 def read_collection(database: Database, interval: Interval | None = None) -> DataFrame:
-    """The collection as landed documents. The time range is pushed down to the database.
+    """The collection as landed documents: those of the interval, which is pushed down, and those without a time.
 
-    ``_id`` is an object id, whose first eight hex digits are the second at which it was stored. The sensor's
-    values are read as text and typed by flattening, so one odd value does not cost its document.
+    Other tools store an answer's fields instead of its text, under an object id whose first eight hex digits are
+    the second of storing. The sensor's values are read as text, so one odd value does not cost its document.
     """
-    answers = database.read(COLLECTION)
+    answers, time = database.read(COLLECTION), F.col("time_stamp")
     if interval is not None:
-        answers = answers.where((F.col("time_stamp") >= interval.start) & (F.col("time_stamp") < interval.end))
+        answers = answers.where(time.isNull() | ((time >= interval.start) & (time < interval.end)))
+    is_ours = F.col("_text").isNotNull() | F.col("_fetched_micros").isNotNull()
+    from_fields = F.coalesce("_corrupt_record", F.to_json(F.struct(*_ANSWER)))
+    stored_at = F.timestamp_seconds(F.conv(F.substring("_id", 1, 8), 16, 10).cast("bigint"))
     return answers.select(
         F.col("_id").alias("doc_id"),
-        F.to_json(F.struct(*_ANSWER)).alias("payload"),
-        F.timestamp_seconds(F.conv(F.substring("_id", 1, 8), 16, 10).cast("bigint")).alias("fetched_at"),
+        F.when(is_ours, F.col("_text")).otherwise(from_fields).alias("payload"),
+        F.when(is_ours, F.timestamp_micros("_fetched_micros")).otherwise(stored_at).alias("fetched_at"),
     )

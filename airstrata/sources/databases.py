@@ -1,16 +1,22 @@
-"""Databases outside the warehouse: relational ones over JDBC, and others through their Spark connectors."""
+"""Databases outside the warehouse: over JDBC, through a Spark connector, or as Parquet tables in a folder."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Protocol
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airstrata.operators.keyed import absent_from, upsert_changes
 from airstrata.schemas import ddl
+from airstrata.sources.folders import Folder
 from airstrata.sources.layout import Layout
+from airstrata.sources.scratch import save_measured, scratch_tables
+from airstrata.sources.table import Table
 
 # Standard SQL column types by Spark type.
 SQL_TYPES = {
@@ -23,24 +29,48 @@ SQL_TYPES = {
 
 
 class Database(Protocol):
+    """Writes take one row per key, create a missing table, delete no row and can be repeated without effect."""
+
+    spark: SparkSession
+
     def read(self, layout: Layout) -> DataFrame:
-        """All rows of the layout's table."""
+        """All rows of the layout's table. A missing table has none."""
+
+    def insert_missing(self, layout: Layout, rows: DataFrame) -> None:
+        """Add the rows whose key is not stored."""
 
-    def merge(self, layout: Layout, rows: DataFrame) -> None:
-        """Make the table hold ``rows`` under their keys, creating it if missing. Other keys stay."""
+    def upsert(self, layout: Layout, rows: DataFrame, keep: Sequence[str] = ()) -> None:
+        """Add new keys and update stored ones in place, but for their ``keep`` columns."""
 
 
 def table_name(layout: Layout) -> str:
     return layout.name.replace("/", "_")
 
 
+class FolderDatabase:
+    """Parquet tables under one folder, partitioned and ordered as their layouts say."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = Folder(spark, root)
+
+    def read(self, layout: Layout) -> DataFrame:
+        return Table(self.root, layout).read()
+
+    def insert_missing(self, layout: Layout, rows: DataFrame) -> None:
+        Table(self.root, layout).insert_missing(rows)
+
+    def upsert(self, layout: Layout, rows: DataFrame, keep: Sequence[str] = ()) -> None:
+        Table(self.root, layout).upsert(rows, keep)
+
+
 @dataclass(frozen=True)
 class ConnectorDatabase:
     """A document or columnar database, reached through a Spark data source on the class path.
 
-    The table's name goes into ``table_option`` by way of ``table_template``. Rows are appended, so for a
-    repeated sync the store has to keep the last row per key, as an upserting connector or a replacing
-    table engine does.
+    The table's name goes into ``table_option`` by way of ``table_template``. Only new and changed rows are sent,
+    in the layout's order, and with its partitions if the connector ``takes_partitions``. A connector can only
+    append, so a change is refused unless the store ``keeps_last_row`` of each key, as a replacing engine does.
     """
 
     spark: SparkSession
@@ -48,12 +78,34 @@ class ConnectorDatabase:
     table_option: str
     table_template: str = "{table}"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    takes_partitions: bool = False
+    keeps_last_row: bool = False
 
     def read(self, layout: Layout) -> DataFrame:
-        return self.spark.read.format(self.format).schema(ddl(layout.schema)).options(**self._options(layout)).load()
-
-    def merge(self, layout: Layout, rows: DataFrame) -> None:
-        rows.select(*layout.schema).write.format(self.format).options(**self._options(layout)).mode("append").save()
+        reader = self.spark.read.format(self.format).schema(ddl(layout.schema)).options(**self._options(layout))
+        try:
+            return reader.load().select(*layout.schema)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+            return layout.no_rows(self.spark).select(*layout.schema)
+
+    def insert_missing(self, layout: Layout, rows: DataFrame) -> None:
+        self._append(layout, absent_from(rows, self.read(layout), layout.key).withColumn("is_update", F.lit(False)))
+
+    def upsert(self, layout: Layout, rows: DataFrame, keep: Sequence[str] = ()) -> None:
+        self._append(layout, upsert_changes(layout.conform(rows), self.read(layout), layout.key, keep))
+
+    def _append(self, layout: Layout, changes: DataFrame) -> None:
+        with scratch_tables(self.spark) as save:
+            changes, found = save_measured(changes, save, rows=F.count("*"), updates=F.count_if("is_update"))
+            if found["updates"] and not self.keeps_last_row:
+                raise ValueError(f"{table_name(layout)} has rows to change, but its store would keep both versions")
+            if found["rows"]:
+                levels = list(layout.partition_schema) if self.takes_partitions else []
+                rows = layout.distribute(layout.with_partitions(changes))
+                rows = rows.sortWithinPartitions(*levels, *layout.order or layout.key).select(*layout.schema, *levels)
+                rows.write.save(format=self.format, mode="append", partitionBy=levels or None, **self._options(layout))
 
     def _options(self, layout: Layout) -> dict[str, str]:
         return {**self.options, self.table_option: self.table_template.format(table=table_name(layout))}
@@ -74,17 +126,28 @@ class JdbcDatabase:
     sql_types: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, layout: Layout) -> DataFrame:
-        """Read in parallel ranges of the first key column, which has to be numeric. Filters are pushed down."""
+        """Read in parallel ranges of the first key column, if that is a number. Filters are pushed down."""
+        if not self._has_table(table_name(layout)):
+            return layout.conform(layout.no_rows(self.spark))
         table, key, properties = _quoted(table_name(layout)), layout.key[0], dict(self.properties)
+        if layout.schema[key] not in ("int", "bigint"):
+            return layout.conform(self.spark.read.jdbc(self.url, table, properties=properties))
         extremes = f"(SELECT MIN({_quoted(key)}) AS low_key, MAX({_quoted(key)}) AS high_key FROM {table}) extremes"
         low, high = self.spark.read.jdbc(self.url, extremes, properties=properties).first()
         rows = self.spark.read.jdbc(self.url, table, key, low or 0, high or 0, self.connections, properties=properties)
         return layout.conform(rows)
 
-    def merge(self, layout: Layout, rows: DataFrame) -> None:
-        """Fill a staging table from the executors, then move its rows in with one transaction.
+    def insert_missing(self, layout: Layout, rows: DataFrame) -> None:
+        self._merge(layout, rows, updated=[])
+
+    def upsert(self, layout: Layout, rows: DataFrame, keep: Sequence[str] = ()) -> None:
+        changes = upsert_changes(layout.conform(rows), self.read(layout), layout.key, keep)
+        self._merge(layout, changes, updated=[name for name in layout.schema if name not in (*layout.key, *keep)])
+
+    def _merge(self, layout: Layout, rows: DataFrame, updated: Sequence[str]) -> None:
+        """Fill a staging table from the executors, then update and insert from it in one transaction.
 
-        A retried task may stage its rows twice, which is why they are moved with DISTINCT.
+        A retried task may stage its rows twice, which is why they are read with DISTINCT.
         """
         name, staging = table_name(layout), f"staging_{uuid4().hex}"
         table, stage = _quoted(name), _quoted(staging)
@@ -92,16 +155,21 @@ class JdbcDatabase:
         definitions = ", ".join(f"{_quoted(column)} {types[sql_type]}" for column, sql_type in layout.schema.items())
         columns, key = (", ".join(map(_quoted, names)) for names in (layout.schema, layout.key))
         same_key = " AND ".join(f"{stage}.{column} = {table}.{column}" for column in map(_quoted, layout.key))
+        new_values = ", ".join(
+            f"{column} = (SELECT DISTINCT {column} FROM {stage} WHERE {same_key})" for column in map(_quoted, updated)
+        )
+        update = f"UPDATE {table} SET {new_values} WHERE EXISTS (SELECT 1 FROM {stage} WHERE {same_key})"
+        absent = f"SELECT DISTINCT {columns} FROM {stage} WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {same_key})"
         if not self._has_table(name):
             self._execute(f"CREATE TABLE {table} ({definitions}, PRIMARY KEY ({key}))")
         self._execute(f"CREATE TABLE {stage} ({definitions})")
         try:
-            staged = rows.select(*layout.schema).repartition(self.connections, *layout.key)
+            staged = layout.conform(rows).repartition(self.connections, *layout.key)
             staged.write.jdbc(self.url, stage, "append", dict(self.properties))
             self._execute(
                 f"CREATE INDEX {_quoted(staging + '_key')} ON {stage} ({key})",
-                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stage} WHERE {same_key})",
-                f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {stage}",
+                *([update] if updated else []),
+                f"INSERT INTO {table} ({columns}) {absent}",
             )
         finally:
             self._execute(f"DROP TABLE {stage}")

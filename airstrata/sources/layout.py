@@ -3,23 +3,32 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import DAY, MINUTE, Interval, month_key, period_number, utc_date
+from airstrata.operators.ranges import any_of
 from airstrata.schemas import Schema
 
-ID_BUCKET_BITS = 28
-ID_BUCKETS = 1024
-
 _EPOCH = date(1970, 1, 1)
 _SLICE_SECONDS = MINUTE
 _SLICE_BITS = 18
 
 
+class IdBuckets(NamedTuple):
+    """``2**bits`` consecutive ids share a bucket, which is what one correction rewrites.
+
+    Bucket numbers start again after ``count``, so that scattered ids cannot make folders without end. Choose
+    ``count << bits`` above the number of ids that the table will ever hold.
+    """
+
+    bits: int = 24
+    count: int = 4096
+
+
 class Extent(NamedTuple):
     """A part of a table: some partitions of one level, and a filter for the rows that matter in them."""
 
@@ -33,18 +42,18 @@ class Extent(NamedTuple):
 class Partition:
     """A folder level, derived from the ``source`` column. Its values are handled as in folder names, as text.
 
-    A level derived from a time has the ``date_format`` that turns a UTC date into its value.
+    A level derived from a time can list its ``values_in`` an interval.
     """
 
     name: str
     sql_type: str
     source: str
     derive: Callable[[Column], Column]
-    date_format: str | None = None
+    values_in: Callable[[Interval], Iterable[object]] | None = None
 
     @property
     def is_time(self) -> bool:
-        return self.date_format is not None
+        return self.values_in is not None
 
     @cached_property
     def value(self) -> Column:
@@ -65,11 +74,10 @@ class Partition:
         literals = ", ".join(f"CAST('{value}' AS {self.sql_type})" for value in partitions)
         return Extent(self.name, partitions, F.expr(f"{self.name} IN ({literals})" if partitions else "false"))
 
-    def within(self, interval: Interval) -> Extent:
-        """The rows whose time lies in an interval."""
-        days = (_EPOCH + timedelta(days=day) for day in range(interval.start // DAY, (interval.end - 1) // DAY + 1))
-        partitions = sorted({day.strftime(self.date_format) for day in days})
-        return Extent(self.name, partitions, interval.contains(F.col(self.source)))
+    def within(self, *intervals: Interval) -> Extent:
+        """The rows whose time lies in one of the intervals."""
+        partitions = sorted({str(value) for interval in intervals for value in self.values_in(interval)})
+        return Extent(self.name, partitions, any_of([interval.contains(F.col(self.source)) for interval in intervals]))
 
     def extent(self, batch: DataFrame) -> Extent:
         """The stored rows that a batch can meet."""
@@ -91,18 +99,27 @@ class Partition:
 
 @cache
 def by_date(source: str) -> Partition:
-    return Partition("event_date", "date", source, utc_date, "%Y-%m-%d")
+    return Partition("event_date", "date", source, utc_date, _days)
 
 
 @cache
 def by_month(source: str) -> Partition:
-    return Partition("month_key", "int", source, month_key, "%Y%m")
+    return Partition("month_key", "int", source, month_key, lambda interval: (f"{day:%Y%m}" for day in _days(interval)))
 
 
 @cache
-def by_id(source: str) -> Partition:
-    """Consecutive ids share a bucket, so a load touches few. Scattered ids cannot make more than ``ID_BUCKETS``."""
-    return Partition("id_bucket", "int", source, _id_bucket)
+def by_period(source: str, name: str, seconds: int) -> Partition:
+    """Numbered periods since the epoch, for tables in which a batch changes only the last few."""
+    derive, values_in = partial(period_number, seconds=seconds), partial(_periods, seconds=seconds)
+    return Partition(name, "bigint", source, derive, values_in)
+
+
+@cache
+def by_id(source: str, buckets: IdBuckets = IdBuckets()) -> Partition:
+    def bucket(ids: Column) -> Column:
+        return F.pmod(F.shiftright(ids, buckets.bits), F.lit(buckets.count)).cast("int")
+
+    return Partition("id_bucket", "int", source, bucket)
 
 
 @dataclass(frozen=True)
@@ -128,6 +145,10 @@ class Layout:
     def stored_schema(self) -> Schema:
         return {**self.schema, **self.partition_schema}
 
+    def no_rows(self, spark: SparkSession) -> DataFrame:
+        nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.stored_schema.items())
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and types."""
         return rows.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.schema.items()))
@@ -144,5 +165,9 @@ class Layout:
         return rows.withColumn("_slice", self.partitions[0].slice).hint("rebalance", "_slice").drop("_slice")
 
 
-def _id_bucket(ids: Column) -> Column:
-    return F.pmod(F.shiftright(ids, ID_BUCKET_BITS), F.lit(ID_BUCKETS)).cast("int")
+def _periods(interval: Interval, seconds: int) -> range:
+    return range(interval.start // seconds, (interval.end - 1) // seconds + 1)
+
+
+def _days(interval: Interval) -> Iterable[date]:
+    return (_EPOCH + timedelta(days=day) for day in _periods(interval, DAY))

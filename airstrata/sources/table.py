@@ -22,9 +22,13 @@ from airstrata.sources.folders import SUCCESS_MARKER, Folder, OwnFolder
 from airstrata.sources.layout import Extent, Layout
 from airstrata.sources.scratch import save_measured, scratch_tables
 
+STREAM_BATCH_BYTES = 1 << 30
+
 _MAX_NAMED_PARTITIONS = 500
 _REWRITES = "_rewrites"
+_SOME_PARTITIONS, _WHOLE_TABLE = "rewrite", "table"
 _PUBLISHED_MARKER = "_PUBLISHED"
+_STREAMED_MARKER = "_STREAMED"
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
@@ -41,20 +45,22 @@ class Table:
     def create(self) -> None:
         """Make the table if it is missing, and finish any rewrite that an earlier run left half done."""
         self.folder.create()
-        for staged in (self._rewrites / name for name in self._rewrites.names()):
-            if (staged / SUCCESS_MARKER).exists() and not (staged / _PUBLISHED_MARKER).exists():
-                self._publish(staged)
-                staged.mark(_PUBLISHED_MARKER)
+        for staged in self._unpublished():
+            self._publish(staged)
+            staged.mark(_PUBLISHED_MARKER)
 
     def read(self, extent: Extent | None = None) -> DataFrame:
-        """The rows stored at this moment, or an extent of them. A missing table has none."""
-        folders = self._folders(extent)
-        if not folders:
-            nulls = ", ".join(f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.layout.schema.items())
-            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        reader = self.spark.read.schema(ddl(self.layout.stored_schema)).option("basePath", self.folder.path)
-        rows = reader.parquet(*folders)
-        return (rows if extent is None else rows.where(extent.where)).drop(*self.layout.partition_schema)
+        """The rows stored at this moment, or an extent of them. A missing table has none.
+
+        Partitions whose swap was stopped are read from their complete staged copy.
+        """
+        layout, levels, folders = self.layout, list(self.layout.partition_schema), self._folders(extent)
+        reader = self.spark.read.schema(ddl(layout.stored_schema)).option("basePath", self.folder.path)
+        rows = reader.parquet(*folders) if folders else layout.no_rows(self.spark)
+        for staged in self._unpublished():
+            copy = layout.with_partitions(self._read_staged(staged))
+            rows = copy if self._is_whole(staged) else self._overlaid(rows, copy)
+        return (rows if extent is None else rows.where(extent.where)).drop(*levels)
 
     def scan(self, interval: Interval | None) -> DataFrame:
         """The rows of an interval of the table's time column; all rows for None."""
@@ -62,11 +68,15 @@ class Table:
             return self.read()
         return self.read(next(level for level in self.layout.partitions if level.is_time).within(interval))
 
-    def stream(self) -> DataFrame:
-        """The rows of an append-only table as a stream."""
-        self.folder.create()
-        rows = self.spark.readStream.schema(ddl(self.layout.stored_schema)).parquet(self.folder.path)
-        return rows.drop(*self.layout.partition_schema)
+    def stream(self, batch_bytes: int = STREAM_BATCH_BYTES) -> DataFrame:
+        """The rows of an append-only table as a stream, in the order in which their files were written.
+
+        A backlog is drained in batches of about ``batch_bytes``. From now on the table cannot be compacted.
+        """
+        self.create()
+        self.folder.mark(_STREAMED_MARKER)
+        reader = self.spark.readStream.schema(ddl(self.layout.stored_schema)).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(self.folder.path).drop(*self.layout.partition_schema)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """Append a stream exactly once through Spark's file sink, which then has to be the table's only writer."""
@@ -86,9 +96,17 @@ class Table:
         self.create()
         return self._write(rows, "append")
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Make ``rows`` the whole content of the table. Returns their number."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="static")
+    def overwrite(self, rows: DataFrame, despite_streams: bool = False) -> int:
+        """Make ``rows`` the whole content of the table; if that fails, the old content stays. Returns their number."""
+        feeds_a_stream = self._check_streams(despite_streams)
+        self.create()
+        if self.folder.has_data():
+            written = self._rewrite(self.layout.conform(rows), _WHOLE_TABLE)
+        else:
+            written = self._write(rows, "overwrite", partitionOverwriteMode="static")
+        if feeds_a_stream:
+            self.folder.mark(_STREAMED_MARKER)
+        return written
 
     def insert_missing(self, rows: DataFrame, order: Order = (), extent: Extent | None = None) -> int:
         """Add the rows whose key is not stored yet. Returns their number.
@@ -150,6 +168,7 @@ class Table:
 
         Partitions are done one by one, so a stop costs the work on one of them and no row.
         """
+        self._check_streams(allowed=False)
         self.create()
         if self.layout.partitions:
             for value in self.partition_values() if partitions is None else partitions:
@@ -157,6 +176,12 @@ class Table:
         elif self.folder.has_data():
             self._rewrite(self.read())
 
+    def _check_streams(self, allowed: bool) -> bool:
+        feeds_a_stream = (self.folder / _STREAMED_MARKER).exists()
+        if feeds_a_stream and not allowed:
+            raise ValueError(f"{self.layout.name} feeds a stream, which would take rewritten files for new rows")
+        return feeds_a_stream
+
     def _folders(self, extent: Extent | None) -> list[str]:
         """Spark lists every file below the folders it is given before it prunes, so it is given few."""
         if extent is None or len(extent.partitions) > _MAX_NAMED_PARTITIONS:
@@ -183,16 +208,31 @@ class Table:
             writes.append(partial(self._write, rows.where(level.whole(fresh).where), "append"))
         concurrently(self.spark, *writes)
 
-    def _rewrite(self, partitions: DataFrame) -> None:
-        """Replace whole partitions, by way of a complete staged copy from which a stopped swap is finished."""
-        staged = OwnFolder(self._rewrites, "rewrite")
-        partitions.write.option(_WRITE_SUCCESS_MARKER, True).parquet(staged.path)
-        self._publish(staged)
+    def _rewrite(self, rows: DataFrame, scope: str = _SOME_PARTITIONS) -> int:
+        """Replace whole partitions or all, by way of a complete staged copy from which a stopped swap is finished."""
+        staged = OwnFolder(self._rewrites, scope)
+        rows.write.option(_WRITE_SUCCESS_MARKER, True).parquet(staged.path)
+        published = self._publish(staged)
         staged.remove()
+        return published
+
+    def _publish(self, staged: Folder) -> int:
+        mode = "static" if self._is_whole(staged) else "dynamic"
+        return self._write(self._read_staged(staged), "overwrite", partitionOverwriteMode=mode)
+
+    def _unpublished(self) -> list[Folder]:
+        copies = (self._rewrites / name for name in self._rewrites.names())
+        return [copy for copy in copies if (copy / SUCCESS_MARKER).exists() and not (copy / _PUBLISHED_MARKER).exists()]
+
+    def _is_whole(self, staged: Folder) -> bool:
+        return not self.layout.partitions or staged.path.startswith((self._rewrites / _WHOLE_TABLE).path)
+
+    def _read_staged(self, staged: Folder) -> DataFrame:
+        return self.spark.read.schema(ddl(self.layout.schema)).parquet(staged.path)
 
-    def _publish(self, staged: Folder) -> None:
-        partitions = self.spark.read.schema(ddl(self.layout.schema)).parquet(staged.path)
-        self._write(partitions, "overwrite", partitionOverwriteMode="dynamic")
+    def _overlaid(self, stored: DataFrame, partitions: DataFrame) -> DataFrame:
+        levels = list(self.layout.partition_schema)
+        return partitions.unionByName(absent_from(stored, F.broadcast(partitions.select(*levels).distinct()), levels))
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
         configure(rows.sparkSession)

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata import schemas
-from airstrata.functions.clock import WINDOW_SECONDS, Interval, plus_seconds
+from airstrata.functions.clock import Interval
 from airstrata.operators.detail import DetailStore
+from airstrata.operators.ranges import near_ids, occupied_intervals
 from airstrata.session import concurrently, configure
 from airstrata.sources.folders import Folder
-from airstrata.sources.layout import Layout, by_date, by_id, by_month
+from airstrata.sources.layout import Extent, IdBuckets, Layout, by_date, by_id
+from airstrata.sources.mart import Mart
 from airstrata.sources.scratch import new_folder
 from airstrata.sources.table import Table
 
@@ -33,6 +35,7 @@ RAW = Layout(
     partitions=(by_date("time_stamp"),),
     order=("time_stamp",),
 )
+RAW_ARCHIVE = replace(RAW, name="raw/archive", key=("record_id",))
 RAW_LOADS = Layout("raw/loads", {"first_record_id": "bigint", "last_record_id": "bigint", **schemas.LOAD_TIME})
 QUARANTINE = Layout("raw/quarantine", schemas.QUARANTINE, key=("doc_id",), partitions=(by_date("fetched_at"),))
 
@@ -46,37 +49,31 @@ WEATHER = Layout("detail/weather", schemas.WEATHER, _RECORD_ID, (by_id("record_i
 PARTICLES = Layout("detail/particles", schemas.PARTICLES, _RECORD_ID, (by_id("record_id"),), _RECORD_ID)
 REJECTS = Layout("detail/rejects", schemas.REJECTS, _RECORD_ID, (by_id("record_id"),), _RECORD_ID)
 
-MART = Layout(
-    "mart/window_stats",
-    schemas.MART,
-    key=schemas.MART_KEY,
-    partitions=(by_month("window_start"),),
-    order=("country_code", "city", "sensor_index", "window_start"),
-    clustered=True,
-)
-# Correcting a row rewrites its partition. Where late readings are common and a month is large, days are cheaper.
-DAILY_MART = replace(MART, partitions=(by_date("window_start"),))
-
-_DAILY_MARKER = "_BY_DAY"
+_ID_BUCKETS_MARKER = "_id_buckets"
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    """``id_buckets`` can be chosen while there are no facts yet. Whoever opens the warehouse later gets them too."""
+
+    def __init__(self, spark: SparkSession, root: str, id_buckets: IdBuckets | None = None) -> None:
         configure(spark)
         self.spark = spark
         self.root = Folder(spark, root)
+        self.by_record_id = by_id("record_id", self._settle(id_buckets))
         self.landing = self.table(LANDING)
         self.fetch_failures = self.table(FETCH_FAILURES)
         self.raw = self.table(RAW)
+        self.raw_archive = self.table(RAW_ARCHIVE)
         self.raw_loads = self.table(RAW_LOADS)
         self.quarantine = self.table(QUARANTINE)
         self.sensors = self.table(SENSORS)
         self.locations = self.table(LOCATIONS)
-        self.records = self.table(RECORDS)
-        self.weather = self.table(WEATHER)
-        self.particles = self.table(PARTICLES)
-        self.rejects = self.table(REJECTS)
-        self.mart = self.table(DAILY_MART if (self.root / MART.name / _DAILY_MARKER).exists() else MART)
+        self.records = self._facts(RECORDS)
+        self.weather = self._facts(WEATHER)
+        self.particles = self._facts(PARTICLES)
+        self.rejects = self._facts(REJECTS)
+        self.mart = Mart(self.root)
+        self.mart_sums = self.mart.sums
 
     @classmethod
     def sandbox(cls, spark: SparkSession, **contents: DataFrame) -> "Warehouse":
@@ -95,14 +92,6 @@ class Warehouse:
         for table in self.tables().values():
             table.create()
 
-    def partition_mart_by_day(self) -> None:
-        """Give a mart that has no rows yet daily partitions. Whoever opens the warehouse later gets them too."""
-        if self.mart.layout is not DAILY_MART:
-            if self.mart.folder.has_data():
-                raise ValueError("the mart already has monthly partitions")
-            self.mart.folder.mark(_DAILY_MARKER)
-            self.mart = self.table(DAILY_MART)
-
     def import_tables(self, **contents: DataFrame) -> None:
         """Fill empty tables, named as this class's attributes, with existing rows. Missing columns are null.
 
@@ -142,20 +131,33 @@ class Warehouse:
         """The detail store, or the part of it that holds an interval's records."""
         if interval is None:
             return DetailStore(*(self.tables()[name].read() for name in DetailStore._fields))
-        return self._store_of(self.records.scan(interval))
+        records = self.records.scan(interval)
+        return self._store_of(records, self.by_record_id.extent(records))
 
     def store_around(self, windows: DataFrame) -> DetailStore:
-        """A part of the detail store that holds all records of the half hours in ``window_start``."""
-        start = F.col("window_start")
-        edges = windows.select(F.explode(F.array(start, plus_seconds(start, WINDOW_SECONDS))).alias("time_stamp"))
-        return self._store_of(self.records.read(by_date("time_stamp").extent(edges)))
+        """The part of the detail store that holds the half hours in ``window_start``, not the times between them."""
+        records = self.records.read(by_date("time_stamp").within(*occupied_intervals(windows, "window_start")))
+        ids = self.by_record_id.extent(records)
+        return self._store_of(records, ids._replace(where=ids.where & near_ids(records, "record_id")))
 
-    def _store_of(self, records: DataFrame) -> DetailStore:
-        ids = by_id("record_id").extent(records)
+    def _store_of(self, records: DataFrame, ids: Extent) -> DetailStore:
         return DetailStore(
             self.sensors.read(), self.locations.read(), records, self.weather.read(ids), self.particles.read(ids)
         )
 
+    def _facts(self, layout: Layout) -> Table:
+        return self.table(replace(layout, partitions=(self.by_record_id, *layout.partitions[1:])))
+
+    def _settle(self, wanted: IdBuckets | None) -> IdBuckets:
+        markers = [name.split("-")[1:] for name in self.root.names() if name.startswith(_ID_BUCKETS_MARKER)]
+        stored = IdBuckets(*map(int, markers[0])) if markers else IdBuckets()
+        if wanted in (None, stored):
+            return stored
+        if markers or any((self.root / facts.name).has_data() for facts in (RECORDS, WEATHER, PARTICLES, REJECTS)):
+            raise ValueError(f"the warehouse already has {stored}")
+        self.root.mark(f"{_ID_BUCKETS_MARKER}-{wanted.bits}-{wanted.count}")
+        return wanted
+
 
 def _import(table: Table, rows: DataFrame) -> None:
     missing = (F.lit(None).alias(name) for name in table.layout.schema if name not in rows.columns)

@@ -1,8 +1,8 @@
 """Exceedance alerts with hysteresis: raised above one PM2.5 level and cleared at a lower one.
 
 Alerts follow event time, so readings have to be kept until no earlier one can arrive. Keyed state would
-put all of a runaway sensor's pending readings in one task. Here they are a table that each batch reads
-and writes anew, and the alerts are found by the range-partitioned run operator.
+put all of a runaway sensor's pending readings in one task. Here they are appended to a table by the hour. A batch
+reads the hours that are still open, and sorts only the sensors with a high reading or an open alert among them.
 """
 
 from functools import partial
@@ -13,11 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airstrata import schemas
 from airstrata.functions.aqi import EXCEEDANCE_LIMIT
-from airstrata.functions.clock import plus_seconds
+from airstrata.functions.clock import HOUR, plus_seconds
+from airstrata.operators.keyed import lookup, union_all
 from airstrata.operators.ordered import Measure, find_runs
 from airstrata.session import cached, concurrently
-from airstrata.sources.layout import Layout, by_date
+from airstrata.sources.layout import Layout, by_date, by_period
 from airstrata.sources.scratch import Save, scratch_tables
+from airstrata.sources.table import Table
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming.runner import MAX_DELAY_SECONDS, start, timely_readings
 
@@ -34,9 +36,12 @@ ALERTS = {
 SETTLED_ALERTS = Layout("live/settled_alerts", ALERTS, key=("record_id",), partitions=(by_date("cleared_at"),))
 RECENT_ALERTS = Layout("live/recent_alerts", ALERTS)
 
+_READING = {**schemas.RECORD_FIELDS, "pm2_5": "double", "readings": "bigint"}
+ALERT_READINGS = Layout("live/alert_readings", _READING, ("record_id",), (by_period("time_stamp", "hour", HOUR),))
+
+# What a batch hands to the next: a row per open alert, and one with the horizon that it has settled up to.
 # Batches take turns between two tables, so one that runs again finds its input untouched.
-_PENDING = {**schemas.RECORD_FIELDS, "pm2_5": "double", "readings": "bigint"}
-_PENDING_TABLES = [Layout(f"live/alert_readings_{turn}", _PENDING) for turn in ("even", "odd")]
+_HANDOVERS = [Layout(f"live/alert_handover_{turn}", {**_READING, "horizon": "timestamp"}) for turn in ("even", "odd")]
 
 
 def raise_alerts(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -45,7 +50,7 @@ def raise_alerts(warehouse: Warehouse, raw: DataFrame, every: str | None = None)
     An alert shows in ``live/recent_alerts`` with the batch that raises it. It moves to
     ``live/settled_alerts`` once it is cleared and no late reading can change it.
     """
-    readings = timely_readings(raw).withColumn("readings", F.lit(1).cast("bigint")).select(*_PENDING, "load_ts")
+    readings = timely_readings(raw).withColumn("readings", F.lit(1).cast("bigint")).select(*_READING, "load_ts")
     return start(readings.writeStream.foreachBatch(partial(_advance, warehouse)), warehouse, "raise_alerts", every)
 
 
@@ -54,25 +59,43 @@ def all_alerts(warehouse: Warehouse) -> DataFrame:
 
 
 def _advance(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    before, after = (warehouse.table(_PENDING_TABLES[turn % 2]) for turn in (batch_id - 1, batch_id))
-    arrived = batch.unionByName(before.read(), allowMissingColumns=True) if batch_id else batch
-    with cached(arrived) as readings, scratch_tables(warehouse.spark) as save:
-        last_load = F.lit(readings.agg(F.max(F.unix_micros("load_ts"))).first()[0]).cast("bigint")
-        horizon = plus_seconds(F.timestamp_micros(last_load), -MAX_DELAY_SECONDS)
-        with cached(_alerts(readings, horizon, save)) as alerts:
-            is_settled = _is_behind("cleared_at", horizon)
-            recent = alerts.where(~is_settled)
-            # What an unsettled alert has behind the horizon is folded into one row, which opens it again.
-            openings = recent.where(_is_behind("opened_at", horizon)).select(
-                "record_id", "sensor_index", "opened_at", "settled_peak", "settled_readings"
-            )
-            pending = readings.where(~_is_behind("time_stamp", horizon)).select(*_PENDING).union(openings)
-            concurrently(
-                warehouse.spark,
-                lambda: warehouse.table(SETTLED_ALERTS).insert_missing(alerts.where(is_settled)),
-                lambda: warehouse.table(RECENT_ALERTS).overwrite(recent),
-                lambda: after.overwrite(pending),
-            )
+    spark, log = warehouse.spark, warehouse.table(ALERT_READINGS)
+    before, after = (warehouse.table(_HANDOVERS[turn % 2]) for turn in (batch_id - 1, batch_id))
+    handed = before.read() if batch_id else before.read().limit(0)
+    with cached(batch) as batch:
+        log.insert_missing(batch)
+        times = (F.col("horizon"), plus_seconds(F.col("load_ts"), -MAX_DELAY_SECONDS))
+        clocks = (F.max(F.unix_micros(time)) for time in times)
+        reached = union_all([handed, batch]).agg(*clocks).first()
+    settled, due = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in reached)
+    horizon = F.greatest(settled, due)
+
+    pending = _open_hours(log, reached[0]).where(~_is_behind("time_stamp", settled))
+    readings = pending.unionByName(handed.where(F.col("horizon").isNull()).drop("horizon"))
+    suspects = readings.where(F.col("pm2_5") > EXCEEDANCE_LIMIT).select("sensor_index").distinct()
+    readings = lookup(readings, suspects, "sensor_index", spread_by="record_id")
+    with scratch_tables(spark) as save, cached(_alerts(readings, horizon, save)) as alerts:
+        is_settled = _is_behind("cleared_at", horizon)
+        recent = alerts.where(~is_settled)
+        # What an unsettled alert has behind the horizon is folded into one reading, which opens it again.
+        openings = recent.where(_is_behind("opened_at", horizon)).select(
+            "record_id", "sensor_index", "opened_at", "settled_peak", "settled_readings"
+        )
+        reached_row = spark.range(1, numPartitions=1).select(horizon.alias("horizon"))
+        handover = union_all([openings.toDF(*_READING), reached_row])
+        concurrently(
+            spark,
+            lambda: warehouse.table(SETTLED_ALERTS).insert_missing(alerts.where(is_settled)),
+            lambda: warehouse.table(RECENT_ALERTS).overwrite(recent),
+            lambda: after.overwrite(handover),
+        )
+
+
+def _open_hours(log: Table, horizon_micros: int | None) -> DataFrame:
+    if horizon_micros is None:
+        return log.read()
+    hours = [hour for hour in log.partition_values() if int(hour) >= horizon_micros // (HOUR * 1_000_000)]
+    return log.read(log.layout.partitions[0].whole(hours))
 
 
 def _alerts(readings: DataFrame, horizon: Column, save: Save) -> DataFrame:

@@ -8,19 +8,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airstrata import schemas
-from airstrata.functions.clock import Interval
+from airstrata.functions.clock import HOUR
 from airstrata.operators.documents import malformed, parse_documents, well_formed
 from airstrata.operators.keyed import union_all
 from airstrata.operators.responses import classify_responses, poll_outcomes
 from airstrata.operators.validation import DOCUMENT_RULES, failed_fields
 from airstrata.plans.landing import land_answers
 from airstrata.session import concurrently
-from airstrata.sources.layout import Layout, by_date
+from airstrata.sources.layout import Layout, by_date, by_period
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming.runner import each_batch, start
 
 log = logging.getLogger(__name__)
 
+REQUEST_LOG = Layout(
+    "landing/request_log",
+    {**schemas.REQUEST, "failure_class": "string"},
+    key=tuple(schemas.REQUEST),
+    partitions=(by_period("polled_at", "hour", HOUR),),
+)
 POLL_OUTCOMES = Layout(
     "landing/poll_outcomes",
     {
@@ -66,17 +72,18 @@ def land_responses(
 ) -> StreamingQuery:
     """Land good answers, log the others and keep each poll's outcome in ``landing/poll_outcomes``.
 
+    Polls are recounted from a narrow log of their own hours, so a batch costs the same however long the history.
     After a batch, ``on_alert`` gets each of its polls in which most requests so far have failed.
     """
-    outcomes = warehouse.table(POLL_OUTCOMES)
+    requests, outcomes = warehouse.table(REQUEST_LOG), warehouse.table(POLL_OUTCOMES)
 
     def write(classified: DataFrame) -> None:
         land_answers(warehouse, classified)
-        polled = F.unix_seconds("polled_at")
-        polls = Interval(*classified.agg(F.min(polled), F.max(polled) + 1).first())
-        landed = warehouse.landing.read().where(polls.contains(F.col("fetched_at")))
-        outcomes.replace(poll_outcomes(landed, warehouse.fetch_failures.scan(polls)))
-        for poll in outcomes.scan(polls).where("alert").collect():
+        polls = REQUEST_LOG.partitions[0].extent(classified)
+        requests.insert_missing(classified, extent=polls)
+        counted = poll_outcomes(requests.read(polls)).join(classified.select("polled_at").distinct(), "polled_at")
+        outcomes.replace(counted)
+        for poll in counted.where("alert").collect():
             on_alert(poll)
 
     writer = each_batch(classify_responses(responses), schemas.REQUEST, write)

@@ -13,7 +13,7 @@ from airstrata.plans.detail_store import load_facts
 from airstrata.plans.runs import run_documents
 from airstrata.sources.layout import Layout, by_date
 from airstrata.sources.warehouse import Warehouse
-from airstrata.streaming.runner import each_batch, start
+from airstrata.streaming.runner import each_batch, prepare_live_mart, start
 
 WHOLE_READINGS = Layout(
     "live/whole_readings", schemas.WHOLE_READINGS, key=("record_id",), partitions=(by_date("time_stamp"),)
@@ -31,6 +31,7 @@ def follow_documents(
 
     All state is in the tables, so a document corrects its window however late it is.
     """
+    prepare_live_mart(warehouse.mart)
 
     def carry(batch: DataFrame, _batch_id: int) -> None:
         run_documents(warehouse, batch.dropDuplicates(["doc_id"]), gazetteer, clock())

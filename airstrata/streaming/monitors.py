@@ -6,17 +6,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airstrata import schemas
 from airstrata.functions.aqi import aqi
-from airstrata.functions.clock import WINDOW_SECONDS
+from airstrata.functions.clock import HOUR, WINDOW_SECONDS
 from airstrata.operators.detail import labelled_locations
 from airstrata.operators.documents import is_late, parse_documents, well_formed
 from airstrata.operators.keyed import lookup
 from airstrata.operators.mart import describe_windows, mean_aqi, reading_measures
 from airstrata.operators.validation import DOCUMENT_RULES, passes, valid_readings
 from airstrata.schemas import CITY_KEY
-from airstrata.sources.layout import Layout, by_date, by_id
+from airstrata.sources.layout import Layout, by_id, by_period
 from airstrata.sources.scratch import scratch_tables
 from airstrata.sources.warehouse import Warehouse
-from airstrata.streaming.runner import MAX_DELAY_SECONDS, expire_by_arrival, replacing_in, start, timely_readings
+from airstrata.streaming.runner import (
+    MAX_DELAY_SECONDS,
+    expire_by_arrival,
+    prepare_live_mart,
+    replacing_in,
+    start,
+    timely_readings,
+)
 
 CITY_WINDOWS = Layout(
     "live/city_windows",
@@ -30,7 +37,7 @@ CITY_WINDOWS = Layout(
         "aqi": "int",
     },
     key=(*CITY_KEY, "window_start"),
-    partitions=(by_date("window_start"),),
+    partitions=(by_period("window_start", "hour", HOUR),),
     order=("window_start",),
 )
 LATEST_READINGS = Layout(
@@ -56,6 +63,7 @@ def aggregate_documents(
 
     A document that lands after its half hour has ended is left out, as a scheduled run would miss it.
     """
+    prepare_live_mart(warehouse.mart)
     counted = well_formed(parse_documents(documents)).where(passes(rules=DOCUMENT_RULES) & ~is_late())
     stats = (
         expire_by_arrival(counted, "fetched_at", WINDOW_SECONDS)
@@ -66,7 +74,7 @@ def aggregate_documents(
     def write(batch: DataFrame, _batch_id: int) -> None:
         # A join may stop reading early, but the state is only committed by reading the batch to its end.
         with scratch_tables(warehouse.spark) as save:
-            warehouse.mart.replace(describe_windows(save(batch), sensors, locations))
+            warehouse.mart.put(describe_windows(save(batch), sensors, locations))
 
     writer = _with_bounds(stats).writeStream.outputMode("update").foreachBatch(write)
     return start(writer, warehouse, "aggregate_documents", every)

@@ -1,5 +1,6 @@
 """Starting streams, and the clock by which they forget old state."""
 
+import logging
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from airstrata.functions.clock import HOUR, plus_seconds
 from airstrata.operators.validation import passes
 from airstrata.session import cached
+from airstrata.sources.mart import MART_PARTITIONS, Mart
 from airstrata.sources.table import Table
 from airstrata.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The live monitors count a reading only if it is loaded less than this long after it was taken.
 MAX_DELAY_SECONDS = 2 * HOUR
 
@@ -26,6 +30,14 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str
     return writer.option("checkpointLocation", checkpoint_folder(warehouse, name)).trigger(**trigger).start()
 
 
+def prepare_live_mart(mart: Mart) -> None:
+    """Give a mart without rows a partition per half hour, so that a batch rewrites only the windows it touches."""
+    if not mart.folder.has_data():
+        mart.partition_by("half_hour")
+    elif mart.layout.partitions != (MART_PARTITIONS["half_hour"],):
+        log.warning("each batch will rewrite whole days or months of the mart; run init with --mart-by half_hour")
+
+
 def each_batch(stream: DataFrame, key: Iterable[str], write: Callable[[DataFrame], object]) -> DataStreamWriter:
     """Pass each non-empty batch of a stateless stream to ``write``, cached so that it can feed several tables.
 

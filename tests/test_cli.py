@@ -1,9 +1,12 @@
+import json
 from pathlib import Path
 
 import pytest
 
 from airstrata.cli import main
 from airstrata.plans.landing import land_documents
+from airstrata.sources.collection import land_in_collection
+from airstrata.sources.databases import FolderDatabase
 from tests.building import at, documents, payload, reading, tuples, write_snapshot
 
 
@@ -31,6 +34,16 @@ def test_a_warehouse_is_adopted_caught_up_and_followed(spark, warehouse, exports
     assert windows_after("follow", *places) == windows_after("compact") == {at(0): 2, at(30): 1, at(60): 1}
 
 
+def test_external_databases_are_synced(spark, exports, tmp_path):
+    land_in_collection(FolderDatabase(spark, str(tmp_path / "documents")), documents(spark, {"a": payload()}))
+    connector = {"format": "orc", "table_option": "path", "table_template": f"{tmp_path}/{{table}}"}
+    (tmp_path / "columnar.json").write_text(json.dumps(connector))
+    options = [f"--{Path(name).stem}={tmp_path / name}" for name in ("documents", "relational", "columnar.json")]
+    options += [f"--places={exports}/places.parquet", "--start=2024-01-31", "--end=2024-02-01"]
+    assert main(["sync", *options], spark) == 0
+    assert tuples(spark.read.orc(str(tmp_path / "mart_window_stats")), "city", "aqi") == [("Alpha", 42)]
+
+
 def test_a_query_is_written_to_its_output(spark, exports, tmp_path):
     options = ["--name", "score_aqi", "--snapshot", str(exports), "--output", str(tmp_path / "out")]
     assert main(["query", *options], spark) == 0

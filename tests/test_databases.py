@@ -1,5 +1,6 @@
 """The relational side runs on Derby, which ships with Spark, in memory and inside the test's own JVM."""
 
+from dataclasses import replace
 from uuid import uuid4
 
 import pytest
@@ -7,10 +8,25 @@ from py4j.protocol import Py4JJavaError
 
 from airstrata import schemas
 from airstrata.functions.clock import Interval
-from airstrata.plans.sync import Databases, sync_databases
-from airstrata.sources.databases import ConnectorDatabase, JdbcDatabase
-from airstrata.sources.warehouse import MART, RECORDS, SENSORS
-from tests.building import RUN_TIME, at, frame, gazetteer, payload, tuples
+from airstrata.plans.reports import StageFailed
+from airstrata.plans.sync import DETAIL, RAW, Databases, sync_databases
+from airstrata.sources.collection import land_in_collection, read_collection
+from airstrata.sources.databases import ConnectorDatabase, FolderDatabase, JdbcDatabase
+from airstrata.sources.mart import MART
+from airstrata.sources.warehouse import QUARANTINE, SENSORS
+from tests.building import (
+    LATER_RUN_TIME,
+    RUN_TIME,
+    at,
+    documents,
+    frame,
+    gazetteer,
+    payload,
+    raw,
+    reading,
+    store,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -20,40 +36,85 @@ def relational(spark, tmp_path):
     return JdbcDatabase(spark, f"jdbc:derby:memory:{uuid4().hex};create=true", connections=2, sql_types=types)
 
 
-def sensors(spark, *rows):
-    return frame(spark, schemas.SENSORS, [(sensor, name, 0, 0, None, at(0)) for sensor, name in rows])
+def connector(spark, folder, kind, **options):
+    return ConnectorDatabase(spark, kind, "path", f"{folder}/{kind}/{{table}}", **options)
 
 
-def test_a_merge_creates_inserts_and_updates(spark, relational):
-    relational.merge(SENSORS, sensors(spark, (1, "it's"), (2, "old")))
-    relational.merge(SENSORS, sensors(spark, (2, "屋上"), (2**40, "staged twice"), (2**40, "staged twice")))
-    assert tuples(relational.read(SENSORS)) == tuples(sensors(spark, (1, "it's"), (2, "屋上"), (2**40, "staged twice")))
+def sensors(spark, *rows, loaded=at(0)):
+    return frame(spark, schemas.SENSORS, [(sensor, name, 0, 0, None, loaded) for sensor, name in rows])
 
 
-def test_a_failed_merge_is_rolled_back(spark, relational):
-    relational.merge(SENSORS, sensors(spark, (1, "kept")))
+def test_conflict_rules_hold_under_a_foreign_key(spark, relational):
+    relational.insert_missing(SENSORS, sensors(spark, (1, "it's"), (2, "old")))
+    relational._execute('CREATE TABLE child (id BIGINT REFERENCES "detail_sensors")', "INSERT INTO child VALUES 2")
+    relational.insert_missing(SENSORS, sensors(spark, (1, "ignored")))
+    newer = sensors(spark, (2, "屋上"), (2**40, "staged twice"), (2**40, "staged twice"), loaded=at(5))
+    relational.upsert(SENSORS, newer, keep=["load_ts"])
+    expected = [(1, "it's", at(0)), (2, "屋上", at(0)), (2**40, "staged twice", at(5))]
+    assert tuples(relational.read(SENSORS), "sensor_index", "name", "load_ts") == expected
+
+
+def test_a_failed_upsert_is_rolled_back(spark, relational):
+    relational.upsert(SENSORS, sensors(spark, (1, "kept")))
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        relational.merge(SENSORS, sensors(spark, (1, "one"), (1, "other")))
+        relational.upsert(SENSORS, sensors(spark, (1, "changed"), (2, "one"), (2, "other")))
     assert tuples(relational.read(SENSORS), "name") == [("kept",)]
 
 
-def test_each_interval_is_handed_on_to_the_databases(spark, warehouse, relational, tmp_path):
-    collection, columnar = (
-        ConnectorDatabase(spark, kind, "path", f"{tmp_path}/{kind}/{{table}}") for kind in ("json", "orc")
-    )
-    answers = [(at(0), {}), (at(30), {"pressure": "1000.5"}), (at(31), {"humidity": "damp"}), (at(60), {})]
-    lines = [payload(time, fields, _id=f"{int(time.timestamp()):x}{0:016}") for time, fields in answers]
+def test_a_connector_gets_only_what_it_lacks(spark, tmp_path):
+    appending = connector(spark, tmp_path, "orc")
+    for names in (["a"], ["a", "b"]):
+        appending.upsert(SENSORS, sensors(spark, *enumerate(names)))
+    changed = sensors(spark, (0, "a"), (1, "c"))
+    with pytest.raises(ValueError, match="both versions"):
+        appending.upsert(SENSORS, changed)
+    replace(appending, keeps_last_row=True).upsert(SENSORS, changed)
+    assert tuples(appending.read(SENSORS), "name") == [("a",), ("b",), ("c",)]
+
+
+def test_a_sync_builds_on_a_filled_database_and_can_be_repeated(spark, relational, tmp_path):
+    collection, columnar = connector(spark, tmp_path, "json"), connector(spark, tmp_path, "orc", takes_partitions=True)
+    stored = store(spark, [reading(7, at(0)), reading(9, at(-30), name="as first seen")])
+    for layout, rows in zip(DETAIL, stored):
+        relational.insert_missing(layout, rows)
+    relational.insert_missing(RAW, raw(spark, [reading(7, at(0), pm2_5=30.0)]).selectExpr("*", "'old' AS doc_id"))
+    answers = [
+        (at(1), {}, {}),
+        (at(30), {"humidity": "damp"}, {}),
+        (at(31), {}, {"data_time_stamp": "pending"}),
+        (at(60), {}, {}),
+    ]
+    lines = [payload(time, fields, _id=f"{int(time.timestamp()):x}{0:016}", **top) for time, fields, top in answers]
     (tmp_path / "json").mkdir()
     (tmp_path / "json" / "landing_documents").write_text("\n".join(lines))
-    for start in (0, 30):
-        interval = Interval.between(at(start), at(start + 30))
-        counts = sync_databases(
-            warehouse, Databases(collection, relational, columnar), gazetteer(spark), interval, RUN_TIME
-        )
-    assert dict(tuples(counts, "table_name", "row_count")) == {
-        "raw_readings": 3,
-        **dict.fromkeys(("detail_sensors", "detail_locations"), 1),
-        **dict.fromkeys(("detail_records", "detail_weather", "detail_particles", "mart_window_stats"), 2),
-    }
-    assert tuples(relational.read(RECORDS)) == tuples(warehouse.records.read())
-    assert tuples(columnar.read(MART)) == tuples(warehouse.mart.read())
+
+    def sync(run_time):
+        databases, interval = Databases(collection, relational, columnar), Interval.between(at(0), at(60))
+        reports = sync_databases(databases, gazetteer(spark), interval, run_time)
+        tables = [*map(relational.read, (RAW, QUARANTINE, *DETAIL)), columnar.read(MART)]
+        return [report.rows for report in reports], list(map(tuples, tables))
+
+    counts, tables = sync(RUN_TIME)
+    assert counts == [2, 2, 1]
+    assert tuples(relational.read(RAW), "record_id") == [(7,), (10,), (11,)]
+    particles = tuples(relational.read(DETAIL.particles), "record_id", "pm2_5", "load_ts")
+    assert particles == [(7, 30.0, at(0)), (9, 10.0, at(-30)), (10, 10.0, RUN_TIME)]
+    assert tuples(relational.read(SENSORS), "name") == [("as first seen",)]
+    assert tuples(relational.read(QUARANTINE), "payload") == [(lines[2],)]
+    assert tuples(columnar.read(MART), "window_start", "measurements", "pm2_5_avg") == [(at(0), 2, 20.0)]
+    assert (tmp_path / "orc" / "mart_window_stats" / "month_key=202401").is_dir()
+    assert sync(LATER_RUN_TIME) == ([0, 2, 0], tables)
+
+
+def test_a_failed_detail_load_publishes_nothing_and_is_finished_later(spark, tmp_path, monkeypatch):
+    databases = Databases(*(FolderDatabase(spark, str(tmp_path / role)) for role in Databases._fields))
+    landed = documents(spark, {"a": payload() + " ", "b": "no JSON", "c": None})
+    for _ in range(2):
+        land_in_collection(databases.documents, landed)
+    assert tuples(read_collection(databases.documents)) == tuples(landed)
+    with monkeypatch.context() as patch, pytest.raises(StageFailed, match="detail"):
+        patch.setattr(databases.relational, "upsert", None)
+        sync_databases(databases, gazetteer(spark), None, RUN_TIME)
+    assert databases.columnar.read(MART).isEmpty()
+    sync_databases(databases, gazetteer(spark), None, RUN_TIME)
+    assert tuples(databases.columnar.read(MART), "measurements") == [(1,)]

@@ -56,9 +56,9 @@ def test_a_half_hour_of_the_store_is_pruned_in_all_three_fact_tables(spark, ware
     assert {file.split("/detail/")[1].rsplit("/", 1)[0] for file in rows.inputFiles()} == {
         "sensors",
         "locations",
-        "records/id_bucket=4/event_date=2024-02-01",
-        "weather/id_bucket=4",
-        "particles/id_bucket=4",
+        "records/id_bucket=64/event_date=2024-02-01",
+        "weather/id_bucket=64",
+        "particles/id_bucket=64",
     }
     plan = plan_of(rows)
     assert "GreaterThanOrEqual(time_stamp" in plan and f"GreaterThanOrEqual(record_id,{2**30})" in plan

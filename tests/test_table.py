@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import Interval
-from airstrata.operators.keyed import lookup
+from airstrata.operators.keyed import lookup, spread_join
 from airstrata.plans.mart_table import compact_mart
 from airstrata.sources.layout import Layout, by_id
 from airstrata.sources.scratch import scratch_tables, shared_folder
@@ -44,7 +44,7 @@ def test_upsert_takes_a_keys_last_values_even_if_null_and_keeps_its_load_time(no
 def test_only_partitions_with_a_changed_row_are_rewritten(spark, notes):
     before = data_files(notes)
     notes.upsert(frame(spark, NOTES.schema, [(1, "a", at(0)), (5, "new", at(0)), (FAR_ID, "changed", at(0))]))
-    assert {file.parent.name for file in before - data_files(notes)} == {"id_bucket=4"}
+    assert {file.parent.name for file in before - data_files(notes)} == {"id_bucket=64"}
     assert tuples(notes.read(), "note") == [("a",), ("b",), ("changed",), ("new",)]
 
 
@@ -86,7 +86,7 @@ def test_replacing_windows_keeps_the_rest_of_the_month(spark, warehouse):
 
 
 def test_a_daily_mart_rewrites_only_the_corrected_day(spark, warehouse):
-    warehouse.partition_mart_by_day()
+    warehouse.mart.partition_by("day")
     daily = Warehouse(spark, warehouse.root.path).mart
     daily.append(mart(spark, [mart_row(1, 1), mart_row(1, 49)]))
     before = data_files(daily)
@@ -145,12 +145,21 @@ def test_a_lookup_is_the_same_salted_or_broadcast(spark, monkeypatch, row_limit)
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(("how", "known"), [("inner", 7), ("left_anti", 8)])
 def test_a_salted_lookup_spreads_one_key_over_the_tasks(spark, how, known):
-    facts = spark.range(5000).withColumn("key", F.lit(7))
+    facts = spark.range(5000, numPartitions=1).withColumn("key", F.expr("7 + id div 5000"))
     joined = lookup(facts, frame(spark, {"key": "int"}, [(known,)]), "key", "id", how)
     shares = [rows for _, rows in tuples(joined.groupBy(F.spark_partition_id().alias("task")).count())]
     assert sum(shares) == 5000 and max(shares) < 1000
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_join_equals_the_plain_one(spark, how):
+    facts = spark.range(4000).selectExpr("id", "CASE WHEN id < 1000 THEN id WHEN id < 3000 THEN -1 - id % 2 END AS key")
+    labels = [(-1, "hot"), (-1, "twice"), (5, "rare"), (None, "null")]
+    other = frame(spark, {"key": "bigint", "label": "string"}, labels)
+    assert tuples(spread_join(facts, other, ["key"], ["id"], how)) == tuples(facts.join(other, "key", how))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
