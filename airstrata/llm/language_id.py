@@ -115,14 +115,14 @@ def _features(text: bytes) -> Iterator[np.ndarray]:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Each task passes on only its own first texts of a language, so the largest language is not gathered."""
+    """Texts are thinned by hash to about twice the bound before they are ranked, so no language is gathered whole."""
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
-    drawn = usable.select(F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), text_bytes().alias("text"))
-    number = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    first = drawn.select("lang", "draw").distinct().withColumn("number", number).where(F.col("number") <= per_language)
-    last_draws = first.groupBy("lang").agg(F.max("draw").alias("last_draw"))
-    chosen = drawn.join(F.broadcast(last_draws), "lang").where(F.col("draw") <= F.col("last_draw"))
-    return chosen.select("lang", "text").distinct()
+    draw = F.xxhash64("text") / 2.0**64 + 0.5
+    drawn = usable.select(F.col("lang").cast("string"), draw.alias("draw"), text_bytes().alias("text"))
+    rates = drawn.groupBy("lang").agg((2 * per_language / F.approx_count_distinct("draw")).alias("rate"))
+    thinned = drawn.join(F.broadcast(rates), "lang").where(F.col("draw") <= F.col("rate")).distinct()
+    numbered = thinned.withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    return numbered.where(F.col("number") <= per_language).select("lang", "text")
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
