@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +11,7 @@ from airstrata.functions.clock import WINDOW_SECONDS, Interval
 from airstrata.session import concurrently
 from airstrata.sources.folders import Folder
 from airstrata.sources.layout import Layout, by_date, by_month, by_period
-from airstrata.sources.scratch import scratch_tables
+from airstrata.sources.scratch import save_measured, scratch_tables
 from airstrata.sources.table import Table
 
 # Correcting a row rewrites its partition: months suit loads in bulk, half hours a mart that is kept current.
@@ -67,9 +68,12 @@ class Mart(_WindowTable):
 
     def put(self, scored: DataFrame, on: Sequence[str] = ()) -> int:
         """``replace`` rows of the mart and their sums. A stop between the two is mended by putting them again."""
+        tables = {"mart": self, "sums": self.sums}
+        levels = {name: table.layout.partitions[0] for name, table in tables.items()}
         with scratch_tables(self.spark) as save:
-            rows = save(scored)
-            return concurrently(self.spark, lambda: self.replace(rows, on), lambda: self.sums.replace(rows, on))[0]
+            rows, found = save_measured(scored, save, **{name: level.extent_measure for name, level in levels.items()})
+            writes = (partial(tables[name].replace, rows, on, levels[name].extent_from(found[name])) for name in tables)
+            return concurrently(self.spark, *writes)[0]
 
     def scored(self, interval: Interval | None = None) -> DataFrame:
         """The stored rows with ``pm2_5_thousandths``, for analyses that score exact means of several windows."""

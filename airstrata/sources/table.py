@@ -141,18 +141,19 @@ class Table:
             self._apply(changes, changes.select(*key), found["touched"], found["outdated"])
         return found["rows"]
 
-    def replace(self, rows: DataFrame, on: Sequence[str] = ()) -> int:
+    def replace(self, rows: DataFrame, on: Sequence[str] = (), extent: Extent | None = None) -> int:
         """Put ``rows`` in place of the stored rows that equal one of them in ``on``, by default the key.
 
-        ``rows`` is computed in one go, so it need not be cached. Returns their number.
+        Unless the caller has saved and measured them, ``rows`` are computed in one go. Returns their number.
         """
         self.create()
         if not self.folder.has_data():
             return self._write(rows, "append")
         level = self.layout.partitions[0]
         with scratch_tables(self.spark) as save:
-            rows, found = save_measured(rows, save, extent=level.extent_measure)
-            extent = level.extent_from(found["extent"])
+            if extent is None:
+                rows, found = save_measured(rows, save, extent=level.extent_measure)
+                extent = level.extent_from(found["extent"])
             replaced = rows.select(*on).distinct() if on else rows.select(*self.layout.key)
             outdated = self.read(extent).join(replaced, replaced.columns, "left_semi")
             self._apply(rows, replaced, extent.partitions, outdated.agg(level.values_of()).first()[0])

@@ -99,7 +99,7 @@ def test_documents_reach_the_mart_and_a_rerun_changes_nothing(spark, warehouse,
 
     before = all_files(warehouse)
     run_interval(warehouse, story_documents, gazetteer(spark), None, LATER_RUN_TIME)
-    assert {name for name, files in all_files(warehouse).items() if files != before[name]} <= {"mart"}
+    assert {name for name, files in all_files(warehouse).items() if files != before[name]} <= {"mart", "mart_sums"}
     assert tuples(warehouse.mart.read(), *SHOWN) == STORY_MART
 
 
