@@ -15,7 +15,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,24 +51,26 @@ _COMPARISONS = {
     api.StringEndsWith: str.endswith,
     api.StringContains: operator.contains,
 }
+_NEVER_REORDERED = "spark_partition_id() >= 0"
 _ROW_BYTES = 1024
 
 
 def register_warc(spark: SparkSession) -> None:
-    """Make ``format("warc")`` available in a session."""
+    """Make ``format("warc")`` available in a session. Load it anew for each filter, or use ``read_warc``."""
     prepare(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """The records of one archive, or of all ``.warc`` and ``.warc.gz`` files below a folder.
+def read_warc(spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True) -> DataFrame:
+    """The records that meet ``where``, of one archive or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
-    Call this once per query: Spark 4.1 keeps the filters it has pushed into a Python source with the DataFrame.
+    Only ``where`` is pushed down. Spark 4.1 applies the filters last pushed into a Python source to every later
+    use of the same DataFrame, so a condition that it may not reorder keeps all further ones out.
     """
     register_warc(spark)
     reader = spark.read.format("warc").option("minPartitions", spark.sparkContext.defaultParallelism)
-    return reader.schema(SCHEMA if payloads else HEADER_SCHEMA).load(path)
+    return reader.schema(SCHEMA if payloads else HEADER_SCHEMA).load(path).where(where).where(_NEVER_REORDERED)
 
 
 def write_warc(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:

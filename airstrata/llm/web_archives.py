@@ -58,9 +58,9 @@ def list_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """
     kind, page_id = F.col("record_type"), F.col("headers")[PAGE_HEADER.lower()].try_cast("long").alias("page_id")
     measures = F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("sha1")
-    responses = read_warc(spark, folder).where(kind == "response")
+    responses = read_warc(spark, folder, kind == "response")
     responses = materialize(responses.select(page_id, kind, "record_id", *measures))
-    revisits = read_warc(spark, folder, payloads=False).where(kind == "revisit")
+    revisits = read_warc(spark, folder, kind == "revisit", payloads=False)
     revisits = materialize(revisits.select(page_id, kind, F.col("refers_to").alias("record_id")))
 
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()

@@ -1,5 +1,6 @@
 import gzip
 import random
+import re
 from base64 import b32encode
 from datetime import UTC, datetime
 from hashlib import sha1
@@ -62,12 +63,19 @@ def test_foreign_archives_are_read_with_filters_pushed_down(spark, tmp_path):
     (tmp_path / "plain.warc").write_bytes(b"".join(FOREIGN))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN)))
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(FOREIGN)))
-    wanted = read_warc(spark, str(tmp_path)).where("record_type != 'request' AND content_length > 0")
+    wanted = read_warc(spark, str(tmp_path), "record_type != 'request' AND content_length > 0")
     found = [(row.record_type, row.headers, row.payload) for row in wanted.collect()]
     expected = [("warcinfo", {"x-note": "first second"}, b"info"), ("response", {}, b"WARC/1.0\r\n\r\n")]
     assert in_any_order(found) == in_any_order(3 * expected)
     plan = wanted._jdf.queryExecution().executedPlan().toString()
-    assert "BatchScan warc" in plan and "Filter (" not in plan
+    assert "BatchScan warc" in plan and not re.search(r"Filter .*(record_type|content_length)", plan)
+
+
+def test_a_filter_does_not_stick_to_the_records(spark, tmp_path):
+    (tmp_path / "plain.warc").write_bytes(b"".join(FOREIGN))
+    records = read_warc(spark, str(tmp_path))
+    requests = records.where("record_type = 'request'")
+    assert [rows.count() for rows in (requests, records, requests.union(records))] == [1, 3, 4]
 
 
 def test_filters_follow_the_logic_of_sql(tmp_path):
