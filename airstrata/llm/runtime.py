@@ -17,8 +17,12 @@ from airstrata.sources.scratch import Save, new_folder, scratch_tables
 # Tasks hold some twenty bytes of arrays per byte of text, so this bounds the memory of a Python worker.
 BATCH_BYTES = 4 << 20
 
-# Every step ends in a written table, after which its shuffle files are of no use.
-_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Every step ends in a written table, after which its shuffle files are of no use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Join by hashing instead of sorting where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -41,7 +45,7 @@ def prepare(spark: SparkSession) -> None:
 def workspace(spark: SparkSession) -> Iterator[Save]:
     """Run the steps of an operator. Their tables lie in the shared folder until the block ends."""
     prepare(spark)
-    with session_settings(spark, _DROP_FINISHED_SHUFFLES), scratch_tables(spark) as save:
+    with session_settings(spark, _STEP_SETTINGS), scratch_tables(spark) as save:
         yield save
 
 

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.llm.arrays import either_side, equals_next, merge_spans
+from airstrata.llm.arrays import Ragged, either_side, equals_next, merge_spans, ranges, slices
 from airstrata.llm.corpus import (
     KEY,
     KEY_SCHEMA,
@@ -34,13 +34,17 @@ from airstrata.llm.corpus import (
     text_bytes,
     with_findings,
 )
-from airstrata.llm.fingerprints import GOLDEN, eight_bytes, minimizers, mix
+from airstrata.llm.fingerprints import eight_bytes, minimizers, mix
 from airstrata.llm.runtime import sort_evenly, workspace
 from airstrata.operators.keyed import union_all
 from airstrata.sources.scratch import Save, materialize, save_measured
 
 WINDOW_BYTES = 400
 
+# In a run of one character every byte is an anchor. Stems stop short there, and the bytes around them do the rest.
+_MOST_STEM_BLOCKS = 8
+_STEMS_AT_ONCE = 4096
+
 # A rank holds its partition above this bit and the number of its run within the partition below.
 _RUN_BITS = 33
 _ROUND_BITS = 5
@@ -94,8 +98,9 @@ def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
 
 
 class _Suffixes(NamedTuple):
-    """The sampled suffixes of one text."""
+    """The sampled suffixes of some texts, in order. Positions count from the start of the text in ``rows``."""
 
+    rows: np.ndarray
     anchors: np.ndarray
     gaps: np.ndarray
     stem_blocks: np.ndarray
@@ -114,21 +119,36 @@ class _Sampling:
     @property
     def block(self) -> int:
         """A window has its first anchor within so many bytes, so blocks of this size at the anchors leave no gap."""
-        return self.window // 32 * 8
+        return self.window // 24 * 8
 
     @property
     def core(self) -> int:
         """So many bytes from an anchor on lie in every window that it heads."""
         return self.window - self.block + 1
 
-    def suffixes(self, text: bytes) -> _Suffixes:
+    def suffixes(self, texts: Ragged) -> _Suffixes:
         """A stem takes in the blocks that are chosen by the core's bytes alone."""
-        picked, first_windows = minimizers(eight_bytes(text), self.block)
-        whole = np.searchsorted(picked[:-1], len(text) - self.block, "right")
-        anchors = picked[:whole]
-        stem_blocks = np.searchsorted(anchors, anchors + (self.core - self.block - 7)) - np.arange(whole)
-        last_windows = np.minimum(first_windows[1 : whole + 1] - 1, len(text) - self.window)
-        return _Suffixes(anchors, picked[1 : whole + 1] - anchors, stem_blocks, first_windows[:whole], last_windows)
+        picked, first_windows = minimizers(eight_bytes(np.pad(texts.values, (0, 7))), self.block)
+        rows = np.searchsorted(texts.offsets, picked, "right") - 1
+        starts, ends = texts.offsets[rows], texts.offsets[rows + 1]
+        last_windows = np.append(first_windows[1:], len(texts.values)) - 1
+        first_windows = np.maximum(first_windows, starts)
+        # An anchor counts if a window within its own text picks it, and needs a block and a next anchor there.
+        own = np.flatnonzero(first_windows <= np.minimum(last_windows, ends - self.block - 7))
+        this, following = own[:-1], own[1:]
+        whole = (rows[this] == rows[following]) & (picked + self.block <= ends)[this]
+        this, following = this[whole], following[whole]
+        anchors, starts = picked[this], starts[this]
+        stem_blocks = np.searchsorted(anchors, anchors + (self.core - self.block - 7))
+        stem_blocks = np.minimum(stem_blocks, np.searchsorted(anchors, ends[this])) - np.arange(len(this))
+        return _Suffixes(
+            rows[this],
+            anchors - starts,
+            picked[following] - anchors,
+            np.minimum(stem_blocks, _MOST_STEM_BLOCKS),
+            first_windows[this] - starts,
+            np.minimum(last_windows, ends - self.window)[this] - starts,
+        )
 
 
 def _repeated_stems(texts: DataFrame, sampling: _Sampling, save: Save) -> DataFrame:
@@ -147,26 +167,29 @@ def _repeated_stems(texts: DataFrame, sampling: _Sampling, save: Save) -> DataFr
         step = F.least(F.lit(covered), F.col("blocks") - covered)
         growing = ranked.where(F.col("blocks") > covered).withColumns({"step": step, "ahead": F.col("suffix") + step})
         halves = ranked.where(F.col("blocks") >= covered).select(*KEY, "suffix", "rank")
-        suffixes = growing.join(halves.toDF(*KEY, "ahead", "next_rank").dropDuplicates([*KEY, "ahead"]), [*KEY, "ahead"])
+        halves = halves.toDF(*KEY, "ahead", "next_rank").dropDuplicates([*KEY, "ahead"])
+        suffixes = growing.join(halves, [*KEY, "ahead"])
         key = ["rank", "next_rank", "step"]
 
 
 def _first_blocks(batches: Iterator[pa.RecordBatch], sampling: _Sampling) -> Iterator[pa.RecordBatch]:
     """A row per sampled suffix, with a fingerprint of its first block and of the way to the next anchor."""
-    places = np.arange(0, sampling.block, 8)
-    salts = mix(places.view(np.uint64) + GOLDEN)
     for batch in batches:
-        parts = []
-        for row, text in enumerate(batch["text"].to_pylist()):
-            if len(text) >= sampling.window:
-                found = sampling.suffixes(text)
-                blocks, size = eight_bytes(text)[found.anchors[:, None] + places], len(found.anchors)
-                parts.append((np.full(size, row), np.arange(size), found.stem_blocks, found.gaps, blocks))
-        if parts:
-            rows, numbers, stem_blocks, gaps, blocks = map(np.concatenate, zip(*parts))
-            prints = mix(blocks + salts).sum(axis=1).view(np.int64) + gaps
-            key = {name: batch[name].take(rows) for name in KEY}
-            yield pa.record_batch({**key, "suffix": numbers, "blocks": stem_blocks, "first_block": prints})
+        texts = Ragged.from_binary(batch["text"])
+        found = sampling.suffixes(texts)
+        if len(found.rows):
+            octets, starts = eight_bytes(texts.values), texts.offsets[found.rows] + found.anchors
+            prints = found.gaps.view(np.uint64)
+            for place in range(0, sampling.block, 8):
+                prints = mix(prints) + octets[starts + place]
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(found.rows) for name in KEY},
+                    "suffix": ranges(0, np.bincount(found.rows)),
+                    "blocks": found.stem_blocks,
+                    "first_block": prints.view(np.int64),
+                }
+            )
 
 
 def _rerank(suffixes: DataFrame, key: Sequence[str], save: Save) -> tuple[DataFrame, int]:
@@ -241,23 +264,26 @@ def _repeated_windows(texts: DataFrame, stems: DataFrame, sampling: _Sampling, s
 
 def _surroundings(batches: Iterator[pa.RecordBatch], sampling: _Sampling) -> Iterator[pa.RecordBatch]:
     """The bytes around each listed stem that belong to the windows it heads."""
-    core, window = sampling.core, sampling.window
     for batch in batches:
-        found = []
-        for row, (text, listed) in enumerate(zip(batch["text"].to_pylist(), batch["stems"])):
-            suffixes = sampling.suffixes(text)
-            numbers, stems = (field.to_numpy() for field in listed.values.flatten())
-            stem_ends = suffixes.anchors[numbers + suffixes.stem_blocks[numbers] - 1] + sampling.block
-            places = [suffixes.anchors[numbers], suffixes.first_windows[numbers], suffixes.last_windows[numbers]]
-            found += [
-                (row, at, stem, text[stem_end : at + core], text[first:at], text[at + core : last + window])
-                for stem, stem_end, at, first, last in np.column_stack([stems, stem_ends, *places]).tolist()
-                if first <= last
-            ]
-        if found:
-            rows, *columns = map(pa.array, zip(*found))
-            key = [batch[name].take(rows) for name in KEY]
-            yield pa.record_batch([*key, *columns], [*KEY, "origin", "stem", "inner", "before", "after"])
+        texts = Ragged.from_binary(batch["text"])
+        found, listed = sampling.suffixes(texts), batch["stems"].flatten()
+        first_suffixes = np.searchsorted(found.rows, np.arange(len(batch)))
+        wanted = first_suffixes[batch["stems"].value_parent_indices().to_numpy()] + listed.field("suffix").to_numpy()
+        heads_a_window = found.first_windows[wanted] <= found.last_windows[wanted]
+        wanted, stems = wanted[heads_a_window], listed.field("stem").filter(heads_a_window)
+        for first in range(0, len(wanted), _STEMS_AT_ONCE):
+            some = wanted[first : first + _STEMS_AT_ONCE]
+            rows, anchors = found.rows[some], found.anchors[some]
+            around = {
+                "inner": (found.anchors[some + found.stem_blocks[some] - 1] + sampling.block, anchors + sampling.core),
+                "before": (found.first_windows[some], anchors),
+                "after": (anchors + sampling.core, found.last_windows[some] + sampling.window),
+            }
+            columns = {name: batch[name].take(rows) for name in KEY}
+            columns |= {"origin": anchors, "stem": stems.slice(first, len(some))}
+            for name, (starts, ends) in around.items():
+                columns[name] = slices(texts.values, texts.offsets[rows] + starts, ends - starts).to_binary()
+            yield pa.record_batch(columns)
 
 
 def _compare_neighbours(in_order: DataFrame, size: int, window: int) -> DataFrame:
@@ -300,14 +326,14 @@ def _subdivide(windows: DataFrame, size: int, smaller: int) -> DataFrame:
 
 
 def _cut(found: Column, whole_characters: bool) -> Column:
-    """The ``kept`` bytes of the text and its merged ``spans``; null for a text without spans, which stays in the JVM."""
+    """The text's ``kept`` bytes and merged ``spans``; null for a text without spans, which stays in the JVM."""
     span_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
     def cut_one(text: bytes, spans: pa.ListScalar) -> tuple[bytes, list[tuple[int, int]]]:
         starts, ends = (field.to_numpy() for field in spans.values.flatten())
         if whole_characters:
             borders = np.flatnonzero(np.frombuffer(text + b" ", np.uint8) & 0xC0 != 0x80)
-            starts, ends = borders[np.searchsorted(borders, starts, "right") - 1], borders[np.searchsorted(borders, ends)]
+            starts, ends = borders[borders.searchsorted(starts, "right") - 1], borders[borders.searchsorted(ends)]
         starts, ends = (places.tolist() for places in merge_spans(starts, ends))
         return b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)])), list(zip(starts, ends))
 
