@@ -6,6 +6,7 @@ proposes tokens, all pairs are checked at once, and only words with an incompati
 """
 
 import heapq
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -108,22 +109,26 @@ class Merges:
             ranks[inside, pair[inside]] = self._rank(parts[inside, pair[inside]], parts[inside, pair[inside] + 1])
         return parts, ranks
 
-    def _merge_long_word(self, parts: list[int]) -> list[int]:
-        end = len(parts)
-        after, before, offers = list(range(1, end + 2)), list(range(-1, end)), []
+    @cached_property
+    def _rule_of_pair(self) -> dict[tuple[int, int], tuple[int, int]]:
+        return dict(zip(zip(self._left.tolist(), self._right.tolist()), enumerate(self._result.tolist())))
+
+    def _merge_long_word(self, symbols: list[int]) -> list[int]:
+        """The parts form a linked list, with a sentinel that both ends point to. Outdated offers are passed over."""
+        parts, rules, offers = [*symbols, _NONE], self._rule_of_pair, []
+        after, before = [*range(1, len(parts)), 0], list(range(-1, len(symbols)))
 
         def offer(place: int) -> None:
-            key = parts[place] * self._size + parts[after[place]] if place >= 0 and after[place] < end else _NONE
-            if key in self._pairs:
-                heapq.heappush(offers, (self._pairs.get_loc(key), place))
+            if rule := rules.get((parts[place], parts[after[place]])):
+                heapq.heappush(offers, (rule, place))
 
-        for place in range(end):
+        for place in range(len(symbols)):
             offer(place)
         while offers:
-            rank, place = heapq.heappop(offers)
+            rule, place = heapq.heappop(offers)
             other = after[place]
-            if other < end and parts[place] == self._left[rank] and parts[other] == self._right[rank]:
-                parts[place], parts[other] = int(self._result[rank]), _NONE
+            if rules.get((parts[place], parts[other])) == rule:
+                parts[place], parts[other] = rule[1], _NONE
                 after[place], before[after[other]] = after[other], place
                 offer(before[place])
                 offer(place)

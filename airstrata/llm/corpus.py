@@ -20,9 +20,9 @@ def id_or_last(column: str) -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID))
 
 
-def text_bytes(column: Column | str = "text") -> Column:
+def text_bytes(column: str = "text") -> Column:
     """A text in UTF-8; null is empty."""
-    return F.coalesce(column, F.lit("")).cast("binary")
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

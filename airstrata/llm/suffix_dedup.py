@@ -47,7 +47,7 @@ _STEMS_AT_ONCE = 4096
 
 # A rank holds its partition above this bit and the number of its run within the partition below.
 _RUN_BITS = 33
-_ROUND_BITS = 5
+_DOUBLING_BITS = 5
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -159,7 +159,7 @@ def _repeated_stems(texts: DataFrame, sampling: _Sampling, save: Save) -> DataFr
     for doublings in count():
         covered = 2**doublings
         ranked, longest = _rerank(suffixes, key, save)
-        stem = F.shiftleft("rank", _ROUND_BITS) + doublings
+        stem = F.shiftleft("rank", _DOUBLING_BITS) + doublings
         finished.append(ranked.where(F.col("blocks") <= covered).select(*KEY, "suffix", stem.alias("stem")))
         if longest <= covered:
             return union_all(finished)
