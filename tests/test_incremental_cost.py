@@ -10,6 +10,7 @@ from airstrata import schemas
 from airstrata.analytics import regions, timelines
 from airstrata.functions.aqi import EPA_2024
 from airstrata.operators.mart import scored_windows
+from airstrata.plans.detail_store import load_facts
 from airstrata.plans.landing import land_documents
 from airstrata.plans.mart_table import load_mart, records_in, touched_windows
 from airstrata.plans.publishing import publish_dashboards
@@ -75,6 +76,20 @@ def test_one_correction_rewrites_one_bucket_whatever_the_size_of_the_table(spark
         Warehouse(spark, str(tmp_path), IdBuckets())
 
 
+def test_a_load_scans_its_raw_rows_once(spark, warehouse):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = raw(spark, [reading(1), reading(2, confidence=0)])
+    for _ in range(2):
+        load_facts(warehouse, rows.mapInArrow(count_rows, rows.schema), RUN_TIME)
+    assert scanned.value == 2 * 2
+
+
 @pytest.mark.parametrize("by_stream", [False, True])
 def test_ids_from_outside_are_never_given_out_again(spark, warehouse, by_stream):
     def load(sensor, pm2_5):
