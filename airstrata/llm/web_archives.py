@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from airstrata.llm.corpus import id_or_last, text_bytes
 from airstrata.llm.runtime import workspace
 from airstrata.llm.warc_source import read_warc, write_warc
-from airstrata.operators.keyed import lookup, spread_join
-from airstrata.sources.scratch import materialize
+from airstrata.operators.keyed import fits_a_broadcast, spread_join
+from airstrata.sources.scratch import materialize, save_measured
 
 PAGE_HEADER = "Page-ID"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -32,9 +32,14 @@ def archive_pages(pages: DataFrame, folder: str, captured_at: datetime, revisit_
     with workspace(pages.sparkSession) as save:
         holders = payloads.where(F.octet_length("payload") >= revisit_from_bytes).groupBy("sha1")
         holders = holders.agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        repeated = save(holders.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
+        repeated = holders.where(F.col("first_id") < F.col("last_id")).drop("last_id")
+        repeated, size = save_measured(repeated, save, rows=F.count("*"))
+        if fits_a_broadcast(size["rows"]):
+            payloads = payloads.join(F.broadcast(repeated), "sha1", "left")
+        else:
+            payloads = spread_join(payloads, repeated, ["sha1"], ["id"], "left")
         is_revisit = F.col("id") > F.col("first_id")
-        records = lookup(payloads, repeated, "sha1", spread_by="id", how="left").select(
+        records = payloads.select(
             F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
             _record_id("id").alias("record_id"),
             F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}").alias("date"),

@@ -42,8 +42,9 @@ def read_directly(path, column: str, *filters: api.Filter) -> list:
     return [value for part in reader.partitions() for batch in reader.read(part) for value in batch[column].to_pylist()]
 
 
-@pytest.mark.parametrize("revisit_from_bytes", [0, 5])
-def test_odd_pages_make_the_round_trip(spark, tmp_path, revisit_from_bytes):
+@pytest.mark.parametrize(("revisit_from_bytes", "broadcast_rows"), [(0, 0), (5, 100)])
+def test_odd_pages_make_the_round_trip(spark, tmp_path, monkeypatch, revisit_from_bytes, broadcast_rows):
+    monkeypatch.setattr("airstrata.operators.keyed.BROADCAST_ROW_LIMIT", broadcast_rows)
     pages = [(9, None), (3, ""), (4, "é\r\n\r\nWARC/1.1\r\n"), (5, "x" * 5_000_000), (6, "twice"), (6, "twice")]
     pages += [(6, "other"), (None, "twice"), (None, "nameless"), *((number, "<p>hot</p>") for number in range(10, 700))]
     rows = [(page_id, ["http://a.example/\r\nX: y", None][at % 2], html) for at, (page_id, html) in enumerate(pages)]
