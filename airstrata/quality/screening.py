@@ -9,6 +9,7 @@ from airstrata import schemas
 from airstrata.functions.aqi import EXCEEDANCE_LIMIT, aqi_of_mean, thousandths
 from airstrata.functions.clock import DAY, period_number, utc_date
 from airstrata.operators.keyed import spread_join, union_all
+from airstrata.operators.ordered import Measure
 from airstrata.operators.validation import is_valid
 from airstrata.quality.loads import distinct_readings
 from airstrata.quality.sensors import stuck_stretches
@@ -59,10 +60,12 @@ def publish_screened(warehouse: Warehouse, raw: DataFrame) -> None:
 def _stuck_readings(valid: DataFrame, save: Save) -> DataFrame:
     """A reading meets only the stretches of its own sensor and day, of which there are few, as each lasts an hour."""
     days = F.sequence(period_number("first_time", DAY), period_number("last_time", DAY))
-    stretches = stuck_stretches(valid, save=save).select("sensor_index", F.explode(days).alias("day"), "first", "last")
+    place = F.struct("time_stamp", "record_id")
+    stretches = stuck_stretches(valid, save=save, first=Measure(F.min, place), last=Measure(F.max, place))
+    stretches = stretches.select("sensor_index", F.explode(days).alias("day"), "first", "last")
     readings = valid.select(*schemas.RECORD_FIELDS, period_number("time_stamp", DAY).alias("day"))
     met = spread_join(readings, stretches, ["sensor_index", "day"], ["record_id"])
-    return met.where(F.struct("time_stamp", "record_id").between(F.col("first"), F.col("last")))
+    return met.where(place.between(F.col("first"), F.col("last")))
 
 
 def _sensor_days(judged: DataFrame) -> DataFrame:

@@ -52,15 +52,10 @@ def attribute_versions(valid: DataFrame) -> DataFrame:
 
 
 def stuck_stretches(
-    valid: DataFrame, min_readings: int = 6, min_seconds: int = HOUR, save: Save = materialize
+    valid: DataFrame, min_readings: int = 6, min_seconds: int = HOUR, save: Save = materialize, **measures: Measure
 ) -> DataFrame:
-    """Runs in which both channels of a sensor repeat exactly the same values. Silences do not break one.
-
-    ``first`` and ``last`` hold the time and id of the readings at a run's ends.
-    """
-    place = F.struct("time_stamp", "record_id")
-    ends = {"first": Measure(F.min, place), "last": Measure(F.max, place)}
-    runs = find_runs(valid, F.struct("pm2_5_a", "pm2_5_b"), ends, min_readings, save)
+    """Runs in which both channels of a sensor repeat exactly the same values. Silences do not break one."""
+    runs = find_runs(valid, F.struct("pm2_5_a", "pm2_5_b"), measures, min_readings, save)
     return runs.where(seconds_between("first_time", "last_time") >= min_seconds)
 
 
