@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,24 +72,47 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how
 
 
 def spread_join(
-    facts: DataFrame, other: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame, other: DataFrame, key: Sequence[str], spread_by: Sequence[Column | str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join of two large tables that salts only the keys which are hot in ``facts``.
 
-    The facts are counted first, so they should be cheap to read twice. The ``HOT_KEY_LIMIT`` largest keys are
-    dealt out by their ``spread_by`` columns; any other key holds less than that fraction of the rows.
+    The facts are counted first, so they should be cheap to read twice.
+    """
+    return salted_join(facts, other, key, hot_keys(facts, key), spread_by, how)
+
+
+def hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The keys with more rows than one salt takes, each with its number of ``_salts``; None if there is none.
+
+    They are at most the ``HOT_KEY_LIMIT`` largest, so any other key holds less than that fraction of the rows.
     """
-    spark, key = facts.sparkSession, list(key)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = facts.groupBy(*key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     largest = shares.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(HOT_KEY_LIMIT).toArrow()
-    if not largest.num_rows:
+    return F.broadcast(facts.sparkSession.createDataFrame(largest)) if largest.num_rows else None
+
+
+def salted_join(
+    facts: DataFrame,
+    other: DataFrame,
+    key: Sequence[str],
+    hot: DataFrame | None,
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join, with the facts of the ``hot_keys`` dealt out by ``spread_by`` and their partners repeated."""
+    key, salt, wanted = list(key), private_name(), private_name()
+    if hot is None:
         return facts.join(other, key, how)
-    hot = F.broadcast(spark.createDataFrame(largest))
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(partitions)).cast("int")
-    salted = facts.join(hot, key, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    repeated = other.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*key, "_salt"], how).drop("_salt")
+    hot, partitions = hot.toDF(*key, wanted), int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.coalesce(wanted, F.lit(1)), F.lit(partitions)).cast("int")
+    salted = facts.join(hot, key, "left").withColumn(salt, F.pmod(F.hash(*spread_by), salts))
+    repeated = other.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop(wanted).join(repeated.drop(wanted), [*key, salt], how).drop(salt)
+
+
+def private_name() -> str:
+    """A name for a working column that no column of the caller has."""
+    return f"_{uuid4().hex}"
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:

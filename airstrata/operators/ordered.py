@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstrata.operators.keyed import private_name
 from airstrata.sources.scratch import Save, materialize
 
 # monotonically_increasing_id() holds the partition above this bit and the position within it below.
@@ -34,14 +35,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
 
     The sorted rows are saved before they are counted, so a retried task cannot change a number.
     """
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = save(in_order.withColumn("_place", F.monotonically_increasing_id()))
-    chunk = F.shiftright("_place", _POSITION_BITS).cast("int")
+    in_order, place = rows.repartitionByRange(*order).sortWithinPartitions(*order), private_name()
+    placed = save(in_order.withColumn(place, F.monotonically_increasing_id()))
+    chunk = F.shiftright(place, _POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(chunk).count().collect())
     starts = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)), initial=first))
     chunk_starts = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")
-    number = chunk_starts[chunk] + F.col("_place").bitwiseAND(2**_POSITION_BITS - 1)
-    return Numbered(placed.withColumn(name, number).drop("_place"), starts[-1] - first)
+    number = chunk_starts[chunk] + F.col(place).bitwiseAND(2**_POSITION_BITS - 1)
+    return Numbered(placed.withColumn(name, number).drop(place), starts[-1] - first)
 
 
 def find_runs(
