@@ -22,6 +22,7 @@ from airstrata.llm.runtime import prepare, workspace
 UNDETERMINED = "und"
 SAMPLE_PER_LANGUAGE = 2000
 LEAST_ODDS = 1.1
+MOST_LANGUAGES = 500
 
 _FEATURE_BITS = 16
 _NGRAM_MASKS = np.array([0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
@@ -58,7 +59,8 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``sample_per_language`` distinct texts per language, drawn by hash.
 
-    Rows without a label or without a letter teach nothing. If no row is left, the model knows no language.
+    Rows without a label or without a letter teach nothing. If no row is left, the model knows no language. The
+    model is broadcast and grows with the labels, so more than ``MOST_LANGUAGES`` of them are refused.
     """
     with workspace(labelled.sparkSession) as save:
         sample = save(_sample(labelled, sample_per_language))
@@ -120,7 +122,11 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     draw = F.xxhash64("text") / 2.0**64 + 0.5
     drawn = usable.select(F.col("lang").cast("string"), draw.alias("draw"), text_bytes().alias("text"))
     rates = drawn.groupBy("lang").agg((2 * per_language / F.approx_count_distinct("draw")).alias("rate"))
-    thinned = drawn.join(F.broadcast(rates), "lang").where(F.col("draw") <= F.col("rate")).distinct()
+    rates = rates.limit(MOST_LANGUAGES + 1).toArrow()
+    if len(rates) > MOST_LANGUAGES:
+        raise ValueError(f"lang holds more than {MOST_LANGUAGES} distinct labels")
+    rates = F.broadcast(labelled.sparkSession.createDataFrame(rates))
+    thinned = drawn.join(rates, "lang").where(F.col("draw") <= F.col("rate")).distinct()
     numbered = thinned.withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     return numbered.where(F.col("number") <= per_language).select("lang", "text")
 

@@ -4,7 +4,13 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from airstrata.llm.language_id import codewords, drop_unidentified, fit_language_model, identify_languages
+from airstrata.llm.language_id import (
+    MOST_LANGUAGES,
+    codewords,
+    drop_unidentified,
+    fit_language_model,
+    identify_languages,
+)
 from airstrata.llm.queries import language_id
 from tests.llm.corpora import assert_clashes_pass_through, frame, sample_folder, sample_rows, with_clashes
 
@@ -58,6 +64,11 @@ def test_fewer_than_two_languages(spark, lessons, verdict):
     assert [row.doc_id for row in drop_unidentified(docs, model).collect()] == [1]
 
 
+def test_a_column_of_endless_labels_is_refused(spark):
+    with pytest.raises(ValueError, match="distinct labels"):
+        fit_language_model(labelled(spark, [(f"l{number}", "text") for number in range(MOST_LANGUAGES + 1)]))
+
+
 def test_held_out_accuracy_on_the_sample(spark):
     truth, rows = dict(sample_rows("documents", "doc_id", "lang")), language_id(spark, sample_folder()).collect()
     assert {row.doc_id: row.held_out for row in rows} == {at: crc32(str(at).encode()) % 4 == 2 for at in truth}
