@@ -6,11 +6,12 @@ through every operator, unless a result column has the same name and takes their
 """
 
 from collections.abc import Callable, Mapping
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstrata.operators.keyed import hot_keys, private_name, salted_join
+
 KEY = ("id", "variant")
 KEY_SCHEMA = "id long, variant long"
 NO_ID = 2**63 - 1
@@ -25,44 +26,56 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """The key and the bytes of ``text`` of every row."""
-    return docs.select(*_key(), text_bytes()).toDF(*KEY, "text")
-
-
 def spans_per_document(spans: DataFrame) -> DataFrame:
     """Gather rows of ``start`` and ``end`` into lists, which a document's own length bounds."""
     return spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def with_findings(
-    docs: DataFrame,
-    findings: DataFrame,
-    results: Callable[[Column], Mapping[str, Column]],
-    apply: Callable[[Column], Column] = lambda found: found,
-) -> DataFrame:
-    """Add the columns that ``results`` derives from each document's row of ``findings``, a struct or null.
+class Corpus:
+    """Documents under their keys.
 
-    Work that several results share goes into ``apply``, which that row passes through first.
+    A crawl that was loaded again and again, or rows without id and text, can put a large share of all rows under
+    one key. Such hot keys are counted once, up front. Their rows are thinned before any shuffle where one stands
+    for all, and are otherwise dealt out by the partition they come from, since nothing else tells them apart.
     """
-    key, found = [private_name() for _ in KEY], private_name()
-    packed = findings.select(*KEY, F.struct(*findings.drop(*KEY).columns)).toDF(*key, found)
-    joined = docs.withColumns(dict(zip(key, _key()))).join(packed, key, "left").withColumn(found, apply(F.col(found)))
-    return joined.withColumns(dict(results(F.col(found)))).drop(*key, found)
-
-
-def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents with one of these keys. Of rows that repeat a key, one stays."""
-    key, number = [private_name() for _ in KEY], private_name()
-    listed = docs.withColumns(dict(zip(key, _key()))).join(keys.select(*KEY).toDF(*key), key, "left_semi")
-    numbered = listed.withColumn(number, F.row_number().over(Window.partitionBy(*key).orderBy(F.lit(0))))
-    return numbered.where(F.col(number) == 1).drop(*key, number)
-
-
-def _key() -> list[Column]:
-    return [id_or_last("doc_id"), F.xxhash64("text")]
-
 
-def private_name() -> str:
-    """A name for a working column that no column of the caller has."""
-    return f"_{uuid4().hex}"
+    def __init__(self, docs: DataFrame) -> None:
+        self.spark = docs.sparkSession
+        self._key = [private_name() for _ in KEY]
+        self._docs = docs.withColumns(dict(zip(self._key, [id_or_last("doc_id"), F.xxhash64("text")])))
+        self._hot = hot_keys(self._docs, self._key)
+
+    def texts(self, hot_copies: int = 1) -> DataFrame:
+        """The key and the bytes of ``text`` of every row; ``hot_copies`` rows stand for all that share a hot key."""
+        return self._thinned(self._docs.select(*self._key, text_bytes().alias("text")), hot_copies).toDF(*KEY, "text")
+
+    def with_findings(
+        self,
+        findings: DataFrame,
+        results: Callable[[Column], Mapping[str, Column]],
+        apply: Callable[[Column], Column] = lambda found: found,
+    ) -> DataFrame:
+        """All rows, with the columns that ``results`` derives from their row of ``findings``, a struct or null.
+
+        Work that several results share goes into ``apply``, which that row passes through first.
+        """
+        found = private_name()
+        packed = findings.select(*KEY, F.struct(*findings.drop(*KEY).columns)).toDF(*self._key, found)
+        joined = salted_join(self._docs, packed, self._key, self._hot, [F.spark_partition_id()], "left")
+        applied = joined.withColumn(found, apply(F.col(found)))
+        return applied.withColumns(dict(results(F.col(found)))).drop(*self._key, found)
+
+    def one_row_per_key(self, keys: DataFrame) -> DataFrame:
+        """The documents with one of these keys. Of rows that repeat a key, one stays."""
+        number = private_name()
+        listed = self._thinned(self._docs).join(keys.select(*KEY).toDF(*self._key), self._key, "left_semi")
+        numbered = listed.withColumn(number, F.row_number().over(Window.partitionBy(*self._key).orderBy(F.lit(0))))
+        return numbered.where(F.col(number) == 1).drop(*self._key, number)
+
+    def _thinned(self, rows: DataFrame, copies: int = 1) -> DataFrame:
+        if self._hot is None:
+            return rows
+        copy = private_name()
+        single = rows.join(self._hot, self._key, "left_semi").dropDuplicates(self._key)
+        repeated = single.withColumn(copy, F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop(copy)
+        return rows.join(self._hot, self._key, "left_anti").union(repeated)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.llm.arrays import Ragged, ranges
-from airstrata.llm.corpus import KEY, NO_ID, keyed_texts, one_row_per_key, with_findings
+from airstrata.llm.corpus import KEY, NO_ID, Corpus
 from airstrata.llm.runtime import workspace
 from airstrata.llm.shingle_sets import SET_IDENTITY, ordered_sets
 from airstrata.operators.components import connected_components, with_component
@@ -47,17 +47,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, words
     A null id counts as the largest, so only a group without any id has a null ``component_id``. Sharing an id
     is no link, and repeated rows get the same result. An empty corpus gives an empty result.
     """
-    return with_findings(
-        docs,
-        _first_of_groups(docs, _exact(similarity), words),
+    corpus = Corpus(docs)
+    return corpus.with_findings(
+        _first_of_groups(corpus, _exact(similarity), words),
         lambda found: {"n_shingles": found["size"], "component_id": F.nullif(found["first"]["id"], F.lit(NO_ID))},
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int = SHINGLE_WORDS) -> DataFrame:
     """Keep exactly one row, with the smallest id, of each of the ``near_duplicate_groups`` and of repeated rows."""
-    groups = _first_of_groups(docs, _exact(similarity), words)
-    return one_row_per_key(docs, groups.where(F.col("first") == F.struct(*KEY)))
+    corpus = Corpus(docs)
+    groups = _first_of_groups(corpus, _exact(similarity), words)
+    return corpus.one_row_per_key(groups.where(F.col("first") == F.struct(*KEY)))
 
 
 def similar_pairs(docs: DataFrame, similarity: float = SIMILARITY, words: int = SHINGLE_WORDS) -> SimilarPairs:
@@ -66,16 +67,15 @@ def similar_pairs(docs: DataFrame, similarity: float = SIMILARITY, words: int =
     ``members`` is ``docs`` with ``n_shingles`` and ``class_id``, the smallest id that has the same set.
     ``links`` has a row per similar pair of classes: ``class_a``, ``class_b`` and their ``similarity``.
     """
-    threshold = _exact(similarity)
-    with workspace(docs.sparkSession) as save:
-        sets, classes = _sets_and_classes(docs, threshold, words, save)
+    threshold, corpus = _exact(similarity), Corpus(docs)
+    with workspace(corpus.spark) as save:
+        sets, classes = _sets_and_classes(corpus, threshold, words, save)
         prefixes = save(_prefixes(classes, threshold)).withColumn("component", F.col("node"))
         links = _verify(save(_pairs_across_components(prefixes, threshold, save)), classes, threshold)
         ends = [F.nullif(pick("id_a", "id_b"), F.lit(NO_ID)) for pick in (F.least, F.greatest)]
         links = materialize(links.select(*ends, "similarity").toDF("class_a", "class_b", "similarity"))
         named = materialize(_with_first(sets, classes.withColumn("first", F.struct(*KEY))))
-    members = with_findings(
-        docs,
+    members = corpus.with_findings(
         named,
         lambda found: {"n_shingles": found["size"], "class_id": F.nullif(found["first"]["id"], F.lit(NO_ID))},
     )
@@ -88,10 +88,10 @@ def _exact(similarity: float) -> Fraction:
     return Fraction(similarity).limit_denominator(10**6)
 
 
-def _first_of_groups(docs: DataFrame, threshold: Fraction, words: int) -> DataFrame:
+def _first_of_groups(corpus: Corpus, threshold: Fraction, words: int) -> DataFrame:
     """Each document's key, the ``size`` of its set and the ``first`` key of its group."""
-    with workspace(docs.sparkSession) as save:
-        sets, classes = _sets_and_classes(docs, threshold, words, save)
+    with workspace(corpus.spark) as save:
+        sets, classes = _sets_and_classes(corpus, threshold, words, save)
         led = save(_pairs_with_leaders(save(_prefixes(classes, threshold)), threshold))
         stars = connected_components(_verify(led, classes, threshold).select("a", "b"), save)
         classes = save(with_component(classes, "node", stars))
@@ -105,9 +105,9 @@ def _first_of_groups(docs: DataFrame, threshold: Fraction, words: int) -> DataFr
         return materialize(_with_first(sets, spread_join(grouped, firsts, ["component"], ["node"])))
 
 
-def _sets_and_classes(docs: DataFrame, threshold: Fraction, words: int, save: Save) -> tuple[DataFrame, DataFrame]:
+def _sets_and_classes(corpus: Corpus, threshold: Fraction, words: int, save: Save) -> tuple[DataFrame, DataFrame]:
     """All sets, and one numbered ``node`` for each distinct set that may have a partner."""
-    sets = save(ordered_sets(keyed_texts(docs), words, threshold))
+    sets = save(ordered_sets(corpus.texts(), words, threshold))
     classes = first_per_key(sets.where(F.col("shared").isNotNull()), SET_IDENTITY, KEY)
     return sets, save(classes.withColumn("node", F.monotonically_increasing_id()))
 

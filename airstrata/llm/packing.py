@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from airstrata.llm.arrays import Ragged, ranges
 from airstrata.llm.bpe import Tokenizer
 from airstrata.llm.runtime import workspace
-from airstrata.operators.keyed import join_side
+from airstrata.operators.keyed import fits_a_broadcast, private_name, spread_join
 from airstrata.operators.ordered import number_rows
 
 CAPACITY = 2048
@@ -68,25 +68,31 @@ def assign_slots(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add a ``sequence_id`` (from 0) and an ``offset`` to every piece; each sequence is filled without gaps.
 
     Pieces of equal length are served by ``doc_id`` and ``piece``. They are ranked by a sort into even ranges, so a
-    length that most pieces have is spread like any other. No pieces give no rows.
+    length or an id that most pieces have is spread like any other. Other columns pass through. No pieces give no rows.
     """
-    spark = pieces.sparkSession
+    spark, row, number, planned = pieces.sparkSession, private_name(), private_name(), private_name()
     with workspace(spark) as save:
-        numbered = number_rows(save(pieces), ["length", "doc_id", "piece"], "_number", first=0).rows
+        # Saved with the rows, so that a retried sort breaks ties the same way.
+        told_apart = save(pieces.withColumn(row, F.monotonically_increasing_id()))
+        numbered = number_rows(told_apart, ["length", "doc_id", "piece", row], number, first=0).rows
     histogram = dict(sorted(numbered.groupBy("length").count().collect()))
     shorter = dict(zip(histogram, accumulate(histogram.values(), initial=0)))
     rows = [{**slots._asdict(), "shorter": shorter[slots.length]} for slots in plan_slots(histogram, capacity)]
     plan = pa.Table.from_pylist(rows, pa.schema(dict.fromkeys([*Slots._fields, "shorter"], pa.int64())))
-    plan = spark.createDataFrame(plan).select("length", F.struct("*").alias("_slots"))
-
-    place = "(_number - _slots.shorter - _slots.first_rank)"
-    placed = numbered.join(join_side(plan, len(rows)), "length").where(f"{place} BETWEEN 0 AND _slots.pieces - 1")
+    plan = spark.createDataFrame(plan).select("length", F.struct("*").alias(planned))
+
+    if fits_a_broadcast(len(rows)):
+        offered = numbered.join(F.broadcast(plan), "length")
+    else:
+        offered = spread_join(numbered, plan, ["length"], [number])
+    place = f"({number} - {planned}.shorter - {planned}.first_rank)"
+    placed = offered.where(f"{place} BETWEEN 0 AND {planned}.pieces - 1")
     return placed.withColumns(
         {
-            "sequence_id": F.expr(f"_slots.first_sequence + {place} div _slots.each"),
-            "offset": F.expr(f"_slots.offset + {place} % _slots.each * length"),
+            "sequence_id": F.expr(f"{planned}.first_sequence + {place} div {planned}.each"),
+            "offset": F.expr(f"{planned}.offset + {place} % {planned}.each * length"),
         }
-    ).drop("_number", "_slots")
+    ).drop(row, number, planned)
 
 
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:

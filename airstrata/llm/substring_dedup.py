@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.llm.arrays import Ragged, either_side, equals_next, ranges, run_starts, slices
-from airstrata.llm.corpus import KEY, KEY_SCHEMA, keyed_texts, spans_per_document, text_bytes, with_findings
+from airstrata.llm.corpus import KEY, KEY_SCHEMA, Corpus, spans_per_document, text_bytes
 from airstrata.llm.fingerprints import Words, gram_fingerprints, minimizers, mix
 from airstrata.llm.fm_index import FMIndex
 from airstrata.llm.runtime import sort_evenly, workspace
@@ -47,8 +47,9 @@ def remove_earlier_passages(docs: DataFrame, window: int = WINDOW_WORDS, shard_w
     """
     if window < 1:
         raise ValueError("the window must hold at least one word")
-    with workspace(docs.sparkSession) as save:
-        spans = _earlier_spans(keyed_texts(docs), window, ceil(0.4 * window), shard_words, save)
+    corpus = Corpus(docs)
+    with workspace(corpus.spark) as save:
+        spans = _earlier_spans(corpus.texts(), window, ceil(0.4 * window), shard_words, save)
         findings = materialize(spans_per_document(spans))
 
     def results(found: Column) -> dict[str, Column]:
@@ -57,7 +58,7 @@ def remove_earlier_passages(docs: DataFrame, window: int = WINDOW_WORDS, shard_w
         counted = {name: cut[name] for name in ("n_words", "n_removed", "removed_spans")}
         return {**counted, "kept": cut["kept"].cast("string")}
 
-    return with_findings(docs, findings, results)
+    return corpus.with_findings(findings, results)
 
 
 def _earlier_spans(texts: DataFrame, window: int, anchor_words: int, shard_words: int, save: Save) -> DataFrame:

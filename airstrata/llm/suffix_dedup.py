@@ -25,18 +25,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.llm.arrays import Ragged, either_side, equals_next, merge_spans, ranges, slices
-from airstrata.llm.corpus import (
-    KEY,
-    KEY_SCHEMA,
-    keyed_texts,
-    private_name,
-    spans_per_document,
-    text_bytes,
-    with_findings,
-)
+from airstrata.llm.corpus import KEY, KEY_SCHEMA, Corpus, spans_per_document, text_bytes
 from airstrata.llm.fingerprints import eight_bytes, minimizers, mix
 from airstrata.llm.runtime import sort_evenly, workspace
-from airstrata.operators.keyed import union_all
+from airstrata.operators.keyed import private_name, union_all
 from airstrata.sources.scratch import Save, materialize, save_measured
 
 WINDOW_BYTES = 400
@@ -67,7 +59,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
         spans = F.coalesce(cut["spans"], F.array().cast(_SPANS))
         return {"n_bytes": size, "n_removed": size - F.octet_length(kept), "removed_spans": spans, "kept": kept}
 
-    return with_findings(docs, _repeated_spans(docs, window), results, partial(_cut, whole_characters=False))
+    corpus = Corpus(docs)
+    return corpus.with_findings(_repeated_spans(corpus, window), results, partial(_cut, whole_characters=False))
 
 
 def drop_repeated_text(
@@ -78,7 +71,7 @@ def drop_repeated_text(
     A character goes whole if any of its bytes does. Those of the ``derived`` columns that ``docs`` has are
     computed anew from a text that was cut. Rows without a repeat pass unchanged.
     """
-    emptied = private_name()
+    corpus, emptied = Corpus(docs), private_name()
 
     def results(cut: Column) -> dict[str, Column]:
         kept = cut["kept"].cast("string")
@@ -86,13 +79,14 @@ def drop_repeated_text(
         updated = {name: F.when(kept.isNull(), F.col(name)).otherwise(value) for name, value in updates.items()}
         return {**updated, emptied: kept.eqNullSafe("")}
 
-    cut = with_findings(docs, _repeated_spans(docs, window), results, partial(_cut, whole_characters=True))
+    cut = corpus.with_findings(_repeated_spans(corpus, window), results, partial(_cut, whole_characters=True))
     return cut.where(~F.col(emptied)).drop(emptied)
 
 
-def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
-    sampling, texts = _Sampling(window), keyed_texts(docs)
-    with workspace(docs.sparkSession) as save:
+def _repeated_spans(corpus: Corpus, window: int) -> DataFrame:
+    # Two copies of a row repeat all its windows, as any larger number does.
+    sampling, texts = _Sampling(window), corpus.texts(hot_copies=2)
+    with workspace(corpus.spark) as save:
         stems = _repeated_stems(texts, sampling, save)
         return materialize(spans_per_document(_repeated_windows(texts, stems, sampling, save)))
 

@@ -37,7 +37,7 @@ def archive_pages(pages: DataFrame, folder: str, captured_at: datetime, revisit_
         if fits_a_broadcast(size["rows"]):
             payloads = payloads.join(F.broadcast(repeated), "sha1", "left")
         else:
-            payloads = spread_join(payloads, repeated, ["sha1"], ["id"], "left")
+            payloads = spread_join(payloads, repeated, ["sha1"], ["id", F.spark_partition_id()], "left")
         is_revisit = F.col("id") > F.col("first_id")
         records = payloads.select(
             F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
@@ -69,7 +69,7 @@ def list_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     revisits = materialize(revisits.select(page_id, kind, F.col("refers_to").alias("record_id")))
 
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
-    resolved = spread_join(revisits, originals, ["record_id"], ["page_id"], "left")
+    resolved = spread_join(revisits, originals, ["record_id"], ["page_id", F.spark_partition_id()], "left")
     pages = responses.unionByName(resolved, allowMissingColumns=True)
     return pages.select("page_id", "payload_bytes", _base32("sha1").alias("payload_digest"), kind, "refers_to")
 
