@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import period_number, period_time, utc_date
 from airstrata.functions.geo import GreatCircle
 from airstrata.operators.components import connected_components, with_component
+from airstrata.operators.keyed import spread_join
 from airstrata.operators.mart import outdoor_rows
 from airstrata.operators.nearest import NearestSearch
-from airstrata.sources.scratch import materialize
+from airstrata.sources.scratch import materialize, save_measured, scratch_tables
 
 CELL = ("cell_y", "cell_x")
 
+_PLACE_DAY = ["place_id", "utc_date"]
+_SENSOR_SPOT = ["sensor_index", "lat", "lon"]
+
 # Half of a cell's eight neighbours; the other half find it from their side.
 _FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
@@ -49,19 +53,33 @@ def interpolate_places(
 
     Their day means are weighted by the inverse square of their distance, taken as at least 1 km.
     """
-    days = materialize(_sensor_days(outdoor_rows(mart, sensors)))
-    search = NearestSearch(days, "sensor_index", GreatCircle(), k, within_km, per=["utc_date"])
     points = places.select("place_id", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"))
-    weight = 1 / F.pow(F.greatest("distance", F.lit(1.0)), 2)
-    return (
-        search.join(points, "place_id")
-        .groupBy("place_id", "utc_date")
-        .agg(
-            F.count("*").cast("int").alias("sensors_used"),
-            F.min("distance").alias("nearest_km"),
-            (F.sum(weight * F.col("aqi_sum") / F.col("mart_rows")) / F.sum(weight)).alias("aqi_estimate"),
-        )
-    )
+    return interpolate_days(_sensor_days(outdoor_rows(mart, sensors)), points, k, within_km)
+
+
+def interpolate_days(days: DataFrame, points: DataFrame, k: int, within_km: float) -> DataFrame:
+    """The estimates of ``interpolate_places``, from each sensor's ``aqi_sum`` and ``mart_rows`` per ``utc_date``.
+
+    Sensors do not move, so one search gives each place a shortlist of twice ``k`` for all dates. A date is settled
+    if ``k`` of them reported, or if no other sensor is in reach. Only the other place-days are searched anew.
+    """
+    with scratch_tables(days.sparkSession) as save:
+        days, seen = save_measured(days, save, dates=F.collect_set(F.unix_date("utc_date")))
+        search = NearestSearch(days.select(*_SENSOR_SPOT).distinct(), "sensor_index", GreatCircle(), 2 * k, within_km)
+        shortlists = save(search.join(points, "place_id"))
+        turn = F.row_number().over(Window.partitionBy(*_PLACE_DAY).orderBy("rank"))
+        reporting = spread_join(shortlists, days, _SENSOR_SPOT, ["place_id"]).withColumn("turn", turn)
+        estimates = materialize(_weighted_means(reporting.where(F.col("turn") <= k)))
+
+        dates = F.transform(F.lit(sorted(seen["dates"])).cast("array<int>"), F.date_from_unix_date)
+        crowded = shortlists.where(F.col("rank") == 2 * k).select(*points.columns, F.explode(dates).alias("utc_date"))
+        unsettled = crowded.join(estimates.where(F.col("sensors_used") == k), _PLACE_DAY, "left_anti")
+        unsettled, left = save_measured(unsettled, save, rows=F.count("*"))
+        if not left["rows"]:
+            return estimates
+        search = NearestSearch(days, "sensor_index", GreatCircle(), k, within_km, per=["utc_date"])
+        searched = _weighted_means(search.join(unsettled, "place_id"))
+        return materialize(estimates.join(unsettled, _PLACE_DAY, "left_anti").unionByName(searched))
 
 
 def regional_events(mart: DataFrame, above_aqi: int = 100) -> DataFrame:
@@ -111,6 +129,15 @@ def _sensor_days(mart: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_means(neighbours: DataFrame) -> DataFrame:
+    weight = 1 / F.pow(F.greatest("distance", F.lit(1.0)), 2)
+    return neighbours.groupBy(*_PLACE_DAY).agg(
+        F.count("*").cast("int").alias("sensors_used"),
+        F.min("distance").alias("nearest_km"),
+        (F.sum(weight * F.col("aqi_sum") / F.col("mart_rows")) / F.sum(weight)).alias("aqi_estimate"),
+    )
+
+
 def _polluted_spells(rows: DataFrame, above_aqi: int) -> DataFrame:
     """Polluted cell-windows. Consecutive ones of a cell share a ``spell``, which spares the graph long chains."""
     means = rows.groupBy(*CELL, "window").agg(F.avg("aqi").alias("aqi_avg"))

@@ -33,8 +33,8 @@ class NearestSearch:
 
     Targets have their position in ``lat`` and ``lon``, points theirs in ``latitude`` and ``longitude``.
     ``within`` leaves out targets further away than that. With ``per``, targets fall into groups by those
-    columns and every point gets its neighbours in each group. The targets are read more than once, so
-    save them first if they are costly to compute.
+    columns and every point gets its neighbours in each group, or only in its own if it has those columns too.
+    The targets are read more than once, so save them first if they are costly to compute.
     """
 
     def __init__(
@@ -67,10 +67,11 @@ class NearestSearch:
         dealt = points.repartition(points.sparkSession.sparkContext.defaultParallelism, point_id)
         frontier = self._top_cells(dealt.withColumns({**coordinates, "_bound": F.lit(self._reach)}))
         by_point = Window.partitionBy(point_id, *self.per)
-        on = ["_cell"]
+        on = ["_cell", *(column for column in self.per if column in points.columns)]
+        carried = dict.fromkeys([*points.columns, *coordinates, *self.per])
         for cells, level in zip(self._grids, self._levels[1:]):
             closest = self._closest_cells(_join_by_cell(frontier, cells, level.cells, on, point_id), by_point)
-            frontier = closest.selectExpr(*points.columns, *coordinates, *self.per, "_bound", "_child AS _cell")
+            frontier = closest.selectExpr(*carried, "_bound", "_child AS _cell")
             on = ["_cell", *self.per]
         pairs = _join_by_cell(frontier, self._members, self.k * self._levels[0].spots, on, point_id)
         pairs = pairs.where(f"{self._length('_point{i} - _spot{i}')} <= _bound")

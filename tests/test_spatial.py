@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from datetime import date
 from itertools import combinations
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airstrata import schemas
 from airstrata.analytics.coverage import group_into_sites, widest_gaps
-from airstrata.analytics.maps import regional_events
+from airstrata.analytics.maps import interpolate_days, regional_events
 from airstrata.functions.geo import GreatCircle, PlainDegrees
 from airstrata.operators import nearest
 from airstrata.operators.components import connected_components
@@ -86,6 +87,25 @@ def test_the_k_nearest_per_group_on_the_sphere_equal_brute_force(spark, within):
     assert tuples(found, "sensor_index", "day", "rank", "target") == expected
 
 
+@pytest.mark.parametrize("reporting", [(1.0, 0.6, 0.1), (1.0,), ()])
+def test_estimates_equal_brute_force_however_few_sensors_report(spark, reporting):
+    rng, sensors, places = random.Random(9), awkward_positions(9, 300), awkward_positions(10, 60)
+    shares = {date(2026, 7, number): share for number, share in enumerate(reporting, 1)}
+    days = [(*spot, day, 2, rng.randint(0, 900)) for day in shares for spot in sensors if rng.random() < shares[day]]
+    expected = []
+    for place, *position in sorted(places):
+        for day in shares:
+            ranked = sorted((kilometres(*position, *row[1:3]), row[0], row[5] / 2) for row in days if row[3] == day)
+            if reached := [row for row in ranked[:3] if row[0] <= 50]:
+                distances, _, means = np.array(reached).T
+                estimate = np.average(means, weights=np.maximum(distances, 1) ** -2)
+                expected.append((place, day, len(reached), pytest.approx(estimate)))
+    columns = "sensor_index long, lat double, lon double, utc_date date, mart_rows long, aqi_sum long"
+    days = spark.createDataFrame(days, columns)
+    found = interpolate_days(days, frame(spark, {"place_id": "bigint", **schemas.POSITION}, places), 3, 50.0)
+    assert tuples(found, "place_id", "utc_date", "sensors_used", "aqi_estimate") == expected
+
+
 def test_sensors_piled_on_one_spot_are_each_others_neighbours(spark):
     positions = frame(spark, POINTS, [*((sensor, 5.0, 5.0) for sensor in range(1, 7)), (7, 6.0, 5.0)])
     neighbours = defaultdict(list)
