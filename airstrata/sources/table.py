@@ -12,7 +12,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from airstrata.functions.clock import Interval
 from airstrata.operators.keyed import Order, absent_from, first_per_key, last_per_key, upsert_changes
@@ -78,11 +77,6 @@ class Table:
         reader = self.spark.readStream.schema(ddl(self.layout.stored_schema)).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(self.folder.path).drop(*self.layout.partition_schema)
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """Append a stream exactly once through Spark's file sink, which then has to be the table's only writer."""
-        writer = self.layout.with_partitions(rows).writeStream.format("parquet").option("path", self.folder.path)
-        return writer.partitionBy(*self.layout.partition_schema)
-
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of one of ``rows``."""
         return self._near(rows).join(rows, list(self.layout.key), "left_semi")

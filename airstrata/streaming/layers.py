@@ -9,15 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from airstrata import schemas
 from airstrata.functions.clock import MINUTE, Moment, now
 from airstrata.operators.detail import Gazetteer
+from airstrata.operators.keyed import union_all
 from airstrata.plans.detail_store import load_facts
 from airstrata.plans.runs import run_documents
 from airstrata.sources.layout import Layout, by_date
+from airstrata.sources.scratch import save_measured, scratch_tables
 from airstrata.sources.warehouse import Warehouse
 from airstrata.streaming.runner import each_batch, prepare_live_mart, start
 
 WHOLE_READINGS = Layout(
     "live/whole_readings", schemas.WHOLE_READINGS, key=("record_id",), partitions=(by_date("time_stamp"),)
 )
+WAITING_PARTS = Layout(
+    "live/waiting_parts", {"part": "string", "batch_id": "bigint", **schemas.WHOLE_READINGS, **schemas.LOAD_TIME}
+)
 
 
 def follow_documents(
@@ -57,14 +62,41 @@ def reassemble_readings(
 ) -> StreamingQuery:
     """Join three streams, each in ``load_ts`` order, into ``live/whole_readings``.
 
-    Weather and particles belong to a record if they were loaded within the tolerance of it. The watermark
-    follows the slowest stream, so a row waits for as long as its partners can still come and no longer.
+    Weather and particles belong to a record if they were loaded within the tolerance of it. Each batch is joined
+    together with the rows in ``live/waiting_parts``, which stay there until the slowest stream has passed them.
+    So neither a large batch nor a stream that lags has to fit in the executors' memory.
     """
+    readings, waiting = warehouse.table(WHOLE_READINGS), warehouse.table(WAITING_PARTS)
+    streams = {"records": records, "weather": weather, "particles": particles}
+    loaded = F.unix_micros("load_ts")
+    newest = {name: F.max(F.when(F.col("part") == name, loaded)) for name in streams}
+    # Weather and particles may lie two tolerances apart, and a stream may be out of order by a third.
+    wait_micros = 3 * tolerance_seconds * 10**6
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        """Readings are stored before their parts stop waiting, so a batch can be run again after any stop."""
+        earlier = waiting.read().where(F.col("batch_id") < batch_id)
+        with scratch_tables(warehouse.spark) as save:
+            parts = union_all([batch.withColumn("batch_id", F.lit(batch_id)), earlier])
+            parts, reached = save_measured(parts, save, **newest)
+            days = WHOLE_READINGS.partitions[0].extent(parts.where(F.col("time_stamp").isNotNull()))
+            readings.insert_missing(_complete_readings(parts, batch_id, tolerance_seconds), extent=days)
+            if None not in reached.values():
+                parts = parts.where(loaded >= min(reached.values()) - wait_micros)
+            waiting.overwrite(parts)
+
+    tagged = union_all([rows.withColumn("part", F.lit(name)) for name, rows in streams.items()])
+    return start(tagged.writeStream.foreachBatch(join), warehouse, "reassemble_readings", every)
+
+
+def _complete_readings(parts: DataFrame, batch_id: int, tolerance_seconds: int) -> DataFrame:
+    """The readings whose last part came in the given batch."""
     tolerance = F.expr(f"INTERVAL {tolerance_seconds} SECONDS")
-    delay = f"{tolerance_seconds} seconds"
-    whole = records.withWatermark("load_ts", delay)
-    for part in (weather, particles):
-        part = part.withColumnsRenamed({"record_id": "part_id", "load_ts": "part_ts"}).withWatermark("part_ts", delay)
-        in_time = F.col("part_ts").between(F.col("load_ts") - tolerance, F.col("load_ts") + tolerance)
-        whole = whole.join(part, (F.col("record_id") == F.col("part_id")) & in_time).drop("part_id", "part_ts")
-    return start(warehouse.table(WHOLE_READINGS).stream_writer(whole), warehouse, "reassemble_readings", every)
+    in_time = F.col("part_ts").between(F.col("load_ts") - tolerance, F.col("load_ts") + tolerance)
+    whole = parts.where(F.col("part") == "records").select(*schemas.RECORDS, "batch_id")
+    for name, values in (("weather", schemas.WEATHER_VALUES), ("particles", schemas.PARTICLE_VALUES)):
+        part = parts.where(F.col("part") == name)
+        part = part.selectExpr("record_id", *values, "load_ts AS part_ts", "batch_id AS part_batch")
+        whole = whole.join(part, "record_id").where(in_time)
+        whole = whole.withColumn("batch_id", F.greatest("batch_id", "part_batch")).drop("part_ts", "part_batch")
+    return whole.where(F.col("batch_id") == batch_id)

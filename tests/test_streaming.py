@@ -132,6 +132,22 @@ def test_facts_meet_although_one_stream_lags_by_hours(spark, warehouse):
     assert tuples(warehouse.table(layers.WHOLE_READINGS).read(), "record_id") == [(1,), (4,), (5,)]
 
 
+def test_facts_wait_outside_the_executors_and_a_retried_batch_doubles_none(spark, warehouse):
+    def feed(schema, *batches):
+        return [frame(spark, schema, [reading(n, load_ts=at(100 * n)) for n in batch]) for batch in batches]
+
+    def start(*streams):
+        query = twice(layers.reassemble_readings, warehouse)(*streams)
+        query.awaitTermination()
+        assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 0
+        return query
+
+    on_time = [feed(schema, [1, 2], [3]) for schema in (schemas.RECORDS, schemas.WEATHER)]
+    replay(start, *on_time, feed(schemas.PARTICLES, [1], [2, 3]))
+    assert tuples(warehouse.table(layers.WHOLE_READINGS).read(), "record_id") == [(1,), (2,), (3,)]
+    assert tuples(warehouse.table(layers.WAITING_PARTS).read(), "record_id") == [(3,)] * 3
+
+
 def test_a_clock_years_ahead_closes_no_window(spark, warehouse):
     known = store(spark, [reading()])
     feed = [
