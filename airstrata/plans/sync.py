@@ -78,7 +78,7 @@ def _load_detail(store: Database, gazetteer: Gazetteer, interval: Interval | Non
     The mart joins all five tables, so a reading that a failed load left half stored stays out of it.
     """
     with scratch_tables(store.spark) as save:
-        raw = save(_within(store.read(RAW), interval))
+        raw = save(_within(store.read(RAW), interval).select(*schemas.VALID_READINGS))
         valid = with_load_time(valid_readings(raw), run_time)
         store.insert_missing(layouts.REJECTS, rejected_readings(raw))
         new_sensors = first_attributes(unseen(valid, store.read(DETAIL.sensors)))

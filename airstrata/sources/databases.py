@@ -58,7 +58,8 @@ class FolderDatabase:
         return Table(self.root, layout).read()
 
     def insert_missing(self, layout: Layout, rows: DataFrame) -> None:
-        Table(self.root, layout).insert_missing(rows)
+        table = Table(self.root, layout)
+        table.insert_missing(rows, may_stay=not table.folder.has_data())
 
     def upsert(self, layout: Layout, rows: DataFrame, keep: Sequence[str] = ()) -> None:
         Table(self.root, layout).upsert(rows, keep)

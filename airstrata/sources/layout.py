@@ -13,6 +13,8 @@ from airstrata.functions.clock import DAY, MINUTE, Interval, month_key, period_n
 from airstrata.operators.ranges import any_of
 from airstrata.schemas import Schema
 
+MIN_ROWS_PER_FILE = 10_000
+
 _EPOCH = date(1970, 1, 1)
 _SLICE_SECONDS = MINUTE
 _SLICE_BITS = 18
@@ -156,6 +158,14 @@ class Layout:
     def with_partitions(self, rows: DataFrame) -> DataFrame:
         return self.conform(rows).withColumns({level.name: level.value for level in self.partitions})
 
+    def lie_together(self, rows: DataFrame) -> bool:
+        """Whether rows that come from files would make no tiny files if each task wrote those that it has."""
+        if self.clustered or not rows.inputFiles():
+            return False
+        placed = self.with_partitions(rows).select(*self.partition_schema).withColumn("_task", F.spark_partition_id())
+        files = placed.groupBy(*placed.columns).count()
+        return (files.agg(F.avg("count")).first()[0] or 0) >= MIN_ROWS_PER_FILE
+
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Share rows out among the writing tasks, so that files come out neither tiny nor huge."""
         if self.clustered:

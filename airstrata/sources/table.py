@@ -23,6 +23,7 @@ from airstrata.sources.scratch import save_measured, scratch_tables
 
 STREAM_BATCH_BYTES = 1 << 30
 
+_COMPRESSION = "zstd"
 _MAX_NAMED_PARTITIONS = 500
 _REWRITES = "_rewrites"
 _SOME_PARTITIONS, _WHOLE_TABLE = "rewrite", "table"
@@ -33,7 +34,11 @@ _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
 
 class Table:
-    """Methods that take an ``extent`` measure the batch themselves unless the caller already has."""
+    """Methods that take an ``extent`` measure the batch themselves unless the caller already has.
+
+    ``may_stay`` is for rows that are cheap to read twice: they are first counted per task and partition, and
+    written without a shuffle if they already lie together.
+    """
 
     def __init__(self, root: Folder, layout: Layout) -> None:
         self.spark = root.spark
@@ -85,10 +90,10 @@ class Table:
         """Those of ``rows`` whose key is not stored."""
         return absent_from(rows, self._near(rows, extent), self.layout.key) if self.folder.has_data() else rows
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, may_stay: bool = False) -> int:
         """Add rows without looking at their keys. Returns their number."""
         self.create()
-        return self._write(rows, "append")
+        return self._write(rows, "append", may_stay)
 
     def overwrite(self, rows: DataFrame, despite_streams: bool = False) -> int:
         """Make ``rows`` the whole content of the table; if that fails, the old content stays. Returns their number."""
@@ -102,14 +107,16 @@ class Table:
             self.folder.mark(_STREAMED_MARKER)
         return written
 
-    def insert_missing(self, rows: DataFrame, order: Order = (), extent: Extent | None = None) -> int:
+    def insert_missing(
+        self, rows: DataFrame, order: Order = (), extent: Extent | None = None, may_stay: bool = False
+    ) -> int:
         """Add the rows whose key is not stored yet. Returns their number.
 
         Pass an ``order`` if the batch may repeat a key; its first row wins.
         """
         self.create()
         rows = first_per_key(rows, self.layout.key, order) if order else rows
-        return self._write(self.missing(rows, extent), "append")
+        return self._write(self.missing(rows, extent), "append", may_stay)
 
     def upsert(self, rows: DataFrame, keep: Sequence[str] = (), order: Order = (), extent: Extent | None = None) -> int:
         """Insert new keys and update stored ones, but for their ``keep`` columns. Returns the rows changed.
@@ -200,20 +207,20 @@ class Table:
             merged = self.layout.conform(rows.where(level.whole(outdated).where)).unionByName(kept)
             writes.append(partial(self._rewrite, merged))
         if fresh := set(touched) - set(outdated):
-            writes.append(partial(self._write, rows.where(level.whole(fresh).where), "append"))
+            writes.append(partial(self._write, rows.where(level.whole(fresh).where), "append", may_stay=True))
         concurrently(self.spark, *writes)
 
     def _rewrite(self, rows: DataFrame, scope: str = _SOME_PARTITIONS) -> int:
         """Replace whole partitions or all, by way of a complete staged copy from which a stopped swap is finished."""
         staged = OwnFolder(self._rewrites, scope)
-        rows.write.option(_WRITE_SUCCESS_MARKER, True).parquet(staged.path)
+        rows.write.option(_WRITE_SUCCESS_MARKER, True).parquet(staged.path, compression=_COMPRESSION)
         published = self._publish(staged)
         staged.remove()
         return published
 
     def _publish(self, staged: Folder) -> int:
         mode = "static" if self._is_whole(staged) else "dynamic"
-        return self._write(self._read_staged(staged), "overwrite", partitionOverwriteMode=mode)
+        return self._write(self._read_staged(staged), "overwrite", may_stay=True, partitionOverwriteMode=mode)
 
     def _unpublished(self) -> list[Folder]:
         copies = (self._rewrites / name for name in self._rewrites.names())
@@ -229,14 +236,16 @@ class Table:
         levels = list(self.layout.partition_schema)
         return partitions.unionByName(absent_from(stored, F.broadcast(partitions.select(*levels).distinct()), levels))
 
-    def _write(self, rows: DataFrame, mode: str, **options: str) -> int:
+    def _write(self, rows: DataFrame, mode: str, may_stay: bool = False, **options: str) -> int:
         configure(rows.sparkSession)
         layout, written = self.layout, Observation()
         levels = list(layout.partition_schema)
-        rows = layout.distribute(layout.with_partitions(rows)).observe(written, F.count("*").alias("rows"))
+        stays, rows = may_stay and layout.lie_together(rows), layout.with_partitions(rows)
+        rows = (rows if stays else layout.distribute(rows)).observe(written, F.count("*").alias("rows"))
         if layout.order:
             rows = rows.sortWithinPartitions(*levels, *layout.order)
         # Under an attempt id of its own, the job cannot commit task output that a killed job left behind.
         committer = {_ATTEMPT_ID: secrets.randbits(31), _WRITE_SUCCESS_MARKER: False}
-        rows.write.mode(mode).options(**committer, **options).partitionBy(*levels).parquet(self.folder.path)
+        writer = rows.write.mode(mode).options(**committer, **options).partitionBy(*levels)
+        writer.parquet(self.folder.path, compression=_COMPRESSION)
         return written.get["rows"]

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airstrata import schemas
 from airstrata.operators.detail import DetailStore, Gazetteer
@@ -84,6 +85,14 @@ def raw(spark: SparkSession, readings: Iterable[dict]) -> DataFrame:
     return frame(spark, schemas.RAW_READINGS, readings)
 
 
+def many_readings(spark: SparkSession, count: int, **changes: str) -> DataFrame:
+    """Valid raw readings numbered from 1. ``changes`` are SQL expressions over that ``id``."""
+    fields = {name: F.lit(value) for name, value in reading().items()}
+    fields |= {name: F.expr(sql) for name, sql in {"record_id": "id", **changes}.items()}
+    columns = (fields[name].cast(kind).alias(name) for name, kind in schemas.RAW_READINGS.items())
+    return spark.range(1, count + 1, numPartitions=1).select(*columns)
+
+
 def payload(time: datetime = START, fields: dict | None = None, **changes: object) -> str:
     """A sound document. ``fields`` changes the sensor and keywords the top level; ``...`` removes a key."""
     sensor = {key: value for key, value in {**SENSOR, **(fields or {})}.items() if value is not ...}

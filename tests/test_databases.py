@@ -21,12 +21,14 @@ from tests.building import (
     documents,
     frame,
     gazetteer,
+    many_readings,
     payload,
     raw,
     reading,
     store,
     tuples,
 )
+from tests.measuring import shuffled_bytes
 
 
 @pytest.fixture
@@ -118,3 +120,12 @@ def test_a_failed_detail_load_publishes_nothing_and_is_finished_later(spark, tmp
     assert databases.columnar.read(MART).isEmpty()
     sync_databases(databases, gazetteer(spark), None, RUN_TIME)
     assert tuples(databases.columnar.read(MART), "measurements") == [(1,)]
+
+
+@pytest.mark.parametrize(("record_id", "is_shuffled"), [("id", False), ("id + shiftleft(id % 8, 24)", True)])
+def test_a_first_load_is_shuffled_only_if_it_would_make_tiny_files(spark, tmp_path, record_id, is_shuffled):
+    count, database = 20_000, FolderDatabase(spark, str(tmp_path / "database"))
+    many_readings(spark, count, record_id=record_id).write.parquet(str(tmp_path / "export"))
+    rows = spark.read.parquet(str(tmp_path / "export")).select(*schemas.WEATHER)
+    assert (shuffled_bytes(spark, lambda: database.insert_missing(DETAIL.weather, rows)) > count) == is_shuffled
+    assert tuples(database.read(DETAIL.weather)) == tuples(rows)
