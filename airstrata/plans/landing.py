@@ -39,7 +39,7 @@ def land_answers(warehouse: Warehouse, classified: DataFrame) -> int:
 def land_documents(warehouse: Warehouse, documents: DataFrame) -> int:
     """Take over documents that were collected elsewhere, under their own ids."""
     filed = with_event_time(documents, "payload").withColumns({"filed_at": filing_time(), "sensor_index": F.lit(None)})
-    return warehouse.landing.insert_missing(filed)
+    return warehouse.landing.insert_missing(filed, may_stay=not warehouse.landing.folder.has_data())
 
 
 def land_poll(warehouse: Warehouse, poll_list: DataFrame, service: SensorService) -> LoadReport:

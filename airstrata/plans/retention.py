@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import Moment, instant
 from airstrata.operators.documents import with_sensor_index
-from airstrata.operators.keyed import first_per_key, lookup, union_all
+from airstrata.operators.keyed import first_per_key, lookup, union_all, without_ids
 from airstrata.plans.reports import stage
 from airstrata.quality.loads import with_outcome
 from airstrata.session import concurrently
@@ -49,6 +49,13 @@ def erase_unlisted(warehouse: Warehouse, poll_list: DataFrame, despite_streams:
     listed = poll_list.select(F.col("sensor_index").alias("owner")).distinct().withColumn("is_listed", F.lit(True))
     stays = F.col("owner").isNull() | F.col("is_listed").isNotNull()
 
+    def erase_values(name: str, ids: DataFrame) -> bool:
+        table = warehouse.tables()[name]
+        if table.read().join(ids, "record_id", "left_semi").isEmpty():
+            return False
+        table.overwrite(without_ids(table.read(), ids, "record_id"), despite_streams)
+        return True
+
     def erase_from(name: str) -> bool:
         owned = with_owner(warehouse, name).withColumn("row_hash", F.hash(*warehouse.tables()[name].layout.key))
         judged = lookup(owned, listed, "owner", spread_by="row_hash", how="left")
@@ -57,6 +64,10 @@ def erase_unlisted(warehouse: Warehouse, poll_list: DataFrame, despite_streams:
         warehouse.tables()[name].overwrite(judged.where(stays), despite_streams)
         return True
 
+    with scratch_tables(warehouse.spark) as save:
+        owners = _record_owners(warehouse).where(F.col("owner") > 0)
+        ids = save(lookup(owners, listed, "owner", spread_by="record_id", how="left_anti").select("record_id"))
+        changed = concurrently(warehouse.spark, *(partial(erase_values, name, ids) for name in _OWNED_BY_RECORD))
     others = [name for name in owned_tables(warehouse) if name not in _OWNED_BY_RECORD]
     turns = [[partial(erase_from, name) for name in names] for names in (_OWNED_BY_RECORD, others)]
     return sum(sum(concurrently(warehouse.spark, *erasures)) for erasures in turns)
@@ -73,13 +84,7 @@ def with_owner(warehouse: Warehouse, name: str) -> DataFrame:
     if name in _DOCUMENT_TABLES:
         rows = with_sensor_index(rows, "owner")
     elif name in _OWNED_BY_RECORD:
-        sources = (warehouse.records, warehouse.raw, warehouse.raw_archive)
-        claims = [
-            source.read().select("record_id", F.col("sensor_index").alias("owner"), F.lit(turn).alias("turn"))
-            for turn, source in enumerate(sources)
-        ]
-        owners = first_per_key(union_all(claims), ["record_id"], ["turn", "owner"])
-        rows = rows.join(owners.drop("turn"), "record_id", "left")
+        rows = rows.join(_record_owners(warehouse), "record_id", "left")
     else:
         rows = rows.withColumn("owner", F.col("sensor_index"))
     return rows.withColumn("owner", F.when(F.col("owner") > 0, F.col("owner")))
@@ -89,3 +94,18 @@ def rows_per_owner(warehouse: Warehouse, names: list[str]) -> DataFrame:
     """The number of ``rows`` per ``table_name`` and ``owner``."""
     owners = [with_owner(warehouse, name).select(F.lit(name).alias("table_name"), "owner") for name in names]
     return union_all(owners).groupBy("table_name", "owner").agg(F.count("*").alias("rows"))
+
+
+def _record_owners(warehouse: Warehouse) -> DataFrame:
+    """The ``owner`` of each record id up to the highest that has weather or particles.
+
+    An id occurs once per source, so the claims are shuffled as they are: aggregating first would only widen them.
+    """
+    ids = union_all([warehouse.tables()[name].read().select("record_id") for name in _OWNED_BY_RECORD])
+    has_values = F.col("record_id") <= F.lit(ids.agg(F.max("record_id")).first()[0])
+    claims = [
+        source.read().select("record_id", F.col("sensor_index").alias("owner"), F.lit(turn).alias("turn"))
+        for turn, source in enumerate((warehouse.records, warehouse.raw, warehouse.raw_archive))
+    ]
+    by_id = union_all(claims).where(has_values).repartition("record_id")
+    return first_per_key(by_id, ["record_id"], ["turn", "owner"]).drop("turn")

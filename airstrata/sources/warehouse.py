@@ -161,4 +161,4 @@ class Warehouse:
 
 def _import(table: Table, rows: DataFrame) -> None:
     missing = (F.lit(None).alias(name) for name in table.layout.schema if name not in rows.columns)
-    table.append(rows.select("*", *missing))
+    table.append(rows.select("*", *missing), may_stay=True)

@@ -6,7 +6,8 @@ from airstrata.plans.landing import land_documents
 from airstrata.plans.reports import StageFailed
 from airstrata.plans.retention import archive_raw, erase_unlisted, owned_tables, rows_per_owner
 from airstrata.plans.runs import run_interval
-from tests.building import RUN_TIME, at, data_files, documents, frame, gazetteer, payload, tuples
+from tests.building import RUN_TIME, at, data_files, documents, frame, gazetteer, many_readings, payload, tuples
+from tests.measuring import shuffled_bytes
 
 
 @pytest.fixture
@@ -48,3 +49,12 @@ def test_a_stopped_erasure_is_finished_and_a_repeat_touches_nothing(spark, loade
     before = [data_files(table) for table in loaded.tables().values()]
     assert erase_unlisted(loaded, listed).status == "no_data"
     assert [data_files(table) for table in loaded.tables().values()] == before
+
+
+def test_erasing_a_sensor_does_not_shuffle_the_raw_rows_of_the_others(spark, warehouse):
+    count = 30_000
+    rows = many_readings(spark, count, sensor_index="if(id < 3, 2, 1)")
+    warehouse.import_tables(raw=rows, records=many_readings(spark, 1), weather=rows.where("record_id < 4"))
+    assert shuffled_bytes(spark, lambda: erase_unlisted(warehouse, frame(spark, schemas.POLL_LIST, [(1,)]))) < count
+    assert tuples(warehouse.weather.read(), "record_id") == [(1,), (3,)]
+    assert tuples(warehouse.raw.read(), "record_id") == [(n,) for n in range(3, count + 1)]
