@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 
 from airstrata import schemas
 from airstrata.operators.ordered import Measure, find_runs, number_rows
-from tests.building import at, frame, tuples
+from airstrata.quality.sensors import stuck_runs
+from airstrata.session import session_settings
+from airstrata.sources.scratch import materialize
+from tests.building import at, frame, many_readings, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -48,6 +51,19 @@ def test_runs_across_chunks_equal_a_single_pass(spark, seed, min_rows):
     assert tuples(runs, *columns) == [run for run in runs_one_by_one(rows) if run[-1] >= min_rows]
 
 
+def test_chunks_stay_small_however_few_the_shuffle_partitions(spark, monkeypatch):
+    def save(pieces):
+        saved.append(materialize(pieces))
+        return saved[-1]
+
+    saved = []
+    monkeypatch.setattr("airstrata.operators.ordered.ROWS_PER_CHUNK", 100)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        runs = find_runs(many_readings(spark, 1200), F.col("pm2_5"), save=save)
+    per_task = tuples(saved[0].groupBy(F.input_file_name()).agg(F.sum("rows").alias("rows")), "rows")
+    assert max(per_task) <= (150,) and tuples(runs, "rows") == [(1200,)]
+
+
 def test_numbers_are_consecutive_and_follow_the_order(spark):
     rows = skewed_readings(4)
     numbered = number_rows(frame(spark, READINGS, rows), ["time_stamp", "record_id"], "number", first=2**40)
