@@ -78,3 +78,10 @@ def test_no_rows_give_no_numbers_and_no_runs(spark):
     nothing = frame(spark, READINGS, [])
     assert number_rows(nothing, ["record_id"], "number").count == 0
     assert find_runs(nothing, F.col("state")).isEmpty()
+
+
+def test_stuck_runs_are_whole_across_chunks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("airstrata.operators.ordered.ROWS_PER_CHUNK", 10)
+    minutes = f"timestamp_seconds({int(at(0).timestamp())} + 60 * id)"
+    runs = stuck_runs(many_readings(spark, 150, time_stamp=minutes, pm2_5_a="id div 70"))
+    assert tuples(runs, "run_start", "run_end", "readings") == [(at(1), at(69), 69), (at(70), at(139), 70)]
