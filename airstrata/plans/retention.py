@@ -26,14 +26,18 @@ def archive_raw(warehouse: Warehouse, cutoff: Moment) -> int:
     Those are the rejected rows and the ones it holds unchanged. Rows are archived before they leave the raw
     table, so a stop loses none, and the next run removes any that are in both.
     """
-    raw, archive, store = warehouse.raw, warehouse.raw_archive, warehouse.store()
+    raw, archive = warehouse.raw, warehouse.raw_archive
     raw.create()
     old = raw.read().where(F.col("time_stamp") < instant(cutoff))
-    judged = with_outcome(old, store.records, store.weather, store.particles)
+    ids = warehouse.ids_near(old.where(F.col("record_id").isNotNull()))
+    judged = with_outcome(old, warehouse.records.read(ids), warehouse.weather.read(ids), warehouse.particles.read(ids))
     with scratch_tables(warehouse.spark) as save:
         archived = archive.insert_missing(save(judged.where(F.col("outcome").isin("matches", "rejected"))))
-    if not archive.matching(raw.read()).isEmpty():
-        raw.overwrite(archive.missing(raw.read()))
+    last_archived = archive.read().agg(F.max(F.unix_micros("time_stamp"))).first()[0]
+    is_newer = F.coalesce(F.unix_micros("time_stamp") > F.lit(last_archived), F.lit(False))
+    older, newer = raw.read().where(~is_newer), raw.read().where(is_newer)
+    if not archive.matching(older).isEmpty():
+        raw.overwrite(archive.missing(older).unionByName(newer))
     return archived
 
 
@@ -69,8 +73,7 @@ def erase_unlisted(warehouse: Warehouse, poll_list: DataFrame, despite_streams:
         ids = save(lookup(owners, listed, "owner", spread_by="record_id", how="left_anti").select("record_id"))
         changed = concurrently(warehouse.spark, *(partial(erase_values, name, ids) for name in _OWNED_BY_RECORD))
     others = [name for name in owned_tables(warehouse) if name not in _OWNED_BY_RECORD]
-    turns = [[partial(erase_from, name) for name in names] for names in (_OWNED_BY_RECORD, others)]
-    return sum(sum(concurrently(warehouse.spark, *erasures)) for erasures in turns)
+    return sum(changed + concurrently(warehouse.spark, *(partial(erase_from, name) for name in others)))
 
 
 def owned_tables(warehouse: Warehouse) -> list[str]:

@@ -137,8 +137,12 @@ class Warehouse:
     def store_around(self, windows: DataFrame) -> DetailStore:
         """The part of the detail store that holds the half hours in ``window_start``, not the times between them."""
         records = self.records.read(by_date("time_stamp").within(*occupied_intervals(windows, "window_start")))
-        ids = self.by_record_id.extent(records)
-        return self._store_of(records, ids._replace(where=ids.where & near_ids(records, "record_id")))
+        return self._store_of(records, self.ids_near(records))
+
+    def ids_near(self, rows: DataFrame) -> Extent:
+        """The part of a fact table that can hold the record ids of ``rows``."""
+        ids = self.by_record_id.extent(rows)
+        return ids._replace(where=ids.where & near_ids(rows, "record_id"))
 
     def _store_of(self, records: DataFrame, ids: Extent) -> DetailStore:
         return DetailStore(

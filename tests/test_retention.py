@@ -36,6 +36,16 @@ def test_a_stopped_archiving_is_finished_and_archived_documents_are_not_loaded_a
     assert tuples(loaded.raw.read(), "doc_id") == [("c",), ("d",)]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_archiving_shuffles_neither_newer_rows_nor_their_facts(spark, warehouse):
+    count = 30_000
+    rows = many_readings(spark, count, time_stamp=f"timestamp_seconds({int(at(30).timestamp())} + least(id, 59))")
+    warehouse.import_tables(raw=rows, records=rows, weather=rows, particles=rows)
+    assert shuffled_bytes(spark, lambda: archive_raw(warehouse, at(30, 3))) < count
+    assert tuples(warehouse.raw_archive.read(), "record_id") == [(1,), (2,)]
+    assert tuples(warehouse.raw.read(), "record_id") == [(n,) for n in range(3, count + 1)]
+
+
 def test_a_stopped_erasure_is_finished_and_a_repeat_touches_nothing(spark, loaded, monkeypatch):
     listed = frame(spark, schemas.POLL_LIST, [(1,), (1,), (None,)])
     with monkeypatch.context() as patch, pytest.raises(StageFailed):
