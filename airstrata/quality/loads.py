@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airstrata import schemas
 from airstrata.functions.clock import WINDOW_SECONDS, period_start, plus_seconds, utc_date
 from airstrata.operators.detail import DetailStore
-from airstrata.operators.keyed import lookup, union_all
+from airstrata.operators.keyed import lookup, split_above, union_all
 from airstrata.operators.mart import windows_spanned
 from airstrata.operators.validation import READING_RULES, failed_fields, is_valid, passes
 from airstrata.sources.layout import Layout, by_date
@@ -152,8 +152,9 @@ def _table_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     key, *values = before.columns
     old, new = F.col("old"), F.col("new")
     row = F.struct(*values)
-    both = before.select(key, row.alias("old")).join(after.select(key, row.alias("new")), key, "full")
-    return both.agg(
+    unsure, added = split_above(after.select(key, row.alias("new")), before, key)
+    both = before.select(key, row.alias("old")).join(unsure, key, "full")
+    return union_all([both, added]).agg(
         _table_name(name),
         F.count(old).alias("rows_before"),
         F.count_if(old.isNull()).alias("rows_inserted"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import Interval
-from airstrata.operators.keyed import Order, absent_from, first_per_key, last_per_key, upsert_changes
+from airstrata.operators.keyed import Order, absent_from, first_per_key, last_per_key, split_above, upsert_changes
 from airstrata.schemas import ddl
 from airstrata.session import concurrently, configure
 from airstrata.sources.folders import SUCCESS_MARKER, Folder, OwnFolder
@@ -88,7 +88,11 @@ class Table:
 
     def missing(self, rows: DataFrame, extent: Extent | None = None) -> DataFrame:
         """Those of ``rows`` whose key is not stored."""
-        return absent_from(rows, self._near(rows, extent), self.layout.key) if self.folder.has_data() else rows
+        if not self.folder.has_data():
+            return rows
+        stored = self._near(rows, extent)
+        unsure, new = self._split_off_new(rows, stored)
+        return absent_from(unsure, stored, self.layout.key).unionByName(new)
 
     def append(self, rows: DataFrame, may_stay: bool = False) -> int:
         """Add rows without looking at their keys. Returns their number."""
@@ -131,9 +135,10 @@ class Table:
         stored = self._near(rows, extent)
         if stored.isEmpty():
             return self._write(rows, "append")
+        unsure, new = self._split_off_new(rows, stored)
         with scratch_tables(self.spark) as save:
             changes, found = save_measured(
-                upsert_changes(rows, stored, key, keep),
+                upsert_changes(unsure, stored, key, keep).unionByName(new.withColumn("is_update", F.lit(False))),
                 save,
                 rows=F.count("*"),
                 touched=level.values_of(),
@@ -198,6 +203,13 @@ class Table:
             return self.read()
         return self.read(extent or self.layout.partitions[0].extent(rows))
 
+    def _split_off_new(self, rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows to compare with the ``stored`` ones, and in a table by id those that lie above them all."""
+        level = next(iter(self.layout.partitions), None)
+        if level is None or level.is_time or level.source not in self.layout.key:
+            return rows, rows.limit(0)
+        return split_above(rows, stored, level.source)
+
     def _apply(self, rows: DataFrame, replaced: DataFrame, touched: list[str], outdated: list[str]) -> None:
         """Rewrite the partitions that hold ``replaced`` rows, and append to the other touched ones."""
         level = self.layout.partitions[0]

@@ -12,7 +12,8 @@ from airstrata.sources.layout import Layout, by_id
 from airstrata.sources.scratch import scratch_tables, shared_folder
 from airstrata.sources.table import Table
 from airstrata.sources.warehouse import Warehouse
-from tests.building import at, data_files, frame, mart, mart_row, raw, reading, tuples
+from tests.building import at, data_files, frame, many_readings, mart, mart_row, raw, reading, tuples
+from tests.measuring import shuffled_bytes
 
 NOTES = Layout("test/notes", {"id": "bigint", "note": "string", "load_ts": "timestamp"}, ("id",), (by_id("id"),))
 BATCH = {**NOTES.schema, "position": "int"}
@@ -48,6 +49,15 @@ def test_only_partitions_with_a_changed_row_are_rewritten(spark, notes):
     assert tuples(notes.read(), "note") == [("a",), ("b",), ("changed",), ("new",)]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_ids_above_all_stored_ones_are_new_without_a_join(spark, warehouse):
+    count, new = 30_000, []
+    warehouse.weather.append(raw(spark, [reading(1), reading(3)]))
+    batch = many_readings(spark, count)
+    assert shuffled_bytes(spark, lambda: new.extend(tuples(warehouse.weather.missing(batch), "record_id"))) < count
+    assert new == [(2,), *((n,) for n in range(4, count + 1))]
+
+
 def test_repeated_and_empty_batches_touch_no_file(spark, notes):
     before, nothing = data_files(notes), frame(spark, NOTES.schema, [])
     assert notes.upsert(frame(spark, NOTES.schema, [(1, "a", at(9))]), keep=["load_ts"]) == 0
