@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airstrata.llm.jaccard_join import drop_near_duplicates
 from airstrata.llm.language_id import drop_unidentified, fit_language_model
 from airstrata.llm.queries import packing_manifest
+from airstrata.llm.substring_dedup import WINDOW_WORDS
 from airstrata.llm.suffix_dedup import drop_repeated_text
 from airstrata.session import spread
 from airstrata.sources.scratch import materialize, scratch_tables
@@ -36,9 +37,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut all occurrences of every repeated 400 bytes, and drop the documents of which that leaves nothing.
 
+    A shared passage of 50 words or more that is shorter than that stays only in the document with the smallest id.
     ``n_chars`` follows a text that was cut. All other rows, null texts among them, pass unchanged.
     """
-    return drop_repeated_text(spread(docs), derived={"n_chars": lambda text: F.length(text).cast("long")})
+    derived = {"n_chars": lambda text: F.length(text).cast("long")}
+    return drop_repeated_text(spread(docs), derived=derived, passage_words=WINDOW_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

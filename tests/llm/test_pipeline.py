@@ -49,6 +49,16 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, docs):
     assert_clashes_pass_through(rows)
 
 
+def test_a_long_passage_of_short_words_is_cut_although_it_is_below_400_bytes(spark):
+    passage, too_short = (" ".join(f"{letter}{n}" for n in range(words)) for letter, words in (("é", 55), ("x", 49)))
+    assert len(passage.encode()) < 400
+    texts = [f"one {passage} {too_short}", f"zwö\n\n{passage}\tend", passage, f"own  {too_short}\n", None]
+    docs = spark.createDataFrame([(n, text, "xx", None, text and len(text)) for n, text in enumerate(texts)], SCHEMA)
+    rows = corpus_pipeline.cut_repeated_passages(spark, docs, "unused").collect()
+    assert {row.doc_id: row.text for row in rows} == {0: texts[0], 1: "zwö\n\n\tend", 3: texts[3], 4: None}
+    assert all(row.n_chars == (row.text and len(row.text)) for row in rows)
+
+
 def test_a_run_survives_the_loss_of_all_executor_state_before_each_write(spark, docs, tmp_path, monkeypatch):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     write = DataFrameWriter.parquet
