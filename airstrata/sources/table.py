@@ -225,7 +225,7 @@ class Table:
     def _rewrite(self, rows: DataFrame, scope: str = _SOME_PARTITIONS) -> int:
         """Replace whole partitions or all, by way of a complete staged copy from which a stopped swap is finished."""
         staged = OwnFolder(self._rewrites, scope)
-        rows.write.option(_WRITE_SUCCESS_MARKER, True).parquet(staged.path, compression=_COMPRESSION)
+        rows.write.option(_WRITE_SUCCESS_MARKER, True).option("compression", _COMPRESSION).parquet(staged.path)
         published = self._publish(staged)
         staged.remove()
         return published
@@ -259,5 +259,5 @@ class Table:
         # Under an attempt id of its own, the job cannot commit task output that a killed job left behind.
         committer = {_ATTEMPT_ID: secrets.randbits(31), _WRITE_SUCCESS_MARKER: False}
         writer = rows.write.mode(mode).options(**committer, **options).partitionBy(*levels)
-        writer.parquet(self.folder.path, compression=_COMPRESSION)
+        writer.option("compression", _COMPRESSION).parquet(self.folder.path)
         return written.get["rows"]
