@@ -10,6 +10,7 @@ from airstrata.quality.sensors import stuck_runs
 from airstrata.session import session_settings
 from airstrata.sources.scratch import materialize
 from tests.building import at, frame, many_readings, tuples
+from tests.measuring import shuffled_bytes
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -85,3 +86,27 @@ def test_stuck_runs_are_whole_across_chunks_of_bounded_size(spark, monkeypatch):
     minutes = f"timestamp_seconds({int(at(0).timestamp())} + 60 * id)"
     runs = stuck_runs(many_readings(spark, 150, time_stamp=minutes, pm2_5_a="id div 70"))
     assert tuples(runs, "run_start", "run_end", "readings") == [(at(1), at(69), 69), (at(70), at(139), 70)]
+
+
+@pytest.mark.parametrize("sensor", ["1", "1 + (id - 1) div 6"], ids=["one sensor", "a sensor per run"])
+def test_stitching_moves_no_more_for_many_runs_than_for_few(spark, sensor):
+    def moved_for(count):
+        quarters, level = f"timestamp_seconds({int(at(0).timestamp())} + 900 * id)", "(id - 1) div 6 % 2"
+        readings = many_readings(spark, 6 * count, sensor_index=sensor, time_stamp=quarters, pm2_5_a=level)
+        runs, found = stuck_runs(readings), []
+        moved = shuffled_bytes(spark, lambda: found.extend(tuples(runs, "run_start", "readings")))
+        assert found == [(at(15 + 90 * run), 6) for run in range(count)]
+        return moved
+
+    assert moved_for(20_000) < 2 * moved_for(200)
+
+
+def test_sensors_within_one_chunk_and_across_several_are_numbered_alike(spark):
+    rng = random.Random(5)
+    sensors = [sensor for sensor in range(1, 200) for _ in range(rng.choice([1, 2, 3, 5, 8, 8, 150]))]
+    rows = [(number, sensor, at(number), rng.choice([None, 0, 1])) for number, sensor in enumerate(sensors)]
+    unowned = [(-number, None, at(number), number % 2) for number in range(1, 6)]
+    readings = frame(spark, READINGS, rows + unowned)
+    runs = find_runs(readings, F.col("state"), {"id_sum": Measure(F.sum, F.col("record_id"))})
+    columns = ("sensor_index", "run_no", "value", "first_id", "first_time", "last_time", "next_time", "id_sum", "rows")
+    assert tuples(runs, *columns) == list(runs_one_by_one(rows))
