@@ -1,9 +1,12 @@
 import random
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from airstrata.llm import suffix_dedup
 from airstrata.llm.queries import suffix_array_dedup
 from airstrata.llm.suffix_dedup import drop_repeated_text, remove_repeated_bytes
 from tests.llm import brute_force
@@ -22,6 +25,18 @@ def findings(rows) -> list:
     return in_any_order((row.doc_id, [tuple(span) for span in row.removed_spans], bytes(row.kept)) for row in rows)
 
 
+@pytest.fixture
+def files_per_table(monkeypatch) -> list[int]:
+    counts, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        counts.append(len(list(Path(path.removeprefix("file:")).glob("part-*"))))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    return counts
+
+
 @pytest.mark.parametrize(("window", "words"), [(400, 60), (70, 11)])
 def test_equals_brute_force_across_many_borders(spark, many_partitions, tiny_batches, window, words):
     docs = tangled_corpus(window, words)
@@ -31,6 +46,26 @@ def test_equals_brute_force_across_many_borders(spark, many_partitions, tiny_bat
     assert_clashes_pass_through(rows)
 
 
+def test_a_small_corpus_is_not_written_as_a_file_per_partition(spark, many_partitions, files_per_table, tmp_path):
+    remove_repeated_bytes(frame(spark, tangled_corpus(3, 60))).write.parquet(str(tmp_path / "cut"))
+    assert set(files_per_table) == {1}
+
+
+@pytest.mark.parametrize("files", [3, 23])
+def test_files_follow_the_amount_of_text(spark, many_partitions, tiny_batches, files_per_table, monkeypatch, files):
+    docs = tangled_corpus(4, 60)
+    size = sum(len((text or "").encode()) for _, text in docs)
+    monkeypatch.setattr(suffix_dedup, "TEXT_BYTES_PER_FILE", size // files + 1)
+    rows = remove_repeated_bytes(frame(spark, docs)).collect()
+    assert findings(rows) == in_any_order(brute_force.repeated_bytes(docs, 400))
+    assert max(files_per_table) == files
+
+
+@pytest.mark.parametrize("docs", [[], [(1, None), (2, "short")]])
+def test_empty_partitions_can_be_merged(spark, many_partitions, docs):
+    assert findings(remove_repeated_bytes(frame(spark, docs)).collect()) == brute_force.repeated_bytes(docs, 400)
+
+
 def test_a_repeat_counts_from_exactly_one_window_even_at_the_end_of_a_long_text(spark):
     rng = random.Random(1)
     short, exact, long = (rng.randbytes(size).hex() for size in (200, 200, 400_000))
